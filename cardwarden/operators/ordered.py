@@ -1,0 +1,164 @@
+"""Window functions over groups of any size.
+
+A plain window sends each group through one task. Here a hot group is cut, at rows taken from a
+sample, into consecutive *pieces* that different tasks sort. Each piece gets a few *guest* rows
+that say what it must know of the others: their edge rows, or their totals. Guests take part in
+the window and are then dropped, so the result is exactly that of the plain window.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from cardwarden.operators.frames import nulls_last, stack
+from cardwarden.operators.skew import SAMPLES_PER_PIECE, hot_keys, is_small, planning_sample
+from cardwarden.sources.scratch import materialize
+
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows grouped by ``keys`` and ordered by ``order``, ascending with nulls last."""
+
+    frame: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    is_split: bool = False
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows with the columns added so far."""
+        return self.frame.drop("_piece", "_tie")
+
+    def with_neighbours(self, columns: Sequence[str], **offsets: int) -> "OrderedGroups":
+        """Add, under each given name, the ``columns`` of the row that many places further on.
+
+        Negative offsets look back. The new columns are structs, null beyond the group's ends.
+        """
+        ahead, behind = max(0, *offsets.values()), -min(0, *offsets.values())
+        if max(ahead, behind) > SAMPLES_PER_PIECE:
+            raise ValueError(f"a neighbour can be at most {SAMPLES_PER_PIECE} rows away")
+        guests = []
+        if self.is_split and ahead:
+            guests.append(self._edge_rows(F.asc_nulls_last, ahead, to_piece=-1))
+        if self.is_split and behind:
+            guests.append(self._edge_rows(F.desc_nulls_first, behind, to_piece=1))
+        window = self._piece().orderBy(*map(F.asc_nulls_last, self.order))
+        values = F.struct(*columns)
+        added = {name: F.lead(values, offset).over(window) for name, offset in offsets.items()}
+        return self._add(self.frame, guests, added)
+
+    def with_earlier(self, aggregate: Callable[[str], Column], **values: Column) -> "OrderedGroups":
+        """Add ``F.sum``, ``F.min`` or ``F.max`` of each value over the group's earlier rows.
+
+        The group's first row gets null.
+        """
+        frame = self.frame.withColumns(values)
+        order = [F.asc_nulls_last(name) for name in self.order]
+        guests = []
+        if self.is_split:
+            pieces_before = _before(Window.partitionBy(*self.keys).orderBy("_piece"))
+            carried = {name: aggregate(name).over(pieces_before) for name in values}
+            guests.append(self._per_piece(frame, aggregate, values).withColumns(carried))
+            order.insert(0, F.asc_nulls_last("_guest"))
+        rows_before = _before(self._piece().orderBy(*order))
+        added = {name: aggregate(name).over(rows_before) for name in values}
+        return self._add(frame, guests, added)
+
+    def with_totals(self, **values: Column) -> "OrderedGroups":
+        """Add the sum of each value, which must not be null, over the whole group."""
+        frame = self.frame.withColumns(values)
+        guests = []
+        if self.is_split:
+            group = Window.partitionBy(*self.keys)
+            elsewhere = {name: F.sum(name).over(group) - F.col(name) for name in values}
+            guests.append(self._per_piece(frame, F.sum, values).withColumns(elsewhere))
+        return self._add(frame, guests, {name: F.sum(name).over(self._piece()) for name in values})
+
+    def _piece(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *(["_piece"] if self.is_split else []))
+
+    def _edge_rows(self, direction: Callable, count: int, to_piece: int) -> DataFrame:
+        """Each piece's first or last rows, addressed to the piece on that side."""
+        place = F.row_number().over(self._piece().orderBy(*map(direction, self.order)))
+        return (
+            self.frame.where(F.col("_piece").isNotNull())
+            .withColumn("_place", place)
+            .where(F.col("_place") <= count)
+            .withColumn("_piece", F.col("_piece") + to_piece)
+            .drop("_place")
+        )
+
+    def _per_piece(self, frame: DataFrame, aggregate: Callable, names: Sequence[str]) -> DataFrame:
+        pieces = frame.where(F.col("_piece").isNotNull()).groupBy(*self.keys, "_piece")
+        return pieces.agg(*(aggregate(name).alias(name) for name in names))
+
+    def _add(
+        self, frame: DataFrame, guests: list[DataFrame], columns: dict[str, Column]
+    ) -> "OrderedGroups":
+        if not guests:
+            return replace(self, frame=frame.withColumns(columns))
+        hosted = stack([frame, stack(guests).withColumn("_guest", F.lit(True))])
+        own_rows = hosted.withColumns(columns).where(F.col("_guest").isNull())
+        return replace(self, frame=own_rows.drop("_guest"))
+
+
+def order_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    """Prepare ``rows`` for window functions, cutting hot groups into pieces.
+
+    A large input is stored first, as it is read more than once. Stored rows are numbered, so
+    that even a flood of identical rows has an order and can be cut.
+    """
+    if is_small(rows):
+        return OrderedGroups(rows, keys, order)
+    stored = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
+    sample = materialize(planning_sample(stored.select(*keys, *order, "_tie")))
+    hot = hot_keys(sample, keys)
+    if not hot:
+        return OrderedGroups(stored, keys, order)
+    is_hot = F.xxhash64(*keys).isin(*hot)
+    piece = _piece_number(sample.where(is_hot), nulls_last(*keys, *order, "_tie"))
+    split = stored.withColumn("_piece", F.when(is_hot, piece))
+    return OrderedGroups(split, keys, [*order, "_tie"], is_split=True)
+
+
+def _piece_number(sample: DataFrame, position: Column) -> Column:
+    """How many cuts lie before ``position``, by binary search in a literal array.
+
+    Cuts are ``SAMPLES_PER_PIECE`` sampled rows apart, so no piece between two cuts has fewer
+    rows than that, and a neighbour is never more than one piece away.
+    """
+    positions = sample.select(position.alias("position"))
+    in_order = F.sort_array(F.collect_list("position"))
+    chosen = F.filter(in_order, lambda _, index: (index + 1) % SAMPLES_PER_PIECE == 0)
+    count, text = positions.agg(F.size(chosen), F.to_json(chosen, _EXACT_TIMES)).first()
+    cuts = F.from_json(F.lit(text), ArrayType(positions.schema[0].dataType), _EXACT_TIMES)
+    strides = [2**power for power in reversed(range(count.bit_length()))]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        reached = F.try_element_at(cuts, passed + stride) < position
+        return F.when(reached, passed + stride).otherwise(passed)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def exact_median(counted: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Per key, the median and the total ``count`` of values that occur ``count`` times each.
+
+    Of an even number the middle two are averaged. Spark's own ``median`` would hold all of a
+    key's values in one task's memory.
+    """
+    groups = order_groups(counted, keys, [value])
+    placed = groups.with_earlier(F.sum, _below=F.col("count")).with_totals(_size=F.col("count"))
+    below, size = F.coalesce("_below", F.lit(0)), F.col("_size")
+    middle = placed.rows.where((2 * below <= size) & (2 * (below + F.col("count")) >= size))
+    median = (F.min(value) + F.max(value)) / 2
+    return middle.groupBy(*keys).agg(median.alias(name), F.max(size).alias("count"))
