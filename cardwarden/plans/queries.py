@@ -5,37 +5,34 @@ exactly what production runs. The folder itself never changes.
 """
 
 import logging
-from collections.abc import Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.parsing import file_day
 from cardwarden.functions.times import moment
-from cardwarden.functions.versions import PERIOD, is_open
+from cardwarden.functions.versions import PERIOD
 from cardwarden.history.quality import labelled
 from cardwarden.history.queries import TRIAL_RUN_TIME
 from cardwarden.ingest.blacklist import first_listings
 from cardwarden.operators.frames import stack
 from cardwarden.plans.bootstrap import bootstrap
 from cardwarden.plans.daily import DailyRun, LoadRefused, Step
+from cardwarden.plans.status import table_sizes
 from cardwarden.schemas import (
     ACCOUNTS,
     BLACKLIST_FILES,
     CARDS,
     CLIENTS,
-    DELETED,
     FACT_BLACKLIST,
     FILE_KINDS,
-    HISTORY_TABLES,
     MARKED_TABLES,
     REP_FRAUD,
     TERMINALS,
-    Table,
 )
 from cardwarden.session import side_by_side
 from cardwarden.sources.inbox import trial_inbox
@@ -133,22 +130,6 @@ def trial_run(exports: Tables, run_time: datetime, through: date = date.max) ->
     return DailyRun(inbox, exports, warehouse, run_time)
 
 
-def table_sizes(tables: Tables, which: Sequence[Table]) -> DataFrame:
-    """One row per table: its rows, a history's open and open deleted rows, and its mark."""
-
-    def measures(table: Table) -> list[Column]:
-        columns = [F.lit(table.name).alias("tablename"), F.count("*").alias("row_count")]
-        if table in HISTORY_TABLES:
-            is_deleted = F.col("deleted_flg") == DELETED
-            columns.append(F.count_if(is_open()).alias("open_rows"))
-            columns.append(F.count_if(is_open() & is_deleted).alias("open_deleted_rows"))
-        if table in MARKED_TABLES:
-            columns.append(moment(tables.mark(table)).alias("last_update"))
-        return columns
-
-    return stack(tables.read(table).agg(*measures(table)) for table in which)
-
-
 def _next_day_trial(exports: Tables, run_time: datetime) -> tuple[DailyRun, date]:
     day = exports.mark(TERMINALS.history).date() + timedelta(days=1)
     return trial_run(exports, run_time, through=day), day

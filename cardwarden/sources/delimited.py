@@ -5,9 +5,9 @@ here. *Parts* are what Spark writes when lines that are already in a table becom
 they carry their file name and line number along, and keep every value exactly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -28,9 +28,11 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# In parts, null is the noncharacter U+FFFF, which keeps it apart from empty text. Values may hold
-# line breaks, so a part can't be split and its size is limited instead.
-_PART_FORMAT = {**_FORMAT, "nullValue": "\uffff", "lineSep": "\n"}
+# In parts, null is the noncharacter U+FFFF, which keeps it apart from empty text; text that starts
+# with that character gets another in front. Values may hold line breaks, so a part can't be split
+# and its size is limited instead.
+_NULL = "\uffff"
+_PART_FORMAT = {**_FORMAT, "nullValue": _NULL, "lineSep": "\n", "escape": "\\"}
 _LINES_PER_PART = 1_000_000
 
 
@@ -93,10 +95,21 @@ def scan_parts(
 ) -> DataFrame:
     """Lines of parts. A part whose header names other columns fails the job."""
     options = {**_PART_FORMAT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return reader.schema(kind.raw.schema).options(**options).csv(paths)
+    lines = reader.schema(kind.raw.schema).options(**options).csv(paths)
+    return _where_like_null(lines, kind, lambda text: F.substr(text, F.lit(2)))
 
 
-def write_parts(lines: DataFrame, path: str, *folder_columns: str) -> None:
-    """Write lines as parts, in one subfolder per value of ``folder_columns``."""
-    writer = lines.write.options(**_PART_FORMAT, quoteAll=True, maxRecordsPerFile=_LINES_PER_PART)
-    writer.partitionBy(*folder_columns).csv(path)
+def write_parts(lines: DataFrame, kind: FileKind, path: str, folder_column: str) -> None:
+    """Write lines as parts, in one subfolder per value of ``folder_column``."""
+    escaped = _where_like_null(lines, kind, lambda text: F.concat(F.lit(_NULL), text))
+    writer = escaped.write.options(**_PART_FORMAT, quoteAll=True, maxRecordsPerFile=_LINES_PER_PART)
+    writer.partitionBy(folder_column).csv(path)
+
+
+def _where_like_null(
+    lines: DataFrame, kind: FileKind, change: Callable[[Column], Column]
+) -> DataFrame:
+    def changed(text: Column) -> Column:
+        return F.when(text.startswith(_NULL), change(text)).otherwise(text)
+
+    return lines.withColumns({field: changed(F.col(field)) for field in kind.fields})

@@ -86,7 +86,7 @@ class Inbox:
         """
         hidden = f"_landing-{uuid4().hex}"
         labelled = lines.select(*kind.raw.columns, F.url_encode("file_name").alias("label"))
-        delimited.write_parts(labelled, self.folder / hidden, "label")
+        delimited.write_parts(labelled, kind, self.folder / hidden, "label")
         for entry in self.folder.entries(hidden):
             label = unquote(entry.name.removeprefix("label="))
             self.folder.move(f"{hidden}/{entry.name}", self.folder / _entry_name(kind, label))

@@ -52,6 +52,15 @@ class Release(Tables):
         folders = self.locations[table.name].folders
         return sorted({date.fromisoformat(_partition_value(folder)) for folder in folders})
 
+    def read_apart_from(self, other: "Release", table: Table) -> DataFrame:
+        """The table's rows in files that ``other`` doesn't share, which hold every difference."""
+        own, theirs = self.locations[table.name], other.locations[table.name]
+        unshared = Location(
+            tuple(sorted(set(own.folders) - set(theirs.folders))),
+            None if own.export == theirs.export else own.export,
+        )
+        return Tables(self.root, {table.name: unshared}).read(table)
+
     def draft(self) -> "Draft":
         """Start the next release from this one."""
         draft = Draft(self.root, dict(self.locations), self.number + 1, dict(self.notes))
