@@ -11,13 +11,28 @@ Query = Callable[[SparkSession, str], DataFrame]
 AREAS = ("plans", "ingest", "history", "fraud", "activity", "identity", "models", "streaming")
 
 
-def all_queries() -> dict[str, Query]:
-    """The functions of ``(spark, folder)`` in each area's ``queries`` module."""
-    modules = [import_module(f"cardwarden.{area}.queries") for area in AREAS]
+def queries_of(area: str) -> dict[str, Query]:
+    """The functions of ``(spark, folder)`` that an area's ``queries`` module defines."""
+    module = import_module(f"cardwarden.{area}.queries")
     return {
         name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
         and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
     }
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of all areas."""
+    return {name: query for area in AREAS for name, query in queries_of(area).items()}
+
+
+def describe_queries() -> str:
+    """Each area with its queries, and the first line of what each says about itself."""
+    lines = []
+    for area in AREAS:
+        lines.append(area)
+        for name, query in queries_of(area).items():
+            lines.append(f"  {name:27}{query.__doc__.splitlines()[0]}")
+    return "\n".join(lines)

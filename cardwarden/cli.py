@@ -10,14 +10,15 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from cardwarden.catalog import all_queries
+from cardwarden.catalog import all_queries, describe_queries
 from cardwarden.fraud import reporting
+from cardwarden.history.merging import resync
 from cardwarden.ingest.blacklist import blacklist_of
 from cardwarden.plans.bootstrap import bootstrap
 from cardwarden.plans.daily import DailyRun, LoadRefused, loaded_through
 from cardwarden.plans.reload import FILE_FED_TABLES, reload_day
 from cardwarden.plans.status import table_changes, table_sizes
-from cardwarden.schemas import MARKED_TABLES, QUARANTINE, REP_FRAUD
+from cardwarden.schemas import MARKED_TABLES, QUARANTINE, REP_FRAUD, SOURCE_DIMENSIONS
 from cardwarden.session import build_session
 from cardwarden.sources.database import SourceDatabase, SourceSystem
 from cardwarden.sources.delimited import UnreadableHeader
@@ -31,7 +32,11 @@ REFUSED = 3
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
+    if options.command is None:
+        print(describe_queries())
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cardwarden").setLevel(logging.INFO)
     try:
@@ -64,29 +69,37 @@ def _catch_up(spark: SparkSession, options: Namespace) -> None:
 
 def _reload(spark: SparkSession, options: Namespace) -> None:
     """Redo a loaded day, and all later ones, with the corrected files in the inbox."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     before = warehouse.current()
-    after = reload_day(Inbox(spark, options.inbox), warehouse, options.day)
+    after = reload_day(Inbox(spark, options.inbox), warehouse, options.day, options.all_days)
     table_changes(before, after, FILE_FED_TABLES).show(truncate=False)
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Write the report day's fraud report again."""
-    draft = Warehouse(spark, options.warehouse).draft()
+    draft = _warehouse(spark, options).draft()
     reporting.write_day_report(draft, blacklist_of(draft), options.legacy)
     draft.publish()
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Write the detailed fraud report for every loaded day."""
-    draft = Warehouse(spark, options.warehouse).draft()
+    draft = _warehouse(spark, options).draft()
     reporting.write_all_days(draft, blacklist_of(draft))
     draft.publish()
 
 
+def _resync(spark: SparkSession, options: Namespace) -> None:
+    """Compare all source rows with their histories, and take in what the marks have missed."""
+    draft, system = _warehouse(spark, options).draft(), _source(spark, options)
+    for dimension in SOURCE_DIMENSIONS:
+        resync(draft, dimension, system.source(dimension), options.run_time)
+    draft.publish()
+
+
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Load and archive transaction files as they land."""
-    inbox, warehouse = Inbox(spark, options.inbox), Warehouse(spark, options.warehouse)
+    inbox, warehouse = Inbox(spark, options.inbox), _warehouse(spark, options)
     load_arrived_files(inbox, warehouse)
     while options.every:
         time.sleep(options.every)
@@ -95,11 +108,17 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
 
 def _status(spark: SparkSession, options: Namespace) -> None:
     """Show the current release's tables and marks."""
-    release = Warehouse(spark, options.warehouse).current()
+    release = _warehouse(spark, options).current()
     print(f"release {release.number}, loaded through {loaded_through(release)}")
     table_sizes(release, [*MARKED_TABLES, QUARANTINE, REP_FRAUD]).show(truncate=False)
 
 
+def _expired(spark: SparkSession, options: Namespace) -> None:
+    """List the files and folders that only older releases need. Nothing is removed."""
+    for path in _warehouse(spark, options).expired_paths(options.keep):
+        print(path)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
     result = all_queries()[options.name](spark, options.tables)
@@ -109,11 +128,16 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show(truncate=False)
 
 
-def _daily_run(spark: SparkSession, options: Namespace) -> DailyRun:
-    inbox, warehouse = Inbox(spark, options.inbox), Warehouse(spark, options.warehouse)
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    warehouse = Warehouse(spark, options.warehouse)
     if not warehouse.exists():
         raise LoadRefused(f"{options.warehouse} is not a warehouse; bootstrap or adopt one first")
-    return DailyRun(inbox, _source(spark, options), warehouse, options.run_time)
+    return warehouse
+
+
+def _daily_run(spark: SparkSession, options: Namespace) -> DailyRun:
+    inbox, warehouse = Inbox(spark, options.inbox), _warehouse(spark, options)
+    return DailyRun(inbox, _source(spark, options), warehouse, options.run_time, options.all_days)
 
 
 def _source(spark: SparkSession, options: Namespace) -> SourceSystem:
@@ -126,40 +150,46 @@ def _source(spark: SparkSession, options: Namespace) -> SourceSystem:
 
 def _parser() -> ArgumentParser:
     arguments = {
-        "name": {"choices": all_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
+        "name": {"choices": all_queries(), "metavar": "QUERY", "help": "see the queries command"},
         "--warehouse": {"required": True, "help": "the warehouse's folder"},
         "--inbox": {"required": True, "help": "the folder that files are delivered to"},
         "--tables": {"required": True, "help": "a folder of <table>.parquet exports"},
         "--source": {"required": True, "help": "a JDBC URL, or a folder of exported source tables"},
         "--schema": {"help": "the database schema of the source tables"},
-        "--jdbc-properties": {"type": Path, "help": "a file of name=value lines, such as the login"},
+        "--jdbc-properties": {"type": Path, "help": "a file of name=value lines with the login"},
         "--connections": {"type": int, "default": 8, "help": "parallel reads per source table"},
-        "--day": {"required": True, "type": date.fromisoformat, "help": "the files' day, YYYY-MM-DD"},
+        "--day": {"required": True, "type": date.fromisoformat, "help": "file day, YYYY-MM-DD"},
         "--run-time": {
             "required": True,
             "type": datetime.fromisoformat,
             "help": "the time at which deletions are dated, YYYY-MM-DDTHH:MM:SS",
         },
+        "--all-days": {"action": "store_true", "help": "also redo earlier reports for late lines"},
+        "--keep": {"required": True, "type": int, "help": "how many of the newest releases stay"},
         "--legacy": {"action": "store_true", "help": "apply the legacy rules"},
         "--every": {"type": float, "help": "keep looking, this many seconds apart"},
         "--output": {"help": "a new folder for the result as Parquet"},
     }
     source = ["--source", "--schema", "--jdbc-properties", "--connections"]
+    run = ["--warehouse", "--inbox", "--run-time", "--all-days", *source]
     commands = {
         "bootstrap": (_bootstrap, ["--warehouse", *source]),
         "adopt": (_adopt, ["--warehouse", "--tables"]),
-        "daily": (_daily, ["--warehouse", "--inbox", "--day", "--run-time", *source]),
-        "catch-up": (_catch_up, ["--warehouse", "--inbox", "--run-time", *source]),
-        "reload": (_reload, ["--warehouse", "--inbox", "--day"]),
+        "daily": (_daily, ["--day", *run]),
+        "catch-up": (_catch_up, run),
+        "reload": (_reload, ["--warehouse", "--inbox", "--day", "--all-days"]),
+        "resync": (_resync, ["--warehouse", "--run-time", *source]),
         "report": (_report, ["--warehouse", "--legacy"]),
         "backfill": (_backfill, ["--warehouse"]),
         "watch": (_watch, ["--warehouse", "--inbox", "--every"]),
         "status": (_status, ["--warehouse"]),
+        "expired": (_expired, ["--warehouse", "--keep"]),
         "query": (_query, ["name", "--tables", "--output"]),
     }
     parser = ArgumentParser(prog="cardwarden", description=__doc__)
     parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    subparsers.add_parser("queries", help="List the ready-made queries.").set_defaults(command=None)
     for name, (command, taken) in commands.items():
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)

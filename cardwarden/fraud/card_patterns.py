@@ -4,13 +4,13 @@ from functools import reduce
 from itertools import pairwise
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import as_total, operation_totals, succeeded
 from cardwarden.functions.times import MINUTE, epoch_seconds, seconds_between
 from cardwarden.operators.bursts import with_window_days
-from cardwarden.operators.ordered import order_groups
+from cardwarden.operators.neighbours import with_neighbours
 from cardwarden.schemas import REJECT
 
 
@@ -19,12 +19,8 @@ def guessed_amounts(facts: DataFrame, tries: int = 3, within: int = 20 * MINUTE)
 
     That is how someone who doesn't know the balance of a card finds it.
     """
-    order = ["trans_date", "trans_id", "amt", "oper_result"]
-    usable = facts.dropna(subset=["card_num", "trans_date", "amt"]).distinct()
+    usable = facts.dropna(subset=["card_num", "trans_date", "amt"])
     earlier = {f"try_{number}": number - tries for number in range(tries)}
-    sequences = order_groups(usable.select("card_num", *order), ["card_num"], order).with_neighbours(
-        ["trans_date", "amt", "oper_result"], **earlier
-    )
     first = F.col("try_0")
     amounts = [*(F.col(name)["amt"] for name in earlier), F.col("amt")]
     conditions = [
@@ -33,7 +29,16 @@ def guessed_amounts(facts: DataFrame, tries: int = 3, within: int = 20 * MINUTE)
         *(F.col(name)["oper_result"] == REJECT for name in earlier),
         *(before > after for before, after in pairwise(amounts)),
     ]
-    return sequences.rows.where(reduce(and_, conditions)).select(
+    guessed = with_neighbours(
+        usable,
+        keys=["card_num"],
+        order=["trans_date", "trans_id", "amt", "oper_result"],
+        columns=["trans_date", "amt", "oper_result"],
+        offsets=earlier,
+        keep=reduce(and_, conditions),
+        prepare=lambda rows: rows.distinct(),
+    )
+    return guessed.select(
         "card_num",
         "trans_id",
         F.col("trans_date").alias("event_dt"),
@@ -55,12 +60,16 @@ def rapid_use(facts: DataFrame, operations: int = 5, within: int = 10 * MINUTE)
         .groupBy("card_num", F.col("trans_date").alias("event_dt"))
         .agg(*operation_totals())
     )
-    trailing = (
-        Window.partitionBy("card_num", "window_day").orderBy("second").rangeBetween(1 - within, 0)
-    )
+    in_order = Window.partitionBy("card_num", "window_day").orderBy("second")
+    expired = in_order.rangeBetween(Window.unboundedPreceding, -within)
+
+    def trailing(name: str) -> Column:
+        # Two running sums take one step per row; a sliding frame is added up anew for each.
+        return F.sum(name).over(in_order) - F.coalesce(F.sum(name).over(expired), F.lit(0))
+
     days = with_window_days(per_second, "event_dt", within)
     summed = days.withColumn("second", epoch_seconds("event_dt")).withColumns(
-        {name: F.sum(name).over(trailing) for name in ("operations", "rejects", "amount")}
+        {name: trailing(name) for name in ("operations", "rejects", "amount")}
     )
     is_own_day = F.to_date("event_dt") == F.col("window_day")
     return summed.where(is_own_day & (F.col("operations") >= operations)).select(

@@ -7,7 +7,8 @@ from cardwarden.fraud.rules import CITY_RULE, CONTRACT_RULE, PASSPORT_RULE
 from cardwarden.functions.measures import total
 from cardwarden.functions.times import DAY, day_start
 from cardwarden.operators.bursts import slot_of, to_spans, with_burst_start
-from cardwarden.operators.skew import reusable, spread_join
+from cardwarden.operators.sizing import reusable
+from cardwarden.operators.skew import spread_join
 from cardwarden.sources.scratch import materialize
 
 

@@ -11,7 +11,8 @@ from cardwarden.functions.times import moment
 from cardwarden.functions.versions import is_current
 from cardwarden.operators.frames import stack
 from cardwarden.operators.linking import link_owners, unpadded
-from cardwarden.operators.skew import reusable, spread_join
+from cardwarden.operators.sizing import reusable
+from cardwarden.operators.skew import spread_join
 from cardwarden.sources.tables import Histories
 
 

@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.fraud import rules
-from cardwarden.functions.times import on_days
+from cardwarden.functions.times import day_stop, moment, on_days
 from cardwarden.operators.frames import greatest_per_key, nulls_last, stack
-from cardwarden.operators.linking import owners_at_any_time, sized_for
+from cardwarden.operators.linking import owners_at_any_time
+from cardwarden.operators.sizing import sized_for
 from cardwarden.operators.skew import spread_join
 from cardwarden.schemas import REP_FRAUD
 from cardwarden.sources.tables import Histories
 
+_NAMES = ["fio", "phone"]
+
 
 def legacy_report(
     facts: DataFrame, histories: Histories, blacklist: DataFrame, day: date
@@ -29,11 +32,11 @@ def legacy_report(
     owners = owners_at_any_time(histories.cards, histories.accounts, people)
     owners = sized_for(facts, owners.select("card_num", *rules.PERSON, *rules.DOCUMENTS))
 
-    linked = spread_join(facts.where(on_days("trans_date", [day])), owners, ["card_num"])
-    document_alerts = rules.document_alerts(rules.as_events(linked))
-    changes = all_city_changes(facts, owners, histories.terminals)
-    hops = rules.as_city_alerts(second_changes(changes)).where(on_days("event_dt", [day]))
-    return stack(rows.select(*REP_FRAUD.columns) for rows in (document_alerts, hops))
+    suspects = rules.document_alerts(owners.withColumn("report_dt", moment(day)))
+    linked = spread_join(facts.where(on_days("trans_date", [day])), suspects, ["card_num"])
+    hops = second_changes(all_city_changes(facts, owners, histories.terminals), day)
+    found = rules.as_events(linked), rules.as_city_alerts(hops)
+    return stack(rows.select(*REP_FRAUD.columns) for rows in found)
 
 
 def all_city_changes(facts: DataFrame, owners: DataFrame, terminals: DataFrame) -> DataFrame:
@@ -43,25 +46,33 @@ def all_city_changes(facts: DataFrame, owners: DataFrame, terminals: DataFrame)
     another city. So the lookups are first cut to one row per card and passport, and per terminal
     and city, and the facts are not multiplied by their numbers of versions.
     """
-    names = ["fio", "phone"]
     holders = owners.select("card_num", *rules.PERSON).dropna(subset="passport")
-    holders = greatest_per_key(holders, ["card_num", "passport"], [nulls_last(*names)])
-    cities = terminals.select(
-        F.col("terminal_id").alias("terminal"), F.col("terminal_city").alias("city")
-    ).distinct()
-    dated = facts.where(F.col("trans_date").isNotNull())
-    events = rules.as_events(spread_join(dated, sized_for(facts, holders), ["card_num"]))
-    located = spread_join(events, cities, ["terminal"], "left", measured_on=facts)
-    return rules.city_changes(located, names)
+    holders = greatest_per_key(holders, ["card_num", "passport"], [nulls_last(*_NAMES)])
+    cities = terminals.select("terminal_id", "terminal_city").distinct().toDF("terminal", "city")
+    holders = sized_for(facts, holders)
+
+    def locate(rows: DataFrame) -> DataFrame:
+        events = rules.as_events(spread_join(rows, holders, ["card_num"]))
+        return spread_join(events, cities, ["terminal"], "left", measured_on=rows)
+
+    return rules.city_changes(facts.where(F.isnotnull("trans_date")), locate, _NAMES)
 
 
-def second_changes(changes: DataFrame) -> DataFrame:
-    """The changes that exactly one of the person's changes precedes in time.
+def second_changes(changes: DataFrame, day: date) -> DataFrame:
+    """The day's changes that exactly one of the person's changes precedes in time.
 
-    Spark applies the rank limit before the shuffle, so a task sends on few rows per person.
+    All earlier days are first counted into one row per person, which has no time and so sorts
+    first. The window then holds little more than the seconds of one day.
     """
-    rank = F.rank().over(Window.partitionBy("passport").orderBy("event_dt"))
-    return changes.withColumn("_rank", rank).where(F.col("_rank") == 2).drop("_rank")
+    at = F.col("event_dt")
+    details = (F.when(at >= moment(day), F.col(name)).alias(name) for name in ("event_dt", *_NAMES))
+    counted = changes.where(at < day_stop(day)).groupBy("passport", *details).count()
+    so_far = Window.partitionBy("passport").orderBy("event_dt")
+    same_second = so_far.rangeBetween(Window.currentRow, Window.currentRow)
+    earlier = F.sum("count").over(so_far) - F.sum("count").over(same_second)
+    second = counted.withColumn("earlier", earlier).where(F.col("earlier") == 1)
+    repeated = second.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    return repeated.select("passport", "event_dt", *_NAMES)
 
 
 def compare_reports(corrected: DataFrame, legacy: DataFrame) -> DataFrame:

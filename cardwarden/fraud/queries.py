@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.fraud import card_patterns, casework, documents, reporting, rules, travel
 from cardwarden.fraud.legacy import compare_reports
-from cardwarden.functions.times import moment, on_days
+from cardwarden.functions.times import day_stop, moment, on_days
 from cardwarden.ingest.blacklist import blacklist_of
 from cardwarden.ingest.transactions import accepted_lines
 from cardwarden.operators.linking import during, link_owners, owners_at_any_time
@@ -38,15 +38,15 @@ def compare_report_modes(spark: SparkSession, folder: str) -> DataFrame:
     """Show, for a migration, how the day's report differs from the legacy one."""
     tables = open_tables(spark, folder)
     blacklist = blacklist_of(tables)
-    return compare_reports(
-        reporting.day_report(tables, blacklist), reporting.day_report(tables, blacklist, legacy=True)
-    )
+    corrected = reporting.day_report(tables, blacklist)
+    return compare_reports(corrected, reporting.day_report(tables, blacklist, legacy=True))
 
 
 def fraud_passport(spark: SparkSession, folder: str) -> DataFrame:
     """Rule 1: the report day's operations by clients whose passport is blacklisted or expired."""
     tables = open_tables(spark, folder)
-    suspects = _owners_on_report_day(tables, blacklist_of(tables)).where(rules.breaks_passport_rule())
+    owners = _owners_on_report_day(tables, blacklist_of(tables))
+    suspects = owners.where(rules.breaks_passport_rule())
     return _operations_on_report_day(tables, suspects, rules.PASSPORT_RULE)
 
 
@@ -63,7 +63,8 @@ def fraud_city_hop(spark: SparkSession, folder: str) -> DataFrame:
     """Rule 3: the report day's operations followed within an hour by one in another city."""
     tables = open_tables(spark, folder)
     days, names = [tables.report_day], ["fio", "phone"]
-    hops = rules.city_hops(rules.sightings(*rules.evidence_for(tables, days), *names), names)
+    facts, histories = rules.evidence_for(tables, days)
+    hops = rules.city_hops(facts, rules.locator(facts, histories, *names), names)
     return hops.where(on_days("event_dt", days)).select(
         "trans_id", "city", "next_city", "gap_seconds", *REP_FRAUD.columns
     )
@@ -104,7 +105,7 @@ def restate_fraud_report(spark: SparkSession, folder: str) -> DataFrame:
 
     draft = draft.publish().draft()
     accepted = accepted_lines(exports.read(TRANSACTION_FILES.raw))
-    late = accepted.where(F.to_date("trans_date") <= F.lit(draft.report_day))
+    late = accepted.where(F.col("trans_date") < day_stop(draft.report_day))
     changes = reporting.restate(draft, late, blacklist)
     draft.publish()
     return changes
@@ -134,17 +135,20 @@ def alert_review_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_hop_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Count within-the-hour city changes per pair of cities."""
-    return travel.hop_routes(_sightings(open_tables(spark, folder)))
+    tables = open_tables(spark, folder)
+    return travel.hop_routes(tables.facts(), tables.histories())
 
 
 def city_hop_window_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Show how many alerts rule 3 would raise under other limits than one hour."""
-    return travel.limit_sweep(_sightings(open_tables(spark, folder)))
+    tables = open_tables(spark, folder)
+    return travel.limit_sweep(tables.facts(), tables.histories())
 
 
 def cities_within_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Widen rule 3 from neighbouring operations to all cities of the past hour."""
-    return travel.cities_in_window(_sightings(open_tables(spark, folder)))
+    tables = open_tables(spark, folder)
+    return travel.cities_in_window(tables.facts(), tables.histories())
 
 
 def amount_guessing(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,10 +178,6 @@ def all_alerts(tables: Tables) -> DataFrame:
     return rules.alerts(tables.facts(), tables.histories(), blacklist_of(tables))
 
 
-def _sightings(tables: Tables) -> DataFrame:
-    return rules.sightings(tables.facts(), tables.histories())
-
-
 def _written_report(exports: Tables, legacy: bool) -> DataFrame:
     draft = trial_warehouse(exports).draft()
     reporting.write_day_report(draft, blacklist_of(exports), legacy)

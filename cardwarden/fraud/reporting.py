@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 from cardwarden.fraud import rules
 from cardwarden.fraud.legacy import legacy_report
 from cardwarden.functions.times import on_days, seconds
+from cardwarden.ingest.transactions import accepted_lines
 from cardwarden.operators.frames import distinct_days, literal_rows, stack
-from cardwarden.schemas import FACT_TRANSACTIONS, REP_FRAUD, REP_FRAUD_DETAIL, Table
+from cardwarden.schemas import (
+    FACT_TRANSACTIONS,
+    REP_FRAUD,
+    REP_FRAUD_DETAIL,
+    TRANSACTION_FILES,
+    Table,
+)
 from cardwarden.session import side_by_side
 from cardwarden.sources.scratch import materialize
 from cardwarden.sources.tables import Tables
@@ -37,6 +44,16 @@ def write_day_report(draft: Draft, blacklist: DataFrame, legacy: bool = False) -
     draft.replace_partitions(REP_FRAUD, day_report(draft, blacklist, legacy), [draft.report_day])
 
 
+def write_touched_days(draft: Draft, blacklist: DataFrame) -> None:
+    """Replace every day in ``rep_fraud`` whose alerts the staged transactions can change.
+
+    Reporting only the newest day misses late operations, and hops that span midnight.
+    """
+    loaded = accepted_lines(draft.read(TRANSACTION_FILES.staging))
+    days = sorted({draft.report_day, *days_touched_by(loaded)})
+    draft.replace_partitions(REP_FRAUD, alerts_on(draft, blacklist, days), days)
+
+
 def write_all_days(draft: Draft, blacklist: DataFrame) -> None:
     """Replace every day that has facts in ``rep_fraud_detail``, which names each operation."""
     facts = draft.facts()
@@ -45,31 +62,36 @@ def write_all_days(draft: Draft, blacklist: DataFrame) -> None:
     draft.replace_partitions(REP_FRAUD_DETAIL, alerts, days)
 
 
+def days_touched_by(facts: DataFrame) -> list[date]:
+    """A fact can change the alerts of its own day and, from the first hour, of the day before."""
+    at = F.col("trans_date")
+    reach = F.array(F.to_date(at), F.to_date(at - seconds(rules.HOP_LIMIT)))
+    return distinct_days(facts, F.explode(reach))
+
+
 def restate(draft: Draft, late_facts: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Load late facts and rewrite the days of ``rep_fraud_detail`` that they change.
 
-    Returns the alerts that were ``added`` or ``withdrawn``. A late fact can only touch its own
-    day and, from the first hour, the day before; other days are not even read.
+    Returns the alerts that were ``added`` or ``withdrawn``. Untouched days are not even read.
     """
-    at = F.col("trans_date")
-    reach = F.explode(F.array(F.to_date(at), F.to_date(at - seconds(rules.HOP_LIMIT))))
+    report = REP_FRAUD_DETAIL
     _, touched = side_by_side(
         draft.spark,
         lambda: draft.append(FACT_TRANSACTIONS, late_facts),
-        lambda: distinct_days(late_facts, reach),
+        lambda: days_touched_by(late_facts),
     )
     if not touched:
-        return literal_rows(draft.spark, [], f"change_type string, {REP_FRAUD_DETAIL.schema}")
+        return literal_rows(draft.spark, [], f"change_type string, {report.schema}")
 
-    columns = REP_FRAUD_DETAIL.columns
-    fresh = materialize(alerts_on(draft, blacklist, touched, REP_FRAUD_DETAIL))
-    both = stack([fresh.withColumn("is_new", F.lit(True)), draft.read_days(REP_FRAUD_DETAIL, touched)])
-    counted = both.groupBy(*columns).agg(
+    fresh = materialize(alerts_on(draft, blacklist, touched, report))
+    both = stack([fresh.withColumn("is_new", F.lit(True)), draft.read_days(report, touched)])
+    counted = both.groupBy(*report.columns).agg(
         F.count("is_new").alias("new_rows"), F.count_if(F.isnull("is_new")).alias("old_rows")
     )
     differences = materialize(counted.where(F.col("new_rows") != F.col("old_rows")))
     changed = distinct_days(differences, F.to_date("report_dt"))
-    draft.replace_partitions(REP_FRAUD_DETAIL, fresh.where(on_days("report_dt", changed)), changed)
+    draft.replace_partitions(report, fresh.where(on_days("report_dt", changed)), changed)
 
     change_type = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "withdrawn")
-    return differences.select(change_type.alias("change_type"), *columns).dropna(subset="change_type")
+    changes = differences.select(change_type.alias("change_type"), *report.columns)
+    return changes.dropna(subset="change_type")

@@ -11,22 +11,23 @@ doesn't matter. A person is a passport, so all of their cards and client records
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import full_name, succeeded
-from cardwarden.functions.times import HOUR, day_start, on_days, seconds_between
-from cardwarden.operators.frames import stack
+from cardwarden.functions.times import HOUR, day_start, on_days, seconds_between, shift_day
 from cardwarden.operators.linking import (
+    card_lookup,
     during,
-    link_owners,
+    link_cards,
     link_terminals,
     owner_periods,
-    sized_for,
+    terminal_periods,
 )
-from cardwarden.operators.ordered import order_groups
+from cardwarden.operators.neighbours import Preparation, with_neighbours
+from cardwarden.operators.sizing import sized_for
 from cardwarden.operators.skew import spread_join
 from cardwarden.schemas import REP_FRAUD_DETAIL, Table
 from cardwarden.sources.tables import Histories, Tables
@@ -40,15 +41,38 @@ HOP_LIMIT = HOUR
 
 PERSON = ["passport", "fio", "phone"]
 DOCUMENTS = ["blacklisted", "passport_valid_to", "valid_to"]
+# A sighting says when and where a passport was seen. This is also the order of sightings.
 SIGHTING = ["event_dt", "trans_id", "city"]
 
 
+def alerts(
+    facts: DataFrame, histories: Histories, blacklist: DataFrame, report: Table = REP_FRAUD_DETAIL
+) -> DataFrame:
+    """All three rules: one row of ``report`` for each linked fact and rule that it breaks.
+
+    The facts are read and linked once. The few alerts of rules 1 and 2 simply travel along while
+    rule 3 puts the sightings in order.
+    """
+    owners = card_lookup(facts, people_periods(histories, blacklist), *PERSON, *DOCUMENTS)
+    is_sighting = F.col("event_type") == CITY_RULE
+
+    def candidates(rows: DataFrame) -> DataFrame:
+        tests = _document_tests() | {CITY_RULE: F.isnotnull("passport")}
+        per_rule = _once_per_rule(as_events(link_cards(rows, owners)), tests)
+        return link_terminals(per_rule, city_periods(histories.terminals), rows, is_sighting)
+
+    tie_breaks = [name for name in ("fio", "phone", "terminal", "amt") if name in report.columns]
+    is_alert = ~is_sighting | _changes_city(HOP_LIMIT)
+    found = _with_next(facts, candidates, ["passport", "event_type"], tie_breaks, is_alert)
+    return found.withColumn("report_dt", day_start("event_dt")).select(*report.columns)
+
+
 def evidence_for(tables: Tables, days: Sequence[date]) -> tuple[DataFrame, Histories]:
     """The facts and versions that decide the alerts of these days, of which there is at least one.
 
     Rule 3 looks less than an hour ahead, so a daily report never reads the facts of other days.
     """
-    mornings = [day + timedelta(days=1) for day in days]
+    mornings = [shift_day(day, 1) for day in days]
     facts = tables.facts({*days, *mornings}).where(on_days("trans_date", days, HOP_LIMIT))
     return facts, during(tables.histories(), min(days), max(mornings))
 
@@ -67,91 +91,113 @@ def people_periods(histories: Histories, blacklist: DataFrame | None = None) ->
     return owner_periods(replace(histories, clients=as_people(histories.clients, blacklist)))
 
 
+def city_periods(terminals: DataFrame) -> DataFrame:
+    """Every terminal version in force, with its ``city``."""
+    return terminal_periods(terminals, F.col("terminal_city").alias("city"))
+
+
 def as_events(linked: DataFrame) -> DataFrame:
     """Linked facts with their ``event_dt`` and the ``report_dt`` of their own day."""
-    return linked.withColumns({"event_dt": F.col("trans_date"), "report_dt": day_start("trans_date")})
+    at = F.col("trans_date")
+    return linked.withColumns({"event_dt": at, "report_dt": day_start(at)})
 
 
 def passport_expired() -> Column:
+    """The passport's last day lies before the day of the event."""
     return F.col("passport_valid_to") < F.col("report_dt")
 
 
 def breaks_passport_rule() -> Column:
+    """Rule 1, on events that have the ``DOCUMENTS`` columns."""
     return F.col("blacklisted") | passport_expired()
 
 
 def breaks_contract_rule() -> Column:
+    """Rule 2, on events that have the ``DOCUMENTS`` columns."""
     return F.col("valid_to") < F.col("report_dt")
 
 
+def breaking_document_rules(events: DataFrame) -> DataFrame:
+    """The events that break rule 1 or rule 2."""
+    return events.where(breaks_passport_rule() | breaks_contract_rule())
+
+
 def document_alerts(events: DataFrame) -> DataFrame:
     """Rules 1 and 2 in one pass: a row for each event and rule that it breaks."""
-    broken = F.array(
-        F.when(breaks_passport_rule(), PASSPORT_RULE), F.when(breaks_contract_rule(), CONTRACT_RULE)
-    )
-    suspects = events.where(breaks_passport_rule() | breaks_contract_rule())
-    return suspects.withColumn("event_type", F.explode(broken)).dropna(subset="event_type")
+    return _once_per_rule(breaking_document_rules(events), _document_tests())
 
 
-def with_cities(events: DataFrame, terminals: DataFrame, facts: DataFrame) -> DataFrame:
-    """Events of known people, once for each version of their terminal, with its ``city``."""
-    known = events.where(F.col("passport").isNotNull())
-    located = link_terminals(known, terminals, "terminal_city", facts=facts)
-    return located.withColumnRenamed("terminal_city", "city")
+def locator(facts: DataFrame, histories: Histories, *person: str) -> Preparation:
+    """The step from ``facts``, or some of them, to sightings, with any ``person`` columns."""
+    known = people_periods(histories).dropna(subset="passport")
+    owners = card_lookup(facts, known, "passport", *person)
+    cities = city_periods(histories.terminals)
+    return lambda rows: link_terminals(as_events(link_cards(rows, owners)), cities, rows)
 
 
-def city_changes(sightings: DataFrame, tie_breaks: Sequence[str] = ()) -> DataFrame:
-    """The sightings whose person is next seen in another city, both cities being known.
+def city_changes(
+    facts: DataFrame, locate: Preparation, tie_breaks: Sequence[str] = (), within: int | None = None
+) -> DataFrame:
+    """The sightings whose person is next seen in another city, under ``within`` seconds later.
 
     Adds ``next_dt``, ``next_city`` and ``gap_seconds``. ``tie_breaks`` are further columns to
     keep, which also order sightings that are otherwise equal.
     """
-    order = [*SIGHTING, *tie_breaks]
-    people = order_groups(sightings.select("passport", *order), ["passport"], order)
-    steps = people.with_neighbours(["event_dt", "city"], following=1).rows
-    following = F.col("following")
-    return steps.where(following["city"] != F.col("city")).select(
+    return _with_next(facts, locate, ["passport"], tie_breaks, _changes_city(within)).select(
         "passport",
-        *order,
-        following["event_dt"].alias("next_dt"),
-        following["city"].alias("next_city"),
-        seconds_between(F.col("event_dt"), following["event_dt"]).alias("gap_seconds"),
+        *SIGHTING,
+        *tie_breaks,
+        F.col("next.event_dt").alias("next_dt"),
+        F.col("next.city").alias("next_city"),
+        _gap().alias("gap_seconds"),
     )
 
 
-def city_hops(sightings: DataFrame, tie_breaks: Sequence[str] = ()) -> DataFrame:
+def city_hops(facts: DataFrame, locate: Preparation, tie_breaks: Sequence[str] = ()) -> DataFrame:
     """Rule 3: the city changes that took under an hour, as alerts on the earlier operation."""
-    hops = city_changes(sightings, tie_breaks).where(F.col("gap_seconds") < HOP_LIMIT)
-    return as_city_alerts(hops)
+    return as_city_alerts(city_changes(facts, locate, tie_breaks, within=HOP_LIMIT))
 
 
 def as_city_alerts(changes: DataFrame) -> DataFrame:
+    """City changes with the ``event_type`` and ``report_dt`` of the report."""
     return changes.withColumns({"event_type": F.lit(CITY_RULE), "report_dt": day_start("event_dt")})
 
 
-def sightings(facts: DataFrame, histories: Histories, *person: str) -> DataFrame:
-    """Where each passport was seen and when, with further ``person`` columns if wanted."""
-    events = as_events(link_owners(facts, people_periods(histories), "passport", *person))
-    located = with_cities(events, histories.terminals, facts)
-    return located.select("passport", *SIGHTING, *person)
+def successful_hops(facts: DataFrame, owners: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Rule 3 by today's ``owners``, keeping the hops that start with a successful operation.
 
+    Refused operations still count as the next one, so the filter comes after the pairing.
+    """
+    passports = sized_for(facts, as_people(owners).select("card_num", "passport").dropna())
 
-def alerts(
-    facts: DataFrame, histories: Histories, blacklist: DataFrame, report: Table = REP_FRAUD_DETAIL
+    def locate(rows: DataFrame) -> DataFrame:
+        events = as_events(spread_join(rows, passports, ["card_num"]))
+        return link_terminals(events, city_periods(terminals), rows)
+
+    return city_hops(facts, locate, ["oper_result"]).where(succeeded())
+
+
+def _document_tests() -> dict[str, Column]:
+    return {PASSPORT_RULE: breaks_passport_rule(), CONTRACT_RULE: breaks_contract_rule()}
+
+
+def _once_per_rule(events: DataFrame, tests: dict[str, Column]) -> DataFrame:
+    met = F.array(*(F.when(test, rule) for rule, test in tests.items()))
+    return events.withColumn("event_type", F.explode(met)).where(F.isnotnull("event_type"))
+
+
+def _with_next(
+    facts: DataFrame, locate: Preparation, keys: list[str], tie_breaks: Sequence[str], keep: Column
 ) -> DataFrame:
-    """All three rules: one row of ``report`` for each linked fact and rule that it breaks."""
-    owners = people_periods(histories, blacklist)
-    events = as_events(link_owners(facts, owners, *PERSON, *DOCUMENTS))
-    tie_breaks = [name for name in ("fio", "phone", "terminal", "amt") if name in report.columns]
-    hops = city_hops(with_cities(events, histories.terminals, facts), tie_breaks)
-    return stack(rows.select(*report.columns) for rows in (document_alerts(events), hops))
+    order = [*SIGHTING, *tie_breaks]
+    return with_neighbours(facts, keys, order, ["event_dt", "city"], {"next": 1}, keep, locate)
 
 
-def successful_hops(facts: DataFrame, owners: DataFrame, terminals: DataFrame) -> DataFrame:
-    """Rule 3 by today's ``owners``, keeping the hops that start with a successful operation.
+def _changes_city(within: int | None) -> Column:
+    """Null, and so not met, unless both cities are known."""
+    elsewhere = F.col("next.city") != F.col("city")
+    return elsewhere if within is None else elsewhere & (_gap() < within)
 
-    Refused operations still count as the next one, so the filter comes after the pairing.
-    """
-    passports = as_people(owners).select("card_num", "passport")
-    events = as_events(spread_join(facts, sized_for(facts, passports), ["card_num"]))
-    return city_hops(with_cities(events, terminals, facts), ["oper_result"]).where(succeeded())
+
+def _gap() -> Column:
+    return seconds_between(F.col("event_dt"), F.col("next.event_dt"))

@@ -1,24 +1,26 @@
-"""Studies of movement between cities, for tuning rule 3. They take ``rules.sightings``."""
+"""Studies of movement between cities, for tuning rule 3."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwarden.fraud.rules import HOP_LIMIT, city_changes, city_hops
+from cardwarden.fraud.rules import HOP_LIMIT, city_changes, city_hops, locator
 from cardwarden.functions.times import MINUTE, seconds
 from cardwarden.operators.bursts import with_window_days
+from cardwarden.sources.tables import Histories
 
 SWEEP_MINUTES = (5, 15, 30, 60, 120, 360, 1440)
 
 
-def hop_routes(sightings: DataFrame) -> DataFrame:
+def hop_routes(facts: DataFrame, histories: Histories) -> DataFrame:
     """Hops per ordered pair of cities. Neighbouring towns show up as busy, slow routes.
 
     Gaps are whole seconds under an hour, so the exact median keeps at most 3,600 counters.
     """
     route = ["from_city", "to_city"]
-    hops = city_hops(sightings).withColumnsRenamed({"city": "from_city", "next_city": "to_city"})
+    hops = city_hops(facts, locator(facts, histories))
+    hops = hops.withColumnsRenamed({"city": "from_city", "next_city": "to_city"})
     counted = hops.groupBy(*route, "passport", "gap_seconds").count()
     gaps = counted.groupBy(*route).agg(
         F.min("gap_seconds").alias("min_gap_seconds"),
@@ -30,10 +32,12 @@ def hop_routes(sightings: DataFrame) -> DataFrame:
     return people.join(gaps, route)
 
 
-def limit_sweep(sightings: DataFrame, limits: Sequence[int] = SWEEP_MINUTES) -> DataFrame:
+def limit_sweep(
+    facts: DataFrame, histories: Histories, limits: Sequence[int] = SWEEP_MINUTES
+) -> DataFrame:
     """How many hops, people and person-days rule 3 would flag under each limit in minutes."""
     gap = F.col("gap_seconds")
-    changes = city_changes(sightings).where(gap < max(limits) * MINUTE)
+    changes = city_changes(facts, locator(facts, histories), within=max(limits) * MINUTE)
     names = {limit: f"under_{limit}" for limit in limits}
     per_day = changes.groupBy("passport", F.to_date("event_dt")).agg(
         *(F.count_if(gap < limit * MINUTE).alias(name) for limit, name in names.items())
@@ -54,7 +58,7 @@ def limit_sweep(sightings: DataFrame, limits: Sequence[int] = SWEEP_MINUTES) ->
     return per_person.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
-def cities_in_window(sightings: DataFrame, window: int = HOP_LIMIT) -> DataFrame:
+def cities_in_window(facts: DataFrame, histories: Histories, window: int = HOP_LIMIT) -> DataFrame:
     """The moments at which a person had been seen in several cities within ``window`` seconds.
 
     Spark has no distinct count over a sliding frame. Instead each sighting switches its city on,
@@ -62,11 +66,13 @@ def cities_in_window(sightings: DataFrame, window: int = HOP_LIMIT) -> DataFrame
     is the count. A task gets one person's day: at most one row per second and city.
     """
     at, person_day = F.col("event_dt"), ["passport", "window_day"]
-    seen = sightings.select("passport", "event_dt", "city").dropna().distinct()
+    locate = locator(facts, histories)
+    seen = locate(facts).select("passport", "event_dt", "city").dropna().distinct()
     days = with_window_days(seen, "event_dt", window).repartition(*person_day)
     seen_again = F.lead(at).over(Window.partitionBy(*person_day, "city").orderBy(at))
     stays = days.withColumn("until", F.least(seen_again, at + seconds(window)))
-    switches = stays.select(*person_day, F.posexplode(F.array(at, "until")).alias("off", "event_dt"))
+    on_and_off = F.posexplode(F.array(at, "until")).alias("off", "event_dt")
+    switches = stays.select(*person_day, on_and_off)
     moments = switches.groupBy(*person_day, "event_dt").agg(
         F.sum(1 - 2 * F.col("off")).alias("change"), F.bool_or(F.col("off") == 0).alias("sighted")
     )

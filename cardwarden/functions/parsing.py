@@ -13,6 +13,7 @@ from cardwarden.schemas import AMOUNT_TYPE
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _AMOUNT = r"\A[+-]?[0-9]+(?:[,.][0-9]+)?\z"
 _FILE_DAY = r"([0-9]{2})([0-9]{2})([0-9]{4})"
+_REAL_FILE_DAY = r"\A(..)(..)(?!0000)(....)"
 
 # Leading zeros, and decimals after the third, have no bearing on an amount kept to two places.
 _SIGNIFICANT_DIGITS = r"\A([+-]?)(?>0*(?=[0-9]))([0-9]++(?:\.[0-9]{1,3})?)[0-9]*\z"
@@ -46,8 +47,7 @@ def parse_amount(text: Column) -> Column:
 def file_day(column: str = "file_name") -> Column:
     """The first eight consecutive digits of a file name as DDMMYYYY, null if no real date."""
     digits = F.regexp_extract(column, _FILE_DAY, 0)
-    day = F.regexp_replace(digits, _FILE_DAY, "$3-$2-$1").try_cast("date")
-    return F.when(~digits.endswith("0000"), day)
+    return F.regexp_replace(digits, _REAL_FILE_DAY, "$3-$2-$1").try_cast("date")
 
 
 def day_in_name(name: str) -> date | None:

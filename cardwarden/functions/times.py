@@ -4,7 +4,7 @@
 would move operations that fall into a daylight-saving gap.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date, datetime, time
 
 from pyspark.sql import Column
@@ -20,6 +20,11 @@ def moment(value: date | None) -> Column:
     return F.lit(value and value.isoformat()).cast("timestamp_ntz")
 
 
+def calendar_day(day: date | None) -> Column:
+    """A ``date`` literal. ``lit`` would fail on a year before 1000."""
+    return moment(day).cast("date")
+
+
 def seconds(count: int) -> Column:
     """An interval literal."""
     return F.expr(f"INTERVAL {count} SECOND")
@@ -45,10 +50,29 @@ def hour_start(column: str) -> Column:
     return day_start(column) + F.hour(column) * seconds(HOUR)
 
 
-def on_days(column: str, days: Sequence[date], overrun: int = 0) -> Column:
-    """Whether a time falls on one of ``days``, or in the first ``overrun`` seconds after one."""
+def day_stop(day: date) -> Column:
+    """The midnight that ends a day."""
+    return moment(day) + seconds(DAY)
+
+
+def on_days(column: str, days: Collection[date], overrun: int = 0) -> Column:
+    """Whether a time falls on one of ``days``, or in the first ``overrun`` seconds after one.
+
+    Parquet can skip row groups by the plain range, which is all that consecutive days need.
+    """
+    if not days:
+        return F.lit(False)
     at = F.col(column)
-    return F.to_date(at).isin(*days) | F.to_date(at - seconds(overrun)).isin(*days)
+    in_range = (at >= moment(min(days))) & (at < day_stop(max(days)) + seconds(overrun))
+    if len(set(days)) > (max(days) - min(days)).days:
+        return in_range
+    listed = list(map(calendar_day, days))
+    return in_range & (F.to_date(at).isin(listed) | F.to_date(at - seconds(overrun)).isin(listed))
+
+
+def shift_day(day: date, days: int) -> date:
+    """A later or earlier day, stopping at the calendar's ends, where placeholder dates lie."""
+    return date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))
 
 
 def midnight(day: date) -> datetime:

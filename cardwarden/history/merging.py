@@ -7,20 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.parsing import file_day
-from cardwarden.functions.times import midnight
-from cardwarden.functions.versions import is_open
+from cardwarden.functions.times import calendar_day, midnight, moment
+from cardwarden.history.quality import disagreements
 from cardwarden.ingest.loading import stage_files
 from cardwarden.ingest.marks import source_mark
 from cardwarden.ingest.terminals import file_days, snapshots
-from cardwarden.operators.frames import stack
+from cardwarden.operators.sizing import reusable
 from cardwarden.operators.versioning import (
     changed_since,
+    open_versions,
     revise_from_snapshots,
     revise_from_source,
+    supersede,
 )
-from cardwarden.schemas import TERMINAL_FILES, TERMINALS, Dimension
+from cardwarden.schemas import BY_STATE, OPEN_STATE, TERMINAL_FILES, TERMINALS, Dimension
 from cardwarden.session import side_by_side
 from cardwarden.sources.inbox import Delivery
+from cardwarden.sources.scratch import materialize
 from cardwarden.sources.warehouse import Draft
 
 
@@ -71,18 +74,32 @@ def merge_terminal_lines(draft: Draft, lines: DataFrame) -> None:
     if not days:
         return
     revised = revise_from_snapshots(draft.read(table), snapshots(lines, days), days, TERMINALS)
+    newest = lines.where(file_day() == calendar_day(days[-1]))
     side_by_side(
         draft.spark,
         lambda: _replace_open_rows(draft, TERMINALS, revised),
-        lambda: stage_keys(draft, TERMINALS, lines.where(file_day() == F.lit(days[-1]))),
+        lambda: stage_keys(draft, TERMINALS, newest),
     )
     draft.advance_mark(table, midnight(days[-1]))
 
 
+def resync(draft: Draft, dimension: Dimension, source: DataFrame, run_time: datetime) -> None:
+    """Merge a source table, then take over every value in which it still differs.
+
+    Capturing by mark never sees a change that was stamped too early, or not at all. Comparing all
+    rows does, at the price of reading them. When such a change happened is unknown, so its
+    version starts at ``run_time``; the mark is left at the source's own latest change.
+    """
+    source = reusable(source)
+    merge_source(draft, dimension, source, run_time)
+    table, key = dimension.history, dimension.key
+    open_rows = draft.read(table, F.col(BY_STATE.name) == OPEN_STATE)
+    differing = disagreements(open_rows, source, dimension, draft.mark(table))
+    missed = source.join(differing.select(F.col("entity_key").alias(key)), key, "left_semi")
+    versions = materialize(open_versions(missed, dimension, moment(run_time)))
+    _replace_open_rows(draft, dimension, supersede(open_rows, versions, key))
+
+
 def _replace_open_rows(draft: Draft, dimension: Dimension, revised: DataFrame) -> None:
     """Store a revision. Closed rows have folders of their own and are written only once."""
-    table = dimension.history
-    if draft.locations[table.name].export:
-        draft.overwrite(table, stack([draft.read(table, ~is_open()), revised]))
-    else:
-        draft.replace_partitions(table, revised, ["open"])
+    draft.replace_partitions(dimension.history, revised, [OPEN_STATE])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.parsing import file_day
-from cardwarden.functions.times import moment
+from cardwarden.functions.times import calendar_day, moment
 from cardwarden.functions.versions import change_time, is_open
 from cardwarden.history import merging, quality, timelines
 from cardwarden.ingest.terminals import file_days
@@ -96,7 +96,7 @@ def detect_deleted_keys(spark: SparkSession, folder: str) -> DataFrame:
     sources = {dimension: exports.source(dimension) for dimension in SOURCE_DIMENSIONS}
     terminal_lines = exports.read(TERMINAL_FILES.raw)
     if days := file_days(terminal_lines):
-        sources[TERMINALS] = terminal_lines.where(file_day() == F.lit(days[-1]))
+        sources[TERMINALS] = terminal_lines.where(file_day() == calendar_day(days[-1]))
     draft = trial_warehouse(exports).draft()
 
     def compare(dimension: Dimension) -> DataFrame:
@@ -120,6 +120,16 @@ def reconcile_sources(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def resync_client_history(
+    spark: SparkSession, folder: str, run_time: datetime = TRIAL_RUN_TIME
+) -> DataFrame:
+    """Merge clients by comparing all rows, which also takes in what capture by mark misses."""
+    exports = open_exports(spark, folder)
+    draft = trial_warehouse(exports).draft()
+    merging.resync(draft, CLIENTS, exports.source(CLIENTS), run_time)
+    return draft.publish().read(CLIENTS.history)
+
+
 def history_from_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the account history from all known changes, backdated ones included."""
     exports = open_exports(spark, folder)

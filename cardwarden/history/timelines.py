@@ -6,12 +6,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import day_start, moment, seconds
+from cardwarden.functions.times import calendar_day, day_start, moment, seconds
 from cardwarden.functions.versions import PERIOD, covers, is_live, period_stop
 from cardwarden.history.quality import ENTITY, labelled
 from cardwarden.operators.frames import literal_rows, stack
 from cardwarden.operators.linking import owner_periods
-from cardwarden.operators.ordered import order_groups
+from cardwarden.operators.neighbours import with_neighbours
 from cardwarden.operators.periods import merge_periods
 from cardwarden.operators.skew import spread_join
 from cardwarden.schemas import Dimension
@@ -22,8 +22,8 @@ def attribute_changes(history: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per live version and attribute that differs from the version before, as text."""
     key, attributes = dimension.key, dimension.attributes
     versions = history.where(is_live() & F.col("effective_from").isNotNull())
-    pairs = order_groups(versions, [key], [*PERIOD, *attributes]).with_neighbours(
-        attributes, before=-1
+    pairs = with_neighbours(
+        versions, [key], [*PERIOD, *attributes], attributes, {"before": -1}, F.isnotnull("before")
     )
     comparisons = (
         F.struct(
@@ -33,7 +33,7 @@ def attribute_changes(history: DataFrame, dimension: Dimension) -> DataFrame:
         )
         for name in attributes
     )
-    compared = pairs.rows.where(F.col("before").isNotNull()).select(
+    compared = pairs.select(
         key, F.col("effective_from").alias("changed_at"), F.inline(F.array(*comparisons))
     )
     return compared.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
@@ -93,9 +93,10 @@ def live_counts(
     run_ends = F.array(F.to_date("effective_from"), F.to_date(period_stop()))
     turns = runs.select("tablename", F.posexplode(run_ends).alias("is_loss", "snapshot_day"))
 
-    calendar = literal_rows(
-        runs.sparkSession, [(dimension.history.name,) for dimension in histories], "tablename string"
-    ).withColumn("snapshot_day", F.explode(F.sequence(F.lit(eve), F.lit(last_day))))
+    names = [(dimension.history.name,) for dimension in histories]
+    calendar = literal_rows(runs.sparkSession, names, "tablename string").withColumn(
+        "snapshot_day", F.explode(F.sequence(calendar_day(eve), calendar_day(last_day)))
+    )
     daily = (
         stack([turns, calendar])
         .groupBy("tablename", "snapshot_day")

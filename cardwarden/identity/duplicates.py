@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from cardwarden.functions.versions import period_stop
 from cardwarden.operators.frames import stack
 from cardwarden.operators.linking import in_force
-from cardwarden.operators.ordered import order_groups
 from cardwarden.operators.periods import merge_periods
+from cardwarden.operators.running import order_groups
 from cardwarden.operators.similarity import close_pairs
-from cardwarden.operators.skew import reusable, spread_join
+from cardwarden.operators.sizing import reusable
+from cardwarden.operators.skew import spread_join
 
 
 def likely_duplicates(clients: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cardwarden.operators.frames import stack
 from cardwarden.operators.graphs import bipartite_page_rank, connected_components, nearest_origins
-from cardwarden.operators.skew import reusable, spread_join
+from cardwarden.operators.sizing import reusable
+from cardwarden.operators.skew import spread_join
 from cardwarden.sources.scratch import materialize
 
 LINKING_DETAILS = ("passport_num", "phone")
@@ -14,24 +15,24 @@ RISK_DAMPING = 0.85
 RISK_STEPS = 10
 
 
-def shared_details(history: DataFrame) -> DataFrame:
-    """Each client (``node``) with every passport or phone (``link``) that another has had too.
-
-    ``other`` is the least of the link's holders. Joining all holders to that one connects them
-    with as many edges as there are holders, even for a filler phone on millions of records.
-    """
+def held_details(history: DataFrame) -> DataFrame:
+    """Each client (``node``) with every passport or phone (``link``) that it ever had."""
     details = history.unpivot("client_id", list(LINKING_DETAILS), "detail", "value")
-    held = details.where(F.trim("value") != "").select(
+    return details.where(F.trim("value") != "").select(
         F.col("client_id").alias("node"), F.concat_ws(":", "detail", "value").alias("link")
     )
-    holders = held.groupBy("link").agg(F.min("node").alias("other"), F.max("node").alias("last"))
-    shared = holders.where(F.col("other") != F.col("last")).drop("last")
-    return spread_join(held, shared, ["link"]).distinct()
+
+
+def shared_details(history: DataFrame) -> DataFrame:
+    """The few :func:`held_details` that another client has had too."""
+    held = held_details(history)
+    links = held.groupBy("link").agg((F.min("node") != F.max("node")).alias("is_shared"))
+    return spread_join(held, links.where("is_shared"), ["link"], "left_semi").distinct()
 
 
 def client_groups(history: DataFrame) -> DataFrame:
     """Every client with the least id and the size of the group that links connect it to."""
-    labels = reusable(connected_components(shared_details(history)))
+    labels = reusable(connected_components(held_details(history)))
     groups = labels.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -47,7 +48,7 @@ def client_groups(history: DataFrame) -> DataFrame:
 def distances_to_blacklist(history: DataFrame, blacklist: DataFrame) -> DataFrame:
     """How many links separate each connected client from one who ever had a listed passport."""
     origins = _listed(history, blacklist).select(F.col("client_id").alias("node")).distinct()
-    found = nearest_origins(materialize(shared_details(history).drop("other")), origins)
+    found = nearest_origins(materialize(shared_details(history)), origins)
     return found.withColumnsRenamed({"node": "client_id", "origin": "nearest_client"})
 
 

@@ -3,14 +3,19 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import total
 from cardwarden.functions.parsing import file_day
-from cardwarden.ingest.transactions import rejection_reason, typed_fields
+from cardwarden.functions.times import calendar_day
+from cardwarden.functions.versions import is_current
+from cardwarden.ingest.blacklist import listing_spans
+from cardwarden.ingest.terminals import file_days
+from cardwarden.ingest.transactions import accepted_lines, rejection_reason, typed_fields
 from cardwarden.operators.frames import stack
-from cardwarden.operators.skew import reusable, spread_join
+from cardwarden.operators.sizing import reusable
+from cardwarden.operators.skew import spread_join
 from cardwarden.schemas import OPERATIONS, TOTAL_TYPE, FileKind
 
 
@@ -21,10 +26,10 @@ def drop_statuses(lines: Mapping[FileKind, DataFrame], loaded_through: datetime)
         for kind, rows in lines.items()
     )
     waiting = files.withColumn("file_day", file_day()).where(
-        F.col("file_day") > F.lit(loaded_through.date())
+        F.col("file_day") > calendar_day(loaded_through)
     )
 
-    def delivered(kind: FileKind):
+    def delivered(kind: FileKind) -> Column:
         its_lines = F.when(F.col("kind") == kind.name, F.col("count"))
         return F.struct(
             F.lit(kind.name).alias("kind"),
@@ -50,9 +55,8 @@ def overlong_values(kind: FileKind, lines: DataFrame) -> DataFrame:
         for field, width in widths.items()
     )
     worst_excess = F.greatest(*(F.length(field) - width for field, width in widths.items()))
-    measured = lines.where(worst_excess > 0).select(
-        F.lit(kind.raw.name).alias("tablename"), "file_name", "line_no", F.inline(F.array(*measures))
-    )
+    too_long = lines.where(worst_excess > 0).withColumn("tablename", F.lit(kind.raw.name))
+    measured = too_long.select("tablename", "file_name", "line_no", F.inline(F.array(*measures)))
     return measured.where(F.col("value_length") > F.col("max_length"))
 
 
@@ -80,6 +84,35 @@ def control_totals(lines: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def delays(lines: DataFrame) -> DataFrame:
+    """Per file day, the accepted lines by how many days late they came.
+
+    ``share_so_far`` is the part of the day's lines that was at most that late. It tells for how
+    long a day's report has to count as provisional.
+    """
+    dated = accepted_lines(lines).withColumn("file_day", file_day())
+    counted = (
+        dated.groupBy("file_day", F.datediff("file_day", "trans_date").alias("days_late"))
+        .agg(F.count("*").alias("line_count"), total("amt").alias("amount"))
+        .dropna(subset="days_late")
+    )
+    whole_day, line_count = Window.partitionBy("file_day"), F.sum("line_count")
+    share = line_count.over(whole_day.orderBy("days_late")) / line_count.over(whole_day)
+    return counted.withColumn("share_so_far", share)
+
+
+def withdrawn_passports(lines: DataFrame, clients: DataFrame) -> DataFrame:
+    """Passports that the newest blacklist no longer lists, with their current ``holders``.
+
+    The loaded list never loses a passport, so rule 1 goes on flagging these clients.
+    """
+    newest = max(file_days(lines), default=None)
+    withdrawn = listing_spans(lines).where(F.col("last_day") < calendar_day(newest))
+    held = clients.where(is_current()).groupBy("passport_num")
+    holders = held.agg(F.countDistinct("client_id").alias("holders"))
+    return withdrawn.join(holders, "passport_num", "left").fillna(0, "holders")
+
+
 def repeated_ids(facts: DataFrame) -> DataFrame:
     """Ids loaded more than once: how often, in how many variants, and what they add to totals."""
     variants = facts.dropna(subset="trans_id").groupBy(*OPERATIONS.columns).count()

@@ -16,6 +16,7 @@ from cardwarden.operators.frames import literal_rows, stack
 from cardwarden.operators.versioning import changed_since
 from cardwarden.schemas import (
     BLACKLIST_FILES,
+    CLIENTS,
     FACT_BLACKLIST,
     FACT_TRANSACTIONS,
     FILE_KINDS,
@@ -90,7 +91,7 @@ def advance_marks(spark: SparkSession, folder: str) -> DataFrame:
     by_name = {table.name: batch_mark for table, batch_mark in zip(marked, reached)}
     before = literal_rows(
         spark,
-        [(name, mark, by_name.get(name)) for name, (_, mark) in exports.marks.items()],
+        [(name, mark.last_update, by_name.get(name)) for name, mark in exports.marks.items()],
         "tablename string, old_mark timestamp_ntz, batch_mark timestamp_ntz",
     )
     return before.join(draft.publish().read(META_LOADING).drop("dbname"), "tablename")
@@ -115,6 +116,18 @@ def file_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     return controls.control_totals(exports.read(TRANSACTION_FILES.raw), exports.facts())
 
 
+def delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how late operations are delivered, and so how long a report stays provisional."""
+    return controls.delays(open_exports(spark, folder).read(TRANSACTION_FILES.raw))
+
+
+def blacklist_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
+    """List passports that were taken off the blacklist but would still raise alerts."""
+    exports = open_exports(spark, folder)
+    lines, clients = exports.read(BLACKLIST_FILES.raw), exports.read(CLIENTS.history)
+    return controls.withdrawn_passports(lines, clients)
+
+
 def duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Find ids that were loaded more than once, and whether their copies disagree."""
     return controls.repeated_ids(open_tables(spark, folder).facts())

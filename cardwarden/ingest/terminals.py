@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.parsing import file_day
+from cardwarden.functions.times import calendar_day
 from cardwarden.operators.frames import distinct_days, greatest_per_key, literal_rows
 from cardwarden.schemas import TERMINALS
 
@@ -20,7 +21,8 @@ def file_days(lines: DataFrame) -> list[date]:
 def snapshots(lines: DataFrame, days: Sequence[date]) -> DataFrame:
     """One row per ``file_day`` and terminal: of an id listed twice, the last line counts."""
     dated = lines.withColumn("file_day", file_day())
-    usable = dated.where(F.col("file_day").isin(*days) & F.col(TERMINALS.key).isNotNull())
+    is_wanted = F.col("file_day").isin(*map(calendar_day, days))
+    usable = dated.where(is_wanted & F.isnotnull(TERMINALS.key))
     latest = greatest_per_key(usable, ["file_day", TERMINALS.key], ["file_name", "line_no"])
     return latest.drop("file_name", "line_no")
 
@@ -31,7 +33,7 @@ def snapshot_changes(lines: DataFrame) -> DataFrame:
     successors = literal_rows(lines.sparkSession, pairwise(days), "file_day date, next_day date")
     values = F.struct(*TERMINALS.attributes)
     listed = snapshots(lines, days)
-    as_new = listed.where(F.col("file_day").isin(*days[1:])).select(
+    as_new = listed.where(F.col("file_day").isin(*map(calendar_day, days[1:]))).select(
         "file_day", TERMINALS.key, values.alias("new")
     )
     as_old = listed.join(successors, "file_day").select(

@@ -5,14 +5,17 @@ An operation is judged on three counts: its amount, its city and its time of day
 their sum is the risk score. Nothing from the alert's own day or later is learned from.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.fraud.rules import people_periods
 from cardwarden.functions.measures import log_amount
-from cardwarden.operators.linking import link_owners, with_city
-from cardwarden.operators.ordered import order_groups
-from cardwarden.operators.skew import reusable, spread_join
+from cardwarden.operators.linking import link_owners, link_terminals, one_city_periods
+from cardwarden.operators.running import order_groups
+from cardwarden.operators.skew import spread_join
+from cardwarden.sources.scratch import materialize
 from cardwarden.sources.tables import Histories
 
 SURPRISES = ["amount_surprise", "city_surprise", "time_surprise"]
@@ -29,10 +32,13 @@ _SITUATION = ["passport", "day_number", "place", "part_of_day"]
 
 def rank_alerts(alerts: DataFrame, facts: DataFrame, histories: Histories) -> DataFrame:
     """The detailed alerts with their surprises, ``risk_score`` and ``risk_rank`` in their day."""
-    operations = link_owners(facts, people_periods(histories), "passport").dropna(subset="passport")
-    operations = with_city(operations, histories.terminals, facts).distinct()
-    flagged = reusable(alerts.withColumn("trans_date", F.col("event_dt")))
-    flagged = _in_situation(with_city(flagged, histories.terminals))
+    flagged = materialize(alerts).withColumn("trans_date", F.col("event_dt"))
+    passports = flagged.select(F.col("passport").alias("passport_num")).distinct()
+    suspects = spread_join(histories.clients, passports, ["passport_num"], "left_semi")
+    owners = people_periods(replace(histories, clients=suspects))
+    cities = materialize(one_city_periods(histories.terminals))
+    operations = link_terminals(link_owners(facts, owners, "passport"), cities, facts).distinct()
+    flagged = _in_situation(link_terminals(flagged, cities, flagged))
     known = spread_join(flagged, habits(_in_situation(operations)), _SITUATION, "left")
 
     judged = known.fillna(0, ["past_operations", "past_in_city", "past_at_time"]).select(
@@ -53,12 +59,13 @@ def habits(operations: DataFrame) -> DataFrame:
 
     Operations are added up first, so a window holds at most days times cities times four rows.
     """
-    daily = operations.groupBy(*_SITUATION).agg(
-        F.count("*").alias("operations"),
-        F.count(log_amount()).alias("amounts"),
-        F.sum(log_amount()).alias("logs"),
-        F.sum(log_amount() ** 2).alias("squares"),
-    )
+    sums = {
+        "operations": F.count("*"),
+        "amounts": F.count(log_amount()),
+        "logs": F.sum(log_amount()),
+        "squares": F.sum(log_amount() ** 2),
+    }
+    daily = operations.groupBy(*_SITUATION).agg(*(each.alias(name) for name, each in sums.items()))
 
     def before(column: str, *alike: str) -> Column:
         days = Window.partitionBy("passport", *alike).orderBy("day_number")
@@ -66,7 +73,7 @@ def habits(operations: DataFrame) -> DataFrame:
 
     return daily.select(
         *_SITUATION,
-        *(before(name).alias(f"past_{name}") for name in ("operations", "amounts", "logs", "squares")),
+        *(before(name).alias(f"past_{name}") for name in sums),
         before("operations", "place").alias("past_in_city"),
         before("operations", "part_of_day").alias("past_at_time"),
     )

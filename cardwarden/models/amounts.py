@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import moment, on_days
-from cardwarden.operators.ordered import exact_median
+from cardwarden.operators.running import exact_median
+from cardwarden.operators.sizing import fits_broadcast, sized_for
 from cardwarden.operators.skew import spread_join
 from cardwarden.sources.scratch import materialize
 
@@ -18,7 +19,7 @@ def amount_profiles(past: DataFrame, min_operations: int = 10) -> DataFrame:
     """
     counted = materialize(past.groupBy("card_num", "amt").count())
     usual = exact_median(counted, ["card_num"], "amt", "usual_amt")
-    usual = usual.where(F.col("count") >= min_operations).drop("count")
+    usual = sized_for(counted, usual.where(F.col("count") >= min_operations).drop("count"))
     distances = spread_join(counted, usual, ["card_num"]).withColumn(
         "distance", F.abs(F.col("amt") - F.col("usual_amt"))
     )
@@ -30,12 +31,11 @@ def outsized_operations(facts: DataFrame, day: date, threshold: int = 10) -> Dat
     """The day's operations that lie more than ``threshold`` spreads above their card's usual."""
     usable = facts.dropna(subset=["card_num", "trans_date", "amt"])
     today = usable.where(on_days("trans_date", [day]))
-    past = spread_join(
-        usable.where(F.col("trans_date") < moment(day)),
-        today.select("card_num").distinct(),
-        ["card_num"],
-        "left_semi",
-    )
+    past = usable.where(F.col("trans_date") < moment(day))
+    # Leaving out the cards that are idle today pays only while it takes no shuffle.
+    active = sized_for(past, today.select("card_num").distinct())
+    if fits_broadcast(active):
+        past = past.join(active, "card_num", "left_semi")
     excess = F.col("amt") - F.col("usual_amt")
     profiled = spread_join(today, amount_profiles(past.distinct()), ["card_num"])
     outsized = profiled.where(excess > threshold * F.col("spread")).distinct()

@@ -15,7 +15,7 @@ from cardwarden.sources.warehouse import open_tables
 
 
 def predict_refusals(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and store the refusal model on the past, and score the latest week with the stored one."""
+    """Fit the refusal model on the past, and score the latest week with its stored copy."""
     tables = open_tables(spark, folder)
     is_past = F.col("trans_date") < moment(_latest_week_start(tables))
     model_folder = scratch_path(spark, "refusal-model")

@@ -18,6 +18,9 @@ from cardwarden.sources.scratch import materialize
 _PRIOR_REFUSALS = 2
 _PRIOR_SUCCESSES = 23
 
+# Features are logarithms or flags; differences below this don't matter for the fit.
+_CELL_WIDTH = 0.25
+
 
 def labelled(facts: DataFrame) -> DataFrame:
     """The distinct dated facts with a clear result; ``label`` is 1 for a refusal."""
@@ -49,16 +52,7 @@ class RefusalModel:
                 "successes": F.col("successes") - 1 + F.col("label"),
             }
         )
-        features = _features()
-        # One blank example of each label keeps the fit defined on an empty or one-sided past.
-        blanks = [(label, [0.0] * len(features)) for label in (0, 1)]
-        examples = stack(
-            [
-                others.select("label", F.array(*features).alias("features")),
-                literal_rows(past.sparkSession, blanks, "label int, features array<double>"),
-            ]
-        ).withColumn("features", array_to_vector(F.col("features")))
-        return cls(LogisticRegression(regParam=1e-4, tol=1e-5).fit(examples), records)
+        return cls(_regression(others), records)
 
     def save(self, folder: str) -> None:
         self.regression.save(f"{folder}/regression")
@@ -73,8 +67,25 @@ class RefusalModel:
         """Add ``score``, the chance of refusal. The operations' own results are never read."""
         known = spread_join(operations, self.card_records, ["card_num"], "left")
         examples = known.withColumn("features", array_to_vector(F.array(*_features())))
-        chance = vector_to_array(F.col("probability"))[1]
-        return self.regression.transform(examples).select(*operations.columns, chance.alias("score"))
+        chance = vector_to_array(F.col("probability"))[1].alias("score")
+        return self.regression.transform(examples).select(*operations.columns, chance)
+
+
+def _regression(examples: DataFrame) -> LogisticRegressionModel:
+    """Fit on every example, counted into cells of nearly equal features.
+
+    The solver passes over its input many times, and the cells hardly grow with the data.
+    """
+    rounded = {
+        f"feature_{place}": F.rint(feature / _CELL_WIDTH) * _CELL_WIDTH
+        for place, feature in enumerate(_features())
+    }
+    # One blank example of each label keeps the fit defined on an empty or one-sided past.
+    blanks = literal_rows(examples.sparkSession, [(0,), (1,)], "label int")
+    cells = stack([examples.withColumns(rounded), blanks]).groupBy("label", *rounded).count()
+    vector = array_to_vector(F.array(*rounded))
+    weighted = materialize(cells.fillna(0.0)).withColumn("features", vector)
+    return LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5).fit(weighted)
 
 
 def _features() -> list[Column]:

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import HOUR, hour_start, moment, seconds
+from cardwarden.functions.times import HOUR, hour_start, moment, on_days, seconds
 from cardwarden.operators.frames import stack
 
 WEEK = 7
@@ -28,7 +28,7 @@ def hourly_forecast(facts: DataFrame, week_start: date) -> DataFrame:
     hours = facts.sparkSession.range(24 * len(days), numPartitions=1).select(
         (moment(days[0]) + F.col("id") * seconds(HOUR)).alias("hour_start")
     )
-    recent = facts.where(F.to_date("trans_date").between(days[0], days[-1])).distinct()
+    recent = facts.where(on_days("trans_date", days)).distinct()
     operations = recent.select(hour_start("trans_date").alias("hour_start"), F.lit(1).alias("one"))
     counts = stack([hours, operations]).groupBy("hour_start").agg(F.count("one").alias("actual"))
 

@@ -1,12 +1,12 @@
 """Small compositions of DataFrame operations."""
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import MINYEAR, date
 from functools import reduce
 from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,11 +35,12 @@ def greatest_per_key(
 ) -> DataFrame:
     """One row per key: the greatest by ``order``, nulls lowest.
 
-    An aggregate and not a window, so every task sends on one row per key.
+    Spark applies a limit on ``row_number`` before the shuffle as well, so every task sends on one
+    row per key and no key can be hot. Leading with the hash spares the sort most text comparisons.
     """
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    winners = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("_winner"))
-    return winners.select(*keys, "_winner.*")
+    ranking = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*map(F.desc, order))
+    ranked = rows.withColumn("_rank", F.row_number().over(ranking))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def drop_known(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,5 +56,5 @@ def drop_known(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
 
 def distinct_days(rows: DataFrame, day: Column) -> list[date]:
     """The days that occur, in order. The calendar bounds the list, whatever the row count."""
-    days = rows.select(day.alias("day")).dropna().distinct()
+    days = rows.select(day.alias("day")).where(F.year("day") >= MINYEAR).distinct()
     return sorted(row.day for row in days.collect())

@@ -1,64 +1,73 @@
-"""Graph algorithms as joins and aggregations, with their progress kept in stored tables."""
+"""Graph algorithms as joins and aggregations, with their progress kept in stored tables.
 
+A network is given as ``(node, link)`` rows, and nodes that hold the same link are adjacent. The
+algorithms step through the links, so the holders of a widely shared one are never paired.
+"""
+
+from collections import defaultdict
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.frames import stack
+from cardwarden.operators.sizing import reusable
 from cardwarden.operators.skew import Spread, spread_join
 from cardwarden.sources.scratch import materialize
 
+# A search that has not ended after this many steps is running along chains. The parts of the
+# network that are left, if they have at most this many rows, are then each finished in one task.
+STEPS_BEFORE_SPLITTING = 16
+SMALL_PART = 100_000
+
 _STEPS = ("now", "soon")
 # Within one job Spark shuffles the edges once and reuses them; between jobs lineage is cut.
 _DOUBLE_STEPS_PER_JOB = 5
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` of the undirected edges ``(node, other)`` a ``component`` label.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Give each ``node`` that is adjacent to another a ``component`` label.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the one with the
     least hash among itself and its neighbours, and the groups become the nodes of the next pass.
-    The graph shrinks by a constant factor each time, so even a long chain takes few passes.
+    The network shrinks by a constant factor each time, so even a long chain takes few passes.
     """
-    merges = []
+    merges, measured = [], links
     for seed in count():
-        edges = materialize(_simple(edges))
-        if merges and edges.isEmpty():
+        ticket = F.struct(F.xxhash64(F.lit(seed), "node").alias("draw"), "node")
+        draws = links.groupBy("link").agg(F.min(ticket).alias("best"), F.max(ticket).alias("worst"))
+        shared = draws.where(F.col("best") != F.col("worst")).drop("worst")
+        offers = materialize(spread_join(links, shared, ["link"], measured_on=measured))
+        if merges and offers.isEmpty():
             break
-        leader = F.least(_ticket("node", seed), _ticket("other", seed)).alias("ticket")
-        ends = edges.select(F.explode(F.array("node", "other")).alias("node"), leader)
-        groups = materialize(ends.groupBy("node").agg(F.min("ticket")["id"].alias("component")))
+        groups = materialize(offers.groupBy("node").agg(F.min("best")["node"].alias("component")))
         merges.append(groups)
-        renamed = _rename(edges, "node", groups, measured_on=edges)
-        edges = _rename(renamed, "other", groups, measured_on=edges)
+        links, measured = _relabel(offers.drop("best"), "node", groups).distinct(), offers
 
     labels = merges.pop()
     for groups in reversed(merges):
-        labels = _rename(groups, "component", labels, measured_on=groups)
+        labels = _relabel(groups, "component", labels)
     return labels
 
 
 def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """Breadth-first search from all ``origins`` at once; nodes that share a link are adjacent.
+    """Breadth-first search from all ``origins`` at once.
 
-    ``links`` are ``(node, link)`` rows. Returns each reachable ``node`` with its ``distance`` and
-    the least ``origin`` at that distance. The search steps through the links, so the holders of
-    a widely shared one are never paired. It takes one pass per step of distance.
+    Returns each reachable ``node`` with its ``distance`` and the least ``origin`` that far away.
     """
-    by_node, by_link = Spread(links, ["node"]), Spread(links, ["link"])
     start = origins.select("node", F.lit(0).alias("distance"), F.col("node").alias("origin"))
-    layers = [materialize(start)]
-    while not layers[-1].isEmpty():
-        distance = len(layers)
-        used = by_node.join(links, layers[-1]).groupBy("link").agg(F.min("origin").alias("origin"))
-        offers = by_link.join(links, used).select("node", F.lit(distance).alias("distance"), "origin")
-        # A neighbour of the last layer that is not new lies in that layer or the one before.
-        best = stack([offers, *layers[-2:]]).groupBy("node").agg(
-            F.min("distance").alias("distance"), F.min("origin").alias("origin")
-        )
-        layers.append(materialize(best.where(F.col("distance") == distance)))
-    return stack(layers)
+    layers = _search(links, materialize(start), 0)
+    found = stack(layers)
+    for distance in count(STEPS_BEFORE_SPLITTING, STEPS_BEFORE_SPLITTING):
+        if len(layers) <= STEPS_BEFORE_SPLITTING:
+            break
+        *passed, frontier = layers
+        ahead = materialize(spread_join(links, stack(passed), ["node"], "left_anti"))
+        small, links = _split_by_size(ahead, frontier)
+        layers = _search(links, frontier, distance)
+        found = materialize(stack([found, _search_each_part(small), *layers[1:]]))
+    return found
 
 
 def bipartite_page_rank(
@@ -99,18 +108,56 @@ def bipartite_page_rank(
     )
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    """Each edge once, and none from a node to itself."""
-    ends = (F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-    return edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
+def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their labels, where they have one."""
+    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+    labelled = spread_join(rows, lookup, [column], "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _ticket(column: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), column).alias("draw"), F.col(column).alias("id"))
+def _search(links: DataFrame, frontier: DataFrame, distance: int) -> list[DataFrame]:
+    """The frontier, which is at ``distance``, and the next layers until one is empty."""
+    by_node, by_link = Spread(links, ["node"]), Spread(links, ["link"])
+    least = [F.min(name).alias(name) for name in ("distance", "origin")]
+    layers = [frontier]
+    for step in range(distance + 1, distance + STEPS_BEFORE_SPLITTING + 1):
+        used = reusable(by_node.join(links, layers[-1]).groupBy("link").agg(*least))
+        offers = by_link.join(links, used).withColumn("distance", F.lit(step))
+        # A neighbour of the last layer that is not new lies in that layer or the one before.
+        best = stack([offers, *layers[-2:]]).groupBy("node").agg(*least)
+        layer = materialize(best.where(F.col("distance") == step))
+        if layer.isEmpty():
+            break
+        layers.append(layer)
+    return layers
 
 
-def _rename(rows: DataFrame, column: str, labels: DataFrame, measured_on: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels, where they have one."""
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    labelled = spread_join(rows, lookup, [column], "left", measured_on=measured_on)
-    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+def _split_by_size(links: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The connected parts that the frontier is in: the small ones marked with it, and the rest."""
+    labelled = spread_join(links, connected_components(links), ["node"])
+    marked = materialize(spread_join(labelled, frontier, ["node"], "left", measured_on=links))
+    parts = marked.groupBy("component").agg(
+        (F.count("*") <= SMALL_PART).alias("is_small"), (F.count("origin") > 0).alias("is_entered")
+    )
+    entered = materialize(spread_join(marked, parts.where("is_entered"), ["component"]))
+    return entered.where("is_small"), entered.where(~F.col("is_small")).select("node", "link")
+
+
+def _search_each_part(small: DataFrame) -> DataFrame:
+    """The nodes beyond the frontier. Starting in order of origin lets the least arrive first."""
+
+    def search(part: pd.DataFrame) -> pd.DataFrame:
+        held, holders = defaultdict(list), defaultdict(list)
+        for node, link in zip(part.node, part.link):
+            held[node].append(link)
+            holders[link].append(node)
+        starts = part.dropna(subset="origin").drop_duplicates("node").sort_values("origin")
+        queue, seen = list(zip(starts.node, starts.distance, starts.origin)), set(starts.node)
+        for node, distance, origin in queue:
+            new = {other for link in held[node] for other in holders.pop(link, ())} - seen
+            seen |= new
+            queue.extend((other, int(distance) + 1, origin) for other in new)
+        return pd.DataFrame(queue[len(starts) :], columns=["node", "distance", "origin"])
+
+    schema = small.select("node", "distance", "origin").schema
+    return small.groupBy("component").applyInPandas(search, schema)

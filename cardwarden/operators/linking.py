@@ -5,16 +5,17 @@ then meet them in one join instead of three, and never meet a hot account or cli
 """
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import moment
+from cardwarden.functions.times import day_stop, moment
 from cardwarden.functions.versions import PERIOD, has_period, is_live
-from cardwarden.operators.periods import intersect_periods, join_as_of, resolve_overlaps
-from cardwarden.operators.skew import is_small, spread_join
-from cardwarden.sources.scratch import materialize
+from cardwarden.operators.periods import resolve_overlaps
+from cardwarden.operators.sizing import reusable, sized_for
+from cardwarden.operators.skew import spread_join
+from cardwarden.operators.time_joins import intersect_periods, join_as_of
 from cardwarden.sources.tables import Histories
 
 
@@ -30,9 +31,8 @@ def unpadded(cards: DataFrame) -> DataFrame:
 
 def during(histories: Histories, first_day: date, last_day: date) -> Histories:
     """Only the versions that operations of these days can meet."""
-    overlaps = (F.col("effective_to") >= moment(first_day)) & (
-        F.col("effective_from") < moment(last_day + timedelta(days=1))
-    )
+    start, end = F.col("effective_from"), F.col("effective_to")
+    overlaps = (end >= moment(first_day)) & (start < day_stop(last_day))
     narrowed = {name: history.where(overlaps) for name, history in vars(histories).items()}
     return replace(histories, **narrowed)
 
@@ -46,7 +46,8 @@ def account_periods(histories: Histories) -> DataFrame:
 
 def owner_periods(histories: Histories) -> DataFrame:
     """One row per combination of card, account and client versions, for the time they share."""
-    return intersect_periods(account_periods(histories), in_force(histories.clients), "client_id")
+    accounts = reusable(account_periods(histories))
+    return intersect_periods(accounts, in_force(histories.clients), "client_id")
 
 
 def owners_at_any_time(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
@@ -54,47 +55,49 @@ def owners_at_any_time(cards: DataFrame, accounts: DataFrame, clients: DataFrame
     unversioned = [*PERIOD, "deleted_flg", "create_dt", "update_dt"]
     cards, accounts, clients = (rows.drop(*unversioned) for rows in (cards, accounts, clients))
     accounts = accounts.withColumnRenamed("client", "client_id")
-    with_account = spread_join(unpadded(cards), accounts, ["account_num"])
+    with_account = reusable(spread_join(unpadded(cards), accounts, ["account_num"]))
     return spread_join(with_account, clients, ["client_id"])
 
 
-def terminal_periods(terminals: DataFrame, *columns: str) -> DataFrame:
+def terminal_periods(terminals: DataFrame, *columns: Column | str) -> DataFrame:
     """Terminal versions in force, keyed as operations name them."""
     key = F.col("terminal_id").alias("terminal")
     return in_force(terminals).select(key, *columns, *PERIOD)
 
 
+def card_lookup(facts: DataFrame, owners: DataFrame, *columns: str) -> DataFrame:
+    """Owner periods cut down to ``columns``, ready for ``facts`` to be linked to them."""
+    return sized_for(facts, owners.select("card_num", *columns, *PERIOD))
+
+
+def link_cards(facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    """Each fact with every period of its card in a :func:`card_lookup` that contains it."""
+    return join_as_of(facts, lookup, "card_num", "trans_date", how)
+
+
 def link_owners(
     facts: DataFrame, owners: DataFrame, *columns: str, how: str = "inner"
 ) -> DataFrame:
     """Each fact with ``columns`` of every owner period of its card that contains it."""
-    lookup = owners.select("card_num", *columns, *PERIOD)
-    return join_as_of(facts, sized_for(facts, lookup), "card_num", "trans_date", how)
+    return link_cards(facts, card_lookup(facts, owners, *columns), how)
 
 
 def link_terminals(
-    rows: DataFrame, terminals: DataFrame, *columns: str, facts: DataFrame
+    rows: DataFrame, lookup: DataFrame, facts: DataFrame, where: Column | None = None
 ) -> DataFrame:
-    """Rows made from ``facts``, with every version of their terminal in force; null if none."""
-    lookup = terminal_periods(terminals, *columns)
-    return join_as_of(rows, lookup, "terminal", "trans_date", "left", measured_on=facts)
+    """Rows made from ``facts``, with every period of their terminal that contains them.
 
+    Rows without one, and rows that don't meet ``where``, are kept once, with nulls.
+    """
+    return join_as_of(rows, lookup, "terminal", "trans_date", "left", facts, where)
 
-def with_city(rows: DataFrame, terminals: DataFrame, facts: DataFrame | None = None) -> DataFrame:
-    """Each row once, with its terminal's ``city`` at the time: the least if versions disagree."""
-    facts = rows if facts is None else facts
-    cities = resolve_overlaps(
-        terminal_periods(terminals, "terminal_city").dropna(),
-        "terminal",
-        F.min("terminal_city").alias("city"),
-    )
-    return join_as_of(rows, sized_for(facts, cities), "terminal", "trans_date", "left", facts)
 
+def one_city_periods(terminals: DataFrame) -> DataFrame:
+    """Each terminal's one ``city`` at any time: the least if versions in force disagree."""
+    located = terminal_periods(terminals, "terminal_city").dropna()
+    return resolve_overlaps(located, "terminal", F.min("terminal_city").alias("city"))
 
-def sized_for(facts: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Store a derived lookup before large facts are joined to it.
 
-    Spark can't estimate the size of a join's result. Once stored, the size is known, and a
-    lookup that turns out small is broadcast before the facts have been shuffled for it.
-    """
-    return lookup if is_small(facts) else materialize(lookup)
+def with_city(facts: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Each fact once, with its terminal's ``city`` at the time."""
+    return link_terminals(facts, sized_for(facts, one_city_periods(terminals)), facts)

@@ -14,29 +14,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.frames import stack
-from cardwarden.operators.skew import reusable, spread_join
+from cardwarden.operators.sizing import shuffle_partitions
+from cardwarden.operators.skew import spread_join
+from cardwarden.sources.scratch import materialize
 
 MAX_EDITS = 2
 _SEGMENTS = MAX_EDITS + 1
 # A segment shared by more texts than this hands all of them over to the deletion filter.
 _CROWDED = 100
 
+_TEXT = ["block", "text", "odd_letters"]
+
 
 def close_pairs(rows: DataFrame, block: str, text: str) -> DataFrame:
-    """The different texts of one ``block`` that are close: ``text_a < text_b`` and ``distance``."""
-    texts = reusable(rows.select(F.col(block).alias("block"), F.col(text).alias("text")).distinct())
+    """The close but different texts of each ``block``: ``text_a < text_b`` and ``distance``."""
+    texts = _once_each(rows.select(F.col(block).alias("block"), F.col(text).alias("text")))
+    texts = materialize(texts.withColumn("odd_letters", _odd_letters()))
     segments = _keyed(texts, _own_segments())
-    sizes = segments.groupBy("key").agg((F.count("*") > _CROWDED).alias("crowded"))
-    probes = reusable(spread_join(_keyed(texts, _segments_of_partners()), sizes, ["key"]))
+    sizes = materialize(segments.groupBy("key").agg((F.count("*") > _CROWDED).alias("crowded")))
+    crowded_keys = sizes.where("crowded")
+    probes = _keyed(texts, _segments_of_partners())
+
+    rare = (spread_join(side, crowded_keys, ["key"], "left_anti") for side in (probes, segments))
+    crowd = _once_each(spread_join(probes, crowded_keys, ["key"], "left_semi").select(*_TEXT))
+    deletions = _deletions(crowd).repartition("key").distinct()
+    candidates = stack([_matches(*rare), _matches(deletions, deletions)])
+    return candidates.distinct().withColumnRenamed("block", block)
 
-    selective = probes.where(~F.col("crowded")).drop("crowded")
-    crowd = probes.where("crowded").select("block", "text").distinct()
-    shortened = _shortened(_shortened(crowd.withColumn("rest", F.col("text"))).distinct())
-    deletions = shortened.select("block", "text", F.xxhash64("block", "rest").alias("key")).distinct()
 
-    rare_segments = spread_join(segments, sizes.where(~F.col("crowded")), ["key"], "left_semi")
-    candidates = stack([_matches(selective, rare_segments), _matches(deletions, deletions)])
-    return candidates.distinct().withColumnRenamed("block", block)
+def _once_each(texts: DataFrame) -> DataFrame:
+    """Distinct texts over all tasks. Spark would merge the few bytes, unaware of the work ahead."""
+    return texts.distinct().repartition(shuffle_partitions(texts), F.xxhash64("block", "text"))
+
+
+def _odd_letters() -> Column:
+    """A bit for each character that occurs an odd number of times. An edit flips at most two."""
+    characters = F.regexp_extract_all("text", F.lit("(?s)."), 0)
+    one = F.lit(1).cast("bigint")
+
+    def flip(bits: Column, character: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(character)))
+
+    return F.aggregate(characters, F.lit(0).cast("bigint"), flip)
 
 
 def _segment(length: Column, number: int, shift: int) -> Column:
@@ -67,27 +86,34 @@ def _segments_of_partners() -> list[Column]:
 
 
 def _keyed(texts: DataFrame, keys: list[Column]) -> DataFrame:
-    return texts.withColumn("key", F.explode(F.array_distinct(F.array(*keys)))).dropna(subset="key")
+    each = texts.withColumn("key", F.explode(F.array_distinct(F.array(*keys))))
+    return each.where(F.isnotnull("key"))
 
 
-def _shortened(rows: DataFrame) -> DataFrame:
-    """Each ``rest`` as it is, and with each one of its characters deleted."""
+def _deletions(texts: DataFrame) -> DataFrame:
+    """Each text with a ``key`` for every way of deleting up to two of its characters."""
     length, place = F.length("rest"), F.col("place")
-    places = rows.withColumn("place", F.explode(F.sequence(F.lit(0), length)))
-    rest = F.concat(F.left("rest", place), F.substring("rest", place + 2, length))
-    return places.withColumn("rest", rest).drop("place")
+    rows = texts.withColumns({"rest": F.col("text"), "place": F.lit(0)})
+    for _ in range(MAX_EDITS):
+        rows = rows.withColumn("place", F.explode(F.sequence(place, length))).withColumn(
+            "rest", F.concat(F.left("rest", place), F.substring("rest", place + 2, length))
+        )
+    return rows.select(*_TEXT, F.xxhash64("block", "rest").alias("key"))
 
 
 def _matches(probes: DataFrame, index: DataFrame) -> DataFrame:
     """The pairs with a key in common that really are close."""
-    others = index.select("key", F.col("block").alias("other_block"), F.col("text").alias("other"))
-    pairs = probes.join(others, "key").where(
-        (F.col("block") == F.col("other_block")) & (F.col("text") != F.col("other"))
+    others = index.withColumnsRenamed({name: f"other_{name}" for name in _TEXT})
+    flipped = F.bit_count(F.col("odd_letters").bitwiseXOR(F.col("other_odd_letters")))
+    is_candidate = (
+        (flipped <= 2 * MAX_EDITS)
+        & (F.col("block") == F.col("other_block"))
+        & (F.col("text") != F.col("other_text"))
     )
-    measured = pairs.select(
+    measured = probes.join(others, "key").select(
         "block",
-        F.least("text", "other").alias("text_a"),
-        F.greatest("text", "other").alias("text_b"),
-        F.levenshtein("text", "other").alias("distance"),
+        F.least("text", "other_text").alias("text_a"),
+        F.greatest("text", "other_text").alias("text_b"),
+        F.when(is_candidate, F.levenshtein("text", "other_text")).alias("distance"),
     )
     return measured.where(F.col("distance") <= MAX_EDITS)

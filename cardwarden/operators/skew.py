@@ -11,54 +11,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.frames import stack
-from cardwarden.sources.scratch import materialize
+from cardwarden.operators.sizing import fits_broadcast, is_small, reusable, shuffle_partitions
 
 # A hot key is cut into pieces of about a quarter of a shuffle partition, each of which the
 # sample sees this many times. So the sample's size follows the cluster and not the data.
 PIECES_PER_PARTITION = 4
 SAMPLES_PER_PIECE = 32
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the tables behind ``rows`` together fit the session's broadcast threshold.
-
-    No key of such an input can overload a task, so it isn't worth sampling.
-    """
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
-    return size <= _broadcast_limit(rows)
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of ``rows`` itself is within the broadcast threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _broadcast_limit(rows)
-
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """Rows that will be read several times: stored if large, computed again if small."""
-    return rows if is_small(rows) else materialize(rows)
+# A key is hot if it fills two pieces. That allows twice as many hot keys as shuffle partitions.
+HOT_SAMPLES = 2 * SAMPLES_PER_PIECE
 
 
 def planning_sample(rows: DataFrame) -> DataFrame:
     """A uniform sample with about ``SAMPLES_PER_PIECE`` rows for every piece of the input."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = partitions * PIECES_PER_PARTITION * SAMPLES_PER_PIECE
+    wanted = shuffle_partitions(rows) * PIECES_PER_PARTITION * SAMPLES_PER_PIECE
     return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
 
 
-def hot_keys(sample: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hash of each key that fills at least two pieces, with its number of pieces.
-
-    There are at most about twice as many such keys as shuffle partitions.
-    """
-    pieces = F.floor(F.count("*") / SAMPLES_PER_PIECE).cast("int").alias("pieces")
-    sizes = sample.groupBy(F.xxhash64(*keys)).agg(pieces)
-    return dict(sizes.where(F.col("pieces") > 1).collect())
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each hot key, with the number of pieces that it fills."""
+    if is_small(rows):
+        return {}
+    counts = planning_sample(rows.select(*keys)).groupBy(F.xxhash64(*keys)).count()
+    hot = counts.where(F.col("count") >= HOT_SAMPLES).collect()
+    return {key_hash: count // SAMPLES_PER_PIECE for key_hash, count in hot}
 
 
 class Spread:
@@ -66,22 +41,24 @@ class Spread:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.pieces = {} if is_small(rows) else hot_keys(planning_sample(rows.select(*keys)), keys)
+        self.pieces = hot_keys(rows, keys)
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, how: str = "inner", where: Column | None = None
     ) -> DataFrame:
         """Deal each hot key's rows over its pieces, and copy its lookup rows to all of them.
 
-        A row's piece follows from its input partition. That separates identical rows too, and
-        a task that is run again sends every row where it went before.
+        A row's piece follows from its first other column and its input partition. That separates
+        identical rows too, and a task that is run again sends every row where it went before.
         """
         if not self.pieces:
             return _join(rows, lookup, self.keys, how, where)
         key_hash = F.xxhash64(*self.keys)
         counts = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
         pieces = F.when(key_hash.isin(*self.pieces), counts[key_hash]).otherwise(1)
-        dealt = rows.withColumn("_piece", F.spark_partition_id() % pieces)
+        others = [name for name in rows.columns if name not in self.keys]
+        salt = F.hash(F.spark_partition_id(), *others[:1])
+        dealt = rows.withColumn("_piece", F.pmod(salt, pieces))
         copied = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return _join(dealt, copied, [*self.keys, "_piece"], how, where).drop("_piece")
 

@@ -11,11 +11,12 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import day_start, moment, seconds
+from cardwarden.functions.times import calendar_day, day_start, moment, seconds
 from cardwarden.functions.versions import change_time, end_before, is_current, is_live, is_open
-from cardwarden.operators.frames import drop_known, greatest_per_key, stack
-from cardwarden.operators.ordered import order_groups
-from cardwarden.operators.skew import reusable, spread_join
+from cardwarden.operators.frames import drop_known, stack
+from cardwarden.operators.neighbours import with_neighbours
+from cardwarden.operators.sizing import reusable
+from cardwarden.operators.skew import spread_join
 from cardwarden.schemas import DELETED, LIVE, OPEN_END, Dimension
 
 VANISHED = "vanished"
@@ -88,6 +89,14 @@ def revise_from_source(
     return stack([formerly_open, changed, open_versions(returned, dimension, moment(run_time))])
 
 
+def supersede(open_rows: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+    """Add ``versions``, at most one per key, and end that key's open rows just before."""
+    starts = versions.select(key, F.col("effective_from").alias("_start"))
+    formerly_open = spread_join(open_rows, starts, [key], "left")
+    ended = formerly_open.withColumn("effective_to", end_before(F.col("_start")))
+    return stack([ended.drop("_start"), versions])
+
+
 def revise_by_day(
     history: DataFrame, changes: DataFrame, dimension: Dimension, mark: datetime
 ) -> DataFrame:
@@ -146,12 +155,16 @@ def chain_changes(changes: DataFrame, key: str, precedence: Sequence[Column | st
     Of a key's changes at one time, the greatest by ``precedence`` counts. Each lasts until the
     next, so a backdated change lands where it belongs.
     """
-    kept = greatest_per_key(changes.drop("effective_to"), [key, "effective_from"], precedence)
-    chained = order_groups(kept, [key], ["effective_from"]).with_neighbours(
-        ["effective_from"], _next=1
+    next_start = F.col("_next.effective_from")
+    chained = with_neighbours(
+        changes.withColumn("_precedence", F.struct(*precedence)),
+        keys=[key],
+        order=["effective_from", "_precedence"],
+        columns=["effective_from"],
+        offsets={"_next": 1},
+        keep=~next_start.eqNullSafe(F.col("effective_from")),
     )
-    end = end_before(F.col("_next.effective_from"))
-    return chained.rows.withColumn("effective_to", end).drop("_next")
+    return chained.withColumn("effective_to", end_before(next_start)).drop("_precedence", "_next")
 
 
 def _unseen_changes(
@@ -187,7 +200,7 @@ def _snapshot_events(
             F.bool_or(~is_listing).alias("_was_live"),
         )
     )
-    daily = per_key.withColumn("_day", F.explode(F.lit(list(days)))).select(
+    daily = per_key.withColumn("_day", F.explode(F.array(*map(calendar_day, days)))).select(
         key,
         "_was_live",
         day_start("_day").alias("_at"),

@@ -11,7 +11,7 @@ from datetime import date, datetime
 from enum import StrEnum
 from functools import partial
 
-from cardwarden.fraud.reporting import write_day_report
+from cardwarden.fraud.reporting import write_day_report, write_touched_days
 from cardwarden.history.merging import merge_source, merge_terminal_files
 from cardwarden.ingest.blacklist import blacklist_of
 from cardwarden.ingest.loading import load_blacklist_files, load_transaction_files
@@ -35,7 +35,9 @@ log = logging.getLogger(__name__)
 LOADED_DAY = "loaded_day"
 LOADED_FILES = "loaded_files"
 REPORT_DUE = "report_due"
-LAST_DAILY_RELEASE = "last_daily_release"
+
+# The job that those releases name as their origin.
+DAILY_JOB = "daily"
 
 _LOADERS = {
     TRANSACTION_FILES: load_transaction_files,
@@ -58,12 +60,17 @@ class Step(StrEnum):
 
 @dataclass(frozen=True)
 class DailyRun:
-    """Loads and reports days. ``run_time`` dates deletions; the wall clock is never read."""
+    """Loads and reports days. ``run_time`` dates deletions; the wall clock is never read.
+
+    With ``all_days``, a load is followed by new reports for every day that its operations touch,
+    and not only for the newest.
+    """
 
     inbox: Inbox
     system: SourceSystem
     warehouse: Warehouse
     run_time: datetime
+    all_days: bool = False
     on_step: Callable[[Step], None] = log.info
 
     def run(self, day: date) -> Release:
@@ -92,8 +99,8 @@ class DailyRun:
         if not release.notes.get(REPORT_DUE):
             return release
         draft = release.draft()
-        write_day_report(draft, blacklist_of(draft))
-        release = publish_daily(draft, {REPORT_DUE: False})
+        report_on_load(draft, self.all_days)
+        release = draft.publish(job=DAILY_JOB)
         self.on_step(Step.REPORTED)
         return release
 
@@ -106,7 +113,7 @@ class DailyRun:
         """
         draft = self._archive_loaded(self.report()).draft()
         side_by_side(draft.spark, *self._source_merges(draft))
-        release = publish_daily(draft, {})
+        release = draft.publish(job=DAILY_JOB)
         for day, files in self._waiting(release).items():
             draft = release.draft()
             side_by_side(draft.spark, *file_loads(draft, files))
@@ -127,7 +134,8 @@ class DailyRun:
     def _publish_load(self, draft: Draft, day: date, files: Sequence[Delivery]) -> Release:
         self.on_step(Step.WRITTEN)
         names = [file.entry.name for file in files]
-        release = publish_daily(draft, {LOADED_DAY: str(day), LOADED_FILES: names, REPORT_DUE: True})
+        draft.notes |= {LOADED_DAY: str(day), LOADED_FILES: names, REPORT_DUE: str(day)}
+        release = draft.publish(job=DAILY_JOB)
         self.on_step(Step.PUBLISHED)
         return self._archive_loaded(release)
 
@@ -164,7 +172,8 @@ def file_loads(draft: Draft, files: Sequence[Delivery]) -> list[Callable[[], Non
     return [partial(load, draft, files) for kind, load in _LOADERS.items() if of_kind(kind, files)]
 
 
-def publish_daily(draft: Draft, notes: dict) -> Release:
-    """Publish with further notes, signed as the work of the daily run."""
-    draft.notes |= {**notes, LAST_DAILY_RELEASE: draft.number}
-    return draft.publish()
+def report_on_load(draft: Draft, all_days: bool) -> None:
+    """Write the report that the last load calls for, and note that none is due any more."""
+    write = write_touched_days if all_days else write_day_report
+    write(draft, blacklist_of(draft))
+    draft.notes[REPORT_DUE] = None

@@ -5,6 +5,7 @@ exactly what production runs. The folder itself never changes.
 """
 
 import logging
+from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import replace
 from datetime import date, datetime, timedelta
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.parsing import file_day
-from cardwarden.functions.times import moment
+from cardwarden.functions.times import calendar_day, moment
 from cardwarden.functions.versions import PERIOD
 from cardwarden.history.quality import labelled
 from cardwarden.history.queries import TRIAL_RUN_TIME
@@ -86,6 +87,16 @@ def daily_run(spark: SparkSession, folder: str, run_time: datetime = TRIAL_RUN_T
     return job.warehouse.current().read(REP_FRAUD)
 
 
+def daily_run_all_days(
+    spark: SparkSession, folder: str, run_time: datetime = TRIAL_RUN_TIME
+) -> DataFrame:
+    """Load the next day, and report every day that its operations touch, late ones included."""
+    job, day = _next_day_trial(open_exports(spark, folder), run_time)
+    with _refusal_logged():
+        replace(job, all_days=True).run(day)
+    return job.warehouse.current().read(REP_FRAUD)
+
+
 def daily_run_restart(
     spark: SparkSession, folder: str, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
@@ -104,7 +115,9 @@ def daily_run_restart(
     return stack(seen).select("attempt", "tablename", "row_count", "last_update")
 
 
-def catch_up_run(spark: SparkSession, folder: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
+def catch_up_run(
+    spark: SparkSession, folder: str, run_time: datetime = TRIAL_RUN_TIME
+) -> DataFrame:
     """Work off all waiting days in date order, and return all their reports."""
     return trial_run(open_exports(spark, folder), run_time).catch_up().read(REP_FRAUD)
 
@@ -114,8 +127,8 @@ def trial_run(exports: Tables, run_time: datetime, through: date = date.max) ->
 
     Exports have no loaded blacklist, so it is rebuilt from the files of the loaded days.
     """
-    loaded = F.lit(exports.mark(TERMINALS.history).date())
-    waiting = (file_day() > loaded) & (file_day() <= F.lit(through))
+    loaded = calendar_day(exports.mark(TERMINALS.history))
+    waiting = (file_day() > loaded) & (file_day() <= calendar_day(through))
     warehouse = trial_warehouse(exports)
 
     def restore_blacklist() -> None:
@@ -141,7 +154,7 @@ def _stop_at(fatal_step: Step | None, step: Step) -> None:
 
 
 @contextmanager
-def _refusal_logged():
+def _refusal_logged() -> Iterator[None]:
     try:
         yield
     except LoadRefused as refusal:

@@ -3,8 +3,6 @@
 from datetime import date
 from itertools import pairwise
 
-from cardwarden.fraud.reporting import write_day_report
-from cardwarden.ingest.blacklist import blacklist_of
 from cardwarden.plans import daily
 from cardwarden.plans.daily import LoadRefused
 from cardwarden.schemas import FACT_BLACKLIST, FACT_TRANSACTIONS, QUARANTINE, REP_FRAUD, TERMINALS
@@ -16,17 +14,14 @@ from cardwarden.sources.warehouse import Release, Warehouse
 # The tables that depend on delivered files. The other histories follow the source system.
 FILE_FED_TABLES = (FACT_TRANSACTIONS, QUARANTINE, FACT_BLACKLIST, TERMINALS.history, REP_FRAUD)
 
-# A note from release number to the first day that a reload redid in that release.
-RELOADS = "reloads"
 
-
-def reload_day(inbox: Inbox, warehouse: Warehouse, day: date) -> Release:
+def reload_day(inbox: Inbox, warehouse: Warehouse, day: date, all_days: bool = False) -> Release:
     """Redo a loaded day with the corrected files now in the inbox, and every day after it.
 
     Corrected files stand in for all of the day's files of their kind; everything else is read
     from the archive. Facts, terminal versions, marks and reports end up as if the corrected
     files had come in the first place. Readers see the old state until the new one is complete.
-    The replaced files are kept under ``archive/replaced``.
+    The replaced files are kept under ``archive/replaced``. ``all_days`` is as for the daily run.
     """
     current = warehouse.current()
     corrected = daily.by_day(inbox.waiting()).get(day)
@@ -47,9 +42,8 @@ def reload_day(inbox: Inbox, warehouse: Warehouse, day: date) -> Release:
     for file_day, files in days.items():
         if daily.loaded_through(base) < file_day <= daily.loaded_through(current):
             side_by_side(draft.spark, *daily.file_loads(draft, files))
-            write_day_report(draft, blacklist_of(draft))
-    reloads = {**current.notes.get(RELOADS, {}), str(draft.number): str(day)}
-    release = daily.publish_daily(draft, {RELOADS: reloads, daily.REPORT_DUE: False})
+            daily.report_on_load(draft, all_days)
+    release = draft.publish(job=daily.DAILY_JOB, reloaded_day=str(day))
 
     set_aside = Folder(inbox.spark, inbox.archive_folder / f"replaced/{release.number}")
     for file in replaced:
@@ -66,16 +60,14 @@ def _last_release_before(warehouse: Warehouse, day: date) -> Release:
     """
     for newer, older in pairwise(warehouse.releases()):
         changed = [
-            table.name
-            for table in FILE_FED_TABLES
-            if newer.locations[table.name] != older.locations[table.name]
+            each.name for each in FILE_FED_TABLES if newer.location(each) != older.location(each)
         ]
-        if changed and newer.notes.get(daily.LAST_DAILY_RELEASE) != newer.number:
+        if changed and newer.origin.get("job") != daily.DAILY_JOB:
             raise LoadRefused(
                 f"release {newer.number} changed {', '.join(changed)} outside the daily run, "
                 "which the archive can't reproduce"
             )
-        if redone := newer.notes.get(RELOADS, {}).get(str(newer.number)):
+        if redone := newer.origin.get("reloaded_day"):
             day = min(day, date.fromisoformat(redone))
         if daily.loaded_through(older) < day:
             return older

@@ -29,11 +29,16 @@ TOTAL_TYPE = "decimal(21,2)"
 
 @dataclass(frozen=True)
 class Partition:
-    """A folder level of a stored table, derived from the table's own columns."""
+    """A folder level of a stored table: a SQL ``formula`` applied to its ``source`` column."""
 
     name: str
     type: str
-    expression: str
+    source: str
+    formula: str
+
+    @property
+    def expression(self) -> str:
+        return self.formula.format(self.source)
 
 
 @dataclass(frozen=True)
@@ -51,13 +56,13 @@ class Table:
 
 def by_day(column: str) -> Partition:
     """One folder per calendar day of a time column."""
-    return Partition("day", "date", f"to_date({column})")
+    return Partition("day", "date", column, "to_date({})")
 
 
-BY_DELIVERY = Partition("delivery", "string", "url_encode(file_name)")
-BY_STATE = Partition(
-    "state", "string", f"if(effective_to = TIMESTAMP_NTZ '{OPEN_END}', 'open', 'closed')"
-)
+BY_DELIVERY = Partition("delivery", "string", "file_name", "url_encode({})")
+OPEN_STATE = "open"
+_STATE = f"if({{}} = TIMESTAMP_NTZ '{OPEN_END}', '{OPEN_STATE}', 'closed')"
+BY_STATE = Partition("state", "string", "effective_to", _STATE)
 
 _CHANGE_TIMES = "create_dt timestamp_ntz, update_dt timestamp_ntz"
 _PERIOD = "effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg string"

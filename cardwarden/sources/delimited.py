@@ -35,6 +35,9 @@ _NULL = "\uffff"
 _PART_FORMAT = {**_FORMAT, "nullValue": _NULL, "lineSep": "\n", "escape": "\\"}
 _LINES_PER_PART = 1_000_000
 
+# How a zip archive, and so an .xlsx workbook, begins.
+_ZIP_SIGNATURE = "PK\x03\x04"
+
 
 class UnreadableHeader(ValueError):
     """A file's header fits its kind neither by name nor by position."""
@@ -46,6 +49,8 @@ def bind_header(kind: FileKind, header: Sequence[str]) -> tuple[str, ...]:
     Columns are bound by name, in any order, and extra ones are ignored. A header with names of
     its own is bound by position, provided that no known name says otherwise.
     """
+    if header[0].startswith(_ZIP_SIGNATURE):
+        raise UnreadableHeader(f"a {kind.name} file is a workbook; deliver its sheet as text")
     cleaned = (name.strip('\ufeff" ').lower() for name in header)
     names = [HEADER_ALIASES.get(name, name) for name in cleaned]
     if all(names.count(field) == 1 for field in kind.fields):

@@ -144,7 +144,9 @@ def read_lines(spark: SparkSession, kind: FileKind, deliveries: Iterable[Deliver
     if parts := [delivery.path for delivery in deliveries if delivery.entry.is_folder]:
         frames.append(delimited.scan_parts(spark.read, kind, parts))
     if by_columns := _single_files_by_columns(kind, deliveries):
-        scans = (delimited.scan_files(spark.read, kind, paths, names) for names, paths in by_columns)
+        scans = (
+            delimited.scan_files(spark.read, kind, paths, columns) for columns, paths in by_columns
+        )
         as_delivered = F.regexp_replace("file_name", rf"\{BACKUP_SUFFIX}$", "")
         numbered = delimited.number_lines(stack(scans), kind)
         frames.append(numbered.withColumn("file_name", as_delivered))

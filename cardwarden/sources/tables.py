@@ -1,13 +1,14 @@
 """Reading a consistent set of named Parquet tables."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwarden.functions.times import on_days
 from cardwarden.operators.frames import literal_rows, stack
 from cardwarden.schemas import (
     DIMENSIONS,
@@ -31,6 +32,13 @@ class Location:
     export: str | None = None
 
 
+class Mark(NamedTuple):
+    """A table's row in ``meta_loading``."""
+
+    dbname: str
+    last_update: datetime
+
+
 @dataclass(frozen=True)
 class Histories:
     """The four versioned dimensions."""
@@ -42,21 +50,48 @@ class Histories:
 
 
 class Tables:
-    """Tables read by their declared schemas, together with their high-water marks."""
+    """Tables read by their declared schemas, together with their high-water marks.
 
-    def __init__(self, root: Folder, locations: dict[str, Location]):
+    Stored files never change, so ``known_marks`` may keep the marks once read from a location.
+    """
+
+    def __init__(
+        self,
+        root: Folder,
+        locations: dict[str, Location],
+        known_marks: dict[Location, dict[str, Mark]],
+    ):
         self.spark = root.spark
         self.root = root
         self.locations = locations
+        self.known_marks = known_marks
 
     def has(self, table: Table) -> bool:
         return table.name in self.locations
 
-    def read(self, table: Table, where: Column | None = None) -> DataFrame:
-        """The table's rows. ``where`` may name its partitions, and then skips whole folders."""
+    def location(self, table: Table) -> Location:
         if not self.has(table):
             raise LookupError(f"there is no table {table.name} in {self.root.path}")
-        location = self.locations[table.name]
+        return self.locations[table.name]
+
+    def read(self, table: Table, where: Column | None = None) -> DataFrame:
+        """The table's rows. ``where`` may name its partitions, and then skips whole folders."""
+        location = self.location(table)
+        folders = location.folders
+        if len(table.partitions) > 1:
+            # An outer partition is always there whole, and fewer paths are listed faster.
+            folders = tuple({folder.rpartition("/")[0]: None for folder in folders})
+        return self.read_from(Location(folders, location.export), table, where)
+
+    def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
+        """Some days of a table that is partitioned by day. Other days are not even listed."""
+        location, endings = self.location(table), tuple(f"/day={day}" for day in days)
+        folders = tuple(folder for folder in location.folders if folder.endswith(endings))
+        is_wanted = on_days(table.partitions[-1].source, days)
+        return self.read_from(Location(folders, location.export), table, is_wanted)
+
+    def read_from(self, location: Location, table: Table, where: Column | None = None) -> DataFrame:
+        """Those of a table's rows that lie in ``location``."""
         parts = []
         if location.folders:
             parts.append(self._read_folders(table, location.folders))
@@ -64,26 +99,13 @@ class Tables:
             derived = {level.name: F.expr(level.expression) for level in table.partitions}
             parts.append(self._read_export(table, location.export).withColumns(derived))
         rows = stack(parts)
-        return (rows if where is None else rows.where(where)).select(*table.columns)
+        return (rows if where is None else rows.where(where)).selectExpr(*table.columns)
 
-    def _read_folders(self, table: Table, folders: Iterable[str]) -> DataFrame:
-        levels = "".join(f", {level.name} {level.type}" for level in table.partitions)
-        reader = self.spark.read.schema(table.schema + levels)
-        paths = (self.root / folder for folder in folders)
-        return reader.option("basePath", self.root / table.name).parquet(*paths)
-
-    def _read_export(self, table: Table, path: str | None) -> DataFrame:
-        if path is None:
-            return literal_rows(self.spark, [], table.schema)
-        return self.spark.read.schema(table.schema).parquet(path)
-
-    def read_days(self, table: Table, days: Iterable[date] | None) -> DataFrame:
-        """The given days of a table that is partitioned by day; all of it for ``None``."""
-        return self.read(table, None if days is None else F.col("day").isin(*days))
-
-    def facts(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The card operations, without the file and line that brought them."""
-        return self.read_days(FACT_TRANSACTIONS, days).select(*OPERATIONS.columns)
+    def facts(self, days: Collection[date] | None = None) -> DataFrame:
+        """The card operations of some or all days, without the file and line that brought them."""
+        table = FACT_TRANSACTIONS
+        rows = self.read(table) if days is None else self.read_days(table, days)
+        return rows.selectExpr(*OPERATIONS.columns)
 
     def histories(self) -> Histories:
         return Histories(*(self.read(dimension.history) for dimension in DIMENSIONS))
@@ -92,25 +114,39 @@ class Tables:
         """A source table under the warehouse's column names."""
         return self.read(dimension.source).toDF(*dimension.staging.columns)
 
-    @cached_property
-    def marks(self) -> dict[str, tuple[str, datetime]]:
-        """``meta_loading``, which has one row per table: its database and its mark."""
-        return {name: (database, at) for name, database, at in self.read(META_LOADING).collect()}
+    @property
+    def marks(self) -> dict[str, Mark]:
+        """All of ``meta_loading``, which has one row per table."""
+        location = self.location(META_LOADING)
+        if location not in self.known_marks:
+            rows = self.read(META_LOADING).collect()
+            self.known_marks[location] = {name: Mark(*values) for name, *values in rows}
+        return self.known_marks[location]
 
     def mark(self, table: Table) -> datetime:
         """The time up to which a table is loaded."""
-        return self.marks[table.name][1] if table.name in self.marks else FIRST_MARK
+        return self.marks[table.name].last_update if table.name in self.marks else FIRST_MARK
 
     @property
     def report_day(self) -> date:
         """The day of the newest loaded operation, which is the day to report on."""
         return self.mark(FACT_TRANSACTIONS).date()
 
+    def _read_folders(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        levels = "".join(f", {level.name} {level.type}" for level in table.partitions)
+        reader = self.spark.read.schema(table.schema + levels)
+        paths = (self.root / folder for folder in folders)
+        return reader.option("basePath", self.root / table.name).parquet(*paths)
+
+    def _read_export(self, table: Table, path: str | None) -> DataFrame:
+        if path is None:
+            return literal_rows(self.spark, [], table.schema)
+        return self.spark.read.schema(table.schema).parquet(path)
+
 
 def open_exports(spark: SparkSession, folder: str) -> Tables:
     """The tables of a folder that holds one ``<table>.parquet``, file or folder, for each."""
     root = Folder(spark, folder)
     names = (entry.name for entry in root.entries() if entry.name.endswith(EXPORT_SUFFIX))
-    return Tables(
-        root, {name.removesuffix(EXPORT_SUFFIX): Location(export=root / name) for name in names}
-    )
+    locations = {name.removesuffix(EXPORT_SUFFIX): Location(export=root / name) for name in names}
+    return Tables(root, locations, {})

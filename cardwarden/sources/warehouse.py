@@ -11,8 +11,10 @@ earlier release stays readable. ::
 
 import json
 from collections.abc import Iterable, Iterator
-from dataclasses import asdict, replace
+from contextlib import suppress
+from dataclasses import asdict
 from datetime import date, datetime
+from itertools import islice
 from urllib.parse import unquote, unquote_plus
 from uuid import uuid4
 
@@ -20,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardwarden.operators.frames import literal_rows
-from cardwarden.schemas import META_LOADING, WAREHOUSE_TABLES, Table
+from cardwarden.operators.frames import literal_rows, stack
+from cardwarden.schemas import BY_DELIVERY, FIRST_MARK, META_LOADING, WAREHOUSE_TABLES, Table
 from cardwarden.sources.files import Folder
 from cardwarden.sources.scratch import scratch_path
-from cardwarden.sources.tables import Location, Tables, open_exports
+from cardwarden.sources.tables import Location, Mark, Tables, open_exports
 
 DATABASE_NAME = "dwh"
 
@@ -32,46 +34,59 @@ _RELEASES = "releases"
 
 
 class ConcurrentPublish(RuntimeError):
-    """Another job published first. This one changed nothing and can be run again."""
+    """Another job changed the same table first. This one changed nothing and can be run again."""
 
 
 class Release(Tables):
     """The warehouse as it was published at one time.
 
     ``notes`` hold how far each job has come. They pass on to later releases, and since they are
-    published with the data, the two can't disagree.
+    published with the data, the two can't disagree. ``origin`` is what the publishing job said
+    about this one release.
     """
 
-    def __init__(self, root: Folder, locations: dict[str, Location], number: int, notes: dict):
-        super().__init__(root, locations)
+    def __init__(
+        self,
+        warehouse: "Warehouse",
+        number: int,
+        locations: dict[str, Location],
+        notes: dict | None = None,
+        origin: dict | None = None,
+    ):
+        super().__init__(warehouse.root, dict(locations), warehouse.known_marks)
+        self.warehouse = warehouse
         self.number = number
-        self.notes = notes
+        self.notes = dict(notes or {})
+        self.origin = origin or {}
 
     def stored_days(self, table: Table) -> list[date]:
         """The days that have a folder, in a table whose outermost partition is the day."""
-        folders = self.locations[table.name].folders
-        return sorted({date.fromisoformat(_partition_value(folder)) for folder in folders})
+        folders = self.location(table).folders
+        return sorted({date.fromisoformat(_outer_partition(folder)) for folder in folders})
 
     def read_apart_from(self, other: "Release", table: Table) -> DataFrame:
         """The table's rows in files that ``other`` doesn't share, which hold every difference."""
-        own, theirs = self.locations[table.name], other.locations[table.name]
-        unshared = Location(
-            tuple(sorted(set(own.folders) - set(theirs.folders))),
-            None if own.export == theirs.export else own.export,
-        )
-        return Tables(self.root, {table.name: unshared}).read(table)
+        own, theirs = self.location(table), other.location(table)
+        folders = tuple(sorted(set(own.folders) - set(theirs.folders)))
+        export = None if own.export == theirs.export else own.export
+        return self.read_from(Location(folders, export), table)
 
     def draft(self) -> "Draft":
         """Start the next release from this one."""
-        draft = Draft(self.root, dict(self.locations), self.number + 1, dict(self.notes))
-        draft.marks, draft.stored_marks = dict(self.marks), self.marks
-        return draft
+        return Draft(self)
 
 
 class Draft(Release):
     """A release in the making. It reads its own writes; threads may write different tables."""
 
-    stored_marks: dict[str, tuple[str, datetime]]
+    def __init__(self, base: Release):
+        super().__init__(base.warehouse, base.number + 1, base.locations, base.notes)
+        self.base = base
+        self._new_marks: dict[str, Mark] = {}
+
+    @property
+    def marks(self) -> dict[str, Mark]:
+        return self.base.marks | self._new_marks
 
     def create(self, *tables: Table) -> None:
         """Add empty tables, unless they exist."""
@@ -79,79 +94,103 @@ class Draft(Release):
             self.locations.setdefault(table.name, Location())
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
+        """Replace all of a table's rows."""
         self.locations[table.name] = Location(self._write(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows without rewriting any that the table has."""
         self.replace_partitions(table, rows, [])
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable) -> None:
         """Drop the table's outermost partitions with these values, and add ``rows``.
 
-        Rows that still lie in an adopted export belong to no partition and stay.
+        An adopted export has no folders to drop, so it is rewritten, this once. It belongs to no
+        delivery, though, and stays as it is when deliveries are replaced.
         """
         location = self.locations.get(table.name, Location())
-        dropped = {str(value) for value in values}
-        kept = tuple(path for path in location.folders if _partition_value(path) not in dropped)
-        self.locations[table.name] = replace(location, folders=kept + self._write(table, rows))
+        export, dropped = location.export, {str(value) for value in values}
+        if export and dropped and table.partitions[0] != BY_DELIVERY:
+            value = F.col(table.partitions[0].name).cast("string")
+            stays = value.isNull() | ~value.isin(*dropped)
+            export, rows = None, stack([self.read_from(Location((), export), table, stays), rows])
+        kept = tuple(path for path in location.folders if _outer_partition(path) not in dropped)
+        self.locations[table.name] = Location(kept + self._write(table, rows), export)
 
     def restore(self, table: Table, earlier: Release) -> None:
         """Put a table, and its mark, back to how they were in an earlier release."""
-        self.locations[table.name] = earlier.locations[table.name]
+        self.locations[table.name] = earlier.location(table)
         if table.name in self.marks:
-            self.marks[table.name] = (self.marks[table.name][0], earlier.mark(table))
+            self._set_mark(table, earlier.mark(table))
 
     def advance_mark(self, table: Table, reached: datetime | None) -> None:
         """Raise a table's mark. An empty batch leaves it, and it never goes back."""
-        database, mark = self.marks.get(table.name, (DATABASE_NAME, self.mark(table)))
-        self.marks[table.name] = (database, max(mark, reached or mark))
+        mark = self.mark(table)
+        self._set_mark(table, max(mark, reached or mark))
+
+    def publish(self, **origin: str) -> Release:
+        """Make all written tables, the marks and the notes visible, in one step.
 
-    def publish(self) -> Release:
-        """Make all written tables and the marks visible, in one step."""
-        if self.marks != self.stored_marks:
-            rows = [(name, *values) for name, values in self.marks.items()]
+        What other jobs have published meanwhile is kept, so streams and the daily run can share
+        a warehouse. Only a table or note that both have changed is a conflict.
+        """
+        if self._new_marks and self.marks != self.base.marks:
+            rows = [(name, *mark) for name, mark in self.marks.items()]
             marks = literal_rows(self.spark, rows, META_LOADING.schema)
             self.overwrite(META_LOADING, marks.coalesce(1))
-        release = Release(self.root, dict(self.locations), self.number, dict(self.notes))
-        release.marks = dict(self.marks)
-        return _store(release)
+            self.known_marks[self.location(META_LOADING)] = self.marks
+        while True:
+            latest = self.warehouse.current()
+            locations = _combined(self.base.locations, self.locations, latest.locations)
+            notes = _combined(self.base.notes, self.notes, latest.notes)
+            with suppress(FileExistsError):
+                return _store(Release(self.warehouse, latest.number + 1, locations, notes, origin))
+
+    def _set_mark(self, table: Table, last_update: datetime) -> None:
+        old = self.marks.get(table.name, Mark(DATABASE_NAME, FIRST_MARK))
+        self._new_marks[table.name] = old._replace(last_update=last_update)
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, ...]:
-        """Write rows into a new folder; return it, or its outermost partitions."""
-        folder = f"{table.name}/write=r{self.number}-{uuid4().hex}"
+        """Write rows into a new folder; return it, or its innermost partitions."""
+        folders = [f"{table.name}/write=r{self.number}-{uuid4().hex}"]
         levels = {level.name: F.expr(level.expression) for level in table.partitions}
-        rows = rows.select(*table.columns).to(StructType.fromDDL(table.schema)).withColumns(levels)
+        rows = rows.selectExpr(*table.columns).to(StructType.fromDDL(table.schema))
+        rows = rows.withColumns(levels)
         if "day" in levels:
             # Otherwise every task would leave a small file in every day that it has late rows of.
             rows = rows.hint("rebalance", *levels)
-        rows.write.partitionBy(*levels).parquet(self.root / folder)
-        if not levels:
-            return (folder,)
-        return tuple(f"{folder}/{entry.name}" for entry in self.root.entries(folder))
+        rows.write.partitionBy(*levels).parquet(self.root / folders[0])
+        for _ in levels:
+            folders = [f"{path}/{name}" for path in folders for name, _ in self.root.entries(path)]
+        return tuple(folders)
 
 
 class Warehouse:
-    """A folder of releases."""
+    """A folder of releases. Before the first, number 0 stands in, with all tables empty."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.root = Folder(spark, folder)
+        self.known_marks: dict[Location, dict[str, Mark]] = {}
+        names = (entry.name for entry in self.root.entries(_RELEASES))
+        self._newest_seen = max((int(name.removesuffix(".json")) for name in names), default=0)
 
     def exists(self) -> bool:
-        return bool(self.root.entries(_RELEASES))
-
-    def releases(self) -> Iterator[Release]:
-        """Every release from the newest back to number 0, which has all tables empty."""
-        for entry in reversed(self.root.entries(_RELEASES)):
-            stored = json.loads(self.root.first_line(f"{_RELEASES}/{entry.name}"))
-            locations = {
-                name: Location(tuple(location["folders"]), location["export"])
-                for name, location in stored["tables"].items()
-            }
-            yield Release(self.root, locations, stored["number"], stored["notes"])
-        yield Release(self.root, {table.name: Location() for table in WAREHOUSE_TABLES}, 0, {})
+        return self.current().number > 0
 
     def current(self) -> Release:
-        return next(self.releases())
+        """The newest release, whichever job published it."""
+        number = self._newest_seen
+        while self.root.has(_release_file(number + 1)):
+            number += 1
+        self._newest_seen = number
+        return self._open(number)
+
+    def releases(self) -> Iterator[Release]:
+        """Every release from the newest back to the oldest that has been kept."""
+        for number in range(self.current().number, -1, -1):
+            if number and not self.root.has(_release_file(number)):
+                return
+            yield self._open(number)
 
     def draft(self) -> Draft:
         return self.current().draft()
@@ -161,13 +200,39 @@ class Warehouse:
         locations = {
             table.name: exports.locations.get(table.name, Location()) for table in WAREHOUSE_TABLES
         }
-        return _store(Release(self.root, locations, 1, {}))
+        self.known_marks = exports.known_marks
+        return _store(Release(self, 1, locations))
+
+    def expired_paths(self, keep: int) -> list[str]:
+        """What only releases before the newest ``keep`` need: their files, then their folders.
+
+        Nothing is removed here. Once an operator has done so, reloads can't reach back that far.
+        """
+        if keep < 1:
+            raise ValueError("the current release must be kept")
+        releases = self.releases()
+        needed = {folder for release in islice(releases, keep) for folder in _folders(release)}
+        files, unneeded = [], set()
+        for release in (release for release in releases if release.number):
+            files.append(_release_file(release.number))
+            unneeded |= _folders(release) - needed
+        return [self.root / path for path in (*files, *sorted(unneeded))]
+
+    def _open(self, number: int) -> Release:
+        if number == 0:
+            return Release(self, 0, {table.name: Location() for table in WAREHOUSE_TABLES})
+        stored = json.loads(self.root.first_line(_release_file(number)))
+        locations = {
+            name: Location(tuple(location["folders"]), location["export"])
+            for name, location in stored["tables"].items()
+        }
+        return Release(self, number, locations, stored["notes"], stored["origin"])
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The current release if ``folder`` is a warehouse, else the exported tables in it."""
-    warehouse = Warehouse(spark, folder)
-    return warehouse.current() if warehouse.exists() else open_exports(spark, folder)
+    release = Warehouse(spark, folder).current()
+    return release if release.number else open_exports(spark, folder)
 
 
 def trial_warehouse(exports: Tables) -> Warehouse:
@@ -177,16 +242,31 @@ def trial_warehouse(exports: Tables) -> Warehouse:
     return warehouse
 
 
+def _release_file(number: int) -> str:
+    return f"{_RELEASES}/{number:08d}.json"
+
+
 def _store(release: Release) -> Release:
+    """Raises ``FileExistsError`` if the release's number is taken."""
     tables = {name: asdict(location) for name, location in release.locations.items()}
-    text = json.dumps({"number": release.number, "notes": release.notes, "tables": tables})
-    try:
-        release.root.create(f"{_RELEASES}/{release.number:08d}.json", text)
-    except FileExistsError as error:
-        raise ConcurrentPublish(f"release {release.number} exists already") from error
+    text = json.dumps({"origin": release.origin, "notes": release.notes, "tables": tables})
+    release.root.create(_release_file(release.number), text)
     return release
 
 
-def _partition_value(folder: str) -> str:
-    """A partition folder's value, without Spark's escaping and the URL encoding of file names."""
-    return unquote_plus(unquote(folder.rpartition("=")[2]))
+def _combined(base: dict, ours: dict, theirs: dict) -> dict:
+    """``theirs`` with our changes since ``base``."""
+    changed = {name: value for name, value in ours.items() if value != base.get(name)}
+    if both := [name for name in changed if theirs.get(name) != base.get(name)]:
+        raise ConcurrentPublish(f"another job has changed {', '.join(both)}")
+    return theirs | changed
+
+
+def _folders(release: Release) -> set[str]:
+    return {folder for location in release.locations.values() for folder in location.folders}
+
+
+def _outer_partition(folder: str) -> str | None:
+    """A folder's first partition value, without Spark's escaping and the encoding of file names."""
+    _table, _write, *levels = folder.split("/")
+    return unquote_plus(unquote(levels[0].partition("=")[2])) if levels else None

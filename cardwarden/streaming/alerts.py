@@ -4,13 +4,13 @@ Each batch is judged by the histories in the warehouse's current release, so a d
 effect without a restart.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.fraud import rules
-from cardwarden.functions.times import midnight, moment
+from cardwarden.functions.times import day_stop, moment, seconds
 from cardwarden.ingest.blacklist import blacklist_of
 from cardwarden.operators.frames import greatest_per_key, nulls_last, stack
 from cardwarden.operators.linking import during, link_owners
@@ -29,12 +29,19 @@ _LAST_HOP_DAY = "city hops through"
 
 
 def document_alerts(facts: DataFrame, blacklist: DataFrame | None = None) -> StreamJob:
-    """Rules 1 and 2, in any order of arrival. The list defaults to the warehouse's own."""
+    """Rules 1 and 2, in any order of arrival. The list defaults to the warehouse's own.
+
+    A batch is linked only to the few owners whose documents are bad by its last day.
+    """
 
     def store(draft: Draft, batch: DataFrame) -> None:
+        first_day, last_day = _day_range(batch)
+        if first_day is None:
+            return
         listed = blacklist_of(draft) if blacklist is None else blacklist
-        owners = rules.people_periods(draft.histories(), listed)
-        events = rules.as_events(link_owners(batch, owners, *rules.PERSON, *rules.DOCUMENTS))
+        owners = rules.people_periods(during(draft.histories(), first_day, last_day), listed)
+        suspects = rules.breaking_document_rules(owners.withColumn("report_dt", moment(last_day)))
+        events = rules.as_events(link_owners(batch, suspects, *rules.PERSON, *rules.DOCUMENTS))
         draft.append(DOCUMENT_ALERTS, rules.document_alerts(events))
 
     return StreamJob("document_alerts", facts, store, (DOCUMENT_ALERTS,))
@@ -50,22 +57,27 @@ def city_hops(facts: DataFrame) -> StreamJob:
     return StreamJob("city_hops", facts, _store_hops, (CITY_HOPS, OPEN_SIGHTINGS))
 
 
-def _store_hops(draft: Draft, batch: DataFrame) -> None:
+def _day_range(batch: DataFrame) -> tuple[date | None, date | None]:
     day = F.to_date("trans_date")
-    first_day, last_day = batch.agg(F.min(day), F.max(day)).first()
+    return tuple(batch.agg(F.min(day), F.max(day)).first())
+
+
+def _store_hops(draft: Draft, batch: DataFrame) -> None:
+    first_day, last_day = _day_range(batch)
     if first_day is None:
         return
     if (done := draft.notes.get(_LAST_HOP_DAY)) and first_day <= date.fromisoformat(done):
         raise ValueError(f"operations of {first_day} arrived after {done} was finished")
 
-    histories = during(draft.histories(), first_day, last_day)
-    seen = stack([draft.read(OPEN_SIGHTINGS), rules.sightings(batch, histories)])
-    final_hour = midnight(last_day) + timedelta(days=1, seconds=-rules.HOP_LIMIT)
-    closing = rules.sightings(batch.where(F.col("trans_date") >= moment(final_hour)), histories)
+    locate = rules.locator(batch, during(draft.histories(), first_day, last_day))
+    left_open = draft.read(OPEN_SIGHTINGS)
+    hops = rules.city_hops(batch, lambda rows: stack([left_open, locate(rows)]))
+    in_final_hour = F.col("trans_date") >= day_stop(last_day) - seconds(rules.HOP_LIMIT)
+    closing = locate(batch.where(in_final_hour)).select(*OPEN_SIGHTINGS.columns)
     still_open = greatest_per_key(closing, ["passport"], [nulls_last(*rules.SIGHTING)])
     side_by_side(
         draft.spark,
-        lambda: draft.append(CITY_HOPS, rules.city_hops(seen)),
+        lambda: draft.append(CITY_HOPS, hops),
         lambda: draft.overwrite(OPEN_SIGHTINGS, still_open),
     )
     draft.notes[_LAST_HOP_DAY] = str(last_day)

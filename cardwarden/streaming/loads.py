@@ -43,7 +43,8 @@ def new_transactions(lines: DataFrame) -> StreamJob:
 
     def store(draft: Draft, batch: DataFrame) -> None:
         candidates = materialize(greatest_per_key(batch, ["trans_id"], ["file_name", "line_no"]))
-        seen = stack(rows.select("trans_id") for rows in (draft.facts(), draft.read(NEW_TRANSACTIONS)))
+        stored = draft.facts(), draft.read(NEW_TRANSACTIONS)
+        seen = stack(rows.select("trans_id") for rows in stored)
         draft.append(NEW_TRANSACTIONS, drop_known(candidates, seen, ["trans_id"]))
 
     identified = lines.withColumn("trans_id", trimmed("trans_id")).dropna(subset="trans_id")
@@ -65,4 +66,5 @@ def blacklist_status(lines: DataFrame) -> StreamJob:
         both = stack([draft.read(BLACKLIST_STATUS), updated.withColumn("is_newer", F.lit(True))])
         draft.overwrite(BLACKLIST_STATUS, greatest_per_key(both, ["passport_num"], ["is_newer"]))
 
-    return StreamJob("blacklist_status", listing_spans(lines), upsert, (BLACKLIST_STATUS,), "update")
+    spans = listing_spans(lines)
+    return StreamJob("blacklist_status", spans, upsert, (BLACKLIST_STATUS,), output_mode="update")

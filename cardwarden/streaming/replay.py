@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.functions.times import calendar_day
 from cardwarden.sources.files import Folder
 from cardwarden.sources.scratch import scratch_path
 from cardwarden.sources.warehouse import Release, Warehouse
@@ -42,4 +43,4 @@ def in_any_order(unit: Column) -> Column:
 def in_date_order(day: Column, days: Sequence[date]) -> Column:
     """Batch numbers that deliver whole days in order, given all the ``days`` that occur."""
     firsts = {days[len(days) * batch // BATCHES] for batch in range(1, BATCHES) if days}
-    return sum((F.when(day >= F.lit(first), 1).otherwise(0) for first in firsts), F.lit(0))
+    return sum((F.when(day >= calendar_day(first), 1).otherwise(0) for first in firsts), F.lit(0))

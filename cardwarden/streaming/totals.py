@@ -1,15 +1,15 @@
 """Streaming jobs that keep totals, and correct them however late an operation arrives."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import combined_totals, operation_totals
-from cardwarden.functions.times import MINUTE, hour_start, seconds
+from cardwarden.functions.times import MINUTE, hour_start, midnight
 from cardwarden.operators.bursts import to_spans, with_burst_start
 from cardwarden.operators.frames import distinct_days, drop_known, stack
 from cardwarden.schemas import OPERATIONS, TOTAL_TYPE, Table, by_day
-from cardwarden.session import side_by_side
-from cardwarden.sources.scratch import materialize
 from cardwarden.sources.warehouse import Draft
 from cardwarden.streaming.sink import StreamJob
 
@@ -36,16 +36,13 @@ def terminal_hours(facts: DataFrame) -> StreamJob:
     def store(draft: Draft, batch: DataFrame) -> None:
         days = distinct_days(batch, F.to_date("trans_date"))
         counted = draft.read_days(COUNTED_OPERATIONS, days)
-        fresh = materialize(drop_known(batch.distinct(), counted, OPERATIONS.columns))
+        draft.append(COUNTED_OPERATIONS, drop_known(batch.distinct(), counted, OPERATIONS.columns))
+        fresh = draft.read_apart_from(draft.base, COUNTED_OPERATIONS)
         hour = hour_start("trans_date").alias("hour_start")
         added = fresh.groupBy("terminal", hour).agg(*operation_totals())
         both = stack([draft.read_days(TERMINAL_HOURS, days), added])
         totals = both.groupBy("terminal", "hour_start").agg(*combined_totals())
-        side_by_side(
-            draft.spark,
-            lambda: draft.append(COUNTED_OPERATIONS, fresh),
-            lambda: draft.replace_partitions(TERMINAL_HOURS, totals, days),
-        )
+        draft.replace_partitions(TERMINAL_HOURS, totals, days)
 
     usable = facts.dropna(subset=["terminal", "trans_date"])
     return StreamJob("terminal_hours", usable, store, (TERMINAL_HOURS, COUNTED_OPERATIONS))
@@ -60,10 +57,11 @@ def card_sessions(facts: DataFrame, gap: int = SESSION_GAP) -> StreamJob:
     as_spans = {"session_start": "span_start", "session_end": "span_end"}
 
     def store(draft: Draft, batch: DataFrame) -> None:
-        reach = batch.agg(F.to_date(F.min("trans_date") - seconds(gap))).first()[0]
-        if reach is None:
+        earliest = batch.agg(F.min("trans_date")).first()[0]
+        if earliest is None:
             return
-        days = [day for day in draft.stored_days(CARD_SESSIONS) if day >= reach]
+        reach = timedelta(days=1, seconds=gap)
+        days = [day for day in draft.stored_days(CARD_SESSIONS) if earliest - midnight(day) < reach]
         spans = stack(
             [
                 draft.read_days(CARD_SESSIONS, days).withColumnsRenamed(as_spans),

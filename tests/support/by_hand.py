@@ -80,8 +80,8 @@ class PlainWarehouse:
             self.set(name, f"FROM given_{name} WHERE file_name IN ({chosen})")
 
     def waiting_days(self) -> list[date]:
-        days = self.rows(f"SELECT DISTINCT file_day FROM given_days WHERE file_day > '{self.loaded}'")
-        return sorted(day for (day,) in days)
+        days = self.rows(f"SELECT file_day FROM given_days WHERE file_day > '{self.loaded}'")
+        return sorted({day for (day,) in days})
 
     def merge_sources(self) -> None:
         for entity in ("client", "account", "card"):
@@ -104,7 +104,8 @@ class PlainWarehouse:
         self.set(
             "fact_passport_blacklist",
             f"""FROM fact_passport_blacklist UNION ALL
-                FROM ({statement("load_blacklist")}) ANTI JOIN fact_passport_blacklist USING (passport_num)""",
+                FROM ({statement("load_blacklist")})
+                ANTI JOIN fact_passport_blacklist USING (passport_num)""",
         )
         latest = f"SELECT max(typed_date)::DATE::TIMESTAMP FROM ({statement('judged_lines')})"
         self.advance("fact_transactions", *self.rows(latest)[0])
@@ -119,8 +120,8 @@ class PlainWarehouse:
     def load_next_day(self) -> bool:
         day = self.loaded + timedelta(days=1)
         self.show_files(f"file_day = '{day}'")
-        names = (self.rows(f"SELECT DISTINCT file_name FROM {kind.raw.name}") for kind in FILE_KINDS)
-        if any(len(found) != 1 for found in names):
+        names = (self.rows(f"SELECT file_name FROM {kind.raw.name}") for kind in FILE_KINDS)
+        if any(len(set(found)) != 1 for found in names):
             return False
         self.merge_sources()
         self.load_files(day)
@@ -131,14 +132,16 @@ class PlainWarehouse:
 
     def report(self) -> list[tuple]:
         mark = self.marks["fact_transactions"]
-        self.set("meta_loading", f"SELECT 'fact_transactions' tablename, TIMESTAMP '{mark}' last_update")
+        marks = f"SELECT 'fact_transactions' tablename, TIMESTAMP '{mark}' last_update"
+        self.set("meta_loading", marks)
         self.reports[mark.date()] = self.rows(statement("fraud_report"))
         return [row for rows in self.reports.values() for row in rows]
 
     def sizes(self) -> dict[str, tuple]:
         """Per table: its rows, open rows, open deleted rows and mark."""
         is_open = f"effective_to = '{OPEN_END}'"
-        open_counts = f"count(*) FILTER ({is_open}), count(*) FILTER ({is_open} AND deleted_flg = 'Y')"
+        is_deleted = f"{is_open} AND deleted_flg = 'Y'"
+        open_counts = f"count(*) FILTER ({is_open}), count(*) FILTER ({is_deleted})"
         found = {}
         for table in MARKED_TABLES:
             more = open_counts if table in HISTORY_TABLES else "NULL, NULL"
@@ -164,6 +167,18 @@ def daily_run(folder: str) -> list[tuple]:
     return _next_day(folder)[2]
 
 
+def daily_run_all_days(folder: str) -> list[tuple]:
+    warehouse = PlainWarehouse(folder)
+    if not warehouse.load_next_day():
+        return []
+    all_alerts = warehouse.rows(statement("fraud_report_backfill"))
+    warehouse.show_files(f"file_day = DATE '{warehouse.loaded}' + 1")
+    reach = "unnest([trans_date, trans_date - INTERVAL 1 HOUR])::DATE"
+    touched = warehouse.rows(f"SELECT {reach} FROM ({statement('load_transactions')})")
+    days = {warehouse.marks["fact_transactions"].date(), *(day for (day,) in touched)}
+    return [alert[3:] for alert in all_alerts if alert[-1].date() in days]
+
+
 def daily_run_restart(folder: str) -> list[tuple]:
     before, after, report = _next_day(folder)
     states = [(before, 0), (after, 0), (after, len(report)), (after, len(report))]
@@ -268,7 +283,8 @@ def card_risk(folder: str) -> list[tuple]:
         if card is not None and terminal is not None:
             neighbours["card", card].add(("terminal", terminal))
             neighbours["terminal", terminal].add(("card", card))
-    listed = f"""SELECT 'card', trim(card_num, ' ') FROM bank_cards JOIN bank_accounts USING (account)
+    listed = f"""SELECT 'card', trim(card_num, ' ')
+                 FROM bank_cards JOIN bank_accounts USING (account)
                  JOIN bank_clients ON client = client_id
                  SEMI JOIN ({statement("blacklist_entries")}) USING (passport_num)"""
     starts = set(ask(folder, listed)) & neighbours.keys()

@@ -23,7 +23,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as tuples; structs become tuples too."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = (
-        [tuple(value.values()) if isinstance(value, dict) else value for value in column.to_pylist()]
+        [tuple(cell.values()) if isinstance(cell, dict) else cell for cell in column.to_pylist()]
         for column in table.columns
     )
     return list(zip(*columns))

@@ -38,6 +38,8 @@ WRONG_TIMES = [
     *["", " ", "2024-02-30 10:00:00", "2024-02-27 24:00:00", "2024-02-27 10:00:60", "2024-02-27"],
     *["0000-00-00 00:00:00", "2024-2-27 10:00:00", "2024-02-27T10:00:00", "2024-02-27 10:00:00\n"],
 ]
+# Real times at the calendar's ends, which some senders write when they know none.
+PLACEHOLDER_TIMES = [datetime.min, datetime.max.replace(microsecond=0)]
 WAITING_DAYS = ["27022024", "28022024", "29022024", "01032024", "03032024"]
 
 
@@ -72,7 +74,8 @@ class HostileBank:
 
     def usual(self, key: str | None, values, drift: float = 0.25):
         """Mostly the one value that belongs to the key, so that versions often agree."""
-        return self.pick(values, 0.2) if self.chance(drift) else random.Random(str(key)).choice(values)
+        own = random.Random(str(key)).choice(values)
+        return self.pick(values, 0.2) if self.chance(drift) else own
 
     def time(self, first_day: int = -12, last_day: int = 1) -> datetime:
         """A time near the report day that is often an exact limit away from another."""
@@ -125,7 +128,7 @@ class HostileBank:
                 if self.chance(0.08):
                     start = self.random.choice([None, OPEN_END + SECOND, OPEN_END, self.time()])
                 if self.chance(0.2):
-                    end = self.random.choice([OPEN_END, OPEN_END, self.time(), self.time() - SECOND])
+                    end = self.random.choice([OPEN_END] * 2 + [self.time(), self.time() - SECOND])
                 row = (key, *values(key), start, end, "Y" if self.chance(0.15) else "N")
                 rows += [row] * self.random.choice([0, 2, *[1] * 14])
         return rows
@@ -143,9 +146,9 @@ class HostileBank:
 
     def facts(self) -> list[tuple]:
         amounts = [Decimal(amount) for amount in AMOUNTS]
+        ids = (f"id{self.random.randrange(900)}" for _ in range(1000))
         operations = [
-            self.operation(f"id{self.random.randrange(900)}", self.pick([self.time()]), self.pick(amounts))
-            for _ in range(1000)
+            self.operation(each, self.pick([self.time()]), self.pick(amounts)) for each in ids
         ]
         for _ in range(12):
             first, pause = self.operation("try", self.time(), None), self.pick([0, 7, 400, 401], 0)
@@ -159,10 +162,13 @@ class HostileBank:
                 for step in range(4)
             ]
         repeats = self.random.sample(operations, 60) + [operations[0]] * 150
-        return [tuple(operation.values()) for operation in operations + repeats]
+        misdated = [operations[1] | {"trans_date": time} for time in PLACEHOLDER_TIMES]
+        return [tuple(operation.values()) for operation in operations + repeats + misdated]
 
     def written_time(self, time: datetime) -> str | None:
-        return self.pick(WRONG_TIMES, 0.2) if self.chance(0.15) else self.pick(["", " "], 0) + str(time)
+        if self.chance(0.15):
+            return self.pick(WRONG_TIMES, 0.2)
+        return self.pick(["", " "], 0) + str(time)
 
     def lines(self, names: list[str], fields_for) -> list[tuple]:
         """The lines of each file, numbered with gaps and then shuffled."""
@@ -179,9 +185,12 @@ class HostileBank:
             for _ in range(50):
                 day = min(number + 1, 4)
                 time = self.time(day, day) if self.chance(0.8) else self.time()
-                trans_id = self.pick([f"id{self.random.randrange(800, 1100)}"] * 8 + [" id1099", ""], 0)
+                usual_id = f"id{self.random.randrange(800, 1100)}"
+                trans_id = self.pick([usual_id] * 8 + [" id1099", ""], 0)
                 line = self.operation(trans_id, self.written_time(time), self.pick(WRITTEN_AMOUNTS))
                 yield [line[field] for field in schemas.TRANSACTION_FILES.fields]
+            if placeholder := dict(zip((0, 3), PLACEHOLDER_TIMES)).get(number):
+                yield ["misdated", str(placeholder), "1", CARDS[0], "PAYMENT", "SUCCESS", "T1"]
 
         odd_names = ["transactions_01032024_2.txt", "выгрузка 29022024 [a+b]/%41.csv", "_31022024"]
         names = [f"transactions_{day}.txt" for day in WAITING_DAYS[:4]]

@@ -47,7 +47,8 @@ def quantiles_are_close(result: pa.Table, folder: str) -> None:
 
 
 def busiest_keys_are_found(result: pa.Table, folder: str) -> None:
-    sql = "SELECT trans_date::DATE, card_num, terminal FROM fact_transactions WHERE trans_date IS NOT NULL"
+    sql = """SELECT trans_date::DATE, card_num, terminal FROM fact_transactions
+             WHERE trans_date IS NOT NULL"""
     facts = ask(folder, sql)
     totals = Counter(day for day, *_ in facts)
     exact = Counter(
@@ -58,7 +59,8 @@ def busiest_keys_are_found(result: pa.Table, folder: str) -> None:
     )
     reported = {row[:3]: row[3:] for row in rows_of(result)}
     assert len(reported) == result.num_rows
-    assert {key for key, count in exact.items() if count >= 0.002 * totals[key[0]]} <= reported.keys()
+    busiest = {key for key, count in exact.items() if count >= 0.002 * totals[key[0]]}
+    assert busiest <= reported.keys()
     for key, (estimate, total) in reported.items():
         assert total == totals[key[0]]
         assert exact[key] >= 0.001 * total
@@ -69,7 +71,8 @@ def refusals_are_predicted(result: pa.Table, folder: str) -> None:
     sql = f"""SELECT trans_id, trans_date, card_num, (oper_result = 'REJECT')::INT
               FROM (SELECT DISTINCT * FROM fact_transactions)
               WHERE oper_result IN ('REJECT', 'SUCCESS')
-                AND trans_date >= (SELECT report_day - INTERVAL 6 DAY FROM ({statement("table_marks")}))"""
+                AND trans_date >= (SELECT report_day - INTERVAL 6 DAY
+                                   FROM ({statement("table_marks")}))"""
     assert not row_differences((row[:4] for row in rows_of(result)), ask(folder, sql))
     labels, scores = result["label"].to_numpy(), result["score"].to_numpy()
     assert ((scores >= 0) & (scores <= 1)).all()

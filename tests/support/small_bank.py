@@ -45,7 +45,11 @@ def blacklist(spark: SparkSession, *entries: tuple) -> DataFrame:
 HISTORY_ROWS = {
     "clients": [client() + ALWAYS, client("bob", "P2", phone="556") + ALWAYS],
     "accounts": [("acc1", None, "ann", *ALWAYS), ("acc2", None, "bob", *ALWAYS)],
-    "cards": [("card1 ", "acc1", *ALWAYS), ("card2 ", "acc1", *ALWAYS), ("card3 ", "acc2", *ALWAYS)],
+    "cards": [
+        ("card1 ", "acc1", *ALWAYS),
+        ("card2 ", "acc1", *ALWAYS),
+        ("card3 ", "acc2", *ALWAYS),
+    ],
     "terminals": [(city.lower(), "POS", city, "1 Main St", *ALWAYS) for city in ("North", "South")],
 }
 HISTORY_TABLES = dict(zip(schemas.HISTORY_TABLES, HISTORY_ROWS.values(), strict=True))
@@ -56,8 +60,8 @@ SOURCE_TABLES = {
 
 
 def histories(spark: SparkSession, **replaced: list[tuple]) -> Histories:
-    rows = (HISTORY_ROWS | replaced).values()
-    return Histories(*(frame(spark, *pair) for pair in zip(schemas.HISTORY_TABLES, rows, strict=True)))
+    tables = zip(schemas.HISTORY_TABLES, (HISTORY_ROWS | replaced).values(), strict=True)
+    return Histories(*(frame(spark, table, rows) for table, rows in tables))
 
 
 def deliver(inbox: Path, day: date, suffix: str = ".txt", **lines: list[str]) -> None:

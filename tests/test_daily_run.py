@@ -15,8 +15,9 @@ from cardwarden.schemas import CARDS, FACT_TRANSACTIONS, QUARANTINE, REP_FRAUD
 from cardwarden.sources.inbox import Inbox
 from cardwarden.sources.tables import open_exports
 from cardwarden.sources.warehouse import Warehouse
+from cardwarden.streaming import totals
 from tests.support.comparison import assert_rows, rows_of
-from tests.support.small_bank import DAY, SOURCE_TABLES, at, deliver, line
+from tests.support.small_bank import DAY, SOURCE_TABLES, at, deliver, facts, line, operation
 from tests.support.tables import write_tables
 
 NEXT_DAY = DAY + timedelta(days=1)
@@ -112,6 +113,28 @@ def test_catching_up_resumes_at_the_first_unpublished_day(job, tmp_path):
     assert (loaded_through(release), release.facts().count()) == (NEXT_DAY, 6)
 
 
+def test_reporting_all_days_finds_late_operations_and_hops_across_midnight(job, tmp_path):
+    evening = [line("evening", "23:50", "north")]
+    morning = [line("morning", "02-27 00:10", "south"), line("late", "02-20 09:00", card="card3")]
+    for day, lines in {DAY: evening, NEXT_DAY: morning}.items():
+        deliver(tmp_path / "inbox", day, **day_files(day) | {"transactions": lines})
+    release = replace(job, all_days=True).catch_up()
+    assert_rows(reported(release), [(at("23:50"), "P1", "3"), (at("02-20 09:00"), "P2", "1")])
+
+
+def test_a_load_goes_through_while_a_stream_publishes(job, tmp_path):
+    def publish_a_batch(step):
+        if step == Step.WRITTEN:
+            sessions.publish(job.warehouse, batch, 0)
+
+    batch = facts(job.warehouse.spark, operation("streamed", "10:00"))
+    sessions = totals.card_sessions(batch)
+    sessions.prepare(job.warehouse)
+    deliver(tmp_path / "inbox", DAY, **day_files(DAY))
+    release = replace(job, on_step=publish_a_batch).load(DAY)
+    assert (release.facts().count(), release.read(totals.CARD_SESSIONS).count()) == (3, 1)
+
+
 def test_reloads_give_what_correct_files_would_have_given(spark, job, tmp_path):
     corrections = {
         DAY: {
@@ -150,7 +173,8 @@ def test_a_reload_refuses_to_discard_what_another_job_wrote(job, tmp_path):
 
 def test_the_command_line_runs_a_day_and_signals_a_refusal(spark, tmp_path, capsys):
     warehouse = str(tmp_path / "warehouse")
-    common = ["--warehouse", warehouse, "--source", write_tables(tmp_path / "source", SOURCE_TABLES)]
+    source = write_tables(tmp_path / "source", SOURCE_TABLES)
+    common = ["--warehouse", warehouse, "--source", source]
     daily = ["daily", *common, "--inbox", str(tmp_path / "inbox"), "--day", str(DAY)]
     daily += ["--run-time", "2024-02-27T03:00:00"]
     assert cli.main(["bootstrap", *common]) == 0

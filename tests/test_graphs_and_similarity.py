@@ -4,6 +4,9 @@ import random
 from collections import defaultdict
 from itertools import combinations, pairwise
 
+import pytest
+
+from cardwarden.operators import graphs
 from cardwarden.operators.frames import literal_rows
 from cardwarden.operators.graphs import connected_components, nearest_origins
 from cardwarden.operators.similarity import close_pairs
@@ -11,15 +14,37 @@ from tests.support.by_hand import distances_from, edit_distance
 from tests.support.comparison import assert_rows, rows_of
 
 
+def network(spark, holders):
+    """One link for each group of nodes."""
+    rows = [(node, str(link)) for link, nodes in enumerate(holders) for node in nodes]
+    return literal_rows(spark, rows, "node string, link string")
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = [f"chain{number:04d}" for number in range(1500)]
     star = ["hub", *(f"spoke{number}" for number in range(700))]
     ring = ["a", "b", "c"]
     edges = [*pairwise(chain), *(("hub", spoke) for spoke in star), *pairwise(ring * 2)]
+    crowd = [f"holder{number}" for number in range(900)]
     members = defaultdict(list)
-    for node, label in rows_of(connected_components(literal_rows(spark, edges, "node string, other string"))):
+    for node, label in rows_of(connected_components(network(spark, [*edges, crowd, ["alone"]]))):
         members[label].append(node)
-    assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, star, ring]))
+    assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, star, ring, crowd]))
+
+
+@pytest.mark.parametrize(("length", "small_part"), [(3000, graphs.SMALL_PART), (14, 18)])
+def test_a_search_along_chains_ends_without_a_pass_per_link(spark, monkeypatch, length, small_part):
+    """With the low limit the long chain is at first too large for one task, and the short isn't."""
+    monkeypatch.setattr(graphs, "STEPS_BEFORE_SPLITTING", 2)
+    monkeypatch.setattr(graphs, "SMALL_PART", small_part)
+    long = ["b", *(f"long{number}" for number in range(1, length)), "a"]
+    short = ["c", *(f"short{number}" for number in range(6))]
+    links = network(spark, [*pairwise(long), *pairwise(short), ("out of", "reach")])
+    expected = [
+        *((node, *min((place, "b"), (length - place, "a"))) for place, node in enumerate(long)),
+        *((node, place, "c") for place, node in enumerate(short)),
+    ]
+    assert_rows(nearest_origins(links, literal_rows(spark, zip("abc"), "node string")), expected)
 
 
 def test_nearest_origin_in_a_random_network(spark):

@@ -1,11 +1,17 @@
 """Split joins and windows give what plain ones give, and no task gets a hot key whole."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cardwarden.operators.ordered import exact_median, order_groups
-from cardwarden.operators.skew import Spread, is_small, join_children, spread_join
+from cardwarden.operators.frames import greatest_per_key
+from cardwarden.operators.neighbours import with_neighbours
+from cardwarden.operators.pieces import Cuts
+from cardwarden.operators.running import exact_median, order_groups
+from cardwarden.operators.sizing import is_small
+from cardwarden.operators.skew import Spread, join_children, planning_sample, spread_join
 from cardwarden.sources.scratch import materialize
 from tests.support.comparison import assert_rows, rows_of
 
@@ -39,17 +45,27 @@ def test_spread_join_equals_a_plain_join(skewed, lookup, how):
     assert_rows(spread_join(skewed, lookup, ["key"], how, later), rows_of(plain))
 
 
-def test_spread_join_sends_a_hot_key_to_many_tasks(skewed, lookup):
+@pytest.fixture
+def unmerged_tasks(spark_at_scale):
+    """Keep Spark from merging tiny shuffle partitions, which would hide how rows are spread."""
+    spark_at_scale.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark_at_scale.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def busiest_share(rows, key: str) -> float:
+    """The greatest part of a key's rows that one task produces."""
+    placed = rows_of(rows.select("key", F.spark_partition_id()))
+    tasks = Counter(task for row_key, task in placed if row_key == key)
+    return max(tasks.values()) / tasks.total()
+
+
+@pytest.mark.parametrize("shape", ["as stored", "in one partition", "all identical"])
+def test_spread_join_sends_a_hot_key_to_many_tasks(skewed, lookup, unmerged_tasks, shape):
+    shapes = {"in one partition": skewed.coalesce(1), "all identical": skewed.select("key")}
     spread = Spread(skewed, ["key"])
     assert len(spread.pieces) == 2
-    conf = skewed.sparkSession.conf
-    conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        placed = spread.join(skewed, lookup.distinct()).select("key", F.spark_partition_id().alias("task"))
-        tasks = [task for key, task in rows_of(placed) if key == "hot"]
-    finally:
-        conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert max(map(tasks.count, set(tasks))) <= len(tasks) / 2
+    assert busiest_share(spread.join(shapes.get(shape, skewed), lookup.distinct()), "hot") <= 0.5
 
 
 def test_join_children_equals_a_left_join(skewed, lookup):
@@ -63,31 +79,62 @@ def test_small_inputs_are_not_sampled_or_stored(spark):
     assert order_groups(rows, ["key"], ["id"]).frame is rows
 
 
-def test_neighbours_across_pieces(skewed):
+def test_pieces_of_hot_groups_are_small_and_in_order(skewed):
+    numbered = Cuts(planning_sample(skewed), ["key"], ["time", "id"]).number(skewed)
+    rows = rows_of(numbered.orderBy(F.asc_nulls_last("time"), "id").select("key", "_piece"))
+    assert {key for key, piece in rows if piece is not None} == {"hot", None}
+    pieces = [piece for key, piece in rows if key == "hot"]
+    assert pieces == sorted(pieces)
+    assert max(Counter(pieces).values()) < ROWS / 16
+
+
+@pytest.mark.parametrize("keep", ["true", "next.value > value AND second_last.id % 2 = 0"])
+def test_neighbours_across_pieces(skewed, keep):
     offsets = {"next": 1, "third": 3, "second_last": -2}
-    groups = order_groups(skewed, ["key"], ["time", "id"])
     window = Window.partitionBy("key").orderBy(F.asc_nulls_last("time"), "id")
     plain = {name: F.lead(F.struct("id", "value"), by).over(window) for name, by in offsets.items()}
-    assert groups.is_split
-    assert_rows(
-        groups.with_neighbours(["id", "value"], **offsets).rows, rows_of(skewed.withColumns(plain))
-    )
+    split = with_neighbours(skewed, ["key"], ["time", "id"], ["id", "value"], offsets, F.expr(keep))
+    assert_rows(split, rows_of(skewed.withColumns(plain).where(keep)))
+
+
+def test_a_neighbour_may_lie_several_pieces_away(skewed):
+    far = F.lead(F.struct("id"), 700).over(Window.partitionBy("key").orderBy("id"))
+    split = with_neighbours(skewed, ["key"], ["id"], ["id"], {"far": 700})
+    assert_rows(split, rows_of(skewed.withColumn("far", far)))
+
+
+def test_a_flood_of_copies_has_one_last_row_and_is_sorted_by_many_tasks(
+    spark_at_scale, unmerged_tasks
+):
+    copies = spark_at_scale.range(ROWS, numPartitions=24).selectExpr("'same' AS key", "0 AS time")
+    paired = with_neighbours(copies, ["key"], ["time"], ["time"], {"next": 1})
+    assert_rows(paired.select("next.time"), [(None,), *[(0,)] * (ROWS - 1)])
+    assert busiest_share(paired, "same") <= 0.5
+
+
+def test_the_greatest_row_of_a_key_takes_nulls_for_lowest(skewed):
+    expected = skewed.groupBy("key").agg(F.max(F.struct("time", "value", "id"))["id"])
+    winners = greatest_per_key(skewed, ["key"], ["time", "value", "id"])
+    assert_rows(winners.select("key", "id"), rows_of(expected))
 
 
 def test_running_aggregates_and_totals_across_pieces(skewed):
     value, group = F.col("value"), Window.partitionBy("key")
-    earlier = group.orderBy(F.asc_nulls_last("time"), "id").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = group.orderBy(F.asc_nulls_last("time"), "id")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     split = (
         order_groups(skewed, ["key"], ["time", "id"])
         .with_earlier(F.sum, so_far=value)
         .with_earlier(F.max, peak=F.col("so_far") % 1000 + value)
-        .with_totals(total=F.col("id"))
+        .with_place(F.col("id"))
     )
     plain = (
         skewed.withColumn("so_far", F.sum(value).over(earlier))
         .withColumn("peak", F.max(F.col("so_far") % 1000 + value).over(earlier))
-        .withColumn("total", F.sum("id").over(group))
+        .withColumn("below", F.coalesce(F.sum("id").over(earlier), F.lit(0)))
+        .withColumn("size", F.sum("id").over(group))
     )
+    assert split.is_split
     assert_rows(split.rows, rows_of(plain))
 
 

@@ -75,7 +75,8 @@ def test_landed_lines_read_back_exactly(spark):
     values = [(None, None), *zip([None, *texts], [*texts, None])]
     names = ["passport_blacklist_01032024.xlsx", "список [1]/%41.backup", "_a@b"]
     rows = [(names[number % 3], 7 * number, *pair) for number, pair in enumerate(values)]
-    inbox = trial_inbox(spark, {BLACKLIST_FILES: frame(spark, BLACKLIST_FILES.raw, rows).repartition(3)})
+    lines = frame(spark, BLACKLIST_FILES.raw, rows).repartition(3)
+    inbox = trial_inbox(spark, {BLACKLIST_FILES: lines})
     assert sorted(delivery.name for delivery in inbox.waiting()) == sorted(names)
     assert_rows(blacklist_lines(spark, inbox.folder.path), rows)
 
@@ -92,9 +93,11 @@ def test_archiving_never_overwrites_and_archived_files_keep_their_names(spark, t
 
 
 def test_loading_a_transaction_file_again_replaces_its_rows(spark, tmp_path):
-    draft, inbox = Warehouse(spark, tmp_path / "warehouse").draft(), Inbox(spark, tmp_path / "inbox")
+    draft = Warehouse(spark, tmp_path / "warehouse").draft()
+    inbox = Inbox(spark, tmp_path / "inbox")
     for amount in ("x", "2,50"):
-        deliver(tmp_path / "inbox", DAY, transactions=[line("a", "10:00"), line("b", "11:00", amt=amount)])
+        lines = [line("a", "10:00"), line("b", "11:00", amt=amount)]
+        deliver(tmp_path / "inbox", DAY, transactions=lines)
         load_transaction_files(draft, inbox.waiting())
     assert_rows(draft.read(FACT_TRANSACTIONS).select("line_no", "trans_id"), [(2, "a"), (3, "b")])
     assert_rows(draft.read(QUARANTINE), [])
@@ -102,8 +105,10 @@ def test_loading_a_transaction_file_again_replaces_its_rows(spark, tmp_path):
 
 
 def test_a_known_passport_is_never_added_or_changed(spark, tmp_path):
-    draft, inbox = Warehouse(spark, tmp_path / "warehouse").draft(), Inbox(spark, tmp_path / "inbox")
-    deliver(tmp_path / "inbox", DAY, passport_blacklist=[f"{at('12:00')};P1", f"{at('11:00')}; P1 "])
+    draft = Warehouse(spark, tmp_path / "warehouse").draft()
+    inbox = Inbox(spark, tmp_path / "inbox")
+    listed_twice = [f"{at('12:00')};P1", f"{at('11:00')}; P1 "]
+    deliver(tmp_path / "inbox", DAY, passport_blacklist=listed_twice)
     load_blacklist_files(draft, inbox.waiting())
     later = date(2024, 2, 27)
     deliver(tmp_path / "inbox", later, passport_blacklist=[f"{at('01:00')};P1", "soon;P2"])

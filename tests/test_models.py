@@ -31,7 +31,8 @@ def test_refusals_are_learned_from_amount_and_card_and_never_from_the_result(spa
     RefusalModel.fit(labelled(facts(spark, *map(made_up, range(4000))))).save(tmp_path / "model")
     model = RefusalModel.load(spark, tmp_path / "model")
     blank = ("blank", datetime(2024, 3, 1), None, None, None, "SUCCESS", None)
-    held_out = labelled(facts(spark, *map(made_up, range(2000)), blank, operation("new", "03:00", amt=-5)))
+    odd = [blank, operation("new", "03:00", amt=-5)]
+    held_out = labelled(facts(spark, *map(made_up, range(2000)), *odd))
 
     labels, scores = zip(*rows_of(model.score(held_out).select("label", "score")))
     assert all(0 < score < 1 for score in scores)
@@ -50,16 +51,21 @@ def test_cards_used_alike_share_a_segment(spark):
     ]
     rare = [operation("again", "12:00", card="rare")] * 9
     segmented = with_segments(usage_features(facts(spark, *operations, *rare)))
-    groups = {(card[0], segment) for card, segment in rows_of(segmented.select("card_num", "segment"))}
+    assigned = rows_of(segmented.select("card_num", "segment"))
+    groups = {(card[0], segment) for card, segment in assigned}
     assert sorted(group for group, _ in groups) == list(habits)
     assert len({segment for _, segment in groups}) == len(habits)
 
 
 def test_an_amount_is_unusual_only_beyond_ten_spreads(spark):
     past = [operation(f"p{amount}", "02-20 10:00", amt=amount) for amount in range(1, 11)]
-    today = [operation("at the limit", "10:00", amt="30.5"), operation("beyond", "10:00", amt="30.51")]
+    today = [
+        operation("at the limit", "10:00", amt="30.5"),
+        operation("beyond", "10:00", amt="30.51"),
+    ]
     found = outsized_operations(facts(spark, *past, *past[:3], *today), DAY)
-    assert_rows(found.select("trans_id", "usual_amt", "spread", "score"), [("beyond", 5.5, 2.5, 10.004)])
+    scores = found.select("trans_id", "usual_amt", "spread", "score")
+    assert_rows(scores, [("beyond", 5.5, 2.5, 10.004)])
 
 
 def test_the_forecast_ignores_a_doubled_day_a_missing_day_and_the_week_itself(spark):

@@ -17,6 +17,8 @@ from cardwarden.schemas import TRANSACTION_FILES
 from tests.support.comparison import assert_rows
 from tests.support.small_bank import frame
 
+AMOUNT_LIKE = r"[+-]?0{0,45}[0-9]{0,11}[,.]?[0-9]{0,45}"
+
 
 def applied(spark, expression, texts) -> dict:
     rows = literal_rows(spark, [(text,) for text in texts], "text string")
@@ -36,15 +38,17 @@ def test_amounts(spark):
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
-@given(st.lists(st.from_regex(r"[+-]?0{0,45}[0-9]{0,11}[,.]?[0-9]{0,45}", fullmatch=True), min_size=50))
+@given(st.lists(st.from_regex(AMOUNT_LIKE, fullmatch=True), min_size=50))
 def test_amounts_agree_with_decimal_arithmetic(spark, texts):
     def exact(text):
         if not re.fullmatch(r"[+-]?[0-9]+([,.][0-9]+)?", text):
             return None
-        value = Decimal(text.replace(",", ".")).quantize(Decimal("0.01"), ROUND_HALF_UP, Context(200))
+        written = Decimal(text.replace(",", "."))
+        value = written.quantize(Decimal("0.01"), ROUND_HALF_UP, Context(200))
         return value if abs(value) < 10**9 else None
 
-    assert applied(spark, parse_amount(F.col("text")), texts) == {text: exact(text) for text in texts}
+    expected = {text: exact(text) for text in texts}
+    assert applied(spark, parse_amount(F.col("text")), texts) == expected
 
 
 def test_times_must_be_real_and_exactly_written(spark):
@@ -80,7 +84,8 @@ def test_listings_and_columns_read_the_same_file_day(spark, name, day):
 
 
 def test_lines_are_either_accepted_or_rejected_with_the_first_reason(spark):
-    fields = [(" 2024-02-27 10:00:00", " 1,5 "), ("", None), ("soon", "x"), (None, "x"), (" ", "9" * 12)]
+    good = [(" 2024-02-27 10:00:00", " 1,5 "), ("", None)]
+    fields = [*good, ("soon", "x"), (None, "x"), (" ", "9" * 12)]
     rows = [("f", number, " id ", *pair, "", None, "ok", "t") for number, pair in enumerate(fields)]
     lines = frame(spark, TRANSACTION_FILES.raw, rows)
     assert_rows(

@@ -7,14 +7,10 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from cardwarden.operators import time_joins
 from cardwarden.operators.frames import literal_rows
-from cardwarden.operators.periods import (
-    intersect_periods,
-    join_as_of,
-    left_join_periods,
-    merge_periods,
-    resolve_overlaps,
-)
+from cardwarden.operators.periods import left_join_periods, merge_periods, resolve_overlaps
+from cardwarden.operators.time_joins import intersect_periods, join_as_of
 from tests.support.comparison import assert_rows, rows_of
 
 SECONDS = [datetime(2024, 1, 1) + timedelta(seconds=count) for count in range(40)]
@@ -22,11 +18,11 @@ SECONDS = [datetime(2024, 1, 1) + timedelta(seconds=count) for count in range(40
 
 def random_periods(seed: int) -> list[tuple]:
     """Overlapping, touching, inverted and startless periods, a third of them on one key."""
-    draw = random.Random(seed)
+    draw, others = random.Random(seed), [None, *map(str, range(seed, seed + 30))]
     rows = []
     for _ in range(300):
         start = draw.randrange(1, 34)
-        key = "hot" if draw.random() < 0.33 else draw.choice([None, *map(str, range(seed, seed + 30))])
+        key = "hot" if draw.random() < 0.33 else draw.choice(others)
         begins = None if draw.random() < 0.05 else SECONDS[start]
         rows.append((key, draw.randrange(3), begins, SECONDS[start + draw.randrange(-1, 6)]))
     return rows
@@ -53,11 +49,16 @@ def partners(periods) -> defaultdict:
 LEFT, RIGHT = random_periods(1), random_periods(9)
 
 
-@pytest.fixture(scope="module", params=["spark", "spark_at_scale"])
-def sides(request):
-    session = request.getfixturevalue(request.param)
+@pytest.fixture(params=["small", "large", "crowded"])
+def sides(request, spark, spark_at_scale, monkeypatch):
+    """The same rows, taken for small, for large, and for having keys with very many periods."""
+    session = spark if request.param == "small" else spark_at_scale
+    if request.param == "crowded":
+        monkeypatch.setattr(time_joins, "MANY_PERIODS", 7)
+        monkeypatch.setattr(time_joins, "MANY_PAIRS", 50)
     schema = "key string, {} int, effective_from timestamp_ntz, effective_to timestamp_ntz"
-    return literal_rows(session, LEFT, schema.format("a")), literal_rows(session, RIGHT, schema.format("b"))
+    sides = {"a": LEFT, "b": RIGHT}
+    return [literal_rows(session, rows, schema.format(value)) for value, rows in sides.items()]
 
 
 @pytest.mark.parametrize(("join", "alone"), [(intersect_periods, []), (left_join_periods, [None])])
@@ -81,6 +82,21 @@ def test_join_as_of_finds_every_covering_period(sides, how, alone):
     assert_rows(join_as_of(events, right, "key", "at", how), expected)
 
 
+def test_a_key_with_very_many_rows_and_versions_is_not_joined_pair_by_pair(spark_at_scale):
+    """Testing all 120 billion pairs would take hours."""
+    versions, events = 200_000, 600_000
+    second = "TIMESTAMP_NTZ '2024-01-01' + ({}) * INTERVAL 1 SECOND AS {}"
+    periods = spark_at_scale.range(versions).selectExpr(
+        "'busy' AS key",
+        "id AS version",
+        second.format("3 * id", "effective_from"),
+        second.format("3 * id + 2", "effective_to"),
+    )
+    rows = spark_at_scale.range(events).selectExpr("'busy' AS key", "id", second.format("id", "at"))
+    joined = join_as_of(rows, periods, "key", "at")
+    assert_rows(joined.selectExpr("count(*)", "count_if(version = id div 3)"), [(events, events)])
+
+
 def test_merged_runs_cover_the_same_seconds_once_and_never_touch(sides):
     runs = rows_of(merge_periods(sides[0], ["key", "a"]))
     covered = each_second(runs)
@@ -90,5 +106,6 @@ def test_merged_runs_cover_the_same_seconds_once_and_never_touch(sides):
 
 def test_resolved_overlaps_leave_one_value_per_second(sides):
     resolved = resolve_overlaps(sides[0], "key", F.min("a").alias("a"))
-    expected = Counter((key, min(values), second) for (key, second), values in partners(LEFT).items())
-    assert each_second(rows_of(resolved.select("key", "a", "effective_from", "effective_to"))) == expected
+    least = [(key, min(values), second) for (key, second), values in partners(LEFT).items()]
+    found = rows_of(resolved.select("key", "a", "effective_from", "effective_to"))
+    assert each_second(found) == Counter(least)

@@ -27,7 +27,8 @@ def warehouse(spark, tmp_path):
 
 def stream(job_for, warehouse, *operations):
     """Replay operations whose ids start with the number of their batch."""
-    return replay(facts(warehouse.spark, *operations), F.left("trans_id", F.lit(1)), job_for, warehouse)
+    batch = F.left("trans_id", F.lit(1))
+    return replay(facts(warehouse.spark, *operations), batch, job_for, warehouse)
 
 
 def test_a_late_operation_joins_two_sessions_across_midnight(warehouse):
@@ -55,7 +56,8 @@ def test_hourly_totals_take_late_rows_but_not_repeats(spark, warehouse):
     job.prepare(warehouse)
     first = operation(None, "10:00")
     job.publish(warehouse, facts(spark, first, first, operation("b", "02-27 10:00")), 0)
-    job.publish(warehouse, facts(spark, first, operation("late", "10:59:59", amt=5, result="REJECT")), 1)
+    late = operation("late", "10:59:59", amt=5, result="REJECT")
+    job.publish(warehouse, facts(spark, first, late), 1)
     assert_rows(
         warehouse.current().read(totals.TERMINAL_HOURS).drop("terminal"),
         [(at("10:00"), 2, 1, Decimal(15)), (at("02-27 10:00"), 1, 0, Decimal(10))],

@@ -1,22 +1,36 @@
 """Publishing, and the shared folder for working tables."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from cardwarden.schemas import FACT_BLACKLIST, FIRST_MARK, META_LOADING, QUARANTINE, Table
+from cardwarden.functions.times import midnight
+from cardwarden.schemas import (
+    FACT_BLACKLIST,
+    FIRST_MARK,
+    META_LOADING,
+    QUARANTINE,
+    REP_FRAUD,
+    Table,
+)
 from cardwarden.sources.scratch import materialize, shared_folder
 from cardwarden.sources.warehouse import ConcurrentPublish, Warehouse, open_tables
 from tests.support.comparison import assert_rows
-from tests.support.small_bank import at, frame
+from tests.support.small_bank import DAY, at, frame
 
 
 def listed(spark, *passports):
     return frame(spark, FACT_BLACKLIST, [(passport, None, None) for passport in passports])
 
 
+def alerts(spark, *times):
+    rows = [(time, "P1", "A B C", "555", "1", midnight(time.date())) for time in map(at, times)]
+    return frame(spark, REP_FRAUD, rows)
+
+
 def passports(release):
     return sorted(row.passport_num for row in release.read(FACT_BLACKLIST).collect())
 
@@ -27,7 +41,8 @@ def test_tables_and_marks_appear_together_and_old_releases_stay_readable(spark,
     draft.append(FACT_BLACKLIST, listed(spark, "P1"))
     draft.advance_mark(FACT_BLACKLIST, at("10:00"))
     assert passports(draft) == ["P1"]
-    assert (passports(warehouse.current()), warehouse.current().mark(FACT_BLACKLIST)) == ([], FIRST_MARK)
+    assert passports(warehouse.current()) == []
+    assert warehouse.current().mark(FACT_BLACKLIST) == FIRST_MARK
 
     draft = draft.publish().draft()
     draft.overwrite(FACT_BLACKLIST, listed(spark, "P2"))
@@ -55,6 +70,43 @@ def test_the_slower_of_two_writers_is_turned_away(spark, tmp_path):
     assert passports(warehouse.current()) == ["faster"]
 
 
+def test_writers_of_different_tables_both_publish(spark, tmp_path):
+    faster, slower = (Warehouse(spark, tmp_path).draft() for _ in range(2))
+    faster.append(REP_FRAUD, alerts(spark, "10:00"))
+    faster.advance_mark(FACT_BLACKLIST, at("10:00"))
+    slower.append(FACT_BLACKLIST, listed(spark, "P1"))
+    for name, draft in {"faster": faster, "slower": slower}.items():
+        draft.notes[name] = "done"
+        draft.publish(job=name)
+
+    release = Warehouse(spark, tmp_path).current()
+    assert (release.number, release.origin, len(release.notes)) == (2, {"job": "slower"}, 2)
+    assert (passports(release), release.read(REP_FRAUD).count()) == (["P1"], 1)
+    assert release.mark(FACT_BLACKLIST) == at("10:00")
+
+
+def test_a_day_of_an_adopted_report_is_replaced_and_not_doubled(spark, tmp_path):
+    alerts(spark, "02-25 09:00", "09:00").write.parquet(str(tmp_path / "old/rep_fraud.parquet"))
+    draft = Warehouse(spark, tmp_path / "new").adopt(open_tables(spark, tmp_path / "old")).draft()
+    draft.replace_partitions(REP_FRAUD, alerts(spark, "11:00"), [DAY])
+    assert_rows(draft.read(REP_FRAUD).select("event_dt"), [(at("02-25 09:00"),), (at("11:00"),)])
+
+
+def test_expired_paths_spare_all_that_kept_releases_read(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    for times in (["02-25 09:00", "09:00"], ["10:00"], ["11:00"]):
+        draft = warehouse.draft()
+        draft.replace_partitions(REP_FRAUD, alerts(spark, *times), [DAY])
+        draft.publish()
+    release_file, folder = (Path(urlparse(path).path) for path in warehouse.expired_paths(keep=2))
+    assert (release_file.name, folder.name) == ("00000001.json", f"day={DAY}")
+
+    release_file.unlink()
+    shutil.rmtree(folder)
+    assert [release.read(REP_FRAUD).count() for release in warehouse.releases()] == [2, 2]
+    assert not warehouse.expired_paths(keep=2)
+
+
 def test_partitions_are_replaced_whatever_the_file_is_called(spark, tmp_path):
     def lines(number, *names):
         return frame(spark, QUARANTINE, [(name, number, *[None] * 8) for name in names])
