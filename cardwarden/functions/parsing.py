@@ -1,19 +1,14 @@
 """Strict typing of delivered text. What can't be typed becomes null and never fails a job."""
 
-import re
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cardwarden.schemas import AMOUNT_TYPE
 
-# Delivered formats: times as yyyy-MM-dd HH:mm:ss, amounts with a decimal comma or point,
-# and the day in a file name as DDMMYYYY. The calendar has no year 0.
+# Delivered formats: times as yyyy-MM-dd HH:mm:ss, amounts with a decimal comma or point.
+# The calendar has no year 0.
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _AMOUNT = r"\A[+-]?[0-9]+(?:[,.][0-9]+)?\z"
-_FILE_DAY = r"([0-9]{2})([0-9]{2})([0-9]{4})"
-_REAL_FILE_DAY = r"\A(..)(..)(?!0000)(....)"
 
 # Leading zeros, and decimals after the third, have no bearing on an amount kept to two places.
 _SIGNIFICANT_DIGITS = r"\A([+-]?)(?>0*(?=[0-9]))([0-9]++(?:\.[0-9]{1,3})?)[0-9]*\z"
@@ -42,21 +37,3 @@ def parse_amount(text: Column) -> Column:
         F.regexp_replace(number, _SIGNIFICANT_DIGITS, "$1$2")
     )
     return F.when(is_amount(text), castable.try_cast(AMOUNT_TYPE))
-
-
-def file_day(column: str = "file_name") -> Column:
-    """The first eight consecutive digits of a file name as DDMMYYYY, null if no real date."""
-    digits = F.regexp_extract(column, _FILE_DAY, 0)
-    return F.regexp_replace(digits, _REAL_FILE_DAY, "$3-$2-$1").try_cast("date")
-
-
-def day_in_name(name: str) -> date | None:
-    """What :func:`file_day` gives for one name from a folder listing."""
-    found = re.search(_FILE_DAY, name)
-    if not found:
-        return None
-    day, month, year = map(int, found.groups())
-    try:
-        return date(year, month, day)
-    except ValueError:
-        return None

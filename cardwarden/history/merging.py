@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.parsing import file_day
+from cardwarden.functions.file_names import file_day
 from cardwarden.functions.times import calendar_day, midnight, moment
 from cardwarden.history.quality import disagreements
 from cardwarden.ingest.loading import stage_files

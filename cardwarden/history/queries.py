@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.functions.parsing import file_day
+from cardwarden.functions.file_names import file_day
 from cardwarden.functions.times import calendar_day, moment
 from cardwarden.functions.versions import change_time, is_open
 from cardwarden.history import merging, quality, timelines

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.parsing import file_day, parse_time, trimmed
+from cardwarden.functions.file_names import file_day
+from cardwarden.functions.parsing import parse_time, trimmed
 from cardwarden.schemas import BLACKLIST_FILES, FACT_BLACKLIST
 from cardwarden.sources.tables import Tables
 

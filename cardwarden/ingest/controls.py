@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwarden.functions.file_names import file_day
 from cardwarden.functions.measures import total
-from cardwarden.functions.parsing import file_day
 from cardwarden.functions.times import calendar_day
 from cardwarden.functions.versions import is_current
 from cardwarden.ingest.blacklist import listing_spans

@@ -4,10 +4,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from cardwarden.functions.file_names import label_of_name
 from cardwarden.ingest import marks
 from cardwarden.ingest.blacklist import first_listings
 from cardwarden.ingest.transactions import accepted_lines, merge_by_id, rejected_lines, without_id
 from cardwarden.operators.frames import drop_known, stack
+from cardwarden.operators.skew import spread_join
 from cardwarden.schemas import (
     BLACKLIST_FILES,
     FACT_BLACKLIST,
@@ -18,6 +20,7 @@ from cardwarden.schemas import (
 )
 from cardwarden.session import side_by_side
 from cardwarden.sources.inbox import Delivery, of_kind, read_lines
+from cardwarden.sources.scratch import materialize
 from cardwarden.sources.warehouse import Draft
 
 
@@ -34,11 +37,14 @@ def load_transaction_files(draft: Draft, deliveries: Iterable[Delivery]) -> None
     """Append transaction files to the facts. A file loaded before has its rows replaced."""
     files = of_kind(TRANSACTION_FILES, deliveries)
     lines = stage_files(draft, TRANSACTION_FILES, files)
-    store_transactions(draft, lines, replacing=[file.name for file in files])
+    store_transactions(draft, lines, replacing=[label_of_name(file.name) for file in files])
 
 
 def store_transactions(draft: Draft, lines: DataFrame, replacing: list[str]) -> None:
-    """Add good lines to the facts and the others to quarantine, and advance the mark."""
+    """Add good lines to the facts and the others to quarantine, and advance the mark.
+
+    What the deliveries with the labels in ``replacing`` brought earlier is dropped.
+    """
     side_by_side(
         draft.spark,
         lambda: draft.replace_partitions(FACT_TRANSACTIONS, accepted_lines(lines), replacing),
@@ -48,14 +54,19 @@ def store_transactions(draft: Draft, lines: DataFrame, replacing: list[str]) ->
 
 
 def upsert_transaction_lines(draft: Draft, lines: DataFrame) -> None:
-    """Rewrite the facts with one row per id. Bad lines and rows without an id go to quarantine."""
+    """Rewrite the facts with one row per id. Bad lines and rows without an id go to quarantine.
+
+    What earlier runs quarantined from the same files is replaced, so a rerun changes nothing.
+    """
     stored, accepted = draft.read(FACT_TRANSACTIONS), accepted_lines(lines)
-    unusable = stack([rejected_lines(lines), without_id(accepted), without_id(stored)])
-    file_names = [row.file_name for row in lines.select("file_name").distinct().collect()]
+    files = materialize(lines.select("file_name").distinct())
+    earlier = stack([draft.read(QUARANTINE), without_id(stored)])
+    of_other_files = spread_join(earlier, files, ["file_name"], "left_anti")
+    unusable = stack([of_other_files, rejected_lines(lines), without_id(accepted)])
     side_by_side(
         draft.spark,
         lambda: draft.overwrite(FACT_TRANSACTIONS, merge_by_id(stored, accepted)),
-        lambda: draft.replace_partitions(QUARANTINE, unusable, file_names),
+        lambda: draft.overwrite(QUARANTINE, unusable),
         lambda: draft.advance_mark(FACT_TRANSACTIONS, marks.transaction_mark(lines)),
     )
 

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.parsing import file_day, parse_time, trimmed
+from cardwarden.functions.file_names import file_day
+from cardwarden.functions.parsing import parse_time, trimmed
 from cardwarden.functions.times import day_start
 from cardwarden.functions.versions import change_time
 

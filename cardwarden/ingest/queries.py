@@ -6,7 +6,6 @@ Jobs that write do so in a trial warehouse, so the folder itself never changes.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardwarden.ingest import controls, loading, marks
 from cardwarden.ingest.blacklist import first_listings
@@ -39,7 +38,7 @@ def load_transactions(spark: SparkSession, folder: str) -> DataFrame:
     inbox = trial_inbox(spark, {TRANSACTION_FILES: exports.read(TRANSACTION_FILES.raw)})
     draft = trial_warehouse(exports).draft()
     loading.load_transaction_files(draft, inbox.waiting())
-    return draft.publish().read(FACT_TRANSACTIONS, F.col("delivery").isNotNull())
+    return draft.publish().read_apart_from(draft.base, FACT_TRANSACTIONS)
 
 
 def transaction_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.parsing import file_day
+from cardwarden.functions.file_names import file_day
 from cardwarden.functions.times import calendar_day
 from cardwarden.operators.frames import distinct_days, greatest_per_key, literal_rows
+from cardwarden.operators.sizing import reusable
 from cardwarden.schemas import TERMINALS
 
 
@@ -32,7 +33,7 @@ def snapshot_changes(lines: DataFrame) -> DataFrame:
     days = file_days(lines)
     successors = literal_rows(lines.sparkSession, pairwise(days), "file_day date, next_day date")
     values = F.struct(*TERMINALS.attributes)
-    listed = snapshots(lines, days)
+    listed = reusable(snapshots(lines, days))
     as_new = listed.where(F.col("file_day").isin(*map(calendar_day, days[1:]))).select(
         "file_day", TERMINALS.key, values.alias("new")
     )

@@ -7,7 +7,8 @@ lines and repeats are all accepted, so accepted and rejected lines together make
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.parsing import file_day, is_amount, parse_amount, parse_time, trimmed
+from cardwarden.functions.file_names import file_day
+from cardwarden.functions.parsing import is_amount, parse_amount, parse_time, trimmed
 from cardwarden.operators.frames import greatest_per_key, stack
 from cardwarden.schemas import FACT_TRANSACTIONS, OPERATIONS, QUARANTINE, TRANSACTION_FILES
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardwarden.functions.times import day_stop, moment
 from cardwarden.functions.versions import PERIOD, has_period, is_live
 from cardwarden.operators.periods import resolve_overlaps
-from cardwarden.operators.sizing import reusable, sized_for
+from cardwarden.operators.sizing import sized_for
 from cardwarden.operators.skew import spread_join
 from cardwarden.operators.time_joins import intersect_periods, join_as_of
 from cardwarden.sources.tables import Histories
@@ -37,26 +37,19 @@ def during(histories: Histories, first_day: date, last_day: date) -> Histories:
     return replace(histories, **narrowed)
 
 
-def account_periods(histories: Histories) -> DataFrame:
-    """The periods in which a card version and a version of its account are both in force."""
-    cards = unpadded(in_force(histories.cards))
-    accounts = in_force(histories.accounts).withColumnRenamed("client", "client_id")
-    return intersect_periods(cards, accounts, "account_num")
-
-
 def owner_periods(histories: Histories) -> DataFrame:
     """One row per combination of card, account and client versions, for the time they share."""
-    accounts = reusable(account_periods(histories))
-    return intersect_periods(accounts, in_force(histories.clients), "client_id")
+    accounts = in_force(histories.accounts).withColumnRenamed("client", "client_id")
+    held = intersect_periods(accounts, in_force(histories.clients), "client_id")
+    return intersect_periods(unpadded(in_force(histories.cards)), held, "account_num")
 
 
 def owners_at_any_time(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
     """Every combination of card, account and client rows, ignoring when they held."""
     unversioned = [*PERIOD, "deleted_flg", "create_dt", "update_dt"]
     cards, accounts, clients = (rows.drop(*unversioned) for rows in (cards, accounts, clients))
-    accounts = accounts.withColumnRenamed("client", "client_id")
-    with_account = reusable(spread_join(unpadded(cards), accounts, ["account_num"]))
-    return spread_join(with_account, clients, ["client_id"])
+    held = spread_join(accounts.withColumnRenamed("client", "client_id"), clients, ["client_id"])
+    return spread_join(unpadded(cards), held, ["account_num"])
 
 
 def terminal_periods(terminals: DataFrame, *columns: Column | str) -> DataFrame:

@@ -1,13 +1,17 @@
 """How large a frame is by Spark's own statistics, and whether it is worth storing.
 
-Every limit here follows from the session's broadcast threshold. The library never asks for a
-broadcast; it only makes sizes known, so that Spark broadcasts what is within that threshold.
+The library never asks for a broadcast. It only makes sizes known, so that Spark broadcasts what
+is within the session's threshold and shuffles what is not.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardwarden.sources.scratch import materialize
 
+# The longest list that all common databases accept after IN.
+KEYS_IN_A_FILTER = 1000
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all the tables behind ``rows`` together fit the broadcast threshold.
@@ -48,6 +52,15 @@ def sized_for(facts: DataFrame, lookup: DataFrame) -> DataFrame:
     return lookup if is_small(facts) and is_small(lookup) else materialize(lookup)
 
 
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A semi join. A few keys become a filter instead, which a database answers from its index."""
+    if not is_small(rows):
+        keys = [row[key] for row in wanted.select(key).take(KEYS_IN_A_FILTER + 1)]
+        if len(keys) <= KEYS_IN_A_FILTER:
+            return rows.where(F.col(key).isin(keys))
+    return rows.join(wanted, key, "left_semi")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks share a shuffle in the session of ``rows``."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

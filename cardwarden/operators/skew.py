@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from cardwarden.operators.frames import stack
 from cardwarden.operators.sizing import fits_broadcast, is_small, reusable, shuffle_partitions
 
-# A hot key is cut into pieces of about a quarter of a shuffle partition, each of which the
+# A hot key is cut into pieces of about an eighth of a shuffle partition, each of which the
 # sample sees this many times. So the sample's size follows the cluster and not the data.
-PIECES_PER_PARTITION = 4
-SAMPLES_PER_PIECE = 32
-# A key is hot if it fills two pieces. That allows twice as many hot keys as shuffle partitions.
-HOT_SAMPLES = 2 * SAMPLES_PER_PIECE
+PIECES_PER_PARTITION = 8
+SAMPLES_PER_PIECE = 16
+# A key is hot if it fills half a partition, so there are at most two hot keys per partition.
+HOT_SAMPLES = PIECES_PER_PARTITION * SAMPLES_PER_PIECE // 2
 
 
 def planning_sample(rows: DataFrame) -> DataFrame:

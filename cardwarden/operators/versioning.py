@@ -15,7 +15,7 @@ from cardwarden.functions.times import calendar_day, day_start, moment, seconds
 from cardwarden.functions.versions import change_time, end_before, is_current, is_live, is_open
 from cardwarden.operators.frames import drop_known, stack
 from cardwarden.operators.neighbours import with_neighbours
-from cardwarden.operators.sizing import reusable
+from cardwarden.operators.sizing import reusable, rows_with_keys
 from cardwarden.operators.skew import spread_join
 from cardwarden.schemas import DELETED, LIVE, OPEN_END, Dimension
 
@@ -72,7 +72,7 @@ def revise_from_source(
     changed = reusable(_unseen_changes(history, changes, dimension, mark))
     movements = key_movements(history, source_keys, key)
     moved = reusable(movements.join(changed.select(key), key, "left_anti"))
-    returned = source.join(moved.where(F.col("status") == RETURNED), key, "left_semi")
+    returned = rows_with_keys(source, moved.where(F.col("status") == RETURNED), key)
     starts = stack(
         [
             changed.select(key, F.col("effective_from").alias("_start")),

@@ -4,9 +4,15 @@ All times are ``timestamp_ntz`` in whole seconds: the bank's wall-clock time, wh
 time zone may shift. All keys are text.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cardwarden.functions.file_names import folder_label
+
 # The end time of a version that has not ended, and the mark of a table never loaded.
 OPEN_END = datetime(2999, 12, 31)
 FIRST_MARK = datetime(1900, 1, 1)
@@ -29,16 +35,12 @@ TOTAL_TYPE = "decimal(21,2)"
 
 @dataclass(frozen=True)
 class Partition:
-    """A folder level of a stored table: a SQL ``formula`` applied to its ``source`` column."""
+    """A folder level of a stored table, which ``derive`` computes from its ``source`` column."""
 
     name: str
     type: str
     source: str
-    formula: str
-
-    @property
-    def expression(self) -> str:
-        return self.formula.format(self.source)
+    derive: Callable[[str], Column]
 
 
 @dataclass(frozen=True)
@@ -53,16 +55,24 @@ class Table:
     def columns(self) -> list[str]:
         return [field.split()[0] for field in self.schema.split(", ")]
 
+    def partition_values(self) -> dict[str, Column]:
+        """The value of each folder level, outermost first."""
+        return {level.name: level.derive(level.source) for level in self.partitions}
+
 
 def by_day(column: str) -> Partition:
     """One folder per calendar day of a time column."""
-    return Partition("day", "date", column, "to_date({})")
+    return Partition("day", "date", column, F.to_date)
+
+
+def _state(end: str) -> Column:
+    return F.expr(f"if({end} = TIMESTAMP_NTZ '{OPEN_END}', '{OPEN_STATE}', 'closed')")
 
 
-BY_DELIVERY = Partition("delivery", "string", "file_name", "url_encode({})")
+# One folder per delivered file, and one each for a history's open and closed versions.
+BY_DELIVERY = Partition("delivery", "string", "file_name", folder_label)
+BY_STATE = Partition("state", "string", "effective_to", _state)
 OPEN_STATE = "open"
-_STATE = f"if({{}} = TIMESTAMP_NTZ '{OPEN_END}', '{OPEN_STATE}', 'closed')"
-BY_STATE = Partition("state", "string", "effective_to", _STATE)
 
 _CHANGE_TIMES = "create_dt timestamp_ntz, update_dt timestamp_ntz"
 _PERIOD = "effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg string"

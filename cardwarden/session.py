@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A daily run has several hundred stages, which every further day and batch repeats.
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -39,5 +41,6 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     first failure is raised, and each keeps the caller's job group, so cancelling reaches all.
     """
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = (inheritable_thread_target(spark)(job) for job in jobs)
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [job.result() for job in running]

@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -53,6 +54,16 @@ class Folder:
         self._fs.deleteOnExit(self._at(name))
         return self / name
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """The path of a new subfolder that is removed when the block ends."""
+        name = f"{prefix}-{uuid4().hex}"
+        self.make(name)
+        try:
+            yield self / name
+        finally:
+            self._fs.delete(self._at(name), True)
+
     def move(self, name: str, target: str) -> None:
         """Move an entry to the full path ``target``, which must not exist."""
         destination = self._hadoop_path(target)

@@ -6,13 +6,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from urllib.parse import unquote, unquote_plus
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.functions.parsing import day_in_name
+from cardwarden.functions.file_names import day_in_name, folder_label
 from cardwarden.operators.frames import literal_rows, stack
 from cardwarden.schemas import FILE_KINDS, FileKind
 from cardwarden.session import side_by_side
@@ -40,9 +39,9 @@ class Delivery:
 
     @property
     def name(self) -> str:
-        """The name under which it was delivered."""
+        """The name under which it was delivered; for parts, the label of that name."""
         name = self.entry.name.removesuffix(BACKUP_SUFFIX)
-        return unquote_plus(name.rpartition("@")[2]) if self.entry.is_folder else name
+        return name.rpartition("@")[2] if self.entry.is_folder else name
 
     @property
     def day(self) -> date | None:
@@ -85,11 +84,12 @@ class Inbox:
         All tasks write their parts out of sight, then each delivery appears in one rename.
         """
         hidden = f"_landing-{uuid4().hex}"
-        labelled = lines.select(*kind.raw.columns, F.url_encode("file_name").alias("label"))
+        labelled = lines.select(*kind.raw.columns, folder_label().alias("label"))
         delimited.write_parts(labelled, kind, self.folder / hidden, "label")
         for entry in self.folder.entries(hidden):
-            label = unquote(entry.name.removeprefix("label="))
-            self.folder.move(f"{hidden}/{entry.name}", self.folder / _entry_name(kind, label))
+            label = entry.name.removeprefix("label=")
+            name = label if label.startswith(kind.prefix) else f"{kind.prefix}@{label}"
+            self.folder.move(f"{hidden}/{entry.name}", self.folder / name)
 
     def watchable(self, kind: FileKind) -> list[Delivery]:
         """The waiting deliveries that :meth:`watch` reads.
@@ -154,6 +154,7 @@ def read_lines(spark: SparkSession, kind: FileKind, deliveries: Iterable[Deliver
 
 
 def of_kind(kind: FileKind, deliveries: Iterable[Delivery]) -> list[Delivery]:
+    """The deliveries of one kind."""
     return [delivery for delivery in deliveries if delivery.kind == kind]
 
 
@@ -177,9 +178,3 @@ def _deliveries(folder: Folder) -> list[Delivery]:
         for kind in FILE_KINDS
         if entry.name.startswith(kind.prefix)
     ]
-
-
-def _entry_name(kind: FileKind, label: str) -> str:
-    """A folder name that is found as this kind and not taken for a backup, whatever the label."""
-    label = label.replace(BACKUP_SUFFIX, BACKUP_SUFFIX.replace(".", "%2E"))
-    return label if label.startswith(kind.prefix) else f"{kind.prefix}@{label}"

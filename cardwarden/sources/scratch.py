@@ -1,6 +1,9 @@
 """Working tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
@@ -12,6 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _lock = Lock()
 _application_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,12 +34,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
     That part is made on first use and removed when the application ends.
     """
-    shared = shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, shared)
-    with _lock:
-        if owner not in _application_folders:
-            _application_folders[owner] = Folder(spark, shared).make_temporary("cardwarden")
-    return f"{_application_folders[owner]}/{label}-{uuid4().hex}"
+    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables made in this block when it ends, for jobs that never do."""
+    with Folder(spark, _application_folder(spark)).temporary("scope") as path:
+        token = _scope.set(path)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,3 +58,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    with _lock:
+        if owner not in _application_folders:
+            _application_folders[owner] = Folder(spark, shared).make_temporary("cardwarden")
+        return _application_folders[owner]

@@ -6,7 +6,6 @@ from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardwarden.functions.times import on_days
 from cardwarden.operators.frames import literal_rows, stack
@@ -26,11 +25,19 @@ EXPORT_SUFFIX = ".parquet"
 
 @dataclass(frozen=True)
 class Location:
-    """Where a table's rows are: in folders that the warehouse wrote, in an export, or both."""
+    """Where a table's rows are: in an export, in folders that the warehouse wrote, or both.
+
+    A folder is ``<table>/<write>``, followed by all of the table's partition levels.
+    """
 
     folders: tuple[str, ...] = ()
     export: str | None = None
 
+    def outermost(self) -> "Location":
+        """The same rows by their outermost partitions, which are fewer paths to list."""
+        outer = {"/".join(folder.split("/")[:3]) for folder in self.folders}
+        return Location(tuple(sorted(outer)), self.export)
+
 
 class Mark(NamedTuple):
     """A table's row in ``meta_loading``."""
@@ -76,12 +83,7 @@ class Tables:
 
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
         """The table's rows. ``where`` may name its partitions, and then skips whole folders."""
-        location = self.location(table)
-        folders = location.folders
-        if len(table.partitions) > 1:
-            # An outer partition is always there whole, and fewer paths are listed faster.
-            folders = tuple({folder.rpartition("/")[0]: None for folder in folders})
-        return self.read_from(Location(folders, location.export), table, where)
+        return self.read_from(self.location(table).outermost(), table, where)
 
     def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
         """Some days of a table that is partitioned by day. Other days are not even listed."""
@@ -96,8 +98,8 @@ class Tables:
         if location.folders:
             parts.append(self._read_folders(table, location.folders))
         if location.export or not parts:
-            derived = {level.name: F.expr(level.expression) for level in table.partitions}
-            parts.append(self._read_export(table, location.export).withColumns(derived))
+            exported = self._read_export(table, location.export)
+            parts.append(exported.withColumns(table.partition_values()))
         rows = stack(parts)
         return (rows if where is None else rows.where(where)).selectExpr(*table.columns)
 

@@ -15,7 +15,6 @@ from contextlib import suppress
 from dataclasses import asdict
 from datetime import date, datetime
 from itertools import islice
-from urllib.parse import unquote, unquote_plus
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +68,7 @@ class Release(Tables):
         own, theirs = self.location(table), other.location(table)
         folders = tuple(sorted(set(own.folders) - set(theirs.folders)))
         export = None if own.export == theirs.export else own.export
-        return self.read_from(Location(folders, export), table)
+        return self.read_from(Location(folders, export).outermost(), table)
 
     def draft(self) -> "Draft":
         """Start the next release from this one."""
@@ -152,7 +151,7 @@ class Draft(Release):
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, ...]:
         """Write rows into a new folder; return it, or its innermost partitions."""
         folders = [f"{table.name}/write=r{self.number}-{uuid4().hex}"]
-        levels = {level.name: F.expr(level.expression) for level in table.partitions}
+        levels = table.partition_values()
         rows = rows.selectExpr(*table.columns).to(StructType.fromDDL(table.schema))
         rows = rows.withColumns(levels)
         if "day" in levels:
@@ -267,6 +266,6 @@ def _folders(release: Release) -> set[str]:
 
 
 def _outer_partition(folder: str) -> str | None:
-    """A folder's first partition value, without Spark's escaping and the encoding of file names."""
+    """A folder's first partition value. Days, states and labels are all written unescaped."""
     _table, _write, *levels = folder.split("/")
-    return unquote_plus(unquote(levels[0].partition("=")[2])) if levels else None
+    return levels[0].partition("=")[2] if levels else None

@@ -18,6 +18,7 @@ def _files() -> dict[str, Path]:
 
 
 def has_statement(name: str) -> bool:
+    """Whether there is a statement of this name."""
     return name in _files()
 
 

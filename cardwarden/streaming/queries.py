@@ -4,13 +4,12 @@ Each replays a table in several batches into a trial warehouse, stopping and res
 between, and returns the table that the job keeps.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.functions.parsing import file_day
+from cardwarden.functions.file_names import file_day
 from cardwarden.ingest.blacklist import blacklist_of
 from cardwarden.ingest.terminals import file_days
 from cardwarden.operators.frames import distinct_days
@@ -28,8 +27,7 @@ from cardwarden.sources.scratch import scratch_path
 from cardwarden.sources.tables import Tables, open_exports
 from cardwarden.sources.warehouse import Release, Warehouse, trial_warehouse
 from cardwarden.streaming import alerts, loads, totals
-from cardwarden.streaming.replay import BATCHES, in_any_order, in_date_order, replay
-from cardwarden.streaming.sink import StreamJob
+from cardwarden.streaming.replay import BATCHES, JobFactory, in_any_order, in_date_order, replay
 
 
 def stream_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,36 +69,37 @@ def stream_document_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise passport and contract alerts as operations arrive instead of once a day."""
     exports = open_exports(spark, folder)
     job_for = partial(alerts.document_alerts, blacklist=blacklist_of(exports))
-    return _replay_facts(exports, job_for).read(alerts.DOCUMENT_ALERTS)
+    release = _replay_facts(exports, job_for, ["trans_id", "trans_date", "card_num"])
+    return release.read(alerts.DOCUMENT_ALERTS)
 
 
 def stream_city_hops(spark: SparkSession, folder: str) -> DataFrame:
     """Detect city changes within an hour as operations arrive, also across batches and days."""
     exports = open_exports(spark, folder)
-    facts, day = exports.facts(), F.to_date("trans_date")
+    facts = exports.facts().select("trans_id", "trans_date", "card_num", "terminal")
+    day = F.to_date("trans_date")
     batch = in_date_order(day, distinct_days(facts, day))
     return replay(facts, batch, alerts.city_hops, trial_warehouse(exports)).read(alerts.CITY_HOPS)
 
 
 def stream_terminal_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Keep hourly totals per terminal, corrected as late rows arrive."""
-    release = _replay_facts(open_exports(spark, folder), totals.terminal_hours)
+    release = _replay_facts(open_exports(spark, folder), totals.terminal_hours, OPERATIONS.columns)
     return release.read(totals.TERMINAL_HOURS)
 
 
 def stream_card_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Group each card's operations into bursts of use as they arrive."""
-    release = _replay_facts(open_exports(spark, folder), totals.card_sessions)
+    columns = ["trans_date", "card_num", "amt", "oper_result"]
+    release = _replay_facts(open_exports(spark, folder), totals.card_sessions, columns)
     return release.read(totals.CARD_SESSIONS)
 
 
-def _replay_files(
-    exports: Tables, kind: FileKind, job_for: Callable[[DataFrame], StreamJob]
-) -> Release:
+def _replay_files(exports: Tables, kind: FileKind, job_for: JobFactory) -> Release:
     batch = in_any_order(F.col("file_name"))
     return replay(exports.read(kind.raw), batch, job_for, trial_warehouse(exports))
 
 
-def _replay_facts(exports: Tables, job_for: Callable[[DataFrame], StreamJob]) -> Release:
+def _replay_facts(exports: Tables, job_for: JobFactory, columns: list[str]) -> Release:
     batch = in_any_order(F.to_date("trans_date"))
-    return replay(exports.facts(), batch, job_for, trial_warehouse(exports))
+    return replay(exports.facts().select(*columns), batch, job_for, trial_warehouse(exports))

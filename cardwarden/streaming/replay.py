@@ -14,10 +14,10 @@ from cardwarden.streaming.sink import StreamJob
 
 BATCHES = 3
 
+JobFactory = Callable[[DataFrame], StreamJob]
 
-def replay(
-    rows: DataFrame, batch: Column, job_for: Callable[[DataFrame], StreamJob], warehouse: Warehouse
-) -> Release:
+
+def replay(rows: DataFrame, batch: Column, job_for: JobFactory, warehouse: Warehouse) -> Release:
     """Let ``rows`` arrive in the order of their ``batch`` number, and return the final release.
 
     The job is stopped after every batch and resumes from its checkpoint for the next.

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from cardwarden.schemas import Table
+from cardwarden.sources.scratch import short_lived_scratch
 from cardwarden.sources.warehouse import Draft, Warehouse
 
 
@@ -51,6 +52,7 @@ class StreamJob:
             batch.write.format("noop").mode("append").save()
             return
         draft = release.draft()
-        self.store(draft, batch)
+        with short_lived_scratch(warehouse.spark):
+            self.store(draft, batch)
         draft.notes[note] = number
         draft.publish()

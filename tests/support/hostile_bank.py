@@ -194,7 +194,8 @@ class HostileBank:
 
         odd_names = ["transactions_01032024_2.txt", "выгрузка 29022024 [a+b]/%41.csv", "_31022024"]
         names = [f"transactions_{day}.txt" for day in WAITING_DAYS[:4]]
-        return self.lines([*names, *odd_names, "transactions.txt.backup"], fields_for)
+        undated_names = ["transactions.txt.backup", "", "я" * 200]
+        return self.lines([*names, *odd_names, *undated_names], fields_for)
 
     def terminal_lines(self) -> list[tuple]:
         def fields_for(_: int):

@@ -7,17 +7,27 @@ from datetime import date, timedelta
 import pytest
 
 from cardwarden import cli
+from cardwarden.catalog import all_queries
 from cardwarden.plans.bootstrap import bootstrap
 from cardwarden.plans.daily import DailyRun, LoadRefused, Step, loaded_through
 from cardwarden.plans.reload import FILE_FED_TABLES, reload_day
 from cardwarden.plans.status import table_changes
-from cardwarden.schemas import CARDS, FACT_TRANSACTIONS, QUARANTINE, REP_FRAUD
+from cardwarden.schemas import CARDS, FACT_TRANSACTIONS, OPEN_END, QUARANTINE, REP_FRAUD
 from cardwarden.sources.inbox import Inbox
 from cardwarden.sources.tables import open_exports
 from cardwarden.sources.warehouse import Warehouse
 from cardwarden.streaming import totals
 from tests.support.comparison import assert_rows, rows_of
-from tests.support.small_bank import DAY, SOURCE_TABLES, at, deliver, facts, line, operation
+from tests.support.small_bank import (
+    DAY,
+    LONG_AGO,
+    SOURCE_TABLES,
+    at,
+    deliver,
+    facts,
+    line,
+    operation,
+)
 from tests.support.tables import write_tables
 
 NEXT_DAY = DAY + timedelta(days=1)
@@ -187,3 +197,24 @@ def test_the_command_line_runs_a_day_and_signals_a_refusal(spark, tmp_path, caps
     output = str(tmp_path / "result")
     assert cli.main(["query", "fraud_passport", "--tables", warehouse, "--output", output]) == 0
     assert_rows(spark.read.parquet(output).select("trans_id"), [("listed",)])
+
+
+def test_the_command_line_resyncs_and_lists_what_old_releases_hold(spark, job, tmp_path, capsys):
+    # Ann's second card went to Bob, and the source system forgot to stamp the change.
+    cards = [*SOURCE_TABLES[CARDS.source][::2], ("card2 ", "acc2", LONG_AGO, None)]
+    source = write_tables(tmp_path / "later", SOURCE_TABLES | {CARDS.source: cards})
+    warehouse = ["--warehouse", job.warehouse.root.path]
+    assert cli.main(["resync", *warehouse, "--source", source, "--run-time", str(at("03:00"))]) == 0
+    versions = job.warehouse.current().read(CARDS.history).where("card_num = 'card2 '")
+    ends = versions.select("account_num", "effective_to")
+    assert_rows(ends, [("acc1", at("02:59:59")), ("acc2", OPEN_END)])
+
+    assert cli.main(["expired", *warehouse, "--keep", "1"]) == 0
+    assert "releases/00000001.json" in capsys.readouterr().out
+    assert cli.main(["status", "--warehouse", str(tmp_path / "mistyped")]) == cli.REFUSED
+
+
+def test_the_command_line_lists_every_query_with_its_purpose(capsys):
+    assert cli.main(["queries"]) == 0
+    listed = [line.split() for line in capsys.readouterr().out.splitlines() if line[0] == " "]
+    assert [name for name, *purpose in listed if purpose] == list(all_queries())

@@ -2,10 +2,16 @@
 
 from datetime import date
 from itertools import product
+from zipfile import ZipFile
 
 import pytest
 
-from cardwarden.ingest.loading import load_blacklist_files, load_transaction_files
+from cardwarden.functions.file_names import day_in_name, label_of_name
+from cardwarden.ingest.loading import (
+    load_blacklist_files,
+    load_transaction_files,
+    upsert_transaction_lines,
+)
 from cardwarden.schemas import (
     BLACKLIST_FILES,
     FACT_BLACKLIST,
@@ -17,7 +23,7 @@ from cardwarden.sources.delimited import UnreadableHeader
 from cardwarden.sources.inbox import Inbox, read_lines, trial_inbox
 from cardwarden.sources.warehouse import Warehouse
 from tests.support.comparison import assert_rows
-from tests.support.small_bank import DAY, at, deliver, frame, line
+from tests.support.small_bank import DAY, at, deliver, frame, line, operation
 
 AWKWARD = 'я ;"\\\n\r\t#\x00\ufeff\uffff\U0001d400'
 
@@ -62,6 +68,13 @@ def test_a_header_that_could_be_misread_is_refused(spark, tmp_path, header):
         blacklist_lines(spark, tmp_path)
 
 
+def test_a_workbook_is_refused_as_such(spark, tmp_path):
+    with ZipFile(tmp_path / "passport_blacklist_01032024.xlsx", "w") as workbook:
+        workbook.writestr("xl/workbook.xml", "<workbook/>")
+    with pytest.raises(UnreadableHeader, match="workbook"):
+        blacklist_lines(spark, tmp_path)
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
@@ -73,11 +86,12 @@ def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path):
 def test_landed_lines_read_back_exactly(spark):
     texts = ["".join(letters) for size in range(5) for letters in product(AWKWARD, repeat=size)]
     values = [(None, None), *zip([None, *texts], [*texts, None])]
-    names = ["passport_blacklist_01032024.xlsx", "список [1]/%41.backup", "_a@b"]
-    rows = [(names[number % 3], 7 * number, *pair) for number, pair in enumerate(values)]
+    names = ["passport_blacklist_01032024.xlsx", "список [1]/%41.backup", "_a@b 02032024", ""]
+    rows = [(names[number % 4], 7 * number, *pair) for number, pair in enumerate(values)]
     lines = frame(spark, BLACKLIST_FILES.raw, rows).repartition(3)
     inbox = trial_inbox(spark, {BLACKLIST_FILES: lines})
-    assert sorted(delivery.name for delivery in inbox.waiting()) == sorted(names)
+    found = sorted((delivery.name, delivery.day) for delivery in inbox.waiting())
+    assert found == sorted((label_of_name(name), day_in_name(name)) for name in names)
     assert_rows(blacklist_lines(spark, inbox.folder.path), rows)
 
 
@@ -104,6 +118,20 @@ def test_loading_a_transaction_file_again_replaces_its_rows(spark, tmp_path):
     assert draft.read(TRANSACTION_FILES.staging).count() == 2
 
 
+def test_an_upsert_corrects_by_id_and_can_be_repeated(spark, tmp_path):
+    draft = Warehouse(spark, tmp_path).draft()
+    stored = [("old", 2, *operation(trans_id, "09:00")) for trans_id in ("a", "a", "b", None)]
+    draft.append(FACT_TRANSACTIONS, frame(spark, FACT_TRANSACTIONS, stored))
+    texts = [line("a", "10:00"), line("a", "11:00"), line("b", "12:00", amt="x"), line("", "13:00")]
+    lines = [("new", number, *text.split(";")) for number, text in enumerate(texts)]
+    for _ in range(2):
+        upsert_transaction_lines(draft, frame(spark, TRANSACTION_FILES.raw, lines))
+        merged = draft.facts().select("trans_id", "trans_date")
+        assert_rows(merged, [("a", at("11:00")), ("b", at("09:00"))])
+        reasons = draft.read(QUARANTINE).select("file_name", "reason")
+        assert_rows(reasons, [("old", "no_id"), ("new", "no_id"), ("new", "bad_amount")])
+
+
 def test_a_known_passport_is_never_added_or_changed(spark, tmp_path):
     draft = Warehouse(spark, tmp_path / "warehouse").draft()
     inbox = Inbox(spark, tmp_path / "inbox")

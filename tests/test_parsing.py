@@ -9,7 +9,8 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cardwarden.functions.parsing import day_in_name, file_day, parse_amount, parse_time
+from cardwarden.functions.file_names import day_in_name, file_day, folder_label, label_of_name
+from cardwarden.functions.parsing import parse_amount, parse_time
 from cardwarden.functions.times import day_start, epoch_seconds, hour_start
 from cardwarden.ingest.transactions import accepted_lines, rejected_lines
 from cardwarden.operators.frames import literal_rows
@@ -83,6 +84,15 @@ def test_listings_and_columns_read_the_same_file_day(spark, name, day):
     assert applied(spark, file_day("text"), [name]) == {name: day}
 
 
+def test_listings_and_columns_give_the_same_labels_which_keep_the_day(spark):
+    names = ["plain_01032024.txt", "", "x.backup", "x\n", "файл 29022024", "_31022024", "x" * 300]
+    labels = applied(spark, folder_label("text"), names)
+    assert labels == {name: label_of_name(name) for name in names}
+    assert (labels[names[0]], len(set(labels.values()))) == (names[0], len(names))
+    for name, label in labels.items():
+        assert (label_of_name(label), day_in_name(label)) == (label, day_in_name(name))
+
+
 def test_lines_are_either_accepted_or_rejected_with_the_first_reason(spark):
     good = [(" 2024-02-27 10:00:00", " 1,5 "), ("", None)]
     fields = [*good, ("soon", "x"), (None, "x"), (" ", "9" * 12)]

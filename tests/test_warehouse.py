@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from cardwarden.functions.file_names import label_of_name
 from cardwarden.functions.times import midnight
 from cardwarden.schemas import (
     FACT_BLACKLIST,
@@ -16,7 +17,8 @@ from cardwarden.schemas import (
     REP_FRAUD,
     Table,
 )
-from cardwarden.sources.scratch import materialize, shared_folder
+from cardwarden.session import side_by_side
+from cardwarden.sources.scratch import materialize, shared_folder, short_lived_scratch
 from cardwarden.sources.warehouse import ConcurrentPublish, Warehouse, open_tables
 from tests.support.comparison import assert_rows
 from tests.support.small_bank import DAY, at, frame
@@ -111,10 +113,10 @@ def test_partitions_are_replaced_whatever_the_file_is_called(spark, tmp_path):
     def lines(number, *names):
         return frame(spark, QUARANTINE, [(name, number, *[None] * 8) for name in names])
 
-    names = ["a b+c%41=/*.txt", "файл", "007"]
+    names = ["a b+c%41=/*.txt", "файл" * 60, "007", "", "x.backup", "plain.txt"]
     draft = Warehouse(spark, tmp_path).draft()
     draft.append(QUARANTINE, lines(1, "kept", *names))
-    draft.replace_partitions(QUARANTINE, lines(2, *names), names)
+    draft.replace_partitions(QUARANTINE, lines(2, *names), map(label_of_name, names))
     expected = [("kept", 1), *((name, 2) for name in names)]
     assert_rows(draft.read(QUARANTINE).select("file_name", "line_no"), expected)
 
@@ -129,6 +131,17 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert Path(urlparse(stored).path).is_relative_to(urlparse(shared_folder(spark)).path)
 
 
+def test_short_lived_working_tables_are_removed_and_others_stay(spark):
+    def store() -> Path:
+        (stored,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+        return Path(urlparse(stored).path)
+
+    before = store()
+    with short_lived_scratch(spark):
+        inside = [store(), *side_by_side(spark, store)]
+    assert [path.exists() for path in (before, *inside, store())] == [True, False, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
