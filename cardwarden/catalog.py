@@ -34,5 +34,5 @@ def describe_queries() -> str:
     for area in AREAS:
         lines.append(area)
         for name, query in queries_of(area).items():
-            lines.append(f"  {name:27}{query.__doc__.splitlines()[0]}")
+            lines.append(f"  {name:30}{query.__doc__.splitlines()[0]}")
     return "\n".join(lines)

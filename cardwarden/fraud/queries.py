@@ -6,7 +6,15 @@ Jobs that write do so in a trial warehouse, so the folder itself never changes.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.fraud import card_patterns, casework, documents, reporting, rules, travel
+from cardwarden.fraud import (
+    card_patterns,
+    casework,
+    compromise,
+    documents,
+    reporting,
+    rules,
+    travel,
+)
 from cardwarden.fraud.legacy import compare_reports
 from cardwarden.functions.times import day_stop, moment, on_days
 from cardwarden.ingest.blacklist import blacklist_of
@@ -173,6 +181,23 @@ def expiry_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     return documents.expiring_documents(tables.facts(), tables.histories(), tables.report_day)
 
 
+def cash_out_after_detail_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Total the cash withdrawn within three days of a change of a client's phone or passport."""
+    tables = open_tables(spark, folder)
+    return compromise.cash_outs(tables.facts(), tables.histories())
+
+
+def deleted_key_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the cards and terminals that were still used after they had been deleted."""
+    tables = open_tables(spark, folder)
+    return compromise.use_after_deletion(tables.facts(), tables.histories())
+
+
+def common_points_of_compromise(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the terminals that unusually many cards had visited before they were misused."""
+    return compromise.common_points(open_tables(spark, folder).facts())
+
+
 def all_alerts(tables: Tables) -> DataFrame:
     """The detailed report of all days, computed and not stored."""
     return rules.alerts(tables.facts(), tables.histories(), blacklist_of(tables))

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardwarden.operators.pieces import Cuts
+from cardwarden.operators.pieces import Cuts, find_cuts
 from cardwarden.operators.sizing import is_small
 from cardwarden.operators.skew import planning_sample
 from cardwarden.sources.scratch import materialize
@@ -66,7 +66,7 @@ def with_neighbours(
 
 def _cuts(
     source: DataFrame, prepare: Preparation, keys: Sequence[str], order: Sequence[str]
-) -> Cuts:
+) -> Cuts | None:
     sample = prepare(materialize(planning_sample(source)))
     any_tie = F.xxhash64(F.monotonically_increasing_id())
-    return Cuts(sample.withColumn("_tie", any_tie), keys, [*order, "_tie"])
+    return find_cuts(sample.withColumn("_tie", any_tie), keys, [*order, "_tie"])

@@ -4,9 +4,11 @@ The cuts are rows of a sample. They only decide how even the pieces are: whereve
 later row never gets an earlier piece.
 """
 
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -14,25 +16,17 @@ from cardwarden.operators.frames import nulls_last
 from cardwarden.operators.skew import HOT_SAMPLES, SAMPLES_PER_PIECE
 
 
+@dataclass(frozen=True)
 class Cuts:
-    """Where to cut groups by ``keys`` that are sorted by ``order``, ascending with nulls last.
+    """Where the groups by ``keys`` whose hashes are ``hot`` are cut, going by ``columns``.
 
-    ``sample`` is a planning sample, which bounds the cuts to a few per shuffle partition.
+    ``positions`` are the cuts in ascending order, as JSON, since ``lit`` takes no structs.
     """
 
-    def __init__(self, sample: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._group = F.xxhash64(*keys)
-        self._position = F.struct(self._group.alias("group"), nulls_last(*order).alias("place"))
-        in_order = F.sort_array(F.collect_list(self._position)).alias("seen")
-        groups = sample.groupBy(self._group.alias("group")).agg(in_order)
-        chosen = F.filter("seen", lambda _, index: (index + 1) % SAMPLES_PER_PIECE == 0)
-        as_text = F.transform(chosen, lambda cut: F.to_json(cut))
-        hot = groups.where(F.size("seen") >= HOT_SAMPLES).select("group", as_text)
-        self._by_group = dict(sorted(hot.collect()))
-
-    def __bool__(self) -> bool:
-        """Whether any group is hot."""
-        return bool(self._by_group)
+    keys: Sequence[str]
+    hot: list[int]
+    columns: Sequence[str]
+    positions: list[str]
 
     def number(self, rows: DataFrame) -> DataFrame:
         """Add ``_hot``, and for hot groups ``_piece``: how many cuts lie before the row.
@@ -40,19 +34,40 @@ class Cuts:
         This is a binary search with one projection per halving, which Spark compiles. A loop in
         a higher-order function would be interpreted, and cost more than the sort that follows.
         """
-        cuts = [cut for group_cuts in self._by_group.values() for cut in group_cuts]
-        hot, piece = F.col("_hot"), F.col("_piece")
-        rows = rows.withColumn("_hot", self._group.isin(*self._by_group)).withColumns(
-            {"_position": F.when(hot, self._position), "_piece": F.when(hot, 0)}
+        group, hot, piece = F.xxhash64(*self.keys), F.col("_hot"), F.col("_piece")
+        position = F.struct(group.alias("group"), nulls_last(*self.columns).alias("place"))
+        rows = rows.withColumn("_hot", group.isin(self.hot)).withColumns(
+            {"_position": F.when(hot, position), "_piece": F.when(hot, 0)}
         )
-        positions = ArrayType(rows.schema["_position"].dataType)
-        for power in reversed(range(len(cuts).bit_length())):
-            middles = _literal(cuts[2**power - 1 :: 2 ** (power + 1)], positions)
-            in_upper_half = F.when(F.get(middles, piece) < F.col("_position"), 1).otherwise(0)
+        array_type = ArrayType(rows.schema["_position"].dataType)
+        for power in reversed(range(len(self.positions).bit_length())):
+            middles = ",".join(self.positions[2**power - 1 :: 2 ** (power + 1)])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), array_type), piece)
+            in_upper_half = F.when(middle < F.col("_position"), 1).otherwise(0)
             rows = rows.withColumn("_piece", 2 * piece + in_upper_half)
         return rows.drop("_position")
 
 
-def _literal(elements: list[str], array_type: ArrayType) -> Column:
-    """An array constant from JSON texts, as ``lit`` takes no structs."""
-    return F.from_json(F.lit(f"[{','.join(elements)}]"), array_type)
+def find_cuts(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+    """Cuts for groups that are sorted by ``order``, nulls last; ``None`` if no group is hot.
+
+    ``sample`` is a planning sample, which bounds the cuts to a few per shuffle partition. They
+    use no more columns than it takes to tell them apart, which is mostly just the first.
+    """
+    in_order = F.sort_array(F.collect_list(nulls_last(*order))).alias("seen")
+    groups = sample.groupBy(F.xxhash64(*keys).alias("group")).agg(in_order)
+    chosen = F.filter("seen", lambda _, index: (index + 1) % SAMPLES_PER_PIECE == 0)
+    as_text = F.to_json(chosen, {"ignoreNullFields": "false"})
+    hot = sorted(groups.where(F.size("seen") >= HOT_SAMPLES).select("group", as_text).collect())
+    if not hot:
+        return None
+
+    cuts = [(group, list(place.items())) for group, places in hot for place in json.loads(places)]
+    for used in range(1, len(order) + 1):
+        # ``nulls_last`` has two fields for each column.
+        positions = [
+            json.dumps({"group": group, "place": dict(place[: 2 * used])}) for group, place in cuts
+        ]
+        if len(set(positions)) == len(positions):
+            break
+    return Cuts(keys, [group for group, _ in hot], order[:used], positions)

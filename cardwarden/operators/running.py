@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardwarden.operators.frames import stack
-from cardwarden.operators.pieces import Cuts
+from cardwarden.operators.pieces import find_cuts
 from cardwarden.operators.sizing import is_small
 from cardwarden.operators.skew import hot_keys, planning_sample
 from cardwarden.sources.scratch import materialize
@@ -86,7 +86,7 @@ def order_groups(
     if is_small(rows) or (measured_on is not None and not hot_keys(measured_on, keys)):
         return OrderedGroups(rows, keys, order)
     stored = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
-    if cuts := Cuts(planning_sample(stored), keys, [*order, "_tie"]):
+    if cuts := find_cuts(planning_sample(stored), keys, [*order, "_tie"]):
         return OrderedGroups(cuts.number(stored), keys, [*order, "_tie"], is_split=True)
     return OrderedGroups(stored, keys, order)
 

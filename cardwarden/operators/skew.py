@@ -5,6 +5,7 @@ passport. A sample shows which keys are *hot*; only those are split. The sample
 rows go and never which rows come out.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,12 +29,12 @@ def planning_sample(rows: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hash of each hot key, with the number of pieces that it fills."""
+    """The hash of each hot key, with the number of pieces that it fills, hottest first."""
     if is_small(rows):
         return {}
     counts = planning_sample(rows.select(*keys)).groupBy(F.xxhash64(*keys)).count()
-    hot = counts.where(F.col("count") >= HOT_SAMPLES).collect()
-    return {key_hash: count // SAMPLES_PER_PIECE for key_hash, count in hot}
+    hot = Counter(dict(counts.where(F.col("count") >= HOT_SAMPLES).collect()))
+    return {key_hash: count // SAMPLES_PER_PIECE for key_hash, count in hot.most_common()}
 
 
 class Spread:

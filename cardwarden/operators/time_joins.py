@@ -74,7 +74,7 @@ def _join_in_time(
 
     depths = lookup.groupBy(key).agg(F.count("*").alias("periods"))
     deep = depths.where(F.col("periods") > MANY_PERIODS)
-    if deep.isEmpty():
+    if not deep.count():
         return spread_join(rows, hashed_if_modest(lookup), [key], how, matches, measured)
     loads = measured.groupBy(key).count().join(deep, key)
     crowded = materialize(loads.where(F.col("count") > MANY_PAIRS / F.col("periods")).select(key))

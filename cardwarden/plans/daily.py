@@ -133,6 +133,8 @@ class DailyRun:
 
     def _publish_load(self, draft: Draft, day: date, files: Sequence[Delivery]) -> Release:
         self.on_step(Step.WRITTEN)
+        if draft.report_day > day:
+            log.warning("a misdated operation has moved the report day on to %s", draft.report_day)
         names = [file.entry.name for file in files]
         draft.notes |= {LOADED_DAY: str(day), LOADED_FILES: names, REPORT_DUE: str(day)}
         release = draft.publish(job=DAILY_JOB)

@@ -171,6 +171,18 @@ def test_reloads_give_what_correct_files_would_have_given(spark, job, tmp_path):
     assert_rows(changes.select("removed_rows", "added_rows"), [(1, 0), (3, 4)])
 
 
+def test_a_line_from_the_future_is_warned_of_and_a_reload_undoes_it(job, tmp_path, caplog):
+    misdated = [line("misdated", "12-31 10:00")]
+    deliver(tmp_path / "inbox", DAY, **day_files(DAY) | {"transactions": misdated})
+    job.load(DAY)
+    assert "moved the report day on to 2024-12-31" in caplog.text
+
+    deliver(tmp_path / "inbox", DAY, transactions=day_files(DAY)["transactions"])
+    release = reload_day(job.inbox, job.warehouse, DAY)
+    assert release.report_day == DAY
+    assert_rows(reported(release), alerts_of(DAY))
+
+
 def test_a_reload_refuses_to_discard_what_another_job_wrote(job, tmp_path):
     deliver(tmp_path / "inbox", DAY, **day_files(DAY))
     draft = job.load(DAY).draft()

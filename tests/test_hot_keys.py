@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.operators.frames import greatest_per_key
 from cardwarden.operators.neighbours import with_neighbours
-from cardwarden.operators.pieces import Cuts
+from cardwarden.operators.pieces import find_cuts
 from cardwarden.operators.running import exact_median, order_groups
 from cardwarden.operators.sizing import is_small
 from cardwarden.operators.skew import Spread, join_children, planning_sample, spread_join
@@ -80,7 +80,7 @@ def test_small_inputs_are_not_sampled_or_stored(spark):
 
 
 def test_pieces_of_hot_groups_are_small_and_in_order(skewed):
-    numbered = Cuts(planning_sample(skewed), ["key"], ["time", "id"]).number(skewed)
+    numbered = find_cuts(planning_sample(skewed), ["key"], ["time", "id"]).number(skewed)
     rows = rows_of(numbered.orderBy(F.asc_nulls_last("time"), "id").select("key", "_piece"))
     assert {key for key, piece in rows if piece is not None} == {"hot", None}
     pieces = [piece for key, piece in rows if key == "hot"]
@@ -88,6 +88,13 @@ def test_pieces_of_hot_groups_are_small_and_in_order(skewed):
     assert max(Counter(pieces).values()) < ROWS / 16
 
 
+def test_cuts_use_only_the_columns_that_tell_them_apart(skewed):
+    sample = planning_sample(skewed.withColumn("day", F.lit(1)))
+    assert find_cuts(sample, ["key"], ["id", "value"]).columns == ["id"]
+    assert find_cuts(sample, ["key"], ["day", "id", "value"]).columns == ["day", "id"]
+    assert find_cuts(sample, ["id"], ["time"]) is None
+
+
 @pytest.mark.parametrize("keep", ["true", "next.value > value AND second_last.id % 2 = 0"])
 def test_neighbours_across_pieces(skewed, keep):
     offsets = {"next": 1, "third": 3, "second_last": -2}
