@@ -13,14 +13,18 @@ from cardwarden.sources.scratch import materialize
 KEYS_IN_A_FILTER = 1000
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the tables behind ``rows``."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all the tables behind ``rows`` together fit the broadcast threshold.
 
-    No key of such an input can overload a task, so it isn't worth measuring.
+    One task could sort all of such an input, so it isn't worth looking for hot keys.
     """
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
-    return size <= _broadcast_limit(rows)
+    return input_bytes(rows) <= _broadcast_limit(rows)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

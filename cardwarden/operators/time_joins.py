@@ -10,20 +10,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import seconds
+from cardwarden.functions.times import moment
 from cardwarden.functions.versions import PERIOD, has_period, period_stop
 from cardwarden.operators.frames import stack
 from cardwarden.operators.running import order_groups
-from cardwarden.operators.sizing import hashed_if_modest, is_small
+from cardwarden.operators.sizing import hashed_if_modest, input_bytes, is_small
 from cardwarden.operators.skew import spread_join
+from cardwarden.schemas import OPEN_END
 from cardwarden.sources.scratch import materialize
 
 # A key is crowded if it has more periods than this, and more pairs of a row and a period.
 MANY_PERIODS = 256
 MANY_PAIRS = 10_000_000
 _ENDS_PER_SLOT = 32
+# Pairs grow with the product of both sides' bytes. Below this one, even the worst key costs no
+# more than a minute of one core, which doesn't pay for measuring on every run.
+_HARMLESS_SIZE_PRODUCT = (3 * 2**20) ** 2
 
-# A period of the lookup side: its first second, and the first one after it.
+# A period of the lookup side: its first second, its last, and the first one after it.
+_BOUNDS = ("_from", "_to", "_stop")
 _ENDS = ("_from", "_stop")
 
 
@@ -42,18 +47,25 @@ def join_as_of(
     """
     contains = (F.col("_from") <= F.col(time)) & (F.col(time) < F.col("_stop"))
     matches = contains if where is None else contains & where
-    return _join_in_time(rows, [time], periods, key, how, matches, measured_on).drop(*_ENDS)
+    return _join_in_time(rows, [time], periods, key, how, matches, measured_on).drop(*_BOUNDS)
 
 
 def intersect_periods(
     rows: DataFrame, lookup: DataFrame, key: str, measured_on: DataFrame | None = None
 ) -> DataFrame:
     """Pair the periods of one key that overlap; each pair holds for the time they share."""
-    start = F.greatest("effective_from", "_from")
-    end = F.least("effective_to", F.col("_stop") - seconds(1))
+    overlap = (F.col("effective_from") <= F.col("_to")) & (F.col("_from") <= F.col("effective_to"))
     rows = rows.where(has_period())
-    pairs = _join_in_time(rows, PERIOD, lookup, key, "inner", start <= end, measured_on)
-    return pairs.withColumns({"effective_from": start, "effective_to": end}).drop(*_ENDS)
+    pairs = _join_in_time(rows, PERIOD, lookup, key, "inner", overlap, measured_on)
+    shared = F.greatest("effective_from", "_from"), F.least("effective_to", "_to")
+    return pairs.withColumns(dict(zip(PERIOD, shared))).drop(*_BOUNDS)
+
+
+def _as_lookup(periods: DataFrame, key: str) -> DataFrame:
+    # A stop that can't be null keeps Spark from working it out for every pair of an earlier join.
+    bounds = *map(F.col, PERIOD), F.coalesce(period_stop(), moment(OPEN_END))
+    usable = periods.where(has_period() & F.isnotnull(key))
+    return usable.withColumns(dict(zip(_BOUNDS, bounds))).drop(*PERIOD)
 
 
 def _join_in_time(
@@ -66,17 +78,15 @@ def _join_in_time(
     measured_on: DataFrame | None,
 ) -> DataFrame:
     """``times`` names a row's one time, or its first and last."""
-    ends = dict(zip(_ENDS, (F.col("effective_from"), period_stop())))
-    lookup = periods.where(has_period() & F.isnotnull(key)).withColumns(ends).drop(*PERIOD)
+    lookup = _as_lookup(periods, key)
     measured = rows if measured_on is None else measured_on
-    if is_small(measured) and is_small(lookup):
+    if is_small(lookup) and input_bytes(measured) * input_bytes(lookup) <= _HARMLESS_SIZE_PRODUCT:
         return spread_join(rows, lookup, [key], how, matches, measured)
 
-    depths = lookup.groupBy(key).agg(F.count("*").alias("periods"))
-    deep = depths.where(F.col("periods") > MANY_PERIODS)
-    if not deep.count():
+    if not _deep_keys(lookup, key).count():
         return spread_join(rows, hashed_if_modest(lookup), [key], how, matches, measured)
-    loads = measured.groupBy(key).count().join(deep, key)
+    lookup = materialize(lookup)
+    loads = measured.groupBy(key).count().join(_deep_keys(lookup, key), key)
     crowded = materialize(loads.where(F.col("count") > MANY_PAIRS / F.col("periods")).select(key))
     if crowded.isEmpty():
         return spread_join(rows, lookup, [key], how, matches, measured)
@@ -92,6 +102,11 @@ def _join_in_time(
     return stack([by_key, by_slot.select(*by_key.columns)])
 
 
+def _deep_keys(lookup: DataFrame, key: str) -> DataFrame:
+    depths = lookup.groupBy(key).agg(F.count("*").alias("periods"))
+    return depths.where(F.col("periods") > MANY_PERIODS)
+
+
 def _join_by_slot(
     rows: DataFrame, lookup: DataFrame, times: Sequence[str], key: str, how: str, matches: Column
 ) -> DataFrame:

@@ -82,17 +82,17 @@ def test_join_as_of_finds_every_covering_period(sides, how, alone):
     assert_rows(join_as_of(events, right, "key", "at", how), expected)
 
 
-def test_a_key_with_very_many_rows_and_versions_is_not_joined_pair_by_pair(spark_at_scale):
-    """Testing all 120 billion pairs would take hours."""
+def test_a_key_with_very_many_rows_and_versions_is_not_joined_pair_by_pair(spark):
+    """Both sides are small enough to broadcast, and yet they make 120 billion pairs."""
     versions, events = 200_000, 600_000
     second = "TIMESTAMP_NTZ '2024-01-01' + ({}) * INTERVAL 1 SECOND AS {}"
-    periods = spark_at_scale.range(versions).selectExpr(
+    periods = spark.range(versions).selectExpr(
         "'busy' AS key",
         "id AS version",
         second.format("3 * id", "effective_from"),
         second.format("3 * id + 2", "effective_to"),
     )
-    rows = spark_at_scale.range(events).selectExpr("'busy' AS key", "id", second.format("id", "at"))
+    rows = spark.range(events).selectExpr("'busy' AS key", "id", second.format("id", "at"))
     joined = join_as_of(rows, periods, "key", "at")
     assert_rows(joined.selectExpr("count(*)", "count_if(version = id div 3)"), [(events, events)])
 
