@@ -14,7 +14,7 @@ from cardwarden.functions.times import moment
 from cardwarden.functions.versions import PERIOD, has_period, period_stop
 from cardwarden.operators.frames import stack
 from cardwarden.operators.running import order_groups
-from cardwarden.operators.sizing import hashed_if_modest, input_bytes, is_small
+from cardwarden.operators.sizing import fits_broadcast, hashed_if_modest, input_bytes, is_small
 from cardwarden.operators.skew import spread_join
 from cardwarden.schemas import OPEN_END
 from cardwarden.sources.scratch import materialize
@@ -23,9 +23,9 @@ from cardwarden.sources.scratch import materialize
 MANY_PERIODS = 256
 MANY_PAIRS = 10_000_000
 _ENDS_PER_SLOT = 32
-# Pairs grow with the product of both sides' bytes. Below this one, even the worst key costs no
-# more than a minute of one core, which doesn't pay for measuring on every run.
-_HARMLESS_SIZE_PRODUCT = (3 * 2**20) ** 2
+# Pairs grow with the product of both sides' bytes. Below this one, a key with a third of each
+# side costs seconds, which doesn't pay for measuring on every run.
+_HARMLESS_SIZE_PRODUCT = 2**20 * 2**20
 
 # A period of the lookup side: its first second, its last, and the first one after it.
 _BOUNDS = ("_from", "_to", "_stop")
@@ -83,6 +83,9 @@ def _join_in_time(
     if is_small(lookup) and input_bytes(measured) * input_bytes(lookup) <= _HARMLESS_SIZE_PRODUCT:
         return spread_join(rows, lookup, [key], how, matches, measured)
 
+    if is_small(lookup) and not fits_broadcast(lookup):
+        # A join of small tables: once stored, it is measured and broadcast without being redone.
+        lookup = materialize(lookup)
     if not _deep_keys(lookup, key).count():
         return spread_join(rows, hashed_if_modest(lookup), [key], how, matches, measured)
     lookup = materialize(lookup)

@@ -82,7 +82,7 @@ def test_join_as_of_finds_every_covering_period(sides, how, alone):
     assert_rows(join_as_of(events, right, "key", "at", how), expected)
 
 
-def test_a_key_with_very_many_rows_and_versions_is_not_joined_pair_by_pair(spark):
+def test_a_key_with_very_many_rows_and_versions_is_not_joined_pair_by_pair(spark, capsys):
     """Both sides are small enough to broadcast, and yet they make 120 billion pairs."""
     versions, events = 200_000, 600_000
     second = "TIMESTAMP_NTZ '2024-01-01' + ({}) * INTERVAL 1 SECOND AS {}"
@@ -94,6 +94,8 @@ def test_a_key_with_very_many_rows_and_versions_is_not_joined_pair_by_pair(spark
     )
     rows = spark.range(events).selectExpr("'busy' AS key", "id", second.format("id", "at"))
     joined = join_as_of(rows, periods, "key", "at")
+    joined.explain()
+    assert "_slot" in capsys.readouterr().out
     assert_rows(joined.selectExpr("count(*)", "count_if(version = id div 3)"), [(events, events)])
 
 

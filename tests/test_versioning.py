@@ -94,7 +94,9 @@ def test_merging_a_source_again_changes_nothing_even_in_a_flawed_history(hostile
     draft = trial_warehouse(hostile).draft()
     merge_source(draft, CLIENTS, hostile.source(CLIENTS), RUN)
     once = rows_of(draft.read(CLIENTS.history))
-    draft.marks = dict(hostile.marks)
+    # The merged rows with the old mark, so that every change is captured a second time.
+    draft = trial_warehouse(hostile).draft()
+    draft.overwrite(CLIENTS.history, frame(hostile.spark, CLIENTS.history, once))
     merge_source(draft, CLIENTS, hostile.source(CLIENTS), NEXT_RUN)
     assert_rows(draft.read(CLIENTS.history), once)
 
