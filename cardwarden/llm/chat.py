@@ -133,11 +133,13 @@ def read_back(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss spans.
     """
 
-    # Four bytes per code point let a span be cut out without scanning the text before it.
+    # Four bytes per code point let a span be cut out without scanning the text before it. The cut
+    # starts one early, since decoding would swallow a byte order mark in the first place.
     def under_spans(points: Column) -> Column:
         def cut(span: Column) -> Column:
-            first, length = 4 * span["start"] + 1, 4 * (span["stop"] - span["start"])
-            return template.unescape(F.decode(F.substring(points, first, length), "UTF-32"))
+            first, length = 4 * span["start"] - 3, 4 * (span["stop"] - span["start"] + 1)
+            text = F.decode(F.substring(points, first, length), "UTF-32")
+            return template.unescape(F.substr(text, F.lit(2)))
 
         return F.array_join(F.transform("loss_spans", cut), "")
 
