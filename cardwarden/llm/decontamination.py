@@ -34,7 +34,7 @@ def find_leaks(
     Words are runs of letters and digits in lower case, so case, spacing and punctuation don't
     matter. An item of ``n`` words matches with up to ``error_rate * n`` words inserted, deleted or
     replaced. A leak has ``item_id``, ``edits`` and its span in code points, ``stop`` excluded. Of
-    matches of one item that lie close together, the first with the fewest edits is given.
+    overlapping matches of one item, the first with the fewest edits is given.
 
     Items with under ``min_words`` words, null ones included, would be found by chance and take no
     part; repeated items count once. A null or empty text has no leaks. Every row is judged alone
@@ -64,10 +64,11 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options: float) -> Da
     return judged.where(F.size("leaks") == 0).select("row.*")
 
 
-def closest_match(pattern: Sequence, text: Sequence) -> tuple[int, int]:
+def closest_match(pattern: Sequence, text: Sequence, enough: int = 0) -> tuple[int, int]:
     """The fewest edits that turn ``pattern`` into a part of ``text``, and where that first ends.
 
     One column of the edit matrix is kept as two bit vectors: the rows that rise, and that fall.
+    After a match with at most ``enough`` edits, only those that could overlap it are looked for.
     """
     places = {}
     for place, symbol in enumerate(pattern):
@@ -84,9 +85,26 @@ def closest_match(pattern: Sequence, text: Sequence) -> tuple[int, int]:
         falling = grown << 1 & level & rows
         if edits < best[0]:
             best = (edits, end)
+        elif best[0] <= enough and end - best[1] >= len(pattern) + enough:
+            break
     return best
 
 
+def matches(pattern: Sequence, text: Sequence, budget: int) -> Iterator[tuple[int, int, int]]:
+    """Edits, start and stop of the separate parts of ``text`` within ``budget`` of the pattern."""
+    unsearched = [(0, len(text))]
+    while unsearched:
+        first, last = unsearched.pop()
+        if last - first < len(pattern) - budget:
+            continue
+        edits, end = closest_match(pattern, text[first:last], budget)
+        if edits <= budget:
+            stop = first + end
+            start = stop - closest_match(pattern[::-1], text[first:stop][::-1], edits)[1]
+            yield edits, start, stop
+            unsearched += [(first, start), (stop, last)]
+
+
 class _PieceIndex:
     """The pieces of some items, sorted by hash, behind a sieve that rules out most other runs."""
 
@@ -116,15 +134,12 @@ class _PieceIndex:
         leaks = [[] for _ in range(len(texts))]
         for text, item, first, last in self._surroundings(words):
             pattern = self._words[self._offsets[item] : self._offsets[item + 1]].tolist()
-            nearby, budget = words.hashes[first:last].tolist(), self._budgets[item]
+            nearby, budget = memoryview(words.hashes[first:last]), int(self._budgets[item])
             if sum(map(set(nearby).__contains__, pattern)) < len(pattern) - budget:
                 continue
-            edits, end = closest_match(pattern, nearby)
-            if edits <= budget:
-                _, length = closest_match(pattern[::-1], nearby[:end][::-1])
-                start, stop = _span(words, codes, first + end - length, first + end)
-                origin = texts.offsets[text]
-                leaks[text].append((self._ids[item], edits, start - origin, stop - origin))
+            for edits, start, stop in matches(pattern, nearby, budget):
+                span = _span(words, codes, first + start, first + stop) - texts.offsets[text]
+                leaks[text].append((self._ids[item], edits, *span))
         leak = pa.struct([(name, pa.int64()) for name in ("item_id", "edits", "start", "stop")])
         return pa.array(leaks, pa.list_(leak))
 
@@ -153,8 +168,8 @@ def _words(texts: Texts) -> tuple[Words, np.ndarray]:
     return texts.words(codes), codes
 
 
-def _span(words: Words, codes: np.ndarray, first: int, last: int) -> tuple[int, int]:
+def _span(words: Words, codes: np.ndarray, first: int, last: int) -> np.ndarray:
     """The code points from the start of word ``first`` to the end of the word before ``last``."""
     following = words.starts[last] if last < len(words.starts) else len(codes)
     final = words.starts[last - 1]
-    return words.starts[first], final + np.count_nonzero(codes[final:following])
+    return np.array([words.starts[first], final + np.count_nonzero(codes[final:following])])
