@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.fraud.queries import all_alerts
+from cardwarden.fraud.reporting import all_alerts
 from cardwarden.functions.times import moment
 from cardwarden.models import alert_risk, amounts, segments, volume
 from cardwarden.models.refusals import RefusalModel, labelled
@@ -38,8 +38,7 @@ def unusual_amounts(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Expected and actual operations per hour, so that short or doubled deliveries stand out."""
     tables = open_tables(spark, folder)
-    week_start = _latest_week_start(tables)
-    return volume.hourly_forecast(tables.facts(volume.days_needed(week_start)), week_start)
+    return volume.hourly_forecast(tables.facts(), _latest_week_start(tables))
 
 
 def rank_alerts_by_risk(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,51 +1,54 @@
 """The number of operations to expect in each hour of a week."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import HOUR, hour_start, moment, on_days, seconds
+from cardwarden.functions.times import DAY, HOUR, calendar_day, day_start, moment, seconds
 from cardwarden.operators.frames import stack
 
 WEEK = 7
-LEARNING_DAYS = 4 * WEEK
-
-
-def days_needed(week_start: date) -> list[date]:
-    """The weeks to learn from, and the week to forecast."""
-    return [week_start + timedelta(days=offset) for offset in range(-LEARNING_DAYS, WEEK)]
+# A day's extra weight for being recent starts at this, and halves every so many days.
+_RECENT_WEIGHT, _HALF_LIFE = 1000, 4 * WEEK
 
 
 def hourly_forecast(facts: DataFrame, week_start: date) -> DataFrame:
-    """Each hour of the week with its ``actual`` count and the one ``expected`` beforehand.
+    """Each hour of the week with its ``actual`` count and the one ``expected`` from all before it.
 
     The forecast is a weekday's usual total, times how the last week compared with the usual,
-    times the hour's share of a day. Medians keep one short or doubled delivery from spoiling
-    it, and days without any operation are passed over.
+    times the hour's share of a day. Medians keep one short or doubled delivery from spoiling it.
+    Every earlier day with an operation counts: recent ones more, and nearly empty ones, such as
+    those of misdated operations, less. After the counting, the calendar bounds the rows.
     """
-    days = days_needed(week_start)
-    hours = facts.sparkSession.range(24 * len(days), numPartitions=1).select(
-        (moment(days[0]) + F.col("id") * seconds(HOUR)).alias("hour_start")
+    first_day = calendar_day(week_start)
+    week = facts.sparkSession.range(WEEK, numPartitions=1).select(
+        F.date_add(first_day, F.col("id").cast("int")).alias("day")
     )
-    recent = facts.where(on_days("trans_date", days)).distinct()
-    operations = recent.select(hour_start("trans_date").alias("hour_start"), F.lit(1).alias("one"))
-    counts = stack([hours, operations]).groupBy("hour_start").agg(F.count("one").alias("actual"))
-
-    at = F.col("hour_start")
-    is_past = at < moment(week_start)
-    day_total = F.nullif(F.sum("actual").over(Window.partitionBy(F.to_date(at))), F.lit(0))
-    known = counts.withColumns(
-        {"total": F.when(is_past, day_total), "hour": F.hour(at), "weekday": F.weekday(at)}
+    dated = facts.where(F.col("trans_date") < moment(week_start) + seconds(WEEK * DAY)).distinct()
+    operations = dated.selectExpr("to_date(trans_date) AS day", "hour(trans_date) AS at")
+    per_hour = F.array(*(F.count_if(F.col("at") == hour) for hour in range(24))).alias("hours")
+    days = stack([week, operations]).groupBy("day").agg(F.count("at").alias("total"), per_hour)
+
+    age, total, weight = F.datediff(first_day, "day"), F.col("total"), F.col("weight")
+    recency = 1 + _RECENT_WEIGHT * F.pow(0.5, age / _HALF_LIFE)
+    known = days.select(
+        "day",
+        F.posexplode("hours").alias("hour", "actual"),
+        F.when(age > 0, total).alias("total"),
+        F.when(age > 0, F.ceil(F.sqrt(total) * recency)).alias("weight"),
     )
 
-    any_day, same_weekday = Window.partitionBy("hour"), Window.partitionBy("hour", "weekday")
-    usual = F.coalesce(F.median("total").over(same_weekday), F.median("total").over(any_day))
-    in_last_week = at >= moment(week_start - timedelta(days=WEEK))
-    trend = F.median(F.when(in_last_week, F.col("total") / F.col("usual"))).over(any_day)
-    mean_share = F.avg(F.col("actual") / F.col("total"))
-    pooled = mean_share.over(any_day)
-    share = (pooled + F.coalesce(mean_share.over(same_weekday), pooled)) / 2
+    any_day, same_weekday = Window.partitionBy("hour"), Window.partitionBy("hour", F.weekday("day"))
+    typical = F.percentile(total, 0.5, weight)
+    usual = F.coalesce(typical.over(same_weekday), typical.over(any_day))
+    trend = F.median(F.when(age <= WEEK, total / F.col("usual"))).over(any_day)
+    pooled, own = (
+        F.sum(weight * (F.col("actual") / total)).over(window) / F.sum(weight).over(window)
+        for window in (any_day, same_weekday)
+    )
+    share = (pooled + F.coalesce(own, pooled)) / 2
     expected = F.coalesce(F.col("usual") * F.coalesce(trend, F.lit(1.0)) * share, F.lit(0.0))
     forecast = known.withColumn("usual", usual).withColumn("expected", expected)
-    return forecast.where(~is_past).select("hour_start", "actual", "expected")
+    hour_start = (day_start("day") + F.col("hour") * seconds(HOUR)).alias("hour_start")
+    return forecast.where(age <= 0).select(hour_start, "actual", "expected")

@@ -81,6 +81,18 @@ def test_the_forecast_ignores_a_doubled_day_a_missing_day_and_the_week_itself(sp
         assert expected == pytest.approx(10 if hour.hour == 12 else 0)
 
 
+def test_the_forecast_learns_from_old_days_too_but_hardly_from_misdated_operations(spark):
+    noon = datetime(2024, 2, 26, 12)
+    counts = dict.fromkeys(range(-61, -29), 10) | dict.fromkeys(range(-9000, -8900), 1)
+    operations = [
+        operation(str(number), noon + timedelta(days=day))
+        for day, count in counts.items()
+        for number in range(count)
+    ]
+    for hour, _, expected in rows_of(hourly_forecast(facts(spark, *operations), DAY)):
+        assert expected == pytest.approx(10 if hour.hour == 12 else 0)
+
+
 def test_alerts_unlike_the_person_come_first(spark):
     routine = [operation(f"r{day}", f"02-{day:02d} 13:00", amt=90 + day) for day in range(1, 21)]
     operations = facts(
