@@ -70,11 +70,12 @@ def use_after_deletion(facts: DataFrame, histories: Histories) -> DataFrame:
     )
 
 
-def common_points(facts: DataFrame, min_victims: int = 2) -> DataFrame:
-    """Terminals that many cards had visited before someone guessed at their balance.
+def common_points(facts: DataFrame) -> DataFrame:
+    """Every visited terminal, with how many of its cards later had their balance guessed at.
 
-    Such a terminal may be copying cards. ``expected`` is the number of victims that its number
-    of cards would give by chance, and ``score`` the excess in standard deviations.
+    A terminal with many such victims may be copying cards. ``expected`` is the number that its
+    cards would give by chance, and ``score`` the excess in standard deviations; 0 if no card
+    anywhere was hit.
     """
     thefts = guessed_amounts(facts).groupBy("card_num").agg(F.min("first_dt").alias("stolen_by"))
     located = facts.dropna(subset=["card_num", "terminal", "trans_date"])
@@ -85,9 +86,8 @@ def common_points(facts: DataFrame, min_victims: int = 2) -> DataFrame:
 
     (rate,) = terminals.agg(F.sum("victims") / F.sum("cards")).first()
     expected = F.col("cards") * (rate or 0.0)
-    score = (F.col("victims") - expected) / F.sqrt(expected)
-    suspects = terminals.where(F.col("victims") >= max(min_victims, 1))
-    return suspects.withColumns({"expected": expected, "score": score})
+    score = F.coalesce(F.try_divide(F.col("victims") - expected, F.sqrt(expected)), F.lit(0.0))
+    return terminals.withColumns({"expected": expected, "score": score})
 
 
 def _deleted_periods(history: DataFrame, key: str) -> DataFrame:

@@ -10,6 +10,5 @@ WITH terminals AS (
 ), rated AS (
     SELECT *, cards * (SELECT sum(victims) / sum(cards) FROM terminals) AS expected FROM terminals
 )
-SELECT *, (victims - expected) / sqrt(expected) AS score
+SELECT *, if(expected = 0, 0, (victims - expected) / sqrt(expected)) AS score
 FROM rated
-WHERE victims >= 2
