@@ -36,7 +36,7 @@ def guessed_amounts(facts: DataFrame, tries: int = 3, within: int = 20 * MINUTE)
         columns=["trans_date", "amt", "oper_result"],
         offsets=earlier,
         keep=reduce(and_, conditions),
-        prepare=lambda rows: rows.distinct(),
+        prepare=lambda table: table.rows.distinct(),
     )
     return guessed.select(
         "card_num",

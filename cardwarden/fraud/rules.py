@@ -28,7 +28,8 @@ from cardwarden.operators.linking import (
 )
 from cardwarden.operators.neighbours import Preparation, with_neighbours
 from cardwarden.operators.sizing import sized_for
-from cardwarden.operators.skew import spread_join
+from cardwarden.operators.skew import Profile, spread_join
+from cardwarden.operators.time_joins import Timeline
 from cardwarden.schemas import REP_FRAUD_DETAIL, Table
 from cardwarden.sources.tables import Histories, Tables
 
@@ -50,16 +51,16 @@ def alerts(
 ) -> DataFrame:
     """All three rules: one row of ``report`` for each linked fact and rule that it breaks.
 
-    The facts are read and linked once. The few alerts of rules 1 and 2 simply travel along while
-    rule 3 puts the sightings in order.
+    The facts are linked once, after one count and one sample if they are many. The few alerts of
+    rules 1 and 2 simply travel along while rule 3 puts the sightings in order.
     """
     owners = card_lookup(facts, people_periods(histories, blacklist), *PERSON, *DOCUMENTS)
-    is_sighting = F.col("event_type") == CITY_RULE
+    cities, is_sighting = city_periods(histories.terminals), F.col("event_type") == CITY_RULE
 
-    def candidates(rows: DataFrame) -> DataFrame:
+    def candidates(table: Profile) -> DataFrame:
         tests = _document_tests() | {CITY_RULE: F.isnotnull("passport")}
-        per_rule = _once_per_rule(as_events(link_cards(rows, owners)), tests)
-        return link_terminals(per_rule, city_periods(histories.terminals), rows, is_sighting)
+        per_rule = once_per_rule(as_events(link_cards(table, owners)), tests)
+        return link_terminals(per_rule, cities, table, is_sighting)
 
     tie_breaks = [name for name in ("fio", "phone", "terminal", "amt") if name in report.columns]
     is_alert = ~is_sighting | _changes_city(HOP_LIMIT)
@@ -91,9 +92,9 @@ def people_periods(histories: Histories, blacklist: DataFrame | None = None) ->
     return owner_periods(replace(histories, clients=as_people(histories.clients, blacklist)))
 
 
-def city_periods(terminals: DataFrame) -> DataFrame:
+def city_periods(terminals: DataFrame) -> Timeline:
     """Every terminal version in force, with its ``city``."""
-    return terminal_periods(terminals, F.col("terminal_city").alias("city"))
+    return Timeline(terminal_periods(terminals, F.col("terminal_city").alias("city")), "terminal")
 
 
 def as_events(linked: DataFrame) -> DataFrame:
@@ -124,15 +125,30 @@ def breaking_document_rules(events: DataFrame) -> DataFrame:
 
 def document_alerts(events: DataFrame) -> DataFrame:
     """Rules 1 and 2 in one pass: a row for each event and rule that it breaks."""
-    return _once_per_rule(breaking_document_rules(events), _document_tests())
+    return once_per_rule(breaking_document_rules(events), _document_tests())
+
+
+def once_per_rule(events: DataFrame, tests: dict[str, Column]) -> DataFrame:
+    """A row for each event and ``event_type`` whose test it meets."""
+    met = F.array(*(F.when(test, rule) for rule, test in tests.items()))
+    return events.withColumn("event_type", F.explode(met)).where(F.isnotnull("event_type"))
 
 
 def locator(facts: DataFrame, histories: Histories, *person: str) -> Preparation:
     """The step from ``facts``, or some of them, to sightings, with any ``person`` columns."""
-    known = people_periods(histories).dropna(subset="passport")
-    owners = card_lookup(facts, known, "passport", *person)
-    cities = city_periods(histories.terminals)
-    return lambda rows: link_terminals(as_events(link_cards(rows, owners)), cities, rows)
+    owners = card_lookup(facts, passport_periods(histories), "passport", *person)
+    return locator_by(owners, histories.terminals)
+
+
+def passport_periods(histories: Histories) -> DataFrame:
+    """The owner periods in which a card's holder has a known passport."""
+    return people_periods(histories).dropna(subset="passport")
+
+
+def locator_by(owners: Timeline, terminals: DataFrame) -> Preparation:
+    """A :func:`locator` for owner periods that are already at hand."""
+    cities = city_periods(terminals)
+    return lambda table: link_terminals(as_events(link_cards(table, owners)), cities, table)
 
 
 def city_changes(
@@ -169,10 +185,11 @@ def successful_hops(facts: DataFrame, owners: DataFrame, terminals: DataFrame) -
     Refused operations still count as the next one, so the filter comes after the pairing.
     """
     passports = sized_for(facts, as_people(owners).select("card_num", "passport").dropna())
+    cities = city_periods(terminals)
 
-    def locate(rows: DataFrame) -> DataFrame:
-        events = as_events(spread_join(rows, passports, ["card_num"]))
-        return link_terminals(events, city_periods(terminals), rows)
+    def locate(table: Profile) -> DataFrame:
+        events = as_events(spread_join(table.rows, passports, ["card_num"], measured_on=table))
+        return link_terminals(events, cities, table)
 
     return city_hops(facts, locate, ["oper_result"]).where(succeeded())
 
@@ -181,11 +198,6 @@ def _document_tests() -> dict[str, Column]:
     return {PASSPORT_RULE: breaks_passport_rule(), CONTRACT_RULE: breaks_contract_rule()}
 
 
-def _once_per_rule(events: DataFrame, tests: dict[str, Column]) -> DataFrame:
-    met = F.array(*(F.when(test, rule) for rule, test in tests.items()))
-    return events.withColumn("event_type", F.explode(met)).where(F.isnotnull("event_type"))
-
-
 def _with_next(
     facts: DataFrame, locate: Preparation, keys: list[str], tie_breaks: Sequence[str], keep: Column
 ) -> DataFrame:

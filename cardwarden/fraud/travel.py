@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardwarden.fraud.rules import HOP_LIMIT, city_changes, city_hops, locator
 from cardwarden.functions.times import MINUTE, seconds
 from cardwarden.operators.bursts import with_window_days
+from cardwarden.operators.skew import Profile
 from cardwarden.sources.tables import Histories
 
 SWEEP_MINUTES = (5, 15, 30, 60, 120, 360, 1440)
@@ -66,8 +67,8 @@ def cities_in_window(facts: DataFrame, histories: Histories, window: int = HOP_L
     is the count. A task gets one person's day: at most one row per second and city.
     """
     at, person_day = F.col("event_dt"), ["passport", "window_day"]
-    locate = locator(facts, histories)
-    seen = locate(facts).select("passport", "event_dt", "city").dropna().distinct()
+    sightings = locator(facts, histories)(Profile(facts, shared=True))
+    seen = sightings.select("passport", "event_dt", "city").dropna().distinct()
     days = with_window_days(seen, "event_dt", window).repartition(*person_day)
     seen_again = F.lead(at).over(Window.partitionBy(*person_day, "city").orderBy(at))
     stays = days.withColumn("until", F.least(seen_again, at + seconds(window)))

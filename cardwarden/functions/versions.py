@@ -3,10 +3,12 @@
 A version covers the seconds from ``effective_from`` to ``effective_to``, both included.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import moment, seconds
+from cardwarden.functions.times import day_stop, moment, seconds
 from cardwarden.schemas import LIVE, OPEN_END
 
 PERIOD = ["effective_from", "effective_to"]
@@ -47,6 +49,12 @@ def covers(time: Column) -> Column:
     return (F.col("effective_from") <= time) & (time < period_stop())
 
 
+def overlaps_days(first_day: date, last_day: date) -> Column:
+    """The version's period reaches into these days."""
+    start, end = map(F.col, PERIOD)
+    return (end >= moment(first_day)) & (start < day_stop(last_day))
+
+
 def end_before(next_start: Column) -> Column:
     """The end of a version whose successor starts at ``next_start``; open if there is none."""
     return F.coalesce(next_start - seconds(1), moment(OPEN_END))

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# 64-bit words of a Bloom filter: enough for ten million keys with one false hit in a hundred.
+SIEVE_WORDS = 2**21
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null there."""
@@ -43,15 +46,30 @@ def greatest_per_key(
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
+def narrow_to(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows with keys that ``rows`` have, null included, and a few others by chance.
+
+    A huge table is only scanned for this. The keys at hand go to its tasks as a Bloom filter, which
+    never has over ``SIEVE_WORDS`` rows: more keys make it let more through, but not grow.
+    """
+    key_hash, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+    word = F.pmod(key_hash, F.lit(SIEVE_WORDS))
+    places = (F.shiftright(key_hash, shift).cast("int") for shift in (40, 46, 52, 58))
+    singles = (F.call_function("shiftleft", one, place) for place in places)
+    bits = reduce(lambda some, bit: some.bitwiseOR(bit), singles)
+    sieve = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return stored.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def drop_known(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are not in ``stored``; null equals null. Keys of ``rows`` are unique.
 
-    ``stored`` is first narrowed to the keys at hand. While Spark finds those small enough to
-    broadcast, a huge stored table is only scanned and never shuffled.
+    However large either side is, only the stored keys that :func:`narrow_to` leaves are shuffled.
     """
     same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys))
-    known = stored.select(*(F.col(key).alias(f"_known_{key}") for key in keys)).distinct()
-    return rows.join(known.join(rows, same_key, "left_semi"), same_key, "left_anti")
+    known = narrow_to(stored.select(*keys), rows, keys).toDF(*(f"_known_{key}" for key in keys))
+    return rows.join(known.distinct(), same_key, "left_anti")
 
 
 def distinct_days(rows: DataFrame, day: Column) -> list[date]:

@@ -10,12 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import day_stop, moment
-from cardwarden.functions.versions import PERIOD, has_period, is_live
+from cardwarden.functions.versions import PERIOD, has_period, is_live, overlaps_days
 from cardwarden.operators.periods import resolve_overlaps
 from cardwarden.operators.sizing import sized_for
-from cardwarden.operators.skew import spread_join
-from cardwarden.operators.time_joins import intersect_periods, join_as_of
+from cardwarden.operators.skew import Measured, Profile, spread_join
+from cardwarden.operators.time_joins import Timeline, intersect_periods, join_as_of
 from cardwarden.sources.tables import Histories
 
 
@@ -31,8 +30,7 @@ def unpadded(cards: DataFrame) -> DataFrame:
 
 def during(histories: Histories, first_day: date, last_day: date) -> Histories:
     """Only the versions that operations of these days can meet."""
-    start, end = F.col("effective_from"), F.col("effective_to")
-    overlaps = (end >= moment(first_day)) & (start < day_stop(last_day))
+    overlaps = overlaps_days(first_day, last_day)
     narrowed = {name: history.where(overlaps) for name, history in vars(histories).items()}
     return replace(histories, **narrowed)
 
@@ -58,25 +56,26 @@ def terminal_periods(terminals: DataFrame, *columns: Column | str) -> DataFrame:
     return in_force(terminals).select(key, *columns, *PERIOD)
 
 
-def card_lookup(facts: DataFrame, owners: DataFrame, *columns: str) -> DataFrame:
+def card_lookup(facts: DataFrame, owners: DataFrame, *columns: str) -> Timeline:
     """Owner periods cut down to ``columns``, ready for ``facts`` to be linked to them."""
-    return sized_for(facts, owners.select("card_num", *columns, *PERIOD))
+    return Timeline(sized_for(facts, owners.select("card_num", *columns, *PERIOD)), "card_num")
 
 
-def link_cards(facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+def link_cards(facts: Profile, lookup: Timeline, how: str = "inner") -> DataFrame:
     """Each fact with every period of its card in a :func:`card_lookup` that contains it."""
-    return join_as_of(facts, lookup, "card_num", "trans_date", how)
+    return join_as_of(facts.rows, lookup, "card_num", "trans_date", how, facts)
 
 
 def link_owners(
-    facts: DataFrame, owners: DataFrame, *columns: str, how: str = "inner"
+    facts: Measured, owners: DataFrame, *columns: str, how: str = "inner"
 ) -> DataFrame:
     """Each fact with ``columns`` of every owner period of its card that contains it."""
-    return link_cards(facts, card_lookup(facts, owners, *columns), how)
+    facts = Profile.of(facts)
+    return link_cards(facts, card_lookup(facts.rows, owners, *columns), how)
 
 
 def link_terminals(
-    rows: DataFrame, lookup: DataFrame, facts: DataFrame, where: Column | None = None
+    rows: DataFrame, lookup: DataFrame | Timeline, facts: Measured, where: Column | None = None
 ) -> DataFrame:
     """Rows made from ``facts``, with every period of their terminal that contains them.
 

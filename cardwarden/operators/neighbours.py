@@ -11,11 +11,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardwarden.operators.pieces import Cuts, find_cuts
-from cardwarden.operators.sizing import is_small
-from cardwarden.operators.skew import planning_sample
-from cardwarden.sources.scratch import materialize
+from cardwarden.operators.skew import Profile
 
-Preparation = Callable[[DataFrame], DataFrame]
+Preparation = Callable[[Profile], DataFrame]
 
 
 def with_neighbours(
@@ -25,7 +23,7 @@ def with_neighbours(
     columns: Sequence[str],
     offsets: Mapping[str, int],
     keep: Column | None = None,
-    prepare: Preparation = lambda rows: rows,
+    prepare: Preparation = lambda table: table.rows,
 ) -> DataFrame:
     """Add, under each name in ``offsets``, the ``columns`` of the row that many places further on.
 
@@ -33,17 +31,19 @@ def with_neighbours(
     back. The new columns are structs, null beyond the group's ends. Only the rows that meet
     ``keep`` are returned; it may name the new columns.
 
-    ``prepare`` turns ``source`` into the rows to sort, by joins for example. Hot groups are found
-    by preparing a sample, so the whole source passes through those steps once and is not stored.
+    ``prepare`` turns the profiled ``source`` into the rows to sort, by joins for example. Hot
+    groups are found by preparing the sample that also serves those joins, so the whole source
+    passes through them once and is not stored.
     """
-    rows, values = prepare(source), F.struct(*columns)
+    profile = Profile(source, shared=True)
+    rows, values = prepare(profile), F.struct(*columns)
     keep = F.lit(True) if keep is None else keep
     in_order = [F.asc_nulls_last(name) for name in order]
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lead(values, offset).over(window) for name, offset in offsets.items()}
 
-    cuts = None if is_small(source) else _cuts(source, prepare, keys, order)
+    cuts = None if profile.fits_one_task else _cuts(prepare(profile.sample), keys, order)
     if not cuts:
         return rows.withColumns(neighbours(Window.partitionBy(*keys).orderBy(in_order))).where(keep)
 
@@ -64,9 +64,6 @@ def with_neighbours(
     return completed.where(keep).select(*rows.columns, *offsets)
 
 
-def _cuts(
-    source: DataFrame, prepare: Preparation, keys: Sequence[str], order: Sequence[str]
-) -> Cuts | None:
-    sample = prepare(materialize(planning_sample(source)))
+def _cuts(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
     any_tie = F.xxhash64(F.monotonically_increasing_id())
     return find_cuts(sample.withColumn("_tie", any_tie), keys, [*order, "_tie"])

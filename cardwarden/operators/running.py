@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from cardwarden.operators.frames import stack
 from cardwarden.operators.pieces import find_cuts
-from cardwarden.operators.sizing import is_small
-from cardwarden.operators.skew import hot_keys, planning_sample
+from cardwarden.operators.sizing import input_rows, rows_for_one_task
+from cardwarden.operators.skew import Profile
 from cardwarden.sources.scratch import materialize
 
 Aggregate = Callable[[str], Column]
@@ -83,10 +83,11 @@ def order_groups(
     that even a flood of identical rows has an order and can be cut. ``measured_on`` names a table
     with the same spread of keys that is cheap to read; if it has no hot key, nothing is stored.
     """
-    if is_small(rows) or (measured_on is not None and not hot_keys(measured_on, keys)):
+    is_few = input_rows(rows) <= rows_for_one_task(rows)
+    if is_few or (measured_on is not None and not Profile(measured_on).hot_keys(keys)):
         return OrderedGroups(rows, keys, order)
     stored = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
-    if cuts := find_cuts(planning_sample(stored), keys, [*order, "_tie"]):
+    if cuts := find_cuts(Profile(stored).sample.rows, keys, [*order, "_tie"]):
         return OrderedGroups(cuts.number(stored), keys, [*order, "_tie"], is_split=True)
     return OrderedGroups(stored, keys, order)
 

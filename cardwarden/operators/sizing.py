@@ -1,10 +1,14 @@
-"""How large a frame is by Spark's own statistics, and whether it is worth storing.
+"""How large a frame is, in bytes and in rows, and whether it is worth storing.
 
-The library never asks for a broadcast. It only makes sizes known, so that Spark broadcasts what
-is within the session's threshold and shuffles what is not.
+The library never asks for a table to be broadcast. It only makes sizes known, so that Spark
+broadcasts what is within the session's threshold and shuffles what is not.
 """
 
-from pyspark.sql import DataFrame
+from contextlib import closing
+from functools import lru_cache
+from math import inf
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.sources.scratch import materialize
@@ -12,19 +16,44 @@ from cardwarden.sources.scratch import materialize
 # The longest list that all common databases accept after IN.
 KEYS_IN_A_FILTER = 1000
 
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all the tables behind ``rows``."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+# Turns the broadcast threshold into rows: Spark's default gives about a million.
+_BYTES_PER_ROW = 10
+# More footers than this are better read by a job.
+_FOOTERS_READ_DIRECTLY = 64
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all the tables behind ``rows`` together fit the broadcast threshold.
 
-    One task could sort all of such an input, so it isn't worth looking for hot keys.
+    Such rows are cheap to read again. They may still be many, as repeated values compress well.
     """
-    return input_bytes(rows) <= _broadcast_limit(rows)
+    return sum(table.stats().sizeInBytes() for table in _tables(rows)) <= _broadcast_limit(rows)
+
+
+def input_rows(rows: DataFrame) -> float:
+    """The rows of all the tables behind ``rows``; infinite if it would take a job to tell."""
+    count, limit = 0, _broadcast_limit(rows)
+    for table in _tables(rows):
+        size, kind = table.stats().sizeInBytes(), table.nodeName()
+        if size > limit:
+            return inf
+        if kind == "LocalRelation":
+            count += table.data().size()
+        elif kind == "LogicalRelation" and table.relation().toString() == "parquet":
+            files = table.relation().inputFiles()
+            if len(files) > _FOOTERS_READ_DIRECTLY:
+                return inf
+            count += _rows_in_files(rows.sparkSession, tuple(files), size)
+        elif table.maxRows().isDefined():
+            count += table.maxRows().get()
+        else:
+            return inf
+    return count
+
+
+def rows_for_one_task(rows: DataFrame) -> int:
+    """How many rows aren't worth splitting, even with one key; none if broadcasts are off."""
+    return _broadcast_limit(rows) // _BYTES_PER_ROW
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -70,6 +99,25 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _tables(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]
+
+
+@lru_cache(maxsize=1024)
+def _rows_in_files(spark: SparkSession, files: tuple[str, ...], size: int) -> int:
+    """What the Parquet footers say. ``size`` only keeps rewritten files from being mistaken."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    path, uri = getattr(jvm, "org.apache.hadoop.fs.Path"), getattr(jvm, "java.net.URI")
+    as_input = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
+    open_footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
+    count = 0
+    for file in files:
+        with closing(open_footer(as_input(path(uri(file)), settings))) as footer:
+            count += footer.getRecordCount()
+    return count
+
+
 def _estimate(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 

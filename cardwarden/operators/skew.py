@@ -7,12 +7,20 @@ rows go and never which rows come out.
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.frames import stack
-from cardwarden.operators.sizing import fits_broadcast, is_small, reusable, shuffle_partitions
+from cardwarden.operators.sizing import (
+    fits_broadcast,
+    input_rows,
+    reusable,
+    rows_for_one_task,
+    shuffle_partitions,
+)
+from cardwarden.sources.scratch import materialize
 
 # A hot key is cut into pieces of about an eighth of a shuffle partition, each of which the
 # sample sees this many times. So the sample's size follows the cluster and not the data.
@@ -22,27 +30,67 @@ SAMPLES_PER_PIECE = 16
 HOT_SAMPLES = PIECES_PER_PARTITION * SAMPLES_PER_PIECE // 2
 
 
-def planning_sample(rows: DataFrame) -> DataFrame:
-    """A uniform sample with about ``SAMPLES_PER_PIECE`` rows for every piece of the input."""
-    wanted = shuffle_partitions(rows) * PIECES_PER_PARTITION * SAMPLES_PER_PIECE
-    return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
+class Profile:
+    """How a table's rows are spread over keys, measured when first asked.
+
+    A ``shared`` profile stores its sample, so all joins and windows that are given it cost one
+    count and one sampling pass together.
+    """
+
+    def __init__(self, rows: DataFrame, shared: bool = False):
+        self.rows, self._shared = rows, shared
+
+    @classmethod
+    def of(cls, table: "Measured") -> "Profile":
+        return table if isinstance(table, cls) else cls(table)
+
+    @cached_property
+    def count(self) -> int:
+        return self.rows.count()
+
+    @cached_property
+    def input_rows(self) -> float:
+        return input_rows(self.rows)
 
+    @cached_property
+    def fits_one_task(self) -> bool:
+        """Whether there are too few rows for any key to be hot."""
+        limit = rows_for_one_task(self.rows)
+        return self.input_rows <= limit or self.count <= limit
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hash of each hot key, with the number of pieces that it fills, hottest first."""
-    if is_small(rows):
-        return {}
-    counts = planning_sample(rows.select(*keys)).groupBy(F.xxhash64(*keys)).count()
-    hot = Counter(dict(counts.where(F.col("count") >= HOT_SAMPLES).collect()))
-    return {key_hash: count // SAMPLES_PER_PIECE for key_hash, count in hot.most_common()}
+    @cached_property
+    def sample(self) -> "Profile":
+        """A uniform sample with about ``SAMPLES_PER_PIECE`` rows for every piece of the table."""
+        wanted = shuffle_partitions(self.rows) * PIECES_PER_PARTITION * SAMPLES_PER_PIECE
+        drawn = self.rows.sample(fraction=wanted / max(self.count, wanted), seed=0)
+        sample = Profile(materialize(drawn) if self._shared else drawn)
+        sample.fits_one_task = True
+        return sample
+
+    def hot_keys(self, keys: Sequence[str]) -> dict[int, int]:
+        """The hash of each hot key, with the number of pieces that it fills, hottest first."""
+        if self.fits_one_task:
+            return {}
+        counts = self.sample.rows.groupBy(F.xxhash64(*keys)).count()
+        hot = Counter(dict(counts.where(F.col("count") >= HOT_SAMPLES).collect()))
+        return {key_hash: count // SAMPLES_PER_PIECE for key_hash, count in hot.most_common()}
+
+
+# A table, or what has already been measured of one.
+Measured = DataFrame | Profile
+
+
+def planning_sample(rows: DataFrame) -> DataFrame:
+    """The rows of a profile's sample, for a table that is asked only once."""
+    return Profile(rows).sample.rows
 
 
 class Spread:
     """How the hot keys of a large table are split for joins. Measure once, join many times."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: Measured, keys: Sequence[str]):
         self.keys = list(keys)
-        self.pieces = hot_keys(rows, keys)
+        self.pieces = Profile.of(table).hot_keys(keys)
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, how: str = "inner", where: Column | None = None
@@ -70,7 +118,7 @@ def spread_join(
     keys: Sequence[str],
     how: str = "inner",
     where: Column | None = None,
-    measured_on: DataFrame | None = None,
+    measured_on: Measured | None = None,
 ) -> DataFrame:
     """Join rows with possibly hot keys to a lookup that has few rows per key.
 
@@ -79,8 +127,8 @@ def spread_join(
     beyond it both sides are shuffled, with hot keys split. ``measured_on`` names a table with
     the same spread of keys that is cheaper to read than ``rows``.
     """
-    measured = rows if measured_on is None else measured_on
-    if is_small(measured) or fits_broadcast(lookup):
+    measured = Profile.of(rows if measured_on is None else measured_on)
+    if measured.input_rows <= rows_for_one_task(rows) or fits_broadcast(lookup):
         return _join(rows, lookup, keys, how, where)
     return Spread(measured, keys).join(rows, lookup, how, where)
 

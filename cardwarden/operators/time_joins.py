@@ -6,6 +6,7 @@ key is cut into slots of a few periods each, and the join is by key and slot.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from cardwarden.functions.times import moment
 from cardwarden.functions.versions import PERIOD, has_period, period_stop
 from cardwarden.operators.frames import stack
 from cardwarden.operators.running import order_groups
-from cardwarden.operators.sizing import fits_broadcast, hashed_if_modest, input_bytes, is_small
-from cardwarden.operators.skew import spread_join
+from cardwarden.operators.sizing import fits_broadcast, hashed_if_modest, input_rows, is_small
+from cardwarden.operators.skew import Measured, Profile, spread_join
 from cardwarden.schemas import OPEN_END
 from cardwarden.sources.scratch import materialize
 
@@ -23,73 +24,82 @@ from cardwarden.sources.scratch import materialize
 MANY_PERIODS = 256
 MANY_PAIRS = 10_000_000
 _ENDS_PER_SLOT = 32
-# Pairs grow with the product of both sides' bytes. Below this one, a key with a third of each
-# side costs seconds, which doesn't pay for measuring on every run.
-_HARMLESS_SIZE_PRODUCT = 2**20 * 2**20
+# If the two sides' rows multiply to less than this, a key with a third of each side costs seconds,
+# which doesn't pay for measuring on every run.
+_HARMLESS_PAIRS = 2**32
 
 # A period of the lookup side: its first second, its last, and the first one after it.
 _BOUNDS = ("_from", "_to", "_stop")
 _ENDS = ("_from", "_stop")
 
 
+class Timeline:
+    """The periods of a ``key``, looked over once however many joins they serve."""
+
+    def __init__(self, periods: DataFrame, key: str):
+        # A stop that can't be null isn't worked out for every pair of an earlier join.
+        bounds = *map(F.col, PERIOD), F.coalesce(period_stop(), moment(OPEN_END))
+        usable = periods.where(has_period() & F.isnotnull(key))
+        self.key, self.lookup = key, usable.withColumns(dict(zip(_BOUNDS, bounds))).drop(*PERIOD)
+
+    @cached_property
+    def has_deep_keys(self) -> bool:
+        """Whether some key has many periods. A lookup that will be read often is stored here."""
+        if is_small(self.lookup) and not fits_broadcast(self.lookup):
+            # A join of small tables: once stored, it is measured and broadcast as it is.
+            self.lookup = materialize(self.lookup)
+        if found := _deep_keys(self.lookup, self.key).count() > 0:
+            self.lookup = materialize(self.lookup)
+        return found
+
+
 def join_as_of(
     rows: DataFrame,
-    periods: DataFrame,
+    periods: DataFrame | Timeline,
     key: str,
     time: str,
     how: str = "inner",
-    measured_on: DataFrame | None = None,
+    measured_on: Measured | None = None,
     where: Column | None = None,
 ) -> DataFrame:
     """Point-in-time join: each row with every period of its key that contains its ``time``.
 
     ``how`` is ``inner`` or ``left``; the other options are those of ``spread_join``.
     """
+    timeline = periods if isinstance(periods, Timeline) else Timeline(periods, key)
     contains = (F.col("_from") <= F.col(time)) & (F.col(time) < F.col("_stop"))
     matches = contains if where is None else contains & where
-    return _join_in_time(rows, [time], periods, key, how, matches, measured_on).drop(*_BOUNDS)
+    return _join_in_time(rows, [time], timeline, how, matches, measured_on).drop(*_BOUNDS)
 
 
 def intersect_periods(
-    rows: DataFrame, lookup: DataFrame, key: str, measured_on: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, key: str, measured_on: Measured | None = None
 ) -> DataFrame:
     """Pair the periods of one key that overlap; each pair holds for the time they share."""
     overlap = (F.col("effective_from") <= F.col("_to")) & (F.col("_from") <= F.col("effective_to"))
     rows = rows.where(has_period())
-    pairs = _join_in_time(rows, PERIOD, lookup, key, "inner", overlap, measured_on)
+    pairs = _join_in_time(rows, PERIOD, Timeline(lookup, key), "inner", overlap, measured_on)
     shared = F.greatest("effective_from", "_from"), F.least("effective_to", "_to")
     return pairs.withColumns(dict(zip(PERIOD, shared))).drop(*_BOUNDS)
 
 
-def _as_lookup(periods: DataFrame, key: str) -> DataFrame:
-    # A stop that can't be null keeps Spark from working it out for every pair of an earlier join.
-    bounds = *map(F.col, PERIOD), F.coalesce(period_stop(), moment(OPEN_END))
-    usable = periods.where(has_period() & F.isnotnull(key))
-    return usable.withColumns(dict(zip(_BOUNDS, bounds))).drop(*PERIOD)
-
-
 def _join_in_time(
     rows: DataFrame,
     times: Sequence[str],
-    periods: DataFrame,
-    key: str,
+    timeline: Timeline,
     how: str,
     matches: Column,
-    measured_on: DataFrame | None,
+    measured_on: Measured | None,
 ) -> DataFrame:
     """``times`` names a row's one time, or its first and last."""
-    lookup = _as_lookup(periods, key)
-    measured = rows if measured_on is None else measured_on
-    if is_small(lookup) and input_bytes(measured) * input_bytes(lookup) <= _HARMLESS_SIZE_PRODUCT:
-        return spread_join(rows, lookup, [key], how, matches, measured)
-
-    if is_small(lookup) and not fits_broadcast(lookup):
-        # A join of small tables: once stored, it is measured and broadcast without being redone.
-        lookup = materialize(lookup)
-    if not _deep_keys(lookup, key).count():
-        return spread_join(rows, hashed_if_modest(lookup), [key], how, matches, measured)
-    lookup = materialize(lookup)
-    loads = measured.groupBy(key).count().join(_deep_keys(lookup, key), key)
+    key, measured = timeline.key, Profile.of(rows if measured_on is None else measured_on)
+    if measured.input_rows * input_rows(timeline.lookup) <= _HARMLESS_PAIRS:
+        return spread_join(rows, timeline.lookup, [key], how, matches, measured)
+    if not timeline.has_deep_keys:
+        return spread_join(rows, hashed_if_modest(timeline.lookup), [key], how, matches, measured)
+
+    lookup = timeline.lookup
+    loads = measured.rows.groupBy(key).count().join(_deep_keys(lookup, key), key)
     crowded = materialize(loads.where(F.col("count") > MANY_PAIRS / F.col("periods")).select(key))
     if crowded.isEmpty():
         return spread_join(rows, lookup, [key], how, matches, measured)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cardwarden.operators.frames import greatest_per_key
+from cardwarden.operators.frames import drop_known, greatest_per_key, narrow_to
 from cardwarden.operators.neighbours import with_neighbours
 from cardwarden.operators.pieces import find_cuts
 from cardwarden.operators.running import exact_median, order_groups
@@ -14,6 +14,7 @@ from cardwarden.operators.sizing import is_small
 from cardwarden.operators.skew import Spread, join_children, planning_sample, spread_join
 from cardwarden.sources.scratch import materialize
 from tests.support.comparison import assert_rows, rows_of
+from tests.support.plans import plan_of
 
 ROWS = 6000
 
@@ -79,6 +80,21 @@ def test_small_inputs_are_not_sampled_or_stored(spark):
     assert order_groups(rows, ["key"], ["id"]).frame is rows
 
 
+def test_a_flood_is_split_however_well_it_compresses(spark):
+    flood = materialize(spark.range(3_000_000).selectExpr("'same' AS key", "0 AS time"))
+    assert is_small(flood)
+    assert Spread(flood, ["key"]).pieces
+    assert order_groups(flood, ["key"], ["time"]).is_split
+    assert "_piece" in plan_of(with_neighbours(flood, ["key"], ["time"], ["time"], {"next": 1}))
+
+
+def test_known_rows_are_dropped_without_shuffling_the_stored_ones(spark_at_scale):
+    stored = spark_at_scale.range(500_000).selectExpr("nullif(string(id), '0') AS key")
+    rows = spark_at_scale.range(0, 1_000_000, 100).selectExpr("nullif(string(id), '0') AS key")
+    assert 5000 <= narrow_to(stored, rows, ["key"]).count() < 5100
+    assert_rows(drop_known(rows, stored, ["key"]), zip(map(str, range(500_000, 1_000_000, 100))))
+
+
 def test_pieces_of_hot_groups_are_small_and_in_order(skewed):
     numbered = find_cuts(planning_sample(skewed), ["key"], ["time", "id"]).number(skewed)
     rows = rows_of(numbered.orderBy(F.asc_nulls_last("time"), "id").select("key", "_piece"))
