@@ -4,22 +4,16 @@ A network is given as ``(node, link)`` rows, and nodes that hold the same link a
 algorithms step through the links, so the holders of a widely shared one are never paired.
 """
 
-from collections import defaultdict
 from itertools import count
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.operators.frames import stack
-from cardwarden.operators.sizing import reusable
 from cardwarden.operators.skew import Spread, spread_join
 from cardwarden.sources.scratch import materialize
 
-# A search that has not ended after this many steps is running along chains. The parts of the
-# network that are left, if they have at most this many rows, are then each finished in one task.
-STEPS_BEFORE_SPLITTING = 16
-SMALL_PART = 100_000
+# The length of one step from node to node, so that half a step is a whole number too.
+_LINK_LENGTH = 2
 
 _STEPS = ("now", "soon")
 # Within one job Spark shuffles the edges once and reuses them; between jobs lineage is cut.
@@ -52,22 +46,25 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """Breadth-first search from all ``origins`` at once.
+    """Each reachable ``node`` with its ``distance`` and the least of the ``origins`` that far away.
 
-    Returns each reachable ``node`` with its ``distance`` and the least ``origin`` that far away.
+    ``links`` are distinct. Chains are first shortened into single weighted arcs, which takes one
+    pass for each doubling of the longest. Distances then spread along the arcs until none improves.
     """
-    start = origins.select("node", F.lit(0).alias("distance"), F.col("node").alias("origin"))
-    layers = _search(links, materialize(start), 0)
-    found = stack(layers)
-    for distance in count(STEPS_BEFORE_SPLITTING, STEPS_BEFORE_SPLITTING):
-        if len(layers) <= STEPS_BEFORE_SPLITTING:
-            break
-        *passed, frontier = layers
-        ahead = materialize(spread_join(links, stack(passed), ["node"], "left_anti"))
-        small, links = _split_by_size(ahead, frontier)
-        layers = _search(links, frontier, distance)
-        found = materialize(stack([found, _search_each_part(small), *layers[1:]]))
-    return found
+    vertex = _vertex(links, node=F.col("node")).alias("start")
+    best = origins.select(vertex, F.lit(0).alias("distance"), F.col("node").alias("origin"))
+    best = materialize(best.distinct().withColumn("is_new", F.lit(True)))
+    arcs = _shortened(_arcs(links), best.select("start"))
+    by_end = Spread(arcs, ["end"])
+    while not (improved := best.where("is_new")).isEmpty():
+        offers = by_end.join(arcs, improved.withColumnRenamed("start", "end"))
+        offers = offers.withColumn("distance", F.col("distance") + F.col("length"))
+        candidates = best.withColumn("is_new", F.lit(False)).union(offers.select(best.columns))
+        # Of equal offers the old one sorts first, so only a real improvement counts as new.
+        least = F.min(F.struct("distance", "origin", "is_new")).alias("least")
+        best = materialize(candidates.groupBy("start").agg(least).select("start", "least.*"))
+    distance = (F.col("distance") / _LINK_LENGTH).cast("int").alias("distance")
+    return best.select("start.node", distance, "origin").dropna(subset="node")
 
 
 def bipartite_page_rank(
@@ -115,49 +112,46 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _search(links: DataFrame, frontier: DataFrame, distance: int) -> list[DataFrame]:
-    """The frontier, which is at ``distance``, and the next layers until one is empty."""
-    by_node, by_link = Spread(links, ["node"]), Spread(links, ["link"])
-    least = [F.min(name).alias(name) for name in ("distance", "origin")]
-    layers = [frontier]
-    for step in range(distance + 1, distance + STEPS_BEFORE_SPLITTING + 1):
-        used = reusable(by_node.join(links, layers[-1]).groupBy("link").agg(*least))
-        offers = by_link.join(links, used).withColumn("distance", F.lit(step))
-        # A neighbour of the last layer that is not new lies in that layer or the one before.
-        best = stack([offers, *layers[-2:]]).groupBy("node").agg(*least)
-        layer = materialize(best.where(F.col("distance") == step))
-        if layer.isEmpty():
-            break
-        layers.append(layer)
-    return layers
+def _vertex(links: DataFrame, **named: Column) -> Column:
+    """A ``node`` or a ``link``, as a struct whose other field is null."""
+    fields = (named.get(field.name, F.lit(None)).cast(field.dataType) for field in links.schema)
+    return F.struct(*(field.alias(name) for field, name in zip(fields, links.columns)))
+
 
+def _arcs(links: DataFrame) -> DataFrame:
+    """The network as arcs in both directions: ``start``, ``end`` and ``length``.
 
-def _split_by_size(links: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The connected parts that the frontier is in: the small ones marked with it, and the rest."""
-    labelled = spread_join(links, connected_components(links), ["node"])
-    marked = materialize(spread_join(labelled, frontier, ["node"], "left", measured_on=links))
-    parts = marked.groupBy("component").agg(
-        (F.count("*") <= SMALL_PART).alias("is_small"), (F.count("origin") > 0).alias("is_entered")
+    A link with two holders joins them directly. One with more becomes a vertex halfway between.
+    """
+    holders = links.groupBy("link").agg(
+        F.count("*").alias("holders"), F.min("node").alias("one"), F.max("node").alias("other")
+    )
+    pairs = holders.where("holders = 2").select(
+        *(_vertex(links, node=F.col(end)) for end in ("one", "other")), F.lit(_LINK_LENGTH)
     )
-    entered = materialize(spread_join(marked, parts.where("is_entered"), ["component"]))
-    return entered.where("is_small"), entered.where(~F.col("is_small")).select("node", "link")
-
-
-def _search_each_part(small: DataFrame) -> DataFrame:
-    """The nodes beyond the frontier. Starting in order of origin lets the least arrive first."""
-
-    def search(part: pd.DataFrame) -> pd.DataFrame:
-        held, holders = defaultdict(list), defaultdict(list)
-        for node, link in zip(part.node, part.link):
-            held[node].append(link)
-            holders[link].append(node)
-        starts = part.dropna(subset="origin").drop_duplicates("node").sort_values("origin")
-        queue, seen = list(zip(starts.node, starts.distance, starts.origin)), set(starts.node)
-        for node, distance, origin in queue:
-            new = {other for link in held[node] for other in holders.pop(link, ())} - seen
-            seen |= new
-            queue.extend((other, int(distance) + 1, origin) for other in new)
-        return pd.DataFrame(queue[len(starts) :], columns=["node", "distance", "origin"])
-
-    schema = small.select("node", "distance", "origin").schema
-    return small.groupBy("component").applyInPandas(search, schema)
+    spokes = spread_join(links, holders.where("holders > 2"), ["link"], "left_semi").select(
+        *(_vertex(links, **{name: F.col(name)}) for name in links.columns), F.lit(_LINK_LENGTH // 2)
+    )
+    edges = pairs.distinct().union(spokes).toDF("start", "end", "length")
+    return materialize(edges.union(edges.select("end", "start", "length")))
+
+
+def _shortened(arcs: DataFrame, stops: DataFrame) -> DataFrame:
+    """Every arc drawn out through the vertices that have two neighbours and aren't ``stops``.
+
+    An arc points to the ``next`` one along its chain, and in each pass absorbs it, pointer and all.
+    A pass in which no arc arrives has only closed rings left, which nothing can reach.
+    """
+    sides = arcs.groupBy("start").agg(F.count("*"), F.min("end"), F.max("end"))
+    passed = sides.join(stops, "start", "left_anti").toDF("end", "degree", "one", "other")
+    onward = F.when(F.col("start") == F.col("one"), F.col("other")).otherwise(F.col("one"))
+    beyond = F.struct(F.col("end").alias("start"), onward.alias("end"))
+    following = F.when(F.isnotnull("degree"), beyond)
+    linked = spread_join(arcs, passed.where("degree = 2"), ["end"], "left")
+    own = F.struct("start", "end").alias("arc")
+    arcs, unfinished = materialize(linked.select(own, "end", "length", following.alias("next"))), 0
+    while (remaining := arcs.where(F.isnotnull("next")).count()) not in (0, unfinished):
+        joined = arcs.join(arcs.toDF("next", "far_end", "further", "far_next"), "next")
+        longer = joined.selectExpr("arc", "far_end", "length + further", "far_next")
+        arcs, unfinished = materialize(arcs.where(F.isnull("next")).union(longer)), remaining
+    return arcs.select("arc.start", "end", "length")

@@ -114,6 +114,7 @@ def _matches(probes: DataFrame, index: DataFrame) -> DataFrame:
         "block",
         F.least("text", "other_text").alias("text_a"),
         F.greatest("text", "other_text").alias("text_b"),
-        F.when(is_candidate, F.levenshtein("text", "other_text")).alias("distance"),
+        F.when(is_candidate, F.levenshtein("text", "other_text", MAX_EDITS)).alias("distance"),
     )
-    return measured.where(F.col("distance") <= MAX_EDITS)
+    # Beyond its threshold ``levenshtein`` gives up and returns -1.
+    return measured.where(F.col("distance") >= 0)

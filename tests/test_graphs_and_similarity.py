@@ -4,12 +4,11 @@ import random
 from collections import defaultdict
 from itertools import combinations, pairwise
 
-import pytest
-
 from cardwarden.operators import graphs
 from cardwarden.operators.frames import literal_rows
 from cardwarden.operators.graphs import connected_components, nearest_origins
 from cardwarden.operators.similarity import close_pairs
+from cardwarden.sources.scratch import materialize
 from tests.support.by_hand import distances_from, edit_distance
 from tests.support.comparison import assert_rows, rows_of
 
@@ -32,19 +31,19 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, star, ring, crowd]))
 
 
-@pytest.mark.parametrize(("length", "small_part"), [(3000, graphs.SMALL_PART), (14, 18)])
-def test_a_search_along_chains_ends_without_a_pass_per_link(spark, monkeypatch, length, small_part):
-    """With the low limit the long chain is at first too large for one task, and the short isn't."""
-    monkeypatch.setattr(graphs, "STEPS_BEFORE_SPLITTING", 2)
-    monkeypatch.setattr(graphs, "SMALL_PART", small_part)
+def test_a_search_along_chains_ends_without_a_pass_per_link(spark, monkeypatch):
+    length, passes = 3000, []
+    monkeypatch.setattr(graphs, "materialize", lambda rows: passes.append(1) or materialize(rows))
     long = ["b", *(f"long{number}" for number in range(1, length)), "a"]
-    short = ["c", *(f"short{number}" for number in range(6))]
-    links = network(spark, [*pairwise(long), *pairwise(short), ("out of", "reach")])
+    loop = ["c", "knot", "left", "far", "right", "knot"]
+    ring = ["out", "of", "reach", "out"]
+    links = network(spark, [*pairwise(long), *pairwise(loop), *pairwise(ring), ("c", "knot")])
     expected = [
         *((node, *min((place, "b"), (length - place, "a"))) for place, node in enumerate(long)),
-        *((node, place, "c") for place, node in enumerate(short)),
+        *((node, distance, "c") for node, distance in zip(loop, (0, 1, 2, 3, 2))),
     ]
     assert_rows(nearest_origins(links, literal_rows(spark, zip("abc"), "node string")), expected)
+    assert len(passes) < 25
 
 
 def test_nearest_origin_in_a_random_network(spark):
