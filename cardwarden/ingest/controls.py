@@ -12,7 +12,7 @@ from cardwarden.functions.times import calendar_day
 from cardwarden.functions.versions import is_current
 from cardwarden.ingest.blacklist import listing_spans
 from cardwarden.ingest.terminals import file_days
-from cardwarden.ingest.transactions import accepted_lines, rejection_reason, typed_fields
+from cardwarden.ingest.transactions import accepted_lines, judged_lines, typed_fields
 from cardwarden.operators.frames import stack
 from cardwarden.operators.sizing import reusable
 from cardwarden.operators.skew import spread_join
@@ -62,9 +62,9 @@ def overlong_values(kind: FileKind, lines: DataFrame) -> DataFrame:
 
 def control_totals(lines: DataFrame, facts: DataFrame) -> DataFrame:
     """Per transaction file: accepted, rejected, late and already loaded lines, and the amount."""
-    good, fields = rejection_reason().isNull(), typed_fields()
+    good, fields = F.isnull("reason"), typed_fields()
     kept = F.struct(*(fields[name].alias(name) for name in ("trans_id", "trans_date", "amt")))
-    typed = lines.select("file_name", F.when(good, kept).alias("line"))
+    typed = judged_lines(lines).select("file_name", F.when(good, kept).alias("line"))
     typed = reusable(typed.select("file_name", F.isnotnull("line").alias("good"), "line.*"))
 
     delivered_ids = typed.select("trans_id").distinct()

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame
 from cardwarden.functions.file_names import label_of_name
 from cardwarden.ingest import marks
 from cardwarden.ingest.blacklist import first_listings
-from cardwarden.ingest.transactions import accepted_lines, merge_by_id, rejected_lines, without_id
+from cardwarden.ingest.transactions import (
+    accepted_lines,
+    judged_lines,
+    merge_by_id,
+    rejected_lines,
+    without_id,
+)
 from cardwarden.operators.frames import drop_known, stack
 from cardwarden.operators.skew import spread_join
 from cardwarden.schemas import (
@@ -36,15 +42,18 @@ def stage_files(draft: Draft, kind: FileKind, deliveries: Iterable[Delivery]) ->
 def load_transaction_files(draft: Draft, deliveries: Iterable[Delivery]) -> None:
     """Append transaction files to the facts. A file loaded before has its rows replaced."""
     files = of_kind(TRANSACTION_FILES, deliveries)
-    lines = stage_files(draft, TRANSACTION_FILES, files)
+    lines = read_lines(draft.spark, TRANSACTION_FILES, files)
     store_transactions(draft, lines, replacing=[label_of_name(file.name) for file in files])
 
 
 def store_transactions(draft: Draft, lines: DataFrame, replacing: list[str]) -> None:
-    """Add good lines to the facts and the others to quarantine, and advance the mark.
+    """Stage lines, add the good ones to the facts and the others to quarantine, and move the mark.
 
-    What the deliveries with the labels in ``replacing`` brought earlier is dropped.
+    They are typed once, on their way into staging. What the deliveries with the labels in
+    ``replacing`` brought earlier is dropped.
     """
+    draft.overwrite(TRANSACTION_FILES.staging, judged_lines(lines))
+    lines = draft.read(TRANSACTION_FILES.staging)
     side_by_side(
         draft.spark,
         lambda: draft.replace_partitions(FACT_TRANSACTIONS, accepted_lines(lines), replacing),

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.file_names import file_day
-from cardwarden.functions.parsing import parse_time, trimmed
 from cardwarden.functions.times import day_start
 from cardwarden.functions.versions import change_time
+from cardwarden.ingest.transactions import judged_lines
 
 
 def source_mark(changes: DataFrame) -> datetime | None:
@@ -23,7 +23,7 @@ def terminal_mark(lines: DataFrame) -> datetime | None:
 
 def transaction_mark(lines: DataFrame) -> datetime | None:
     """The midnight before the latest readable date, also on a line rejected for its amount."""
-    return _latest(lines, day_start(parse_time(trimmed("trans_date"))))
+    return _latest(judged_lines(lines), day_start("typed_date"))
 
 
 def blacklist_mark(stored: DataFrame) -> datetime | None:

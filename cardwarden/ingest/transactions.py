@@ -1,7 +1,8 @@
 """Turning delivered transaction lines into facts.
 
-A line is rejected only if its date or amount is there but can't be typed. Missing values, late
-lines and repeats are all accepted, so accepted and rejected lines together make up the input.
+A line is rejected only if it doesn't split into its fields, or if its date or amount is there but
+can't be typed. Missing values, late lines and repeats are all accepted, and accepted and rejected
+lines together make up the input.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,43 +11,51 @@ from pyspark.sql import functions as F
 from cardwarden.functions.file_names import file_day
 from cardwarden.functions.parsing import is_amount, parse_amount, parse_time, trimmed
 from cardwarden.operators.frames import greatest_per_key, stack
-from cardwarden.schemas import FACT_TRANSACTIONS, OPERATIONS, QUARANTINE, TRANSACTION_FILES
+from cardwarden.schemas import FACT_TRANSACTIONS, OPERATIONS, QUARANTINE, TRANSACTION_FILES, UNSPLIT
 
 # Why a row is in quarantine.
+BAD_LINE = "bad_line"
 BAD_DATE = "bad_date"
 BAD_AMOUNT = "bad_amount"
 AMOUNT_OVERFLOW = "amount_overflow"
 NO_ID = "no_id"
 
 
-def rejection_reason() -> Column:
-    """The first rule that a delivered line breaks; null for a good line."""
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Lines as they are staged: with ``typed_date``, ``typed_amt``, and the first rule broken.
+
+    ``reason`` is null for a good line. Lines that have been judged are not parsed again.
+    """
+    if "reason" in lines.columns:
+        return lines
+    if UNSPLIT not in lines.columns:
+        lines = lines.withColumn(UNSPLIT, F.lit(None).cast("string"))
     time, amount = trimmed("trans_date"), trimmed("amt")
-    return (
-        F.when(time.isNotNull() & parse_time(time).isNull(), BAD_DATE)
-        .when(~is_amount(amount), BAD_AMOUNT)
-        .when(amount.isNotNull() & parse_amount(amount).isNull(), AMOUNT_OVERFLOW)
+    typed = lines.withColumns({"typed_date": parse_time(time), "typed_amt": parse_amount(amount)})
+    amount_fault = F.when(is_amount(amount), AMOUNT_OVERFLOW).otherwise(BAD_AMOUNT)
+    reason = (
+        F.when(F.isnotnull(UNSPLIT), BAD_LINE)
+        .when(time.isNotNull() & F.isnull("typed_date"), BAD_DATE)
+        .when(amount.isNotNull() & F.isnull("typed_amt"), amount_fault)
     )
+    return typed.withColumn("reason", reason)
 
 
 def typed_fields() -> dict[str, Column]:
-    """Every field of a delivered line trimmed, with the date and the amount typed."""
+    """Every field of a judged line trimmed, with the date and the amount typed."""
     fields = {name: trimmed(name) for name in TRANSACTION_FILES.fields}
-    return fields | {
-        "trans_date": parse_time(fields["trans_date"]),
-        "amt": parse_amount(fields["amt"]),
-    }
+    return fields | {"trans_date": F.col("typed_date"), "amt": F.col("typed_amt")}
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """The good lines as facts, each with its file name and line number."""
-    good = lines.where(rejection_reason().isNull())
+    good = judged_lines(lines).where(F.isnull("reason"))
     return good.withColumns(typed_fields()).select(*FACT_TRANSACTIONS.columns)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The other lines exactly as delivered, each with its ``reason``."""
-    return lines.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
+    return judged_lines(lines).where(F.isnotnull("reason")).select(*QUARANTINE.columns)
 
 
 def merge_by_id(stored: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -66,4 +75,5 @@ def without_id(facts: DataFrame) -> DataFrame:
     """Facts that can't be merged by id, as quarantine rows."""
     as_text = {name: F.col(name).cast("string") for name in TRANSACTION_FILES.fields}
     unidentified = facts.where(F.col("trans_id").isNull()).withColumns(as_text)
-    return unidentified.withColumn("reason", F.lit(NO_ID)).select(*QUARANTINE.columns)
+    why = {"reason": F.lit(NO_ID), UNSPLIT: F.lit(None).cast("string")}
+    return unidentified.withColumns(why).select(*QUARANTINE.columns)

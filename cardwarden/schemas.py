@@ -29,6 +29,9 @@ REJECT = "REJECT"
 WITHDRAW = "WITHDRAW"
 DEPOSIT = "DEPOSIT"
 
+# The column that keeps a delivered line whole if it doesn't split into its fields.
+UNSPLIT = "unsplit_line"
+
 AMOUNT_TYPE = "decimal(11,2)"
 TOTAL_TYPE = "decimal(21,2)"
 
@@ -113,7 +116,9 @@ FACT_BLACKLIST = Table(
     "fact_passport_blacklist", "passport_num string, entry_dt timestamp_ntz, file_day date"
 )
 QUARANTINE = Table(
-    "quarantine_transactions", f"{_LINE}, {_TRANSACTION_TEXT}, reason string", (BY_DELIVERY,)
+    "quarantine_transactions",
+    f"{_LINE}, {_TRANSACTION_TEXT}, reason string, {UNSPLIT} string",
+    (BY_DELIVERY,),
 )
 META_LOADING = Table("meta_loading", "tablename string, dbname string, last_update timestamp_ntz")
 
@@ -128,17 +133,29 @@ REP_FRAUD_DETAIL = Table(
     f"trans_id string, terminal string, amt {AMOUNT_TYPE}, {REP_FRAUD.schema}",
     REP_FRAUD.partitions,
 )
+ALERT_VERDICTS = Table(
+    "alert_verdicts", "verdict_id bigint, trans_id string, verdict string, decided_at timestamp_ntz"
+)
 
 
 @dataclass(frozen=True)
 class FileKind:
-    """A kind of daily file: how its name starts, its fields and their declared widths."""
+    """A kind of daily file: how its name starts, its fields and their declared widths.
+
+    ``is_sheet`` says that it is exported from a spreadsheet.
+    """
 
     name: str
     prefix: str
     raw: Table
     staging: Table
     widths: tuple[int, ...]
+    is_sheet: bool
+
+    @property
+    def corrected(self) -> Table:
+        """The lines of files that were delivered again after they had been loaded."""
+        return Table(self.raw.name.replace("raw_", "corrected_"), self.raw.schema)
 
     @property
     def fields(self) -> list[str]:
@@ -150,8 +167,12 @@ TRANSACTION_FILES = FileKind(
     name="transactions",
     prefix="transaction",
     raw=Table("raw_transactions", f"{_LINE}, {_TRANSACTION_TEXT}"),
-    staging=Table("stg_transactions", f"{_LINE}, {_TRANSACTION_TEXT}"),
+    staging=Table(
+        "stg_transactions",
+        f"{QUARANTINE.schema}, typed_date timestamp_ntz, typed_amt {AMOUNT_TYPE}",
+    ),
     widths=(15, 20, 20, 20, 10, 10, 10),
+    is_sheet=False,
 )
 TERMINAL_FILES = FileKind(
     name="terminals",
@@ -159,6 +180,7 @@ TERMINAL_FILES = FileKind(
     raw=Table("raw_terminals", f"{_LINE}, {_TERMINAL}"),
     staging=Table("stg_terminals", f"{_LINE}, {_TERMINAL}"),
     widths=(10, 5, 50, 100),
+    is_sheet=True,
 )
 BLACKLIST_FILES = FileKind(
     name="passport_blacklist",
@@ -166,6 +188,7 @@ BLACKLIST_FILES = FileKind(
     raw=Table("raw_blacklist", f"{_LINE}, {_BLACKLIST_TEXT}"),
     staging=Table("stg_passport_blacklist", f"{_LINE}, {_BLACKLIST_TEXT}"),
     widths=(20, 15),
+    is_sheet=True,
 )
 FILE_KINDS = (TRANSACTION_FILES, TERMINAL_FILES, BLACKLIST_FILES)
 
@@ -225,4 +248,6 @@ STAGING_TABLES = (
     *(kind.staging for kind in FILE_KINDS),
     *(dimension.key_snapshot for dimension in DIMENSIONS),
 )
-WAREHOUSE_TABLES = (*STAGING_TABLES, *MARKED_TABLES, QUARANTINE, META_LOADING, REP_FRAUD)
+# What analysts query, and everything that a warehouse starts with.
+PUBLISHED_TABLES = (*MARKED_TABLES, META_LOADING, REP_FRAUD)
+WAREHOUSE_TABLES = (*STAGING_TABLES, *PUBLISHED_TABLES, QUARANTINE)

@@ -1,8 +1,11 @@
 """Semicolon-separated files with a header, read as text with each line's file and number.
 
-A *single file* is what a sender delivers. Spark splits it over tasks, and the lines are numbered
-here. *Parts* are what Spark writes when lines that are already in a table become a delivery;
-they carry their file name and line number along, and keep every value exactly.
+A *single file* is what a sender delivers. Spark splits it over tasks, and its lines are numbered
+and cut into fields here. Nothing is dropped on the way: a line that doesn't split into the header's
+fields is kept whole as ``unsplit_line``, or has its file refused.
+
+*Parts* are what Spark writes when lines that are already in a table become a delivery; they carry
+their file name and line number along, and keep every value exactly.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,40 +14,51 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from cardwarden.operators.running import order_groups
 from cardwarden.operators.skew import spread_join
-from cardwarden.schemas import FileKind
+from cardwarden.schemas import UNSPLIT, FileKind
 from cardwarden.sources.scratch import materialize
 
 SEPARATOR = ";"
-FIRST_DATA_LINE = 2
+# The columns with which parts say where each line came from.
+ORIGIN = ("file_name", "line_no")
+# A sheet's row that spans more lines than this is taken for a quote that was never closed.
+MAX_LINES_PER_ROW = 1000
 
 # Other names under which senders deliver a field.
 HEADER_ALIASES = {"date": "entry_dt", "passport": "passport_num"}
 
 _FORMAT = {
     "sep": SEPARATOR,
-    "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A field is quoted, with its own quotes doubled, or else free of separators and line breaks.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^;\n]*+)'
+# A line whose first field only closes a quote is the rest of a row that was broken before.
+_LINE_START = r'\A(?![^";]++"(?:;|\z))'
 # In parts, null is the noncharacter U+FFFF, which keeps it apart from empty text; text that starts
 # with that character gets another in front. Values may hold line breaks, so a part can't be split
 # and its size is limited instead.
 _NULL = "\uffff"
-_PART_FORMAT = {**_FORMAT, "nullValue": _NULL, "lineSep": "\n", "escape": "\\"}
+_PART_FORMAT = {**_FORMAT, "header": True, "nullValue": _NULL, "lineSep": "\n", "escape": "\\"}
 _LINES_PER_PART = 1_000_000
 
 # How a zip archive, and so an .xlsx workbook, begins.
 _ZIP_SIGNATURE = "PK\x03\x04"
 
 
-class UnreadableHeader(ValueError):
+class UnreadableFile(ValueError):
+    """A file can't be read without losing or inventing values."""
+
+
+class UnreadableHeader(UnreadableFile):
     """A file's header fits its kind neither by name nor by position."""
 
 
-def bind_header(kind: FileKind, header: Sequence[str]) -> tuple[str, ...]:
-    """The field that each column of a file holds.
+def bind_header(kind: FileKind, header: Sequence[str], also: Sequence[str] = ()) -> tuple[str, ...]:
+    """The field that each column of a file holds, of the kind's fields and those in ``also``.
 
     Columns are bound by name, in any order, and extra ones are ignored. A header with names of
     its own is bound by position, provided that no known name says otherwise.
@@ -53,54 +67,58 @@ def bind_header(kind: FileKind, header: Sequence[str]) -> tuple[str, ...]:
         raise UnreadableHeader(f"a {kind.name} file is a workbook; deliver its sheet as text")
     cleaned = (name.strip('\ufeff" ').lower() for name in header)
     names = [HEADER_ALIASES.get(name, name) for name in cleaned]
-    if all(names.count(field) == 1 for field in kind.fields):
+    fields = [*also, *kind.fields]
+    if all(names.count(field) == 1 for field in fields):
         return tuple(
-            name if name in kind.fields else f"_unused_{place}" for place, name in enumerate(names)
+            name if name in fields else f"_unused_{place}" for place, name in enumerate(names)
         )
-    if len(names) == len(kind.fields) and all(
-        name == field or name not in kind.fields for name, field in zip(names, kind.fields)
+    if len(names) == len(fields) and all(
+        name == field or name not in fields for name, field in zip(names, fields)
     ):
-        return tuple(kind.fields)
-    raise UnreadableHeader(f"{kind.name} files need the columns {kind.fields}, not {names}")
+        return tuple(fields)
+    raise UnreadableHeader(f"{kind.name} files need the columns {fields}, not {names}")
 
 
-def scan_files(
-    reader: DataFrameReader | DataStreamReader,
-    kind: FileKind,
-    paths: str | list[str],
-    columns: Sequence[str],
-) -> DataFrame:
-    """Lines of single files that have these columns, ready for :func:`number_lines`."""
-    schema = ", ".join(f"{name} string" for name in columns)
+def scan_files(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """The uncut lines of single files, ready for :func:`split_lines`."""
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     block = F.col("_metadata.file_block_start")
-    lines = reader.schema(schema).options(**_FORMAT).csv(paths)
-    return lines.select(name.alias("file_name"), block.alias("_block"), *kind.fields)
+    lines = reader.format("text").load(paths)
+    return lines.select(name, block, "value").toDF("file_name", "_block", "_text")
 
 
-def number_lines(scanned: DataFrame, kind: FileKind) -> DataFrame:
-    """Number the lines of split files: count each block, then add up the blocks before it.
+def split_lines(scanned: DataFrame, kind: FileKind, columns: Sequence[str]) -> DataFrame:
+    """Number the lines of files with these columns, and cut all but header and blanks into fields.
 
-    The header is line 1, and blank lines are not counted.
+    A line of a text file must have exactly the header's fields; else they are null and it is kept
+    as ``unsplit_line``. A sheet's row may end early and have line breaks inside quotes. Leaving out
+    one of its rows would delete what it lists, so any other flaw has the whole file refused.
     """
-    lines = materialize(scanned.withColumn("_serial", F.monotonically_increasing_id()))
-    blocks = lines.groupBy("file_name", "_block").agg(
-        F.min("_serial").alias("_first"), F.count("*").alias("_lines")
-    )
-    through_block = F.sum("_lines").over(Window.partitionBy("file_name").orderBy("_block"))
-    shift = FIRST_DATA_LINE + through_block - F.col("_lines") - F.col("_first")
-    shifts = materialize(blocks.select("file_name", "_block", shift.alias("_shift")))
-    numbered = spread_join(lines, shifts, ["file_name", "_block"])
-    line_no = F.col("_serial") + F.col("_shift")
-    return numbered.withColumn("line_no", line_no).select(*kind.raw.columns)
+    lines = _numbered(scanned)
+    rows = _joined_across_breaks(lines) if kind.is_sheet else lines
+    text, last = F.col("_text"), len(columns) - 1
+    separators = f"{0 if kind.is_sheet else last},{last}"
+    splits = text.rlike(rf"{_LINE_START}{_FIELD}(?:;{_FIELD}){{{separators}}}\z")
+    fields = F.from_csv(F.when(splits, text), _as_text(columns), _FORMAT).alias("_fields")
+    data = rows.where((F.col("line_no") > 1) & (F.trim(text) != ""))
+    split = data.select(*ORIGIN, fields, F.when(~splits, text).alias(UNSPLIT))
+    split = split.select(*ORIGIN, *(f"_fields.{name}" for name in kind.fields), UNSPLIT)
+    if not kind.is_sheet:
+        return split
+    _refuse_any(data.where(~splits), f"doesn't split into {len(columns)} fields")
+    return split.drop(UNSPLIT)
 
 
 def scan_parts(
-    reader: DataFrameReader | DataStreamReader, kind: FileKind, paths: str | list[str]
+    reader: DataFrameReader | DataStreamReader,
+    kind: FileKind,
+    paths: str | list[str],
+    columns: Sequence[str],
 ) -> DataFrame:
-    """Lines of parts. A part whose header names other columns fails the job."""
-    options = {**_PART_FORMAT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    lines = reader.schema(kind.raw.schema).options(**options).csv(paths)
+    """Lines of parts that have these columns. A line with other fields fails the job."""
+    options = {**_PART_FORMAT, "multiLine": True, "mode": "FAILFAST"}
+    lines = reader.schema(_as_text(columns)).options(**options).csv(paths)
+    lines = lines.withColumn("line_no", F.col("line_no").cast("bigint")).select(kind.raw.columns)
     return _where_like_null(lines, kind, lambda text: F.substr(text, F.lit(2)))
 
 
@@ -111,6 +129,46 @@ def write_parts(lines: DataFrame, kind: FileKind, path: str, folder_column: str)
     writer.partitionBy(folder_column).csv(path)
 
 
+def _as_text(columns: Sequence[str]) -> str:
+    return ", ".join(f"{name} string" for name in columns)
+
+
+def _numbered(scanned: DataFrame) -> DataFrame:
+    """Number the lines of split files from 1: count each block, then add up those before it."""
+    lines = scanned.select("file_name", "_block", "_text")
+    lines = materialize(lines.withColumn("_serial", F.monotonically_increasing_id()))
+    blocks = lines.groupBy("file_name", "_block").agg(
+        F.min("_serial").alias("_first"), F.count("*").alias("_lines")
+    )
+    through_block = F.sum("_lines").over(Window.partitionBy("file_name").orderBy("_block"))
+    shift = 1 + through_block - F.col("_lines") - F.col("_first")
+    shifts = materialize(blocks.select("file_name", "_block", shift.alias("_shift")))
+    numbered = spread_join(lines, shifts, ["file_name", "_block"])
+    return numbered.selectExpr("file_name", "_serial + _shift AS line_no", "_text")
+
+
+def _joined_across_breaks(lines: DataFrame) -> DataFrame:
+    """Rows, each numbered by its first line: a line after an odd number of quotes continues one."""
+    text = F.col("_text")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    if lines.where(quotes % 2 == 1).isEmpty():
+        return lines
+    own_start = F.when(F.coalesce("_quotes", F.lit(0)) % 2 == 0, F.col("line_no"))
+    in_order = order_groups(lines, ["file_name"], ["line_no"]).with_earlier(F.sum, _quotes=quotes)
+    placed = in_order.with_earlier(F.max, _start=own_start).rows
+    first_line = F.coalesce(own_start, "_start").alias("line_no")
+    piece = F.struct("line_no", "_text").alias("_piece")
+    rows = materialize(placed.select("file_name", first_line, piece)).groupBy(*ORIGIN)
+    _refuse_any(rows.count().where(F.col("count") > MAX_LINES_PER_ROW), "leaves a quote open")
+    whole = F.array_join(F.sort_array(F.collect_list("_piece"))["_text"], "\n")
+    return materialize(rows.agg(whole.alias("_text")))
+
+
+def _refuse_any(flawed: DataFrame, flaw: str) -> None:
+    if first := flawed.select(*ORIGIN).orderBy(*ORIGIN).first():
+        raise UnreadableFile(f"line {first.line_no} of {first.file_name} {flaw}")
+
+
 def _where_like_null(
     lines: DataFrame, kind: FileKind, change: Callable[[Column], Column]
 ) -> DataFrame:

@@ -73,12 +73,12 @@ class Folder:
         if not self._fs.rename(self._at(name), destination):
             raise OSError(f"could not move {self / name} to {target}")
 
-    def first_line(self, name: str) -> str:
-        """The first line of a UTF-8 file; empty for an empty file."""
+    def first_line(self, name: str) -> str | None:
+        """The first line of a UTF-8 file; ``None`` for an empty file."""
         io = self.spark._jvm.java.io
         stream = io.InputStreamReader(self._fs.open(self._at(name)), "UTF-8")
         with closing(io.BufferedReader(stream)) as reader:
-            return reader.readLine() or ""
+            return reader.readLine()
 
     def create(self, name: str, text: str) -> None:
         """Write a new small file that appears whole or not at all."""

@@ -47,6 +47,16 @@ class Delivery:
     def day(self) -> date | None:
         return day_in_name(self.name)
 
+    def columns(self) -> tuple[str, ...]:
+        """The field that each of its columns holds, by its header; none if it has no line."""
+        name, is_folder = self.entry
+        files = [f"{name}/{part}" for part, _ in self.folder.entries(name)] if is_folder else [name]
+        header = self.folder.first_line(files[0]) if files else None
+        if header is None:
+            return ()
+        origin = delimited.ORIGIN if is_folder else ()
+        return delimited.bind_header(self.kind, header.split(delimited.SEPARATOR), origin)
+
     def move_to(self, target: Folder, suffix: str = "") -> None:
         self.folder.move(self.entry.name, target / (self.entry.name + suffix))
 
@@ -101,8 +111,8 @@ class Inbox:
             for delivery in of_kind(kind, self.waiting())
             if delivery.entry.is_folder or delivery.name.endswith(_WATCHED_SUFFIXES)
         ]
-        for columns, paths in _single_files_by_columns(kind, found):
-            if list(columns) != kind.fields:
+        for columns, paths in _by_columns(found).items():
+            if list(columns) not in (kind.fields, kind.raw.columns):
                 raise delimited.UnreadableHeader(f"{paths} need the columns {kind.fields} in order")
         return found
 
@@ -118,9 +128,9 @@ class Inbox:
             )
 
         single_names = f"{kind.prefix}*{{{','.join(_WATCHED_SUFFIXES)}}}"
-        single = delimited.scan_files(reader(single_names), kind, pattern, kind.fields)
-        parts = delimited.scan_parts(reader("part-*"), kind, pattern).where(~is_backup)
-        return stack([parts, single])
+        single = delimited.scan_files(reader(single_names), pattern)
+        parts = delimited.scan_parts(reader("part-*"), kind, pattern, kind.raw.columns)
+        return stack([parts.where(~is_backup), single])
 
 
 def trial_inbox(spark: SparkSession, lines: Mapping[FileKind, DataFrame]) -> Inbox:
@@ -134,22 +144,22 @@ def watched_lines(batch: DataFrame, kind: FileKind) -> DataFrame:
     """One batch of :meth:`Inbox.watch`, with all its lines numbered."""
     single = batch.where(F.col("_block").isNotNull())
     parts = batch.where(F.col("_block").isNull()).select(*kind.raw.columns)
-    return parts if single.isEmpty() else stack([parts, delimited.number_lines(single, kind)])
+    if single.isEmpty():
+        return parts
+    return stack([parts, delimited.split_lines(single, kind, kind.fields)])
 
 
 def read_lines(spark: SparkSession, kind: FileKind, deliveries: Iterable[Delivery]) -> DataFrame:
     """The lines of those deliveries that are of this kind, with every field as text."""
-    deliveries = of_kind(kind, deliveries)
-    frames = []
-    if parts := [delivery.path for delivery in deliveries if delivery.entry.is_folder]:
-        frames.append(delimited.scan_parts(spark.read, kind, parts))
-    if by_columns := _single_files_by_columns(kind, deliveries):
-        scans = (
-            delimited.scan_files(spark.read, kind, paths, columns) for columns, paths in by_columns
-        )
-        as_delivered = F.regexp_replace("file_name", rf"\{BACKUP_SUFFIX}$", "")
-        numbered = delimited.number_lines(stack(scans), kind)
-        frames.append(numbered.withColumn("file_name", as_delivered))
+    as_delivered = F.regexp_replace("file_name", rf"\{BACKUP_SUFFIX}$", "")
+
+    def read(columns: Sequence[str], paths: list[str]) -> DataFrame:
+        if set(delimited.ORIGIN) <= set(columns):
+            return delimited.scan_parts(spark.read, kind, paths, columns)
+        lines = delimited.split_lines(delimited.scan_files(spark.read, paths), kind, columns)
+        return lines.withColumn("file_name", as_delivered)
+
+    frames = [read(*scan) for scan in _by_columns(of_kind(kind, deliveries)).items()]
     return stack(frames or [literal_rows(spark, [], kind.raw.schema)])
 
 
@@ -158,17 +168,13 @@ def of_kind(kind: FileKind, deliveries: Iterable[Delivery]) -> list[Delivery]:
     return [delivery for delivery in deliveries if delivery.kind == kind]
 
 
-def _single_files_by_columns(
-    kind: FileKind, deliveries: Sequence[Delivery]
-) -> list[tuple[tuple[str, ...], list[str]]]:
-    """Files with the same header are read in one scan. A file without any line is skipped."""
+def _by_columns(deliveries: Iterable[Delivery]) -> dict[tuple[str, ...], list[str]]:
+    """Deliveries with the same header are read in one scan. One without any line is skipped."""
     paths = defaultdict(list)
     for delivery in deliveries:
-        header = not delivery.entry.is_folder and delivery.folder.first_line(delivery.entry.name)
-        if header:
-            columns = delimited.bind_header(kind, header.split(delimited.SEPARATOR))
+        if columns := delivery.columns():
             paths[columns].append(delivery.path)
-    return list(paths.items())
+    return paths
 
 
 def _deliveries(folder: Folder) -> list[Delivery]:

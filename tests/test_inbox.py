@@ -17,11 +17,14 @@ from cardwarden.schemas import (
     FACT_BLACKLIST,
     FACT_TRANSACTIONS,
     QUARANTINE,
+    TERMINAL_FILES,
     TRANSACTION_FILES,
+    UNSPLIT,
 )
-from cardwarden.sources.delimited import UnreadableHeader
+from cardwarden.sources.delimited import MAX_LINES_PER_ROW, UnreadableFile, UnreadableHeader
 from cardwarden.sources.inbox import Inbox, read_lines, trial_inbox
 from cardwarden.sources.warehouse import Warehouse
+from cardwarden.streaming.loads import load_arrived_files
 from tests.support.comparison import assert_rows
 from tests.support.small_bank import DAY, at, deliver, frame, line, operation
 
@@ -32,6 +35,11 @@ def blacklist_lines(spark, folder):
     return read_lines(spark, BLACKLIST_FILES, Inbox(spark, folder).waiting())
 
 
+def terminal_lines(spark, folder):
+    lines = read_lines(spark, TERMINAL_FILES, Inbox(spark, folder).waiting())
+    return lines.select("line_no", "terminal_id", "terminal_address")
+
+
 def test_deliveries_are_found_by_prefix_and_backups_are_not(spark, tmp_path):
     names = ["transaction_01032024.csv", "terminals.txt", "terminals_1.txt.backup", "notes.txt"]
     for name in names:
@@ -61,7 +69,7 @@ def test_columns_are_bound_by_name_alias_or_else_position(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("header", ["passport_num;when", "one", "date;date;passport"])
+@pytest.mark.parametrize("header", ["passport_num;when", "one", "", "date;date;passport"])
 def test_a_header_that_could_be_misread_is_refused(spark, tmp_path, header):
     (tmp_path / "passport_blacklist.txt").write_text(f"{header}\na;b\n")
     with pytest.raises(UnreadableHeader, match="passport_blacklist"):
@@ -83,6 +91,53 @@ def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path):
     assert_rows(lines, [(number, str(number)) for number in range(2, 3000)])
 
 
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_cells_with_line_breaks_are_read_whole_also_across_blocks(request, session, tmp_path):
+    given = request.getfixturevalue(session)
+    session, setting = given.newSession(), "spark.sql.autoBroadcastJoinThreshold"
+    session.conf.set(setting, given.conf.get(setting))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    rows = [f't{n};POS;North;"{n} Main St\n\n""B""; floor 2"' for n in range(200)]
+    deliver(tmp_path, DAY, terminals=[*rows, 'last;POS;South;at the "Mill"'])
+    expected = [(2 + 3 * n, f"t{n}", f'{n} Main St\n\n"B"; floor 2') for n in range(200)]
+    assert_rows(terminal_lines(session, tmp_path), [*expected, (602, "last", 'at the "Mill"')])
+
+
+@pytest.mark.parametrize(
+    "flawed, following",
+    [("t2;POS;South;2 Main St; hall B", 1), ('t2;POS;South;"2 St', 1), ('"t2', MAX_LINES_PER_ROW)],
+)
+def test_a_sheet_with_a_surplus_cell_or_open_quote_is_refused(spark, tmp_path, flawed, following):
+    deliver(tmp_path, DAY, terminals=["t1;POS;North;x", flawed, *["t3;POS;North;y"] * following])
+    with pytest.raises(UnreadableFile, match="line 3 of terminals_26022024.txt"):
+        terminal_lines(spark, tmp_path)
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_transaction_lines_that_do_not_split_are_quarantined_whole(spark, tmp_path, streamed):
+    flawed = [line("a", "10:00", amt="12;50"), '"' + line("b", "10:00"), "c;cut", '"d']
+    flawed += [line('e"', "10:00"), line("f", "10:00") + ";"]
+    good = [line('"g;""h"', "10:00"), "", line("i", "10:00", terminal='5" wide')]
+    deliver(tmp_path / "inbox", DAY, transactions=flawed + good)
+    inbox, warehouse = Inbox(spark, tmp_path / "inbox"), Warehouse(spark, tmp_path / "warehouse")
+    if streamed:
+        load_arrived_files(inbox, warehouse)
+    tables = warehouse.draft()
+    if not streamed:
+        load_transaction_files(tables, inbox.waiting())
+    quarantined = tables.read(QUARANTINE).select("line_no", UNSPLIT, "reason")
+    assert_rows(quarantined, [(*numbered, "bad_line") for numbered in enumerate(flawed, start=2)])
+    stored = tables.read(FACT_TRANSACTIONS).select("line_no", "trans_id", "terminal")
+    assert_rows(stored, [(8, 'g;"h', "north"), (10, "i", '5" wide')])
+
+
+def test_the_columns_of_parts_are_bound_by_name_too(spark, tmp_path):
+    (tmp_path / "passport_blacklist_x").mkdir()
+    text = "passport_num;line_no;note;date;file_name\nP1;7;unused;then;sent.txt\n"
+    (tmp_path / "passport_blacklist_x" / "part-0.csv").write_text(text)
+    assert_rows(blacklist_lines(spark, tmp_path), [("sent.txt", 7, "then", "P1")])
+
+
 def test_landed_lines_read_back_exactly(spark):
     texts = ["".join(letters) for size in range(5) for letters in product(AWKWARD, repeat=size)]
     values = [(None, None), *zip([None, *texts], [*texts, None])]

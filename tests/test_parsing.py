@@ -103,4 +103,5 @@ def test_lines_are_either_accepted_or_rejected_with_the_first_reason(spark):
         [(0, "id", datetime(2024, 2, 27, 10), Decimal("1.5"), None), (1, "id", None, None, None)],
     )
     reasons = ["bad_date", "bad_amount", "amount_overflow"]
-    assert_rows(rejected_lines(lines), [(*row, reason) for row, reason in zip(rows[2:], reasons)])
+    rejected = [(*row, reason, None) for row, reason in zip(rows[2:], reasons)]
+    assert_rows(rejected_lines(lines), rejected)
