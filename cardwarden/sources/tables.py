@@ -15,6 +15,7 @@ from cardwarden.schemas import (
     FIRST_MARK,
     META_LOADING,
     OPERATIONS,
+    PUBLISHED_TABLES,
     Dimension,
     Table,
 )
@@ -35,8 +36,12 @@ class Location:
 
     def outermost(self) -> "Location":
         """The same rows by their outermost partitions, which are fewer paths to list."""
-        outer = {"/".join(folder.split("/")[:3]) for folder in self.folders}
-        return Location(tuple(sorted(outer)), self.export)
+        return Location(tuple(sorted(set(map(outermost, self.folders)))), self.export)
+
+
+def outermost(folder: str) -> str:
+    """The path of a folder's outermost partition."""
+    return "/".join(folder.split("/")[:3])
 
 
 class Mark(NamedTuple):
@@ -112,6 +117,11 @@ class Tables:
     def histories(self) -> Histories:
         return Histories(*(self.read(dimension.history) for dimension in DIMENSIONS))
 
+    def register_views(self) -> None:
+        """Let the session's SQL name the published tables. All views show this one state."""
+        for table in filter(self.has, PUBLISHED_TABLES):
+            self.read(table).createOrReplaceTempView(table.name)
+
     def source(self, dimension: Dimension) -> DataFrame:
         """A source table under the warehouse's column names."""
         return self.read(dimension.source).toDF(*dimension.staging.columns)

@@ -10,14 +10,16 @@ earlier release stays readable. ::
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from dataclasses import asdict
 from datetime import date, datetime
+from hashlib import sha256
 from itertools import islice
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +27,7 @@ from cardwarden.operators.frames import literal_rows, stack
 from cardwarden.schemas import BY_DELIVERY, FIRST_MARK, META_LOADING, WAREHOUSE_TABLES, Table
 from cardwarden.sources.files import Folder
 from cardwarden.sources.scratch import scratch_path
-from cardwarden.sources.tables import Location, Mark, Tables, open_exports
+from cardwarden.sources.tables import Location, Mark, Tables, open_exports, outermost
 
 DATABASE_NAME = "dwh"
 
@@ -58,10 +60,10 @@ class Release(Tables):
         self.notes = dict(notes or {})
         self.origin = origin or {}
 
-    def stored_days(self, table: Table) -> list[date]:
-        """The days that have a folder, in a table whose outermost partition is the day."""
-        folders = self.location(table).folders
-        return sorted({date.fromisoformat(_outer_partition(folder)) for folder in folders})
+    def stored_days(self, table: Table, min_folders: int = 1) -> list[date]:
+        """The days that have so many folders, in a table whose outermost partition is the day."""
+        days = Counter(map(_outer_partition, self.location(table).folders))
+        return sorted(date.fromisoformat(day) for day in days if days[day] >= min_folders)
 
     def read_apart_from(self, other: "Release", table: Table) -> DataFrame:
         """The table's rows in files that ``other`` doesn't share, which hold every difference."""
@@ -70,6 +72,10 @@ class Release(Tables):
         export = None if own.export == theirs.export else own.export
         return self.read_from(Location(folders, export).outermost(), table)
 
+    def version_of(self, *tables: Table) -> str:
+        """A digest that changes whenever one of the tables does, to note beside derived rows."""
+        return sha256(repr([self.location(table) for table in tables]).encode()).hexdigest()
+
     def draft(self) -> "Draft":
         """Start the next release from this one."""
         return Draft(self)
@@ -115,6 +121,23 @@ class Draft(Release):
         kept = tuple(path for path in location.folders if _outer_partition(path) not in dropped)
         self.locations[table.name] = Location(kept + self._write(table, rows), export)
 
+    def move_rows(self, table: Table, where: Column, target: Table) -> None:
+        """Move the rows of a partitioned table that meet ``where`` to the end of ``target``.
+
+        Only the outermost partitions that hold such rows are rewritten, or the export if it does.
+        """
+        location, moving = self.location(table), self.read(table, where)
+        partition = F.regexp_extract(F.input_file_name(), f"{table.name}/write=[^/]+/[^/]+", 0)
+        holders = {path for (path,) in moving.select(partition).distinct().collect()}
+        if not holders:
+            return
+        self.append(target, moving)
+        touched = Location(tuple(holders - {""}), location.export if "" in holders else None)
+        staying = self.read_from(touched, table, ~where.eqNullSafe(True))
+        kept = tuple(path for path in location.folders if outermost(path) not in holders)
+        export = None if touched.export else location.export
+        self.locations[table.name] = Location(kept + self._write(table, staying), export)
+
     def restore(self, table: Table, earlier: Release) -> None:
         """Put a table, and its mark, back to how they were in an earlier release."""
         self.locations[table.name] = earlier.location(table)
@@ -130,17 +153,15 @@ class Draft(Release):
         """Make all written tables, the marks and the notes visible, in one step.
 
         What other jobs have published meanwhile is kept, so streams and the daily run can share
-        a warehouse. Only a table or note that both have changed is a conflict.
+        a warehouse. Only a table, mark or note that both have changed is a conflict.
         """
-        if self._new_marks and self.marks != self.base.marks:
-            rows = [(name, *mark) for name, mark in self.marks.items()]
-            marks = literal_rows(self.spark, rows, META_LOADING.schema)
-            self.overwrite(META_LOADING, marks.coalesce(1))
-            self.known_marks[self.location(META_LOADING)] = self.marks
         while True:
             latest = self.warehouse.current()
             locations = _combined(self.base.locations, self.locations, latest.locations)
             notes = _combined(self.base.notes, self.notes, latest.notes)
+            if self._new_marks and self.marks != self.base.marks:
+                marks = _combined(self.base.marks, self.marks, latest.marks)
+                locations[META_LOADING.name] = self._write_marks(marks)
             with suppress(FileExistsError):
                 return _store(Release(self.warehouse, latest.number + 1, locations, notes, origin))
 
@@ -148,6 +169,13 @@ class Draft(Release):
         old = self.marks.get(table.name, Mark(DATABASE_NAME, FIRST_MARK))
         self._new_marks[table.name] = old._replace(last_update=last_update)
 
+    def _write_marks(self, marks: dict[str, Mark]) -> Location:
+        rows = [(name, *mark) for name, mark in marks.items()]
+        table = literal_rows(self.spark, rows, META_LOADING.schema).coalesce(1)
+        location = Location(self._write(META_LOADING, table))
+        self.known_marks[location] = marks
+        return location
+
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, ...]:
         """Write rows into a new folder; return it, or its innermost partitions."""
         folders = [f"{table.name}/write=r{self.number}-{uuid4().hex}"]

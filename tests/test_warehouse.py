@@ -11,6 +11,7 @@ from cardwarden.functions.file_names import label_of_name
 from cardwarden.functions.times import midnight
 from cardwarden.schemas import (
     FACT_BLACKLIST,
+    FACT_TRANSACTIONS,
     FIRST_MARK,
     META_LOADING,
     QUARANTINE,
@@ -87,6 +88,36 @@ def test_writers_of_different_tables_both_publish(spark, tmp_path):
     assert release.mark(FACT_BLACKLIST) == at("10:00")
 
 
+def test_writers_that_move_different_marks_both_publish(spark, tmp_path):
+    first, second, third = (Warehouse(spark, tmp_path).draft() for _ in range(3))
+    first.advance_mark(FACT_TRANSACTIONS, at("10:00"))
+    second.advance_mark(FACT_BLACKLIST, at("11:00"))
+    third.advance_mark(FACT_BLACKLIST, at("12:00"))
+    first.publish()
+    second.publish()
+    with pytest.raises(ConcurrentPublish, match=FACT_BLACKLIST.name):
+        third.publish()
+    marks = open_tables(spark, tmp_path).read(META_LOADING).drop("dbname")
+    assert_rows(marks, [(FACT_TRANSACTIONS.name, at("10:00")), (FACT_BLACKLIST.name, at("11:00"))])
+
+
+def test_views_show_one_release_and_neither_replaced_nor_unpublished_rows(spark, tmp_path):
+    analyst, warehouse = spark.newSession(), Warehouse(spark, tmp_path)
+
+    def report(time):
+        draft = warehouse.draft()
+        draft.replace_partitions(REP_FRAUD, alerts(spark, time), [DAY])
+        return draft
+
+    report("09:00").publish()
+    report("10:00").publish()
+    pending = report("11:00")
+    open_tables(analyst, tmp_path).register_views()
+    pending.publish()
+    assert_rows(analyst.sql("SELECT event_dt FROM rep_fraud"), [(at("10:00"),)])
+    assert_rows(analyst.sql("SELECT count(phone) FROM dim_clients_hist"), [(0,)])
+
+
 def test_a_day_of_an_adopted_report_is_replaced_and_not_doubled(spark, tmp_path):
     alerts(spark, "02-25 09:00", "09:00").write.parquet(str(tmp_path / "old/rep_fraud.parquet"))
     draft = Warehouse(spark, tmp_path / "new").adopt(open_tables(spark, tmp_path / "old")).draft()
@@ -111,7 +142,7 @@ def test_expired_paths_spare_all_that_kept_releases_read(spark, tmp_path):
 
 def test_partitions_are_replaced_whatever_the_file_is_called(spark, tmp_path):
     def lines(number, *names):
-        return frame(spark, QUARANTINE, [(name, number, *[None] * 8) for name in names])
+        return frame(spark, QUARANTINE, [(name, number, *[None] * 9) for name in names])
 
     names = ["a b+c%41=/*.txt", "файл" * 60, "007", "", "x.backup", "plain.txt"]
     draft = Warehouse(spark, tmp_path).draft()
