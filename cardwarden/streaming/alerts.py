@@ -1,20 +1,26 @@
 """Streaming jobs that apply the fraud rules to operations as they arrive.
 
 Each batch is judged by the histories in the warehouse's current release, so a daily load takes
-effect without a restart.
+effect without a restart. Who held each card when is worked out once for each state of the
+histories and stored; a batch takes from that only the periods of its own cards and days.
 """
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.fraud import rules
 from cardwarden.functions.times import day_stop, moment, seconds
+from cardwarden.functions.versions import overlaps_days
 from cardwarden.ingest.blacklist import blacklist_of
-from cardwarden.operators.frames import greatest_per_key, nulls_last, stack
-from cardwarden.operators.linking import during, link_owners
-from cardwarden.schemas import REP_FRAUD, Table
+from cardwarden.operators.frames import greatest_per_key, narrow_to, nulls_last, stack
+from cardwarden.operators.linking import card_lookup, link_owners
+from cardwarden.operators.skew import Profile
+from cardwarden.schemas import FACT_BLACKLIST, REP_FRAUD, SOURCE_DIMENSIONS, TERMINALS, Table
 from cardwarden.session import side_by_side
 from cardwarden.sources.warehouse import Draft
 from cardwarden.streaming.sink import StreamJob
@@ -25,21 +31,37 @@ DOCUMENT_ALERTS = Table("alerts_documents", f"trans_id string, {REP_FRAUD.schema
 CITY_HOPS = Table("alerts_city_hops", f"{_SIGHTING}, next_dt timestamp_ntz, next_city string")
 OPEN_SIGHTINGS = Table("state_open_sightings", _SIGHTING)
 
+_HELD = "card_num string, effective_from timestamp_ntz, effective_to timestamp_ntz, passport string"
+CARD_PASSPORTS = Table("state_card_passports", _HELD)
+CARD_DOCUMENTS = Table(
+    "state_card_documents",
+    f"{_HELD}, fio string, phone string, blacklisted boolean, passport_valid_to timestamp_ntz, "
+    "valid_to timestamp_ntz",
+)
+
+_OWNER_HISTORIES = [dimension.history for dimension in SOURCE_DIMENSIONS]
 _LAST_HOP_DAY = "city hops through"
 
 
 def document_alerts(facts: DataFrame, blacklist: DataFrame | None = None) -> StreamJob:
     """Rules 1 and 2, in any order of arrival. The list defaults to the warehouse's own.
 
-    A batch is linked only to the few owners whose documents are bad by its last day.
+    A batch is linked only to the few owners whose documents are bad by its last day. A list that
+    is given here is taken to stand still while the job lives.
     """
+    given_list = uuid4().hex
+
+    def people(draft: Draft) -> DataFrame:
+        listed = blacklist_of(draft) if blacklist is None else blacklist
+        return rules.people_periods(draft.histories(), listed)
 
     def store(draft: Draft, batch: DataFrame) -> None:
         first_day, last_day = _day_range(batch)
         if first_day is None:
             return
-        listed = blacklist_of(draft) if blacklist is None else blacklist
-        owners = rules.people_periods(during(draft.histories(), first_day, last_day), listed)
+        listed = draft.version_of(FACT_BLACKLIST) if blacklist is None else given_list
+        _keep_current(draft, CARD_DOCUMENTS, partial(people, draft), listed)
+        owners = _held_in(draft.read(CARD_DOCUMENTS), batch, first_day, last_day)
         suspects = rules.breaking_document_rules(owners.withColumn("report_dt", moment(last_day)))
         events = rules.as_events(link_owners(batch, suspects, *rules.PERSON, *rules.DOCUMENTS))
         draft.append(DOCUMENT_ALERTS, rules.document_alerts(events))
@@ -62,6 +84,20 @@ def _day_range(batch: DataFrame) -> tuple[date | None, date | None]:
     return tuple(batch.agg(F.min(day), F.max(day)).first())
 
 
+def _keep_current(
+    draft: Draft, table: Table, build: Callable[[], DataFrame], also: str = ""
+) -> None:
+    """Build a table anew if the owner histories, or the version ``also``, have changed since."""
+    note, version = f"{table.name} made from", draft.version_of(*_OWNER_HISTORIES) + also
+    if draft.notes.get(note) != version:
+        draft.overwrite(table, build())
+        draft.notes[note] = version
+
+
+def _held_in(periods: DataFrame, batch: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    return narrow_to(periods.where(overlaps_days(first_day, last_day)), batch, ["card_num"])
+
+
 def _store_hops(draft: Draft, batch: DataFrame) -> None:
     first_day, last_day = _day_range(batch)
     if first_day is None:
@@ -69,11 +105,14 @@ def _store_hops(draft: Draft, batch: DataFrame) -> None:
     if (done := draft.notes.get(_LAST_HOP_DAY)) and first_day <= date.fromisoformat(done):
         raise ValueError(f"operations of {first_day} arrived after {done} was finished")
 
-    locate = rules.locator(batch, during(draft.histories(), first_day, last_day))
+    _keep_current(draft, CARD_PASSPORTS, lambda: rules.passport_periods(draft.histories()))
+    owners = _held_in(draft.read(CARD_PASSPORTS), batch, first_day, last_day)
+    terminals = draft.read(TERMINALS.history, overlaps_days(first_day, last_day))
+    locate = rules.locator_by(card_lookup(batch, owners, "passport"), terminals)
     left_open = draft.read(OPEN_SIGHTINGS)
-    hops = rules.city_hops(batch, lambda rows: stack([left_open, locate(rows)]))
+    hops = rules.city_hops(batch, lambda table: stack([left_open, locate(table)]))
     in_final_hour = F.col("trans_date") >= day_stop(last_day) - seconds(rules.HOP_LIMIT)
-    closing = locate(batch.where(in_final_hour)).select(*OPEN_SIGHTINGS.columns)
+    closing = locate(Profile(batch.where(in_final_hour))).select(*OPEN_SIGHTINGS.columns)
     still_open = greatest_per_key(closing, ["passport"], [nulls_last(*rules.SIGHTING)])
     side_by_side(
         draft.spark,

@@ -11,6 +11,7 @@ from cardwarden.operators.frames import drop_known, greatest_per_key, stack
 from cardwarden.schemas import TRANSACTION_FILES, Table
 from cardwarden.sources.inbox import Inbox, watched_lines
 from cardwarden.sources.scratch import materialize
+from cardwarden.sources.tables import Tables
 from cardwarden.sources.warehouse import Draft, Warehouse
 from cardwarden.streaming.sink import StreamJob
 
@@ -30,8 +31,7 @@ def load_arrived_files(inbox: Inbox, warehouse: Warehouse, files_per_batch: int
     kind = TRANSACTION_FILES
 
     def store(draft: Draft, batch: DataFrame) -> None:
-        draft.overwrite(kind.staging, watched_lines(batch, kind))
-        store_transactions(draft, draft.read(kind.staging), replacing=[])
+        store_transactions(draft, watched_lines(batch, kind), replacing=[])
 
     arrived = inbox.watchable(kind)
     StreamJob("transaction_files", inbox.watch(kind, files_per_batch), store).run(warehouse)
@@ -43,14 +43,23 @@ def new_transactions(lines: DataFrame) -> StreamJob:
 
     def store(draft: Draft, batch: DataFrame) -> None:
         candidates = materialize(greatest_per_key(batch, ["trans_id"], ["file_name", "line_no"]))
-        stored = draft.facts(), draft.read(NEW_TRANSACTIONS)
-        seen = stack(rows.select("trans_id") for rows in stored)
-        draft.append(NEW_TRANSACTIONS, drop_known(candidates, seen, ["trans_id"]))
+        draft.append(NEW_TRANSACTIONS, unseen_lines(draft, candidates))
 
     identified = lines.withColumn("trans_id", trimmed("trans_id")).dropna(subset="trans_id")
     return StreamJob("new_transactions", identified, store, (NEW_TRANSACTIONS,))
 
 
+def unseen_lines(tables: Tables, lines: DataFrame) -> DataFrame:
+    """Those of some lines with distinct ids whose id is neither a fact's nor a kept line's.
+
+    The stored ids are never shuffled, and Parquet skips those outside the range of the lines' ids.
+    """
+    least, greatest = lines.agg(F.min("trans_id"), F.max("trans_id")).first()
+    stored = tables.facts(), tables.read(NEW_TRANSACTIONS)
+    seen = stack(rows.select("trans_id") for rows in stored)
+    return drop_known(lines, seen.where(F.col("trans_id").between(least, greatest)), ["trans_id"])
+
+
 def terminal_history(lines: DataFrame) -> StreamJob:
     """Keep the terminal history current. Snapshots must arrive whole and in date order."""
     return StreamJob("terminal_history", lines, merge_terminal_lines)

@@ -27,7 +27,14 @@ from cardwarden.sources.scratch import scratch_path
 from cardwarden.sources.tables import Tables, open_exports
 from cardwarden.sources.warehouse import Release, Warehouse, trial_warehouse
 from cardwarden.streaming import alerts, loads, totals
-from cardwarden.streaming.replay import BATCHES, JobFactory, in_any_order, in_date_order, replay
+from cardwarden.streaming.replay import (
+    BATCHES,
+    JobFactory,
+    in_any_order,
+    in_date_order,
+    in_turns,
+    replay,
+)
 
 
 def stream_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +92,7 @@ def stream_city_hops(spark: SparkSession, folder: str) -> DataFrame:
 def stream_terminal_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Keep hourly totals per terminal, corrected as late rows arrive."""
     release = _replay_facts(open_exports(spark, folder), totals.terminal_hours, OPERATIONS.columns)
-    return release.read(totals.TERMINAL_HOURS)
+    return totals.hourly_totals(release)
 
 
 def stream_card_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,5 +108,4 @@ def _replay_files(exports: Tables, kind: FileKind, job_for: JobFactory) -> Relea
 
 
 def _replay_facts(exports: Tables, job_for: JobFactory, columns: list[str]) -> Release:
-    batch = in_any_order(F.to_date("trans_date"))
-    return replay(exports.facts().select(*columns), batch, job_for, trial_warehouse(exports))
+    return replay(exports.facts().select(*columns), in_turns(), job_for, trial_warehouse(exports))

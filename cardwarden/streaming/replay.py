@@ -40,6 +40,14 @@ def in_any_order(unit: Column) -> Column:
     return F.pmod(F.xxhash64(unit), F.lit(BATCHES))
 
 
+def in_turns(rows: int = 10) -> Column:
+    """Batch numbers that deal out a few stored ``rows`` at a time, in order of arrival.
+
+    Every batch then brings late rows, and repeats of rows that another batch has.
+    """
+    return F.floor(F.monotonically_increasing_id() / rows) % BATCHES
+
+
 def in_date_order(day: Column, days: Sequence[date]) -> Column:
     """Batch numbers that deliver whole days in order, given all the ``days`` that occur."""
     firsts = {days[len(days) * batch // BATCHES] for batch in range(1, BATCHES) if days}

@@ -1,19 +1,23 @@
 """Streaming jobs that keep totals, and correct them however late an operation arrives."""
 
-from datetime import timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import combined_totals, operation_totals
-from cardwarden.functions.times import MINUTE, hour_start, midnight
+from cardwarden.functions.times import MINUTE, calendar_day, hour_start, moment, seconds
 from cardwarden.operators.bursts import to_spans, with_burst_start
-from cardwarden.operators.frames import distinct_days, drop_known, stack
+from cardwarden.operators.frames import distinct_days, drop_known, narrow_to, stack
 from cardwarden.schemas import OPERATIONS, TOTAL_TYPE, Table, by_day
-from cardwarden.sources.warehouse import Draft
+from cardwarden.sources.scratch import materialize
+from cardwarden.sources.tables import Tables
+from cardwarden.sources.warehouse import Draft, Release
 from cardwarden.streaming.sink import StreamJob
 
 SESSION_GAP = 30 * MINUTE
+# A day's hourly totals are folded into one folder once they lie in this many.
+ADDITIONS_PER_FOLD = 16
 
 _TOTALS = f"operations bigint, rejects bigint, amount {TOTAL_TYPE}"
 
@@ -31,49 +35,67 @@ CARD_SESSIONS = Table(
 
 
 def terminal_hours(facts: DataFrame) -> StreamJob:
-    """Hourly totals per terminal. Identical operations count once, also across batches."""
+    """Hourly totals per terminal; read them with :func:`hourly_totals`.
+
+    Identical operations count once, also across batches. A batch appends only what it adds to the
+    totals, and a day is rewritten only when such additions have piled up.
+    """
 
     def store(draft: Draft, batch: DataFrame) -> None:
-        days = distinct_days(batch, F.to_date("trans_date"))
-        counted = draft.read_days(COUNTED_OPERATIONS, days)
-        draft.append(COUNTED_OPERATIONS, drop_known(batch.distinct(), counted, OPERATIONS.columns))
+        batch = materialize(batch.distinct())
+        counted = draft.read_days(COUNTED_OPERATIONS, distinct_days(batch, F.to_date("trans_date")))
+        draft.append(COUNTED_OPERATIONS, drop_known(batch, counted, OPERATIONS.columns))
         fresh = draft.read_apart_from(draft.base, COUNTED_OPERATIONS)
         hour = hour_start("trans_date").alias("hour_start")
-        added = fresh.groupBy("terminal", hour).agg(*operation_totals())
-        both = stack([draft.read_days(TERMINAL_HOURS, days), added])
-        totals = both.groupBy("terminal", "hour_start").agg(*combined_totals())
-        draft.replace_partitions(TERMINAL_HOURS, totals, days)
+        draft.append(TERMINAL_HOURS, fresh.groupBy("terminal", hour).agg(*operation_totals()))
+        if piled_up := draft.stored_days(TERMINAL_HOURS, min_folders=ADDITIONS_PER_FOLD):
+            folded = _added_up(draft.read_days(TERMINAL_HOURS, piled_up))
+            draft.replace_partitions(TERMINAL_HOURS, folded, piled_up)
 
     usable = facts.dropna(subset=["terminal", "trans_date"])
     return StreamJob("terminal_hours", usable, store, (TERMINAL_HOURS, COUNTED_OPERATIONS))
 
 
+def hourly_totals(tables: Tables) -> DataFrame:
+    """One row per terminal and hour, from what :func:`terminal_hours` has stored."""
+    return _added_up(tables.read(TERMINAL_HOURS))
+
+
 def card_sessions(facts: DataFrame, gap: int = SESSION_GAP) -> StreamJob:
     """Each card's bursts of use; a late operation can extend a session or join two.
 
-    Sessions are stored by the day they end, so those that ended before a batch's reach are
-    neither read nor rewritten.
+    Sessions are stored by the day they end. Only those of the batch's cards are sorted, and a day
+    is rewritten only if one of its sessions has changed.
     """
-    as_spans = {"session_start": "span_start", "session_end": "span_end"}
 
     def store(draft: Draft, batch: DataFrame) -> None:
-        earliest = batch.agg(F.min("trans_date")).first()[0]
-        if earliest is None:
-            return
-        reach = timedelta(days=1, seconds=gap)
-        days = [day for day in draft.stored_days(CARD_SESSIONS) if earliest - midnight(day) < reach]
-        spans = stack(
-            [
-                draft.read_days(CARD_SESSIONS, days).withColumnsRenamed(as_spans),
-                to_spans(batch, "card_num", "trans_date", gap, *operation_totals()),
-            ]
-        )
-        sessions = (
-            with_burst_start(spans, "card_num", gap)
-            .groupBy("card_num", F.col("burst_start").alias("session_start"))
-            .agg(F.max("span_end").alias("session_end"), *combined_totals())
-        )
-        draft.replace_partitions(CARD_SESSIONS, sessions, days)
+        added = materialize(to_spans(batch, "card_num", "trans_date", gap, *operation_totals()))
+        spans = with_burst_start(stack([_sessions_near(draft, added, gap), added]), "card_num", gap)
+        burst = Window.partitionBy("card_num", "burst_start")
+        has_news = F.bool_or(F.isnull("session_end")).over(burst)
+        reworked = materialize(spans.withColumn("has_news", has_news).where("has_news"))
+
+        days = distinct_days(reworked, F.to_date("session_end"))
+        replaced = reworked.select("card_num", "session_end").dropna()
+        staying = draft.read_days(CARD_SESSIONS, days).join(replaced, replaced.columns, "left_anti")
+        bursts = reworked.groupBy("card_num", F.col("burst_start").alias("session_start"))
+        sessions = bursts.agg(F.max("span_end").alias("session_end"), *combined_totals())
+        draft.replace_partitions(CARD_SESSIONS, stack([staying, sessions]), days)
 
     usable = facts.dropna(subset=["card_num", "trans_date"])
     return StreamJob("card_sessions", usable, store, (CARD_SESSIONS,))
+
+
+def _added_up(additions: DataFrame) -> DataFrame:
+    return additions.groupBy("terminal", "hour_start").agg(*combined_totals())
+
+
+def _sessions_near(release: Release, spans: DataFrame, gap: int) -> DataFrame:
+    """As spans, the stored sessions that may lie within ``gap`` of their card's new ``spans``."""
+    earliest = F.greatest(F.to_date(F.min("span_start") - seconds(gap)), calendar_day(date.min))
+    first_day, last = spans.agg(earliest, F.max("span_end")).first()
+    days = [day for day in release.stored_days(CARD_SESSIONS) if day >= first_day]
+    starts_in_time = F.col("session_start") <= moment(last) + seconds(gap)
+    sessions = release.read_days(CARD_SESSIONS, days).where(starts_in_time)
+    ends = {"span_start": F.col("session_start"), "span_end": F.col("session_end")}
+    return narrow_to(sessions, spans, ["card_num"]).withColumns(ends)

@@ -8,7 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from cardwarden.schemas import BLACKLIST_FILES, FACT_TRANSACTIONS, QUARANTINE
+from cardwarden.schemas import (
+    BLACKLIST_FILES,
+    CLIENTS,
+    FACT_TRANSACTIONS,
+    QUARANTINE,
+    TRANSACTION_FILES,
+)
 from cardwarden.sources.delimited import UnreadableHeader
 from cardwarden.sources.inbox import Inbox
 from cardwarden.sources.tables import open_exports
@@ -16,7 +22,20 @@ from cardwarden.sources.warehouse import Warehouse, trial_warehouse
 from cardwarden.streaming import alerts, loads, totals
 from cardwarden.streaming.replay import replay
 from tests.support.comparison import assert_rows
-from tests.support.small_bank import DAY, HISTORY_TABLES, at, deliver, facts, frame, line, operation
+from tests.support.plans import rows_moved
+from tests.support.small_bank import (
+    ALWAYS,
+    DAY,
+    HISTORY_TABLES,
+    LONG_AGO,
+    at,
+    client,
+    deliver,
+    facts,
+    frame,
+    line,
+    operation,
+)
 from tests.support.tables import write_tables
 
 
@@ -59,11 +78,69 @@ def test_hourly_totals_take_late_rows_but_not_repeats(spark, warehouse):
     late = operation("late", "10:59:59", amt=5, result="REJECT")
     job.publish(warehouse, facts(spark, first, late), 1)
     assert_rows(
-        warehouse.current().read(totals.TERMINAL_HOURS).drop("terminal"),
+        totals.hourly_totals(warehouse.current()).drop("terminal"),
         [(at("10:00"), 2, 1, Decimal(15)), (at("02-27 10:00"), 1, 0, Decimal(10))],
     )
 
 
+def publish(job, warehouse, number, *operations):
+    job.prepare(warehouse)
+    job.publish(warehouse, facts(warehouse.spark, *operations), number)
+    return warehouse.current()
+
+
+def folders(release, table):
+    return set(release.location(table).folders)
+
+
+def test_hourly_totals_are_appended_and_only_now_and_then_folded(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(totals, "ADDITIONS_PER_FOLD", 3)
+    job = totals.terminal_hours(facts(spark))
+    releases = [publish(job, warehouse, n, operation(str(n), "10:00")) for n in range(3)]
+    first, second, third = (folders(release, totals.TERMINAL_HOURS) for release in releases)
+    assert first < second and len(third) == 1
+    assert_rows(totals.hourly_totals(releases[-1]), [("north", at("10:00"), 3, 0, Decimal(30))])
+
+
+def test_a_late_row_rewrites_only_the_day_whose_session_it_changes(spark, warehouse):
+    job = totals.card_sessions(facts(spark))
+    daily = (operation("t", f"02-{day} 10:00") for day in range(10, 27))
+    before = publish(job, warehouse, 0, *daily)
+    publish(job, warehouse, 1)
+    after = publish(job, warehouse, 2, operation("t", "02-12 09:30"), operation("t", "02-14 09:29"))
+    rewritten = folders(before, totals.CARD_SESSIONS) - folders(after, totals.CARD_SESSIONS)
+    assert [folder.rpartition("/")[2] for folder in rewritten] == ["day=2024-02-12"]
+    assert_rows(after.read(totals.CARD_SESSIONS).groupBy("operations").count(), [(1, 17), (2, 1)])
+
+
+def test_new_ids_are_found_without_shuffling_the_stored_ones(spark_at_scale, data_dir):
+    spark = spark_at_scale
+    warehouse = trial_warehouse(open_exports(spark, str(data_dir / "sf0.01")))
+    stored = warehouse.current().facts().dropna(subset="trans_id")
+    ids = ["!", stored.first().trans_id, "~"]
+    lines = frame(spark, TRANSACTION_FILES.raw, [("f", 2, key, *[None] * 6) for key in ids])
+    job = loads.new_transactions(lines)
+    job.prepare(warehouse)
+    assert rows_moved(spark, lambda: job.publish(warehouse, lines, 0))["shuffled"] < 50
+    assert_rows(warehouse.current().read(loads.NEW_TRANSACTIONS).select("trans_id"), zip("!~"))
+
+
+@pytest.mark.parametrize(
+    "job_for, table",
+    [(alerts.document_alerts, alerts.CARD_DOCUMENTS), (alerts.city_hops, alerts.CARD_PASSPORTS)],
+)
+def test_owners_are_worked_out_once_per_state_of_the_histories(spark, warehouse, job_for, table):
+    job = job_for(facts(spark))
+    first, second = (publish(job, warehouse, n, operation("t", f"02-2{n} 10:00")) for n in (0, 1))
+    draft = warehouse.draft()
+    expired = [client(valid_to=LONG_AGO) + ALWAYS]
+    draft.overwrite(CLIENTS.history, frame(spark, CLIENTS.history, expired))
+    draft.publish()
+    third = publish(job, warehouse, 2, operation("late", "10:00"))
+    assert first.location(table) == second.location(table) != third.location(table)
+    assert_rows(third.read(table).select("card_num"), [("card1",), ("card2",)])
+
+
 def test_a_hop_is_found_across_a_restart(warehouse):
     release = stream(
         alerts.city_hops,
