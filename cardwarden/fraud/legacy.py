@@ -13,49 +13,88 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.fraud import rules
+from cardwarden.functions.measures import succeeded
 from cardwarden.functions.times import day_stop, moment, on_days
 from cardwarden.operators.frames import greatest_per_key, nulls_last, stack
-from cardwarden.operators.linking import owners_at_any_time
+from cardwarden.operators.linking import unpadded
 from cardwarden.operators.sizing import sized_for
-from cardwarden.operators.skew import spread_join
+from cardwarden.operators.skew import Profile, spread_join
 from cardwarden.schemas import REP_FRAUD
+from cardwarden.sources.scratch import materialize
 from cardwarden.sources.tables import Histories
 
 _NAMES = ["fio", "phone"]
 
 
 def legacy_report(
-    facts: DataFrame, histories: Histories, blacklist: DataFrame, day: date
+    facts: DataFrame,
+    histories: Histories,
+    blacklist: DataFrame,
+    day: date,
+    successful_only: bool = False,
 ) -> DataFrame:
-    """One day's report. ``facts`` must hold all days, since rule 3 counts from the beginning."""
-    people = rules.as_people(histories.clients, blacklist)
-    owners = owners_at_any_time(histories.cards, histories.accounts, people)
-    owners = sized_for(facts, owners.select("card_num", *rules.PERSON, *rules.DOCUMENTS))
+    """One day's report. ``facts`` must hold all days, since rule 3 counts from the beginning.
+
+    With ``successful_only``, rule 3 counts only the changes that start with a successful operation.
+    """
+    today = facts.where(on_days("trans_date", [day]))
+    cards = unpadded(histories.cards).select("card_num", "account_num")
+    accounts = histories.accounts.withColumnRenamed("client", "client_id")
+    used = spread_join(cards, today.select("card_num").distinct(), ["card_num"], "left_semi")
+    held = materialize(held_cards(used, accounts, day))
 
-    suspects = rules.document_alerts(owners.withColumn("report_dt", moment(day)))
-    linked = spread_join(facts.where(on_days("trans_date", [day])), suspects, ["card_num"])
-    hops = second_changes(all_city_changes(facts, owners, histories.terminals), day)
-    found = rules.as_events(linked), rules.as_city_alerts(hops)
+    people = rules.as_people(histories.clients, blacklist)
+    flagged = spread_join(today, suspects(held, people, day), ["card_num"])
+    holders = _holders(cards, accounts, rules.as_people(histories.clients), held)
+    changes = all_city_changes(facts, holders, histories.terminals, successful_only)
+    found = rules.as_events(_repeated(flagged)), rules.as_city_alerts(second_changes(changes, day))
     return stack(rows.select(*REP_FRAUD.columns) for rows in found)
 
 
-def all_city_changes(facts: DataFrame, owners: DataFrame, terminals: DataFrame) -> DataFrame:
+def held_cards(cards: DataFrame, accounts: DataFrame, day: date) -> DataFrame:
+    """Each card with its clients, and in how many ``ways`` card and account versions link them.
+
+    Versions whose contract has ``ended`` by the day are counted apart from the others.
+    """
+    ended = rules.breaks_contract_rule().alias("ended")
+    contracts = _as_of(accounts, day).groupBy("account_num", "client_id", ended)
+    links = cards.groupBy("card_num", "account_num").agg(F.count("*").alias("ways"))
+    linked = spread_join(links, contracts.count(), ["account_num"])
+    ways = F.sum(F.col("ways") * F.col("count")).alias("ways")
+    return linked.groupBy("card_num", "client_id", "ended").agg(ways)
+
+
+def suspects(held: DataFrame, people: DataFrame, day: date) -> DataFrame:
+    """The alerts of rules 1 and 2 that a use of each card raises, with their ``count``.
+
+    Versions that agree are counted and not combined, and a card without an alert has no row.
+    """
+    invalid = rules.breaks_passport_rule().alias("invalid")
+    versions = _as_of(people, day).groupBy("client_id", *rules.PERSON, invalid)
+    tests = {rules.PASSPORT_RULE: F.col("invalid"), rules.CONTRACT_RULE: F.col("ended")}
+    owners = spread_join(held, versions.count(), ["client_id"], where=F.expr("invalid OR ended"))
+    return rules.once_per_rule(owners, tests).withColumn("count", F.col("count") * F.col("ways"))
+
+
+def all_city_changes(
+    facts: DataFrame, holders: DataFrame, terminals: DataFrame, successful_only: bool
+) -> DataFrame:
     """City changes over every version of every owner and terminal.
 
     Of the copies that versions make of one sighting, only the last in order can be followed by
-    another city. So the lookups are first cut to one row per card and passport, and per terminal
-    and city, and the facts are not multiplied by their numbers of versions.
+    another city. So ``holders`` have one row per card and passport, terminals are cut to one per
+    city, and the facts are not multiplied by their numbers of versions.
     """
-    holders = owners.select("card_num", *rules.PERSON).dropna(subset="passport")
-    holders = greatest_per_key(holders, ["card_num", "passport"], [nulls_last(*_NAMES)])
     cities = terminals.select("terminal_id", "terminal_city").distinct().toDF("terminal", "city")
     holders = sized_for(facts, holders)
 
-    def locate(rows: DataFrame) -> DataFrame:
-        events = rules.as_events(spread_join(rows, holders, ["card_num"]))
-        return spread_join(events, cities, ["terminal"], "left", measured_on=rows)
+    def locate(table: Profile) -> DataFrame:
+        events = rules.as_events(spread_join(table.rows, holders, ["card_num"], measured_on=table))
+        return spread_join(events, cities, ["terminal"], "left", measured_on=table)
 
-    return rules.city_changes(facts.where(F.isnotnull("trans_date")), locate, _NAMES)
+    tie_breaks = [*_NAMES, "oper_result"] if successful_only else _NAMES
+    changes = rules.city_changes(facts.where(F.isnotnull("trans_date")), locate, tie_breaks)
+    return changes.where(succeeded()) if successful_only else changes
 
 
 def second_changes(changes: DataFrame, day: date) -> DataFrame:
@@ -71,8 +110,7 @@ def second_changes(changes: DataFrame, day: date) -> DataFrame:
     same_second = so_far.rangeBetween(Window.currentRow, Window.currentRow)
     earlier = F.sum("count").over(so_far) - F.sum("count").over(same_second)
     second = counted.withColumn("earlier", earlier).where(F.col("earlier") == 1)
-    repeated = second.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-    return repeated.select("passport", "event_dt", *_NAMES)
+    return _repeated(second).select("passport", "event_dt", *_NAMES)
 
 
 def compare_reports(corrected: DataFrame, legacy: DataFrame) -> DataFrame:
@@ -90,3 +128,28 @@ def compare_reports(corrected: DataFrame, legacy: DataFrame) -> DataFrame:
         .otherwise("count_differs")
     )
     return counted.withColumn("status", status)
+
+
+def _holders(
+    cards: DataFrame, accounts: DataFrame, people: DataFrame, held: DataFrame
+) -> DataFrame:
+    """All cards of the passports behind the ``held`` ones, with the names that sort last."""
+
+    def last_names(rows: DataFrame, key: str) -> DataFrame:
+        named = rows.select(key, *rules.PERSON)
+        return greatest_per_key(named, [key, "passport"], [nulls_last(*_NAMES)])
+
+    seen = people.join(held.select("client_id").distinct(), "client_id").select("passport")
+    active = spread_join(people, seen.distinct(), ["passport"], "left_semi")
+    accounts = accounts.select("account_num", "client_id").distinct()
+    owned = spread_join(accounts, last_names(active, "client_id"), ["client_id"])
+    owned = spread_join(cards.distinct(), last_names(owned, "account_num"), ["account_num"])
+    return last_names(owned, "card_num")
+
+
+def _as_of(rows: DataFrame, day: date) -> DataFrame:
+    return rows.withColumn("report_dt", moment(day))
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))

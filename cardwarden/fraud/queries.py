@@ -14,14 +14,17 @@ from cardwarden.fraud import (
     reporting,
     rules,
     travel,
+    verdicts,
 )
 from cardwarden.fraud.legacy import compare_reports
+from cardwarden.fraud.reporting import all_alerts
 from cardwarden.functions.times import day_stop, moment, on_days
 from cardwarden.ingest.blacklist import blacklist_of
 from cardwarden.ingest.transactions import accepted_lines
 from cardwarden.operators.linking import during, link_owners, owners_at_any_time
 from cardwarden.schemas import (
     ACCOUNTS,
+    ALERT_VERDICTS,
     CARDS,
     CLIENTS,
     REP_FRAUD,
@@ -194,13 +197,14 @@ def deleted_key_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def common_points_of_compromise(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the terminals that unusually many cards had visited before they were misused."""
+    """Score every terminal by how many of its cards were misused after they had visited it."""
     return compromise.common_points(open_tables(spark, folder).facts())
 
 
-def all_alerts(tables: Tables) -> DataFrame:
-    """The detailed report of all days, computed and not stored."""
-    return rules.alerts(tables.facts(), tables.histories(), blacklist_of(tables))
+def fraud_rule_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and rule, how often investigators confirmed it and how much fraud it caught."""
+    exports = open_exports(spark, folder)
+    return verdicts.rule_quality(exports.facts(), all_alerts(exports), exports.read(ALERT_VERDICTS))
 
 
 def _written_report(exports: Tables, legacy: bool) -> DataFrame:

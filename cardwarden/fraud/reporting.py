@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from cardwarden.fraud import rules
 from cardwarden.fraud.legacy import legacy_report
 from cardwarden.functions.times import on_days, seconds
+from cardwarden.ingest.blacklist import blacklist_of
 from cardwarden.ingest.transactions import accepted_lines
 from cardwarden.operators.frames import distinct_days, literal_rows, stack
 from cardwarden.schemas import (
     FACT_TRANSACTIONS,
+    MARKED_TABLES,
     REP_FRAUD,
     REP_FRAUD_DETAIL,
     TRANSACTION_FILES,
@@ -21,7 +23,10 @@ from cardwarden.schemas import (
 from cardwarden.session import side_by_side
 from cardwarden.sources.scratch import materialize
 from cardwarden.sources.tables import Tables
-from cardwarden.sources.warehouse import Draft
+from cardwarden.sources.warehouse import Draft, Release
+
+# The note that says from which state of the tables the detailed report was made.
+_DETAIL_VERSION = "rep_fraud_detail made from"
 
 
 def alerts_on(
@@ -32,16 +37,27 @@ def alerts_on(
     return rules.alerts(facts, histories, blacklist, report).where(on_days("event_dt", days))
 
 
-def day_report(tables: Tables, blacklist: DataFrame, legacy: bool = False) -> DataFrame:
-    """The report for the day of the newest loaded operation."""
+def day_report(
+    tables: Tables, blacklist: DataFrame, legacy: bool = False, successful_only: bool = False
+) -> DataFrame:
+    """The report for the day of the newest loaded operation.
+
+    ``successful_only`` is an option of the ``legacy`` rules.
+    """
+    day = tables.report_day
     if legacy:
-        return legacy_report(tables.facts(), tables.histories(), blacklist, tables.report_day)
-    return alerts_on(tables, blacklist, [tables.report_day])
+        return legacy_report(tables.facts(), tables.histories(), blacklist, day, successful_only)
+    if successful_only:
+        raise ValueError("only the legacy report can be limited to successful operations")
+    return alerts_on(tables, blacklist, [day])
 
 
-def write_day_report(draft: Draft, blacklist: DataFrame, legacy: bool = False) -> None:
+def write_day_report(
+    draft: Draft, blacklist: DataFrame, legacy: bool = False, successful_only: bool = False
+) -> None:
     """Replace the report day in ``rep_fraud``, so that a rerun adds no rows."""
-    draft.replace_partitions(REP_FRAUD, day_report(draft, blacklist, legacy), [draft.report_day])
+    report = day_report(draft, blacklist, legacy, successful_only)
+    draft.replace_partitions(REP_FRAUD, report, [draft.report_day])
 
 
 def write_touched_days(draft: Draft, blacklist: DataFrame) -> None:
@@ -54,12 +70,27 @@ def write_touched_days(draft: Draft, blacklist: DataFrame) -> None:
     draft.replace_partitions(REP_FRAUD, alerts_on(draft, blacklist, days), days)
 
 
-def write_all_days(draft: Draft, blacklist: DataFrame) -> None:
-    """Replace every day that has facts in ``rep_fraud_detail``, which names each operation."""
-    facts = draft.facts()
-    days = distinct_days(facts, F.to_date("trans_date"))
-    alerts = rules.alerts(facts, draft.histories(), blacklist)
-    draft.replace_partitions(REP_FRAUD_DETAIL, alerts, days)
+def write_all_days(draft: Draft, blacklist: DataFrame | None = None) -> None:
+    """Replace every day that has facts in ``rep_fraud_detail``, which names each operation.
+
+    The list defaults to the warehouse's own; such a report also serves :func:`all_alerts`.
+    """
+    draft.create(REP_FRAUD_DETAIL)
+    reported = draft.stored_days(REP_FRAUD_DETAIL)
+    covered = reported and distinct_days(draft.facts(reported), F.to_date("trans_date"))
+    listed = blacklist_of(draft) if blacklist is None else blacklist
+    alerts = rules.alerts(draft.facts(), draft.histories(), listed)
+    draft.replace_partitions(REP_FRAUD_DETAIL, alerts, covered)
+    is_exact = blacklist is None and covered == reported
+    draft.notes[_DETAIL_VERSION] = draft.version_of(*MARKED_TABLES) if is_exact else None
+
+
+def all_alerts(tables: Tables) -> DataFrame:
+    """The detailed report of all days: the stored one if nothing was loaded since, else anew."""
+    if isinstance(tables, Release):
+        if tables.notes.get(_DETAIL_VERSION) == tables.version_of(*MARKED_TABLES):
+            return tables.read(REP_FRAUD_DETAIL)
+    return rules.alerts(tables.facts(), tables.histories(), blacklist_of(tables))
 
 
 def days_touched_by(facts: DataFrame) -> list[date]:
