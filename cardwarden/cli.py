@@ -8,27 +8,31 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.catalog import all_queries, describe_queries
 from cardwarden.fraud import reporting
 from cardwarden.history.merging import resync
 from cardwarden.ingest.blacklist import blacklist_of
+from cardwarden.plans.archiving import archive_old_rows
 from cardwarden.plans.bootstrap import bootstrap
 from cardwarden.plans.daily import DailyRun, LoadRefused, loaded_through
+from cardwarden.plans.masking import export_masked
 from cardwarden.plans.reload import FILE_FED_TABLES, reload_day
 from cardwarden.plans.status import table_changes, table_sizes
 from cardwarden.schemas import MARKED_TABLES, QUARANTINE, REP_FRAUD, SOURCE_DIMENSIONS
 from cardwarden.session import build_session
 from cardwarden.sources.database import SourceDatabase, SourceSystem
-from cardwarden.sources.delimited import UnreadableHeader
+from cardwarden.sources.delimited import UnreadableFile
 from cardwarden.sources.inbox import Inbox
 from cardwarden.sources.tables import open_exports
-from cardwarden.sources.warehouse import Warehouse
+from cardwarden.sources.warehouse import ConcurrentPublish, Warehouse
 from cardwarden.streaming.loads import load_arrived_files
 
 # The exit status when the deliveries don't allow a load. Nothing has been changed then.
 REFUSED = 3
+# The exit status when another job has changed the same table first.
+OVERTAKEN = 4
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -41,9 +45,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("cardwarden").setLevel(logging.INFO)
     try:
         options.command(build_session(options.master), options)
-    except (LoadRefused, UnreadableHeader) as refusal:
+    except (LoadRefused, UnreadableFile) as refusal:
         print(f"load refused: {refusal}", file=sys.stderr)
         return REFUSED
+    except ConcurrentPublish as conflict:
+        print(f"not published: {conflict}; run the command again", file=sys.stderr)
+        return OVERTAKEN
     return 0
 
 
@@ -69,23 +76,23 @@ def _catch_up(spark: SparkSession, options: Namespace) -> None:
 
 def _reload(spark: SparkSession, options: Namespace) -> None:
     """Redo a loaded day, and all later ones, with the corrected files in the inbox."""
-    warehouse = _warehouse(spark, options)
+    inbox, warehouse = Inbox(spark, options.inbox), _warehouse(spark, options)
     before = warehouse.current()
-    after = reload_day(Inbox(spark, options.inbox), warehouse, options.day, options.all_days)
+    after = reload_day(inbox, warehouse, options.day, options.all_days, options.legacy)
     table_changes(before, after, FILE_FED_TABLES).show(truncate=False)
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Write the report day's fraud report again."""
     draft = _warehouse(spark, options).draft()
-    reporting.write_day_report(draft, blacklist_of(draft), options.legacy)
+    reporting.write_day_report(draft, blacklist_of(draft), options.legacy, options.successful_only)
     draft.publish()
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Write the detailed fraud report for every loaded day."""
     draft = _warehouse(spark, options).draft()
-    reporting.write_all_days(draft, blacklist_of(draft))
+    reporting.write_all_days(draft)
     draft.publish()
 
 
@@ -119,9 +126,29 @@ def _expired(spark: SparkSession, options: Namespace) -> None:
         print(path)
 
 
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    """Move old facts, and the versions that only they need, to the archive tables."""
+    archive_old_rows(_warehouse(spark, options), options.days_kept)
+
+
+def _export_masked(spark: SparkSession, options: Namespace) -> None:
+    """Write a copy in which people, cards and accounts are masked but all links hold."""
+    secret = options.secret_file.read_text().strip()
+    export_masked(_warehouse(spark, options).current(), options.target, secret)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run SQL over the current release's tables by name."""
+    _warehouse(spark, options).current().register_views()
+    _deliver(spark.sql(options.statement), options)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
-    result = all_queries()[options.name](spark, options.tables)
+    _deliver(all_queries()[options.name](spark, options.tables), options)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -137,7 +164,8 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 
 def _daily_run(spark: SparkSession, options: Namespace) -> DailyRun:
     inbox, warehouse = Inbox(spark, options.inbox), _warehouse(spark, options)
-    return DailyRun(inbox, _source(spark, options), warehouse, options.run_time, options.all_days)
+    modes = options.all_days, options.close_by_day, options.legacy
+    return DailyRun(inbox, _source(spark, options), warehouse, options.run_time, *modes)
 
 
 def _source(spark: SparkSession, options: Namespace) -> SourceSystem:
@@ -151,6 +179,7 @@ def _source(spark: SparkSession, options: Namespace) -> SourceSystem:
 def _parser() -> ArgumentParser:
     arguments = {
         "name": {"choices": all_queries(), "metavar": "QUERY", "help": "see the queries command"},
+        "statement": {"metavar": "SQL", "help": "a Spark SQL query"},
         "--warehouse": {"required": True, "help": "the warehouse's folder"},
         "--inbox": {"required": True, "help": "the folder that files are delivered to"},
         "--tables": {"required": True, "help": "a folder of <table>.parquet exports"},
@@ -166,24 +195,32 @@ def _parser() -> ArgumentParser:
         },
         "--all-days": {"action": "store_true", "help": "also redo earlier reports for late lines"},
         "--keep": {"required": True, "type": int, "help": "how many of the newest releases stay"},
-        "--legacy": {"action": "store_true", "help": "apply the legacy rules"},
+        "--legacy": {"action": "store_true", "help": "report by the legacy rules"},
+        "--successful-only": {"action": "store_true", "help": "legacy rule 3 skips refused starts"},
+        "--close-by-day": {"action": "store_true", "help": "end versions before the change's day"},
+        "--days-kept": {"required": True, "type": int, "help": "live days, up to the report day"},
+        "--target": {"required": True, "help": "a new folder for the masked tables"},
+        "--secret-file": {"required": True, "type": Path, "help": "a file with the masking secret"},
         "--every": {"type": float, "help": "keep looking, this many seconds apart"},
         "--output": {"help": "a new folder for the result as Parquet"},
     }
     source = ["--source", "--schema", "--jdbc-properties", "--connections"]
-    run = ["--warehouse", "--inbox", "--run-time", "--all-days", *source]
+    run = ["--warehouse", "--inbox", "--run-time", "--all-days", "--close-by-day", "--legacy"]
     commands = {
         "bootstrap": (_bootstrap, ["--warehouse", *source]),
         "adopt": (_adopt, ["--warehouse", "--tables"]),
-        "daily": (_daily, ["--day", *run]),
-        "catch-up": (_catch_up, run),
-        "reload": (_reload, ["--warehouse", "--inbox", "--day", "--all-days"]),
+        "daily": (_daily, ["--day", *run, *source]),
+        "catch-up": (_catch_up, [*run, *source]),
+        "reload": (_reload, ["--warehouse", "--inbox", "--day", "--all-days", "--legacy"]),
         "resync": (_resync, ["--warehouse", "--run-time", *source]),
-        "report": (_report, ["--warehouse", "--legacy"]),
+        "report": (_report, ["--warehouse", "--legacy", "--successful-only"]),
         "backfill": (_backfill, ["--warehouse"]),
         "watch": (_watch, ["--warehouse", "--inbox", "--every"]),
         "status": (_status, ["--warehouse"]),
         "expired": (_expired, ["--warehouse", "--keep"]),
+        "archive": (_archive, ["--warehouse", "--days-kept"]),
+        "export-masked": (_export_masked, ["--warehouse", "--target", "--secret-file"]),
+        "sql": (_sql, ["statement", "--warehouse", "--output"]),
         "query": (_query, ["name", "--tables", "--output"]),
     }
     parser = ArgumentParser(prog="cardwarden", description=__doc__)

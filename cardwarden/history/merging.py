@@ -48,12 +48,17 @@ def stage_source(draft: Draft, dimension: Dimension, source: DataFrame) -> list[
     )
 
 
-def merge_source(draft: Draft, dimension: Dimension, source: DataFrame, run_time: datetime) -> None:
-    """Merge a source table's changed, new, deleted and returning keys into their history."""
+def merge_source(
+    draft: Draft, dimension: Dimension, source: DataFrame, run_time: datetime, by_day: bool = False
+) -> None:
+    """Merge a source table's changed, new, deleted and returning keys into their history.
+
+    With ``by_day``, a change ends the earlier version before its day, as the legacy loader did.
+    """
     table = dimension.history
     changes, keys = stage_source(draft, dimension, source)
     revised = revise_from_source(
-        draft.read(table), changes, keys, source, dimension, draft.mark(table), run_time
+        draft.read(table), changes, keys, source, dimension, draft.mark(table), run_time, by_day
     )
     side_by_side(
         draft.spark,

@@ -61,12 +61,14 @@ def revise_from_source(
     dimension: Dimension,
     mark: datetime,
     run_time: datetime,
+    by_day: bool = False,
 ) -> DataFrame:
     """Apply a source table: its ``changes`` since the ``mark``, its deletions and its returns.
 
     A changed row opens a version at its change time. The source doesn't say when a key vanished
     or came back, so those versions start at ``run_time``. ``source`` is needed only for the
     values of keys that came back unchanged. Applying the same source again changes nothing.
+    With ``by_day``, changes close earlier versions as in :func:`revise_by_day`.
     """
     key = dimension.key
     changed = reusable(_unseen_changes(history, changes, dimension, mark))
@@ -80,10 +82,13 @@ def revise_from_source(
         ]
     )
     start = F.col("_start")
+    end = end_before(start)
+    if by_day:
+        end = F.when(F.isnull("status"), _end_by_day(start)).otherwise(end)
     formerly_open = _as_versions(
         spread_join(history.where(is_open()), starts, [key], "left"),
         dimension,
-        _version(F.col("effective_from"), end_before(start), F.col("deleted_flg")),
+        _version(F.col("effective_from"), end, F.col("deleted_flg")),
         F.when(is_live() & (F.col("status") == VANISHED), _deletion(start, moment(OPEN_END))),
     )
     return stack([formerly_open, changed, open_versions(returned, dimension, moment(run_time))])
@@ -107,11 +112,9 @@ def revise_by_day(
     """
     changed = reusable(_unseen_changes(history, changes, dimension, mark))
     starts = changed.select(dimension.key, F.col("effective_from").alias("_start"))
-    superseded = F.col("effective_from") < F.col("_start")
-    formerly_open = spread_join(
-        history.where(is_open()), starts, [dimension.key], "left", superseded
-    ).withColumn("effective_to", end_before(day_start("_start")))
-    return stack([formerly_open.drop("_start"), changed])
+    formerly_open = spread_join(history.where(is_open()), starts, [dimension.key], "left")
+    ended = formerly_open.withColumn("effective_to", _end_by_day(F.col("_start")))
+    return stack([ended.drop("_start"), changed])
 
 
 def revise_from_snapshots(
@@ -167,6 +170,11 @@ def chain_changes(changes: DataFrame, key: str, precedence: Sequence[Column | st
     return chained.withColumn("effective_to", end_before(next_start)).drop("_precedence", "_next")
 
 
+def _end_by_day(change: Column) -> Column:
+    """An open version ends before the day of a later change, and otherwise stays open."""
+    return end_before(F.when(F.col("effective_from") < change, day_start(change)))
+
+
 def _unseen_changes(
     history: DataFrame, changes: DataFrame, dimension: Dimension, mark: datetime
 ) -> DataFrame:

@@ -27,6 +27,7 @@ from cardwarden.schemas import (
 from cardwarden.session import side_by_side
 from cardwarden.sources.database import SourceSystem
 from cardwarden.sources.inbox import Delivery, Inbox, of_kind
+from cardwarden.sources.scratch import short_lived_scratch
 from cardwarden.sources.warehouse import Draft, Release, Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,7 +64,8 @@ class DailyRun:
     """Loads and reports days. ``run_time`` dates deletions; the wall clock is never read.
 
     With ``all_days``, a load is followed by new reports for every day that its operations touch,
-    and not only for the newest.
+    and not only for the newest. To run beside the legacy system, ``close_by_day`` ends versions of
+    clients, accounts and cards as it did, and ``legacy_report`` applies its rules.
     """
 
     inbox: Inbox
@@ -71,8 +73,14 @@ class DailyRun:
     warehouse: Warehouse
     run_time: datetime
     all_days: bool = False
+    close_by_day: bool = False
+    legacy_report: bool = False
     on_step: Callable[[Step], None] = log.info
 
+    def __post_init__(self):
+        if self.all_days and self.legacy_report:
+            raise ValueError("the legacy rules report on the newest day only")
+
     def run(self, day: date) -> Release:
         """Load a day and report on it. Repeating a finished day changes nothing."""
         self.report()
@@ -90,7 +98,7 @@ class DailyRun:
         files = waiting.get(day, [])
         require_one_of_each(day, files)
         draft = release.draft()
-        side_by_side(draft.spark, *file_loads(draft, files), *self._source_merges(draft))
+        write_tables(draft, *file_loads(draft, files), *self._source_merges(draft))
         return self._publish_load(draft, day, files)
 
     def report(self) -> Release:
@@ -99,7 +107,7 @@ class DailyRun:
         if not release.notes.get(REPORT_DUE):
             return release
         draft = release.draft()
-        report_on_load(draft, self.all_days)
+        report_on_load(draft, self.all_days, self.legacy_report)
         release = draft.publish(job=DAILY_JOB)
         self.on_step(Step.REPORTED)
         return release
@@ -112,11 +120,11 @@ class DailyRun:
         it is merged once, first.
         """
         draft = self._archive_loaded(self.report()).draft()
-        side_by_side(draft.spark, *self._source_merges(draft))
+        write_tables(draft, *self._source_merges(draft))
         release = draft.publish(job=DAILY_JOB)
         for day, files in self._waiting(release).items():
             draft = release.draft()
-            side_by_side(draft.spark, *file_loads(draft, files))
+            write_tables(draft, *file_loads(draft, files))
             self._publish_load(draft, day, files)
             release = self.report()
         return release
@@ -127,7 +135,8 @@ class DailyRun:
 
     def _source_merges(self, draft: Draft) -> list[Callable[[], None]]:
         def merge(dimension: Dimension) -> None:
-            merge_source(draft, dimension, self.system.source(dimension), self.run_time)
+            source = self.system.source(dimension)
+            merge_source(draft, dimension, source, self.run_time, self.close_by_day)
 
         return [partial(merge, dimension) for dimension in SOURCE_DIMENSIONS]
 
@@ -174,8 +183,14 @@ def file_loads(draft: Draft, files: Sequence[Delivery]) -> list[Callable[[], Non
     return [partial(load, draft, files) for kind, load in _LOADERS.items() if of_kind(kind, files)]
 
 
-def report_on_load(draft: Draft, all_days: bool) -> None:
+def write_tables(draft: Draft, *jobs: Callable[[], None]) -> None:
+    """Run jobs that write into the draft side by side, then free their working tables."""
+    with short_lived_scratch(draft.spark):
+        side_by_side(draft.spark, *jobs)
+
+
+def report_on_load(draft: Draft, all_days: bool, legacy: bool) -> None:
     """Write the report that the last load calls for, and note that none is due any more."""
-    write = write_touched_days if all_days else write_day_report
-    write(draft, blacklist_of(draft))
+    write = write_touched_days if all_days else partial(write_day_report, legacy=legacy)
+    write_tables(draft, lambda: write(draft, blacklist_of(draft)))
     draft.notes[REPORT_DUE] = None

@@ -14,16 +14,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwarden.activity.extracts import enrich
+from cardwarden.fraud.reporting import write_day_report
 from cardwarden.functions.file_names import file_day
 from cardwarden.functions.times import calendar_day, moment
 from cardwarden.functions.versions import PERIOD
 from cardwarden.history.quality import labelled
 from cardwarden.history.queries import TRIAL_RUN_TIME
-from cardwarden.ingest.blacklist import first_listings
+from cardwarden.ingest.blacklist import blacklist_of, first_listings
 from cardwarden.operators.frames import stack
+from cardwarden.operators.skew import spread_join
+from cardwarden.plans.archiving import ARCHIVES, archive_old_rows
 from cardwarden.plans.bootstrap import bootstrap
-from cardwarden.plans.daily import DailyRun, LoadRefused, Step
-from cardwarden.plans.status import table_sizes
+from cardwarden.plans.daily import DailyRun, LoadRefused, Step, by_day, loaded_through
+from cardwarden.plans.masking import export_masked
+from cardwarden.plans.reload import FILE_FED_TABLES, reload_day
+from cardwarden.plans.status import table_changes, table_sizes
 from cardwarden.schemas import (
     ACCOUNTS,
     BLACKLIST_FILES,
@@ -31,18 +37,38 @@ from cardwarden.schemas import (
     CLIENTS,
     FACT_BLACKLIST,
     FILE_KINDS,
+    HISTORY_TABLES,
     MARKED_TABLES,
     REP_FRAUD,
+    SOURCE_DIMENSIONS,
     TERMINALS,
+    Dimension,
 )
 from cardwarden.session import side_by_side
 from cardwarden.sources.inbox import trial_inbox
 from cardwarden.sources.scratch import scratch_path
-from cardwarden.sources.tables import Tables, open_exports
-from cardwarden.sources.warehouse import Warehouse, trial_warehouse
+from cardwarden.sources.tables import Histories, Tables, open_exports
+from cardwarden.sources.warehouse import Warehouse, open_tables, trial_warehouse
 
 log = logging.getLogger(__name__)
 
+ROWS_PER_DAY_SQL = """
+SELECT tablename, to_date(dated) AS row_day, count(*) AS row_count
+FROM (
+    SELECT 'dim_clients_hist' AS tablename, effective_from AS dated FROM dim_clients_hist
+    UNION ALL SELECT 'dim_accounts_hist', effective_from FROM dim_accounts_hist
+    UNION ALL SELECT 'dim_cards_hist', effective_from FROM dim_cards_hist
+    UNION ALL SELECT 'dim_terminals_hist', effective_from FROM dim_terminals_hist
+    UNION ALL SELECT 'fact_transactions', trans_date FROM fact_transactions
+    UNION ALL SELECT 'fact_passport_blacklist', entry_dt FROM fact_passport_blacklist
+    UNION ALL SELECT 'rep_fraud', report_dt FROM rep_fraud
+    UNION ALL SELECT 'meta_loading', last_update FROM meta_loading
+)
+GROUP BY ALL
+"""
+
+_MASKED_DETAILS = ("last_name", "phone", "date_of_birth")
+
 
 class _Stopped(Exception):
     """Ends a run on purpose, as a crash would."""
@@ -97,6 +123,24 @@ def daily_run_all_days(
     return job.warehouse.current().read(REP_FRAUD)
 
 
+def daily_run_legacy_mode(
+    spark: SparkSession, folder: str, run_time: datetime = TRIAL_RUN_TIME
+) -> DataFrame:
+    """Run the next day as the legacy system would: its report, and the versions added or closed."""
+    job, day = _next_day_trial(open_exports(spark, folder), run_time)
+    before = job.warehouse.current()
+    with _refusal_logged():
+        replace(job, close_by_day=True, legacy_report=True).run(day)
+    after = job.warehouse.current()
+
+    def revised(dimension: Dimension) -> DataFrame:
+        versions = after.read(dimension.history).exceptAll(before.read(dimension.history))
+        return labelled(versions, dimension, *PERIOD, "deleted_flg")
+
+    report = after.read(REP_FRAUD).withColumn("tablename", F.lit(REP_FRAUD.name))
+    return stack([*map(revised, SOURCE_DIMENSIONS), report])
+
+
 def daily_run_restart(
     spark: SparkSession, folder: str, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
@@ -122,6 +166,64 @@ def catch_up_run(
     return trial_run(open_exports(spark, folder), run_time).catch_up().read(REP_FRAUD)
 
 
+def reload_past_day(
+    spark: SparkSession, folder: str, run_time: datetime = TRIAL_RUN_TIME
+) -> DataFrame:
+    """Load all waiting days, reload those that were corrected since, and show what that changed."""
+    exports = open_exports(spark, folder)
+    job = trial_run(exports, run_time)
+    first_day, before = loaded_through(job.warehouse.current()), job.catch_up()
+    landings = (partial(job.inbox.land, kind, exports.read(kind.corrected)) for kind in FILE_KINDS)
+    side_by_side(spark, *landings)
+    for day in by_day(job.inbox.waiting()):
+        if first_day < day <= loaded_through(before):
+            reload_day(job.inbox, job.warehouse, day)
+    return table_changes(before, job.warehouse.current(), FILE_FED_TABLES)
+
+
+def query_warehouse_by_name(
+    spark: SparkSession, folder: str, run_time: datetime = TRIAL_RUN_TIME
+) -> DataFrame:
+    """Count each table's rows per day in plain SQL, past replaced and unpublished writes.
+
+    The next day is run, its report is published once more, and the day after dies unpublished. An
+    analyst's session, which knows only the tables' names, must see just what the one run left.
+    """
+    job, day = _next_day_trial(open_exports(spark, folder), run_time, days=2)
+    with _refusal_logged():
+        draft = job.run(day).draft()
+        write_day_report(draft, blacklist_of(draft))
+        draft.publish()
+    with suppress(_Stopped), _refusal_logged():
+        replace(job, on_step=partial(_stop_at, Step.WRITTEN)).load(day + timedelta(days=1))
+
+    analyst = spark.newSession()
+    open_tables(analyst, job.warehouse.root.path).register_views()
+    return analyst.sql(ROWS_PER_DAY_SQL)
+
+
+def export_masked_warehouse(spark: SparkSession, folder: str, secret: str = "demo") -> DataFrame:
+    """Write a masked copy of the warehouse, and link its facts to their owners within the copy."""
+    copy = export_masked(open_tables(spark, folder), scratch_path(spark, "masked"), secret)
+    linked = enrich(copy.facts(), _with_listing(copy), *_MASKED_DETAILS, "blacklisted")
+    return linked.fillna(False, "blacklisted")
+
+
+def archive_old_data(spark: SparkSession, folder: str, days_kept: int = 14) -> DataFrame:
+    """Archive old facts and the versions that only they need, and count both stores by day."""
+    release = archive_old_rows(trial_warehouse(open_exports(spark, folder)), days_kept)
+    placed = stack(
+        release.read(stored).select(
+            F.lit(table.name).alias("tablename"),
+            F.lit(store).alias("store"),
+            F.to_date("effective_to" if table in HISTORY_TABLES else "trans_date").alias("row_day"),
+        )
+        for table, archive in ARCHIVES.items()
+        for store, stored in {"live": table, "archive": archive}.items()
+    )
+    return placed.groupBy(placed.columns).agg(F.count("*").alias("row_count"))
+
+
 def trial_run(exports: Tables, run_time: datetime, through: date = date.max) -> DailyRun:
     """A daily run over the exports, with the waiting days up to ``through`` in its inbox.
 
@@ -143,9 +245,17 @@ def trial_run(exports: Tables, run_time: datetime, through: date = date.max) ->
     return DailyRun(inbox, exports, warehouse, run_time)
 
 
-def _next_day_trial(exports: Tables, run_time: datetime) -> tuple[DailyRun, date]:
-    day = exports.mark(TERMINALS.history).date() + timedelta(days=1)
-    return trial_run(exports, run_time, through=day), day
+def _next_day_trial(exports: Tables, run_time: datetime, days: int = 1) -> tuple[DailyRun, date]:
+    loaded = exports.mark(TERMINALS.history).date()
+    return trial_run(exports, run_time, through=loaded + timedelta(days)), loaded + timedelta(1)
+
+
+def _with_listing(tables: Tables) -> Histories:
+    """The histories, with the clients marked as ``blacklisted``."""
+    histories = tables.histories()
+    listed = tables.read(FACT_BLACKLIST).select("passport_num", F.lit(True).alias("blacklisted"))
+    clients = spread_join(histories.clients, listed, ["passport_num"], "left")
+    return replace(histories, clients=clients)
 
 
 def _stop_at(fatal_step: Step | None, step: Step) -> None:

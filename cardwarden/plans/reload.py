@@ -6,7 +6,6 @@ from itertools import pairwise
 from cardwarden.plans import daily
 from cardwarden.plans.daily import LoadRefused
 from cardwarden.schemas import FACT_BLACKLIST, FACT_TRANSACTIONS, QUARANTINE, REP_FRAUD, TERMINALS
-from cardwarden.session import side_by_side
 from cardwarden.sources.files import Folder
 from cardwarden.sources.inbox import Inbox
 from cardwarden.sources.warehouse import Release, Warehouse
@@ -15,13 +14,16 @@ from cardwarden.sources.warehouse import Release, Warehouse
 FILE_FED_TABLES = (FACT_TRANSACTIONS, QUARANTINE, FACT_BLACKLIST, TERMINALS.history, REP_FRAUD)
 
 
-def reload_day(inbox: Inbox, warehouse: Warehouse, day: date, all_days: bool = False) -> Release:
+def reload_day(
+    inbox: Inbox, warehouse: Warehouse, day: date, all_days: bool = False, legacy: bool = False
+) -> Release:
     """Redo a loaded day with the corrected files now in the inbox, and every day after it.
 
     Corrected files stand in for all of the day's files of their kind; everything else is read
     from the archive. Facts, terminal versions, marks and reports end up as if the corrected
     files had come in the first place. Readers see the old state until the new one is complete.
-    The replaced files are kept under ``archive/replaced``. ``all_days`` is as for the daily run.
+    The replaced files are kept under ``archive/replaced``. ``all_days`` and ``legacy`` choose the
+    report as for the daily run.
     """
     current = warehouse.current()
     corrected = daily.by_day(inbox.waiting()).get(day)
@@ -41,8 +43,8 @@ def reload_day(inbox: Inbox, warehouse: Warehouse, day: date, all_days: bool = F
         draft.restore(table, base)
     for file_day, files in days.items():
         if daily.loaded_through(base) < file_day <= daily.loaded_through(current):
-            side_by_side(draft.spark, *daily.file_loads(draft, files))
-            daily.report_on_load(draft, all_days)
+            daily.write_tables(draft, *daily.file_loads(draft, files))
+            daily.report_on_load(draft, all_days, legacy)
     release = draft.publish(job=daily.DAILY_JOB, reloaded_day=str(day))
 
     set_aside = Folder(inbox.spark, inbox.archive_folder / f"replaced/{release.number}")
@@ -56,12 +58,11 @@ def _last_release_before(warehouse: Warehouse, day: date) -> Release:
     """The newest release from which replaying the archive loses nothing.
 
     It must lie before ``day``, and also before any day that was corrected since, as releases
-    older than a reload still hold that day's wrong files.
+    older than a reload still hold that day's wrong files. A report is made anew, whoever wrote it.
     """
+    loaded = [table for table in FILE_FED_TABLES if table != REP_FRAUD]
     for newer, older in pairwise(warehouse.releases()):
-        changed = [
-            each.name for each in FILE_FED_TABLES if newer.location(each) != older.location(each)
-        ]
+        changed = [each.name for each in loaded if newer.location(each) != older.location(each)]
         if changed and newer.origin.get("job") != daily.DAILY_JOB:
             raise LoadRefused(
                 f"release {newer.number} changed {', '.join(changed)} outside the daily run, "

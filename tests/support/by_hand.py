@@ -17,6 +17,7 @@ from cardwarden.schemas import (
     MARKED_TABLES,
     OPEN_END,
     OPERATIONS,
+    SOURCE_DIMENSIONS,
 )
 from cardwarden.statements import statement
 from tests.support.comparison import connect
@@ -89,6 +90,49 @@ class PlainWarehouse:
         for name, _, changed_at, _ in self.rows(statement("capture_source_changes")):
             self.advance(name, changed_at)
 
+    def versions(self) -> Counter:
+        """The versions of clients, accounts and cards, each after its table's name."""
+        names = (dimension.history.name for dimension in SOURCE_DIMENSIONS)
+        return Counter((name, *row) for name in names for row in self.rows(f"FROM {name}"))
+
+    def merge_sources_by_day(self) -> None:
+        """As ``merge_sources``, and then the changed keys' old rows are closed the legacy way."""
+        changes = statement("capture_source_changes")
+        for dimension in SOURCE_DIMENSIONS:
+            name, key = dimension.history.name, dimension.key
+            self.set(f"old_{name}", f"FROM {name}")
+            self.set(
+                f"changed_{name}",
+                f"""SELECT entity_key AS {key}, change_dt FROM ({changes})
+                    ANTI JOIN {name} ON {key} = entity_key AND effective_from = change_dt
+                    WHERE tablename = '{name}'""",
+            )
+        self.merge_sources()
+        for dimension in SOURCE_DIMENSIONS:
+            name, key = dimension.history.name, dimension.key
+            self.set(
+                name,
+                f"""SELECT * EXCLUDE (change_dt) FROM {name} LEFT JOIN changed_{name} USING ({key})
+                    WHERE change_dt IS NULL OR effective_from = change_dt
+                    UNION ALL
+                    SELECT * EXCLUDE (change_dt) REPLACE (
+                        if(effective_to = '{OPEN_END}' AND effective_from < change_dt,
+                           change_dt::DATE - INTERVAL 1 SECOND, effective_to) AS effective_to)
+                    FROM old_{name} JOIN changed_{name} USING ({key})""",
+            )
+
+    def take_corrections(self) -> None:
+        """Let the corrected files of the waiting days stand in for those first delivered."""
+        day = "try_strptime(regexp_extract(file_name, '[0-9]{8}'), '%d%m%Y')::DATE"
+        last_day = max(self.waiting_days(), default=self.loaded)
+        is_waiting = f"{day} > '{self.loaded}' AND {day} <= '{last_day}'"
+        for kind in FILE_KINDS:
+            name, corrected = kind.raw.name, f"FROM {kind.corrected.name} WHERE {is_waiting}"
+            others = f"FROM given_{name} WHERE {day} NOT IN (SELECT {day} {corrected})"
+            self.set(name, f"{others} UNION ALL {corrected}")
+            self.set(f"given_{name}", f"FROM {name}")
+        self.set("given_days", statement("file_days"))
+
     def merge_terminals(self, day: date) -> None:
         self.show_files(f"file_day = '{day}'")
         if lines := self.rows("FROM raw_terminals ORDER BY file_name, line_no"):
@@ -117,24 +161,24 @@ class PlainWarehouse:
         accepted = f"SELECT {OPERATION} FROM ({statement('load_transactions')}) WHERE {condition}"
         self.set("fact_transactions", f"FROM fact_transactions UNION ALL {accepted}")
 
-    def load_next_day(self) -> bool:
+    def load_next_day(self, by_day: bool = False) -> bool:
         day = self.loaded + timedelta(days=1)
         self.show_files(f"file_day = '{day}'")
         names = (self.rows(f"SELECT file_name FROM {kind.raw.name}") for kind in FILE_KINDS)
         if any(len(set(found)) != 1 for found in names):
             return False
-        self.merge_sources()
+        (self.merge_sources_by_day if by_day else self.merge_sources)()
         self.load_files(day)
         return True
 
     def advance(self, name: str, reached: datetime | None) -> None:
         self.marks[name] = max(self.marks[name], reached or FIRST_MARK)
 
-    def report(self) -> list[tuple]:
+    def report(self, name: str = "fraud_report") -> list[tuple]:
         mark = self.marks["fact_transactions"]
         marks = f"SELECT 'fact_transactions' tablename, TIMESTAMP '{mark}' last_update"
         self.set("meta_loading", marks)
-        self.reports[mark.date()] = self.rows(statement("fraud_report"))
+        self.reports[mark.date()] = self.rows(statement(name))
         return [row for rows in self.reports.values() for row in rows]
 
     def sizes(self) -> dict[str, tuple]:
@@ -179,6 +223,61 @@ def daily_run_all_days(folder: str) -> list[tuple]:
     return [alert[3:] for alert in all_alerts if alert[-1].date() in days]
 
 
+def daily_run_legacy_mode(folder: str) -> list[tuple]:
+    warehouse = PlainWarehouse(folder)
+    before = warehouse.versions()
+    if not warehouse.load_next_day(by_day=True):
+        return []
+    revised = (warehouse.versions() - before).elements()
+    return [
+        *((*row[:2], *row[-3:], *[None] * 6) for row in revised),
+        *(("rep_fraud", *[None] * 4, *row) for row in warehouse.report("fraud_report_as_written")),
+    ]
+
+
+def published_rows_per_day(folder: str) -> list[tuple]:
+    warehouse = PlainWarehouse(folder)
+    marks, report = dict(warehouse.rows("SELECT tablename, last_update FROM meta_loading")), []
+    if warehouse.load_next_day():
+        marks, report = warehouse.marks, warehouse.report()
+    columns = {table.name: "effective_from" for table in HISTORY_TABLES}
+    columns |= {"fact_transactions": "trans_date", "fact_passport_blacklist": "entry_dt"}
+    times = [("rep_fraud", row[-1]) for row in report]
+    times += [("meta_loading", mark) for mark in marks.values()]
+    for name, column in columns.items():
+        times += warehouse.rows(f"SELECT '{name}', {column} FROM {name}")
+    return [(*key, rows) for key, rows in Counter((n, t and t.date()) for n, t in times).items()]
+
+
+def reloaded_changes(folder: str) -> list[tuple]:
+    def caught_up(corrected: bool) -> tuple[dict, dict]:
+        warehouse, reported = PlainWarehouse(folder), []
+        if corrected:
+            warehouse.take_corrections()
+        warehouse.merge_sources()
+        for day in warehouse.waiting_days():
+            warehouse.load_files(day)
+            reported = warehouse.report()
+        warehouse.show_files(f"file_day > '{warehouse.loaded}'")
+        rejects = f"({statement('transaction_rejects')}) USING (file_name, line_no)"
+        contents = {
+            "fact_transactions": statement("load_transactions"),
+            "quarantine_transactions": f"FROM raw_transactions SEMI JOIN {rejects}",
+            "fact_passport_blacklist": "FROM fact_passport_blacklist",
+            "dim_terminals_hist": "FROM dim_terminals_hist",
+        }
+        rows = {name: Counter(warehouse.rows(sql)) for name, sql in contents.items()}
+        marks = {table.name: warehouse.marks[table.name] for table in MARKED_TABLES}
+        return rows | {"rep_fraud": Counter(reported)}, marks
+
+    (old, new), marks = zip(caught_up(False), caught_up(True))
+    changes = {name: (old[name] - new[name], new[name] - old[name]) for name in old}
+    return [
+        (name, removed.total(), added.total(), *(each.get(name) for each in marks))
+        for name, (removed, added) in changes.items()
+    ]
+
+
 def daily_run_restart(folder: str) -> list[tuple]:
     before, after, report = _next_day(folder)
     states = [(before, 0), (after, 0), (after, len(report)), (after, len(report))]

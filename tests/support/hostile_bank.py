@@ -63,7 +63,12 @@ class HostileBank:
             schemas.TERMINAL_FILES.raw: self.terminal_lines(),
             schemas.BLACKLIST_FILES.raw: self.blacklist_lines(),
             schemas.META_LOADING: self.marks(),
+            schemas.ALERT_VERDICTS: self.verdicts(),
         }
+        resent = self.transaction_lines(), self.terminal_lines(), self.blacklist_lines()
+        for kind, lines in zip(schemas.FILE_KINDS, resent):
+            days = ("26022024", "01032024", "02032024")
+            tables[kind.corrected] = [row for row in lines if any(day in row[0] for day in days)]
         return write_tables(folder, tables)
 
     def chance(self, probability: float) -> bool:
@@ -213,6 +218,12 @@ class HostileBank:
         days = ["25022024", "26022024", *WAITING_DAYS[:2], "02032024", "99999999"]
         return self.lines([f"passport_blacklist_{day}.xlsx" for day in days], fields_for)
 
+    def verdicts(self) -> list[tuple]:
+        ids = [f"id{number}" for number in range(0, 1000, 3)]
+        outcomes = ["CONFIRMED", "DISMISSED", "DISMISSED", "PENDING", "confirmed"]
+        times = [REPORT_DAY, REPORT_DAY + SECOND]
+        return [(n, self.pick(ids), self.pick(outcomes), self.pick(times, 0.3)) for n in range(600)]
+
     def marks(self) -> list[tuple]:
         marks = {table.name: REPORT_DAY for table in schemas.MARKED_TABLES}
         marks |= {"fact_transactions": self.time(0, 0), "some_other_table": self.time()}

@@ -12,9 +12,11 @@ from cardwarden.schemas import Table
 EXPORTED_TABLES = (
     *(dimension.source for dimension in schemas.SOURCE_DIMENSIONS),
     *(kind.raw for kind in schemas.FILE_KINDS),
+    *(kind.corrected for kind in schemas.FILE_KINDS),
     *schemas.HISTORY_TABLES,
     schemas.FACT_TRANSACTIONS,
     schemas.META_LOADING,
+    schemas.ALERT_VERDICTS,
 )
 
 _TYPES = {

@@ -3,6 +3,8 @@
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -12,8 +14,10 @@ from cardwarden.plans.bootstrap import bootstrap
 from cardwarden.plans.daily import DailyRun, LoadRefused, Step, loaded_through
 from cardwarden.plans.reload import FILE_FED_TABLES, reload_day
 from cardwarden.plans.status import table_changes
-from cardwarden.schemas import CARDS, FACT_TRANSACTIONS, OPEN_END, QUARANTINE, REP_FRAUD
+from cardwarden.schemas import ACCOUNTS, CARDS, FACT_TRANSACTIONS, OPEN_END, QUARANTINE, REP_FRAUD
+from cardwarden.sources.delimited import UnreadableFile
 from cardwarden.sources.inbox import Inbox
+from cardwarden.sources.scratch import shared_folder
 from cardwarden.sources.tables import open_exports
 from cardwarden.sources.warehouse import Warehouse
 from cardwarden.streaming import totals
@@ -193,6 +197,46 @@ def test_a_reload_refuses_to_discard_what_another_job_wrote(job, tmp_path):
         reload_day(job.inbox, job.warehouse, DAY)
 
 
+def test_a_day_can_be_reloaded_after_its_report_was_written_again(job, tmp_path):
+    deliver(tmp_path / "inbox", DAY, **day_files(DAY))
+    job.load(DAY)
+    assert cli.main(["report", "--warehouse", job.warehouse.root.path]) == 0
+    deliver(tmp_path / "inbox", DAY, transactions=day_files(DAY)["transactions"][:2])
+    assert_rows(reported(reload_day(job.inbox, job.warehouse, DAY)), alerts_of(DAY)[:1])
+
+
+def test_a_flawed_sheet_stops_the_day_and_working_tables_are_freed(spark, job, tmp_path):
+    def working_tables():
+        return set(Path(urlparse(shared_folder(spark)).path).glob("*/*"))
+
+    before = working_tables()
+    deliver(tmp_path / "inbox", DAY, **day_files(DAY))
+    deliver(tmp_path / "inbox", NEXT_DAY, terminals=["south;POS;South;2 Main St; hall B"])
+    with pytest.raises(UnreadableFile, match="line 2 of terminals_27022024.txt"):
+        job.catch_up()
+    assert (loaded_through(job.warehouse.current()), len(job.inbox.waiting())) == (DAY, 1)
+    assert working_tables() == before
+
+
+def test_the_legacy_mode_closes_by_day_and_reports_every_version(spark, job, tmp_path):
+    # Bob's account was touched at noon, and Ann's is gone.
+    accounts = [("acc2", None, "bob", LONG_AGO, at("12:00"))]
+    source = write_tables(tmp_path / "later", SOURCE_TABLES | {ACCOUNTS.source: accounts})
+    deliver(tmp_path / "inbox", DAY, **day_files(DAY))
+    legacy = replace(job, system=open_exports(spark, source), close_by_day=True, legacy_report=True)
+    release = legacy.run(DAY)
+    assert_rows(
+        release.read(ACCOUNTS.history).drop("valid_to", "client"),
+        [
+            ("acc1", LONG_AGO, at("03-03 02:59:59"), "N"),
+            ("acc1", at("03-03 03:00"), OPEN_END, "Y"),
+            ("acc2", LONG_AGO, at("02-25 23:59:59"), "N"),
+            ("acc2", at("12:00"), OPEN_END, "N"),
+        ],
+    )
+    assert_rows(reported(release), [(at("11:00"), "P2", "1")] * 2)
+
+
 def test_the_command_line_runs_a_day_and_signals_a_refusal(spark, tmp_path, capsys):
     warehouse = str(tmp_path / "warehouse")
     source = write_tables(tmp_path / "source", SOURCE_TABLES)
