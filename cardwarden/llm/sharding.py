@@ -11,10 +11,10 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cardwarden.llm.columns import boxed, constant_array, unboxed
-from cardwarden.operators.pieces import find_cuts
-from cardwarden.operators.skew import planning_sample
+from cardwarden.operators.skew import SAMPLES_PER_PIECE, planning_sample
 from cardwarden.sources.scratch import materialize, short_lived_scratch
 
 
@@ -36,15 +36,16 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, order: Sequence[Co
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    keys = {f"key_{place}": column for place, column in enumerate(order)}
-    keys["size"] = F.greatest(size.cast("long"), F.lit(1))
-    keyed = boxed(rows, whole=F.lit(0), **keys)
+    size = F.greatest(size.cast("long"), F.lit(1))
+    fields = [*(part for column in order for part in (column.isNull(), column)), size]
+    key = F.struct(*(field.alias(f"_{place}") for place, field in enumerate(fields)))
+    keyed = boxed(rows, key=key, size=size)
 
     with short_lived_scratch(rows.sparkSession):
         sizes = materialize(keyed.drop("row"))
-        ranges = _Ranges(sizes, list(keys), shards)
+        ranges = _Ranges(sizes, shards)
         firsts = constant_array([0, *accumulate(ranges.rows_per_shard(sizes))], "long")
-    placed = ranges.place(ranges.number(keyed))
+    placed = ranges.place(keyed)
     return unboxed(placed, shard=F.col("shard"), slot=F.col("place") - F.get(firsts, "shard"))
 
 
@@ -56,37 +57,47 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 class _Ranges:
     """Consecutive ranges of the order, with the bytes and the rows that lie before each."""
 
-    def __init__(self, sizes: DataFrame, order: Sequence[str], shards: int):
-        self._order, self._shards = order, shards
-        self._cuts = find_cuts(planning_sample(sizes), ["whole"], order)
-        found = self.number(sizes).groupBy("_piece").agg(F.sum("size"), F.count("*")).collect()
-        totals = {piece: (size, count) for piece, size, count in found}
-        in_order = [totals.get(piece, (0, 0)) for piece in range(max(totals, default=0) + 1)]
+    def __init__(self, sizes: DataFrame, shards: int):
+        self._shards, self._range = shards, _range_of_key(planning_sample(sizes))
+        found = sizes.groupBy(self._range).agg(F.sum("size"), F.count("*")).collect()
+        totals = {number: (size, count) for number, size, count in found}
+        in_order = [totals.get(number, (0, 0)) for number in range(max(totals, default=0) + 1)]
         self._bytes, self._rows = ([0, *accumulate(column)] for column in zip(*in_order))
 
-    def number(self, rows: DataFrame) -> DataFrame:
-        """Add ``_piece``, the row's range."""
-        return self._cuts.number(rows) if self._cuts else rows.withColumn("_piece", F.col("whole"))
-
-    def place(self, numbered: DataFrame) -> DataFrame:
+    def place(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``shard`` and its ``place`` in the whole order."""
-        within = Window.partitionBy("_piece").orderBy(*map(F.asc_nulls_last, self._order))
+        within = Window.partitionBy("range").orderBy("key")
         so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        bytes_before = F.get(constant_array(self._bytes, "long"), "_piece")
-        rows_before = F.get(constant_array(self._rows, "long"), "_piece")
+        bytes_before = F.get(constant_array(self._bytes, "long"), "range")
+        rows_before = F.get(constant_array(self._rows, "long"), "range")
         twice_middle = 2 * (bytes_before + F.sum("size").over(so_far)) - F.col("size")
         scaled = twice_middle.cast("decimal(20, 0)") * self._shards
         shard = F.call_function("div", scaled, F.lit(max(2 * self._bytes[-1], 1))).cast("int")
         place = rows_before + F.row_number().over(within) - 1
-        return numbered.withColumns({"shard": shard, "place": place})
+        return rows.withColumn("range", self._range).withColumns({"shard": shard, "place": place})
 
     def rows_per_shard(self, sizes: DataFrame) -> list[int]:
         """Most ranges lie within one shard. Only those that a border crosses are sorted here."""
         shards = [offset * self._shards // max(self._bytes[-1], 1) for offset in self._bytes]
         is_crossed = [first != last for first, last in zip(shards, shards[1:])]
-        crossed = self.number(sizes).where(F.get(constant_array(is_crossed, "boolean"), "_piece"))
+        crossed = sizes.where(F.get(constant_array(is_crossed, "boolean"), self._range))
         counts = Counter(dict(self.place(crossed).groupBy("shard").count().collect()))
-        for piece, shard in enumerate(shards[:-1]):
-            if not is_crossed[piece]:
-                counts[shard] += self._rows[piece + 1] - self._rows[piece]
+        for number, shard in enumerate(shards[:-1]):
+            if not is_crossed[number]:
+                counts[shard] += self._rows[number + 1] - self._rows[number]
         return [counts[shard] for shard in range(self._shards)]
+
+
+def _range_of_key(sample: DataFrame) -> Column:
+    """How many of the cuts, every few keys of the sample, lie before ``key``; a binary search."""
+    in_order = F.sort_array(F.collect_list("key"))
+    chosen = F.filter(in_order, lambda _, place: (place + 1) % SAMPLES_PER_PIECE == 0)
+    count, written = sample.agg(F.size(chosen), F.to_json(chosen)).first()
+    cuts = F.from_json(F.lit(written), ArrayType(sample.schema["key"].dataType))
+    steps = constant_array([2**power for power in reversed(range(count.bit_length()))], "int")
+
+    def advance(passed: Column, step: Column) -> Column:
+        is_beyond = F.get(cuts, passed + step - 1) < F.col("key")
+        return F.when(is_beyond, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
