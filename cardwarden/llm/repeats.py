@@ -12,6 +12,7 @@ A block asks about equal things once, and an answer is a few bits in the order o
 Hashes only route; bytes decide, so the result is exact.
 """
 
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -24,9 +25,13 @@ from cardwarden.llm.arrays import as_lists, as_structs, offsets_of, starts_run
 from cardwarden.llm.fragments import MASK, MIN_WINDOW, Block, Distinct, Fragments, record_type
 from cardwarden.llm.suffix_array import SuffixArray
 
-_LETTER = "block int, range int, topic string, payload binary"
+_LETTER = "block int, range int, topic string, items long, payload binary"
+_ENVELOPE = ["block", "range", "topic", "items"]
+# Fragments are too short for the fast codec of Spark's shuffle to gain much.
+_CODEC = "zstd"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
 _ANCHOR = np.dtype([("hash", "<u4"), ("count", "<u2")])
+_STATE = np.dtype(np.uint8)
 _UNIQUE, _SHARED, _CROWDED = range(3)
 _MAX_COUNT = 2**16 - 1
 _ROW_BYTES = 32
@@ -83,7 +88,7 @@ def _rate_anchors(letters: pa.Table, crowd: int) -> pa.Table:
     _, same = np.unique(anchors["hash"], return_inverse=True)
     totals = np.bincount(same, anchors["count"])
     states = np.select([totals == 1, totals < crowd], [_UNIQUE, _SHARED], _CROWDED)
-    return _answer(letters, anchors, states.astype(np.uint8)[same])
+    return _filled(letters, states.astype(_STATE)[same])
 
 
 def _list_fragments(docs: pa.Table, answers: pa.Table, window: int, ranges: int) -> pa.Table:
@@ -98,7 +103,7 @@ def _match(letters: pa.Table, window: int) -> pa.Table:
     routes = np.flatnonzero(starts_run(records["route"][distinct.firsts]))
     parts = np.split(distinct.firsts, routes[starts_run(routes // _FRAGMENTS_PER_ARRAY)][1:])
     masks = np.concatenate([_repeated_windows(records[part], window) for part in parts])
-    return _answer(letters, records, distinct.masks(masks))
+    return _filled(letters, distinct.masks(masks))
 
 
 def _cut(docs: pa.Table, answers: pa.Table, window: int) -> pa.Table:
@@ -127,7 +132,7 @@ class _Questions:
     def __init__(self, block: Block, answers: pa.Table):
         fragments = block.fragments()
         _, anchors = np.unique(fragments.hashes, return_inverse=True)
-        states = _read(answers, "anchors", np.uint8)[anchors]
+        states = _read(answers, "anchors", _STATE)[anchors]
         self.shared, states = fragments.take(states != _UNIQUE), states[states != _UNIQUE]
         self._fragments = Distinct(block.records(self.shared))
         firsts = self._fragments.firsts
@@ -175,31 +180,28 @@ def _covered(
 
 def _ask(docs: pa.Table, topic: str, ranges: np.ndarray, questions: np.ndarray) -> pa.Table:
     """One letter from the block of ``docs`` to each of the questions' ascending ``ranges``."""
-    firsts = np.flatnonzero(starts_run(ranges))
-    return pa.table(
-        {
-            "block": pa.repeat(docs["block"][0], len(firsts)),
-            "range": ranges[firsts].astype(np.int32),
-            "topic": pa.repeat(topic, len(firsts)),
-            "payload": _binaries(np.append(firsts, len(questions)), questions),
-        }
-    )
+    ranges, counts = np.unique(ranges.astype(np.int32), return_counts=True)
+    sender, topics = (pa.repeat(value, len(ranges)) for value in (docs["block"][0], topic))
+    envelopes = pa.table({"block": sender, "range": ranges, "topic": topics, "items": counts})
+    return _filled(envelopes, questions)
 
 
-def _read(letters: pa.Table, topic: str, item: np.dtype) -> np.ndarray:
-    payloads = letters.sort_by("range").filter(pc.field("topic") == topic)["payload"]
-    return np.frombuffer(b"".join(payloads.to_pylist()), item)
+def _filled(letters: pa.Table, items: np.ndarray) -> pa.Table:
+    """The letters, each holding the next so many ``items``: questions, or their answers."""
+    borders, packer = offsets_of(letters["items"].to_numpy()), pa.Codec(_CODEC)
+    payloads = [packer.compress(items[a:b].tobytes(), asbytes=True) for a, b in pairwise(borders)]
+    return letters.select(_ENVELOPE).append_column("payload", pa.array(payloads, pa.binary()))
 
 
-def _answer(letters: pa.Table, questions: np.ndarray, answers: np.ndarray) -> pa.Table:
-    """The same letters, with an answer in the place of each question."""
-    counts = pc.binary_length(letters["payload"]).to_numpy() // questions.itemsize
-    payloads = _binaries(offsets_of(counts), answers)
-    return letters.drop_columns("payload").append_column("payload", payloads)
+def _read(letters: pa.Table, topic: str, item: np.dtype) -> np.ndarray:
+    """The items of the letters on a topic, in order of range."""
+    chosen, packer = letters.sort_by("range").filter(pc.field("topic") == topic), pa.Codec(_CODEC)
+    sizes = chosen["items"].to_numpy() * item.itemsize
+    unpacked = map(packer.decompress, chosen["payload"].to_pylist(), sizes)
+    return np.frombuffer(b"".join(unpacked), item)
 
 
-def _binaries(offsets: np.ndarray, items: np.ndarray) -> pa.Array:
-    """The bytes of the ``items`` between successive offsets."""
-    borders = (offsets * items.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(borders), pa.py_buffer(items.view(np.uint8))]
+def _binaries(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    """The bytes between successive offsets."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
