@@ -3,8 +3,9 @@
 Candidates are never listed in pairs, and no bucket is capped:
 
 1. Documents with equal shingles are represented by one of them.
-2. Each shared bucket gets a *leader*, the member with the most bucket-mates overall. A leader's
-   buckets form one *group*, so a text travels once and not once per band.
+2. A shared bucket's *host* is its member with the most bucket-mates overall, and its *leader* is
+   the greatest host of any bucket that this host is in. A leader's buckets form one *group*, so a
+   text travels about once and not once per band, and yet groups can't chain into one.
 3. A task verifies one group and returns a row per linked document. A group too large for that is
    cut into blocks that each get the leader, which settles a flood of near copies in linear time.
 4. Members of such a group that are still apart from the leader meet all its other members, block
@@ -164,9 +165,15 @@ def _groups(originals: DataFrame) -> DataFrame:
     candidates = entries.join(materialize(shared), "bucket").groupBy("doc_id", "size")
     ranked = candidates.agg(F.sum("count").alias("mates"), F.collect_list("bucket").alias("shared"))
     ranked = materialize(ranked.withColumn("bucket", F.explode("shared")).drop("shared"))
-    leader = F.max(F.struct("mates", "doc_id"))["doc_id"].alias("leader")
-    leaders = materialize(ranked.groupBy("bucket").agg(leader))
-    return materialize(ranked.join(leaders, "bucket").select("leader", "doc_id", "size").distinct())
+
+    own = F.struct("mates", "doc_id", "size")
+    hosts = materialize(ranked.groupBy("bucket").agg(F.max(own).alias("host")))
+    hosted = materialize(ranked.join(hosts, "bucket").select("host", own.alias("guest")).distinct())
+    leaders = materialize(hosted.groupBy("guest").agg(F.max("host")).toDF("host", "leader"))
+    members = hosted.join(leaders, "host").select(
+        F.col("leader.doc_id").alias("leader"), F.inline(F.array("guest", "leader"))
+    )
+    return materialize(members.drop("mates").distinct())
 
 
 def _with_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
