@@ -14,7 +14,7 @@ from cardwarden.ingest.transactions import (
     rejected_lines,
     without_id,
 )
-from cardwarden.operators.frames import drop_known, stack
+from cardwarden.operators.frames import drop_known, narrow_to, stack
 from cardwarden.operators.skew import spread_join
 from cardwarden.schemas import (
     BLACKLIST_FILES,
@@ -29,6 +29,9 @@ from cardwarden.sources.inbox import Delivery, of_kind, read_lines
 from cardwarden.sources.scratch import materialize
 from cardwarden.sources.warehouse import Draft
 
+# The note that says which state of the facts is known to have one row per id.
+_MERGED_FACTS = "facts merged by id"
+
 
 def stage_files(draft: Draft, kind: FileKind, deliveries: Iterable[Delivery]) -> DataFrame:
     """Replace a kind's staging table with the lines of its deliveries, and return them.
@@ -39,6 +42,12 @@ def stage_files(draft: Draft, kind: FileKind, deliveries: Iterable[Delivery]) ->
     return draft.read(kind.staging)
 
 
+def stage_transactions(draft: Draft, lines: DataFrame) -> DataFrame:
+    """Replace the staged transaction lines, and return them. They are typed here, once."""
+    draft.overwrite(TRANSACTION_FILES.staging, judged_lines(lines))
+    return draft.read(TRANSACTION_FILES.staging)
+
+
 def load_transaction_files(draft: Draft, deliveries: Iterable[Delivery]) -> None:
     """Append transaction files to the facts. A file loaded before has its rows replaced."""
     files = of_kind(TRANSACTION_FILES, deliveries)
@@ -49,11 +58,9 @@ def load_transaction_files(draft: Draft, deliveries: Iterable[Delivery]) -> None
 def store_transactions(draft: Draft, lines: DataFrame, replacing: list[str]) -> None:
     """Stage lines, add the good ones to the facts and the others to quarantine, and move the mark.
 
-    They are typed once, on their way into staging. What the deliveries with the labels in
-    ``replacing`` brought earlier is dropped.
+    What the deliveries with the labels in ``replacing`` brought earlier is dropped.
     """
-    draft.overwrite(TRANSACTION_FILES.staging, judged_lines(lines))
-    lines = draft.read(TRANSACTION_FILES.staging)
+    lines = stage_transactions(draft, lines)
     side_by_side(
         draft.spark,
         lambda: draft.replace_partitions(FACT_TRANSACTIONS, accepted_lines(lines), replacing),
@@ -63,21 +70,34 @@ def store_transactions(draft: Draft, lines: DataFrame, replacing: list[str]) ->
 
 
 def upsert_transaction_lines(draft: Draft, lines: DataFrame) -> None:
-    """Rewrite the facts with one row per id. Bad lines and rows without an id go to quarantine.
+    """Leave the facts with one row per id. Bad lines and rows without an id go to quarantine.
 
-    What earlier runs quarantined from the same files is replaced, so a rerun changes nothing.
+    The first upsert rewrites all facts. As long as only upserts follow, each rewrites just the
+    deliveries that hold one of its ids. What earlier runs quarantined from the same files is
+    replaced, so a rerun changes nothing.
     """
-    stored, accepted = draft.read(FACT_TRANSACTIONS), accepted_lines(lines)
+    lines = stage_transactions(draft, lines)
+    accepted = accepted_lines(lines)
+    is_merged = draft.notes.get(_MERGED_FACTS) == draft.version_of(FACT_TRANSACTIONS)
+
+    def affected(facts: DataFrame) -> DataFrame:
+        if not is_merged:
+            return facts
+        ids = accepted.select("trans_id").distinct()
+        return narrow_to(facts, ids, ["trans_id"]).join(ids, "trans_id", "left_semi")
+
+    stored = draft.take_out(FACT_TRANSACTIONS, affected)
     files = materialize(lines.select("file_name").distinct())
     earlier = stack([draft.read(QUARANTINE), without_id(stored)])
     of_other_files = spread_join(earlier, files, ["file_name"], "left_anti")
     unusable = stack([of_other_files, rejected_lines(lines), without_id(accepted)])
     side_by_side(
         draft.spark,
-        lambda: draft.overwrite(FACT_TRANSACTIONS, merge_by_id(stored, accepted)),
+        lambda: draft.append(FACT_TRANSACTIONS, merge_by_id(stored, accepted)),
         lambda: draft.overwrite(QUARANTINE, unusable),
         lambda: draft.advance_mark(FACT_TRANSACTIONS, marks.transaction_mark(lines)),
     )
+    draft.notes[_MERGED_FACTS] = draft.version_of(FACT_TRANSACTIONS)
 
 
 def load_blacklist_files(draft: Draft, deliveries: Iterable[Delivery]) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.times import moment, shift_day
 from cardwarden.functions.versions import period_stop
-from cardwarden.schemas import FACT_TRANSACTIONS, HISTORY_TABLES
+from cardwarden.schemas import FACT_TRANSACTIONS, HISTORY_TABLES, Table
 from cardwarden.session import side_by_side
 from cardwarden.sources.warehouse import Release, Warehouse
 
@@ -34,6 +34,11 @@ def archive_old_rows(warehouse: Warehouse, days_kept: int) -> Release:
 
     draft = release.draft()
     draft.create(*ARCHIVES.values())
-    moves = (partial(draft.move_rows, table, is_old[table], to) for table, to in ARCHIVES.items())
-    side_by_side(draft.spark, *moves)
+
+    def move(table: Table) -> None:
+        taken = draft.take_out(table, lambda rows: rows.where(is_old[table]))
+        draft.append(ARCHIVES[table], taken.where(is_old[table]))
+        draft.append(table, taken.where(~is_old[table].eqNullSafe(True)))
+
+    side_by_side(draft.spark, *(partial(move, table) for table in ARCHIVES))
     return release if draft.locations == release.locations else draft.publish(job="archive")

@@ -11,7 +11,7 @@ earlier release stays readable. ::
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from dataclasses import asdict
 from datetime import date, datetime
@@ -19,7 +19,7 @@ from hashlib import sha256
 from itertools import islice
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -121,22 +121,20 @@ class Draft(Release):
         kept = tuple(path for path in location.folders if _outer_partition(path) not in dropped)
         self.locations[table.name] = Location(kept + self._write(table, rows), export)
 
-    def move_rows(self, table: Table, where: Column, target: Table) -> None:
-        """Move the rows of a partitioned table that meet ``where`` to the end of ``target``.
+    def take_out(self, table: Table, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Drop the outermost partitions, or the export, in which ``find`` finds rows.
 
-        Only the outermost partitions that hold such rows are rewritten, or the export if it does.
+        Returns all their rows, for the caller to append again what is to stay. Other partitions
+        aren't rewritten. ``find`` may only filter the table that it is given.
         """
-        location, moving = self.location(table), self.read(table, where)
         partition = F.regexp_extract(F.input_file_name(), f"{table.name}/write=[^/]+/[^/]+", 0)
-        holders = {path for (path,) in moving.select(partition).distinct().collect()}
-        if not holders:
-            return
-        self.append(target, moving)
-        touched = Location(tuple(holders - {""}), location.export if "" in holders else None)
-        staying = self.read_from(touched, table, ~where.eqNullSafe(True))
+        found = find(self.read(table).withColumn("_partition", partition))
+        holders = {path for (path,) in found.select("_partition").distinct().collect()}
+        location, in_export = self.location(table), "" in holders
         kept = tuple(path for path in location.folders if outermost(path) not in holders)
-        export = None if touched.export else location.export
-        self.locations[table.name] = Location(kept + self._write(table, staying), export)
+        self.locations[table.name] = Location(kept, None if in_export else location.export)
+        taken = Location(tuple(holders - {""}), location.export if in_export else None)
+        return self.read_from(taken, table)
 
     def restore(self, table: Table, earlier: Release) -> None:
         """Put a table, and its mark, back to how they were in an earlier release."""

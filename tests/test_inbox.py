@@ -187,6 +187,19 @@ def test_an_upsert_corrects_by_id_and_can_be_repeated(spark, tmp_path):
         assert_rows(reasons, [("old", "no_id"), ("new", "no_id"), ("new", "bad_amount")])
 
 
+def test_a_later_upsert_rewrites_only_the_deliveries_that_hold_its_ids(spark, tmp_path):
+    releases = [Warehouse(spark, tmp_path).current()]
+    for name, ids in {"first": "ab", "second": "cd", "third": "de"}.items():
+        lines = [(name, 2, *line(trans_id, "10:00").split(";")) for trans_id in ids]
+        draft = releases[-1].draft()
+        upsert_transaction_lines(draft, frame(spark, TRANSACTION_FILES.raw, lines))
+        releases.append(draft.publish())
+    written = releases[-1].read_apart_from(releases[-2], FACT_TRANSACTIONS)
+    expected = [("c", "second"), ("d", "third"), ("e", "third")]
+    assert_rows(written.select("trans_id", "file_name"), expected)
+    assert_rows(releases[-1].facts().select("trans_id"), zip("abcde"))
+
+
 def test_a_known_passport_is_never_added_or_changed(spark, tmp_path):
     draft = Warehouse(spark, tmp_path / "warehouse").draft()
     inbox = Inbox(spark, tmp_path / "inbox")
