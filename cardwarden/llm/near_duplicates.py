@@ -134,8 +134,9 @@ def _duplicates(docs: DataFrame, similarity: Similarity, block_shingles: int) ->
     with short_lived_scratch(spark):
         sketched = texts.select("doc_id", per_text(similarity.sketch, _SKETCH).alias("sketch"))
         originals, copies = _collapse_copies(materialize(sketched.select("doc_id", "sketch.*")))
-        members = _with_blocks(_groups(originals), block_shingles)
-        members = materialize(members.join(texts, "doc_id"))
+        members = _groups(originals)
+        groups = _per(members, "leader", _blocks(F.lit(True), block_shingles).alias("blocks"))
+        members = materialize(members.join(groups, "leader").join(texts, "doc_id"))
         near = materialize(_verify_blocks(members, similarity))
         links, crowded = [copies, near], members.where(F.col("blocks") > 1)
         if not crowded.isEmpty():
@@ -161,24 +162,29 @@ def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _groups(originals: DataFrame) -> DataFrame:
     """``leader``, ``doc_id`` and ``size`` of the members of every group."""
     entries = originals.select("doc_id", "size", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    candidates = entries.join(materialize(shared), "bucket").groupBy("doc_id", "size")
+    shared = _per(entries, "bucket", F.count("*").alias("count")).where(F.col("count") > 1)
+    candidates = entries.join(shared, "bucket").groupBy("doc_id", "size")
     ranked = candidates.agg(F.sum("count").alias("mates"), F.collect_list("bucket").alias("shared"))
-    ranked = materialize(ranked.withColumn("bucket", F.explode("shared")).drop("shared"))
+    guest = F.struct("mates", "doc_id", "size").alias("guest")
+    guests = materialize(ranked.select(guest, F.explode("shared").alias("bucket")))
 
-    own = F.struct("mates", "doc_id", "size")
-    hosts = materialize(ranked.groupBy("bucket").agg(F.max(own).alias("host")))
-    hosted = materialize(ranked.join(hosts, "bucket").select("host", own.alias("guest")).distinct())
-    leaders = materialize(hosted.groupBy("guest").agg(F.max("host")).toDF("host", "leader"))
+    hosts = _per(guests, "bucket", F.max("guest").alias("host"))
+    hosted = materialize(guests.join(hosts, "bucket").drop("bucket").distinct())
+    leaders = _per(hosted, "guest", F.max("host")).toDF("host", "leader")
     members = hosted.join(leaders, "host").select(
         F.col("leader.doc_id").alias("leader"), F.inline(F.array("guest", "leader"))
     )
-    return materialize(members.drop("mates").distinct())
+    return members.drop("mates").distinct()
 
 
-def _with_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
-    groups = members.groupBy("leader").agg(_blocks(F.lit(True), block_shingles).alias("blocks"))
-    return members.join(materialize(groups), "leader")
+def _per(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates to join back by ``key``.
+
+    The key is returned as an aggregate too. Spark then shuffles the result anew for the join, and
+    only so can it split a hot key's rows over several tasks.
+    """
+    groups = rows.groupBy(F.col(key).alias("group"))
+    return groups.agg(F.min(key).alias(key), *aggregates).drop("group")
 
 
 def _blocks(counted: Column, block_shingles: int) -> Column:
@@ -206,12 +212,14 @@ def _verify_across_blocks(
     is_core = F.coalesce("link", "doc_id") == F.col("leader")
     sides = materialize(linkable.join(near, member, "left").withColumn("is_core", is_core))
     is_core, fringe, core = F.col("is_core"), F.col("fringe"), F.col("core")
-    groups = sides.groupBy("leader").agg(
+    groups = _per(
+        sides,
+        "leader",
         _blocks(~is_core, block_shingles).alias("fringe"),
         _blocks(is_core, block_shingles).alias("core"),
     )
     draw, partners = F.xxhash64("doc_id"), F.when(is_core, fringe).otherwise(fringe + core)
-    dealt = sides.join(materialize(groups.where(fringe > 0)), "leader").withColumns(
+    dealt = sides.join(groups.where(fringe > 0), "leader").withColumns(
         {
             "block": F.when(is_core, fringe + F.pmod(draw, core)).otherwise(F.pmod(draw, fringe)),
             "other": F.explode(F.sequence(F.lit(0), partners - 1)),
@@ -240,9 +248,16 @@ def _loners(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _later_members(links: DataFrame) -> DataFrame:
-    """``doc_id`` and ``class_id`` of every linked document but the first of its class."""
-    ends = links.select(F.explode(F.array("doc_id", "link")).alias("node"), "link").distinct()
-    nodes = materialize(connected_components(materialize(ends)))
-    firsts = materialize(nodes.groupBy("component").agg(F.min("node").alias("class_id")))
-    later = nodes.join(firsts, "component").where(F.col("node") != F.col("class_id"))
-    return later.select(F.col("node").alias("doc_id"), "class_id")
+    """``doc_id`` and ``class_id`` of every linked document but the first of its class.
+
+    Documents with one ``link`` are connected already. Only the few that have several are left for
+    the search of components, which merges those links.
+    """
+    ends = links.select(F.explode(F.array("doc_id", "link")).alias("doc_id"), "link")
+    linked = materialize(ends.groupBy("doc_id").agg(F.collect_set("link").alias("links")))
+    bridges = linked.where(F.size("links") > 1).select(F.explode("links"), "doc_id")
+    merged = connected_components(bridges.toDF("node", "link"))
+    labelled = linked.withColumn("node", F.array_min("links")).join(merged, "node", "left")
+    members = labelled.select("doc_id", F.coalesce("component", "node").alias("component"))
+    firsts = _per(members, "component", F.min("doc_id").alias("class_id"))
+    return members.join(firsts, "component").drop("component").where("doc_id != class_id")
