@@ -18,12 +18,13 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cardwarden.llm.arrays import as_lists, as_structs, offsets_of, starts_run
 from cardwarden.llm.fragments import MASK, MIN_WINDOW, Block, Distinct, Fragments, record_type
 from cardwarden.llm.suffix_array import SuffixArray
+from cardwarden.operators.sizing import shuffle_partitions
 
 _LETTER = "block int, range int, topic string, items long, payload binary"
 _ENVELOPE = ["block", "range", "topic", "items"]
@@ -35,6 +36,7 @@ _STATE = np.dtype(np.uint8)
 _UNIQUE, _SHARED, _CROWDED = range(3)
 _MAX_COUNT = 2**16 - 1
 _ROW_BYTES = 32
+_TASKS_PER_PARTITION = 4
 _FRAGMENTS_PER_ARRAY = 4096
 
 
@@ -61,17 +63,22 @@ def remove_repeats(
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     total = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
     count = max(ceil(total / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(count, _TASKS_PER_PARTITION * shuffle_partitions(docs))
+
+    def by(number: str, rows: DataFrame) -> GroupedData:
+        """Blocks and ranges are equally large, so they are dealt to tasks in turn, not by hash."""
+        return rows.repartitionById(tasks, number).groupBy(number)
 
     # All three passes read the same shuffle of the texts.
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    blocks = texts.withColumn("block", block).groupBy("block")
+    blocks = by("block", texts.withColumn("block", block))
     anchors = blocks.applyInArrow(lambda rows: _list_anchors(rows, min_bytes, count), _LETTER)
-    states = anchors.groupBy("range").applyInArrow(lambda rows: _rate_anchors(rows, crowd), _LETTER)
-    fragments = blocks.cogroup(states.groupBy("block")).applyInArrow(
+    states = by("range", anchors).applyInArrow(lambda rows: _rate_anchors(rows, crowd), _LETTER)
+    fragments = blocks.cogroup(by("block", states)).applyInArrow(
         lambda rows, answers: _list_fragments(rows, answers, min_bytes, count), _LETTER
     )
-    masks = fragments.groupBy("range").applyInArrow(lambda rows: _match(rows, min_bytes), _LETTER)
-    return blocks.cogroup(states.union(masks).groupBy("block")).applyInArrow(
+    masks = by("range", fragments).applyInArrow(lambda rows: _match(rows, min_bytes), _LETTER)
+    return blocks.cogroup(by("block", states.union(masks))).applyInArrow(
         lambda rows, answers: _cut(rows, answers, min_bytes), _RESULT
     )
 

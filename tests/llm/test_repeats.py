@@ -72,6 +72,8 @@ def test_blocks_and_crowded_anchors_never_change_the_result(spark, window, crowd
 def test_odd_rows(spark):
     docs = with_clashes(documents(spark, odd_texts()), "range", "spans", "kept")
     assert_as_by_hand(remove_repeats(docs), odd_texts(), 50)
+    too_short = [(1, "same"), (2, "same")]
+    assert_as_by_hand(remove_repeats(documents(spark, too_short)), too_short, 50)
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
