@@ -36,8 +36,9 @@ _ROW_LOAD = 100
 class Similarity:
     """When two texts are near duplicates, and how candidates are found.
 
-    Words are what white space separates, in lower case, and a shingle weighs as often as it
-    occurs. With the default bands, a pair exactly at the threshold is missed 3 times in a million.
+    Words are what white space separates, in lower case, and a shingle that occurs ``n`` times
+    weighs ``1 + ln(n)``. Similarity is the probability Jaccard of these weights. With the default
+    bands, a pair exactly at the threshold is missed 3 times in a million.
     """
 
     threshold: float = 0.8
@@ -56,7 +57,7 @@ class Similarity:
     def shares(self, texts: Texts) -> pa.Array:
         """Per text: its shingles, each with its share of the text's weight."""
         bags = Bags.of(texts, self.shingle_words)
-        shares = bags.counts / bags.totals(bags.counts)[bags.owners]
+        shares = bags.weights / bags.totals(bags.weights)[bags.owners]
         return as_lists(bags.sizes, as_structs(shingle=bags.shingles.view(np.int64), share=shares))
 
     def verify(self, members: pa.Table) -> pa.Table:

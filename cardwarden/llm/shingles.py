@@ -21,15 +21,19 @@ TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class Bags:
-    """Text ``i`` has the ascending ``shingles[offsets[i]:offsets[i + 1]]``, ``counts`` times."""
+    """Text ``i`` has the ascending ``shingles[offsets[i]:offsets[i + 1]]``, and their weights."""
 
     shingles: np.ndarray
-    counts: np.ndarray
+    weights: np.ndarray
     offsets: np.ndarray
 
     @classmethod
     def of(cls, texts: Texts, width: int) -> "Bags":
-        """Runs of ``width`` lower-cased words. A shorter text, even if empty, is one shingle."""
+        """Runs of ``width`` lower-cased words. A shorter text, even if empty, is one shingle.
+
+        A shingle that occurs ``n`` times weighs ``1 + ln(n)``. With plain counts, unrelated texts
+        that are stuffed with the same phrase would pass for copies.
+        """
         words = texts.words(texts.coded(lower_if(is_visible)))
         lengths = np.diff(words.offsets)
         spaced = np.insert(words.hashes, np.repeat(words.offsets[1:], width), 0)
@@ -38,13 +42,13 @@ class Bags:
         keys = owners.astype(np.uint64) << _HASH_BITS | hashes >> (64 - _HASH_BITS)
         keys, counts = np.unique(keys, return_counts=True)
         offsets = np.searchsorted(keys, np.arange(len(texts) + 1, dtype=np.uint64) << _HASH_BITS)
-        return cls(keys & (2**_HASH_BITS - 1), counts, offsets)
+        return cls(keys & (2**_HASH_BITS - 1), 1 + np.log(counts), offsets)
 
     @classmethod
     def joined(cls, parts: Iterable["Bags"]) -> "Bags":
-        columns = zip(*((part.shingles, part.counts, part.sizes) for part in parts))
-        shingles, counts, sizes = map(np.concatenate, columns)
-        return cls(shingles, counts, offsets_of(sizes))
+        columns = zip(*((part.shingles, part.weights, part.sizes) for part in parts))
+        shingles, weights, sizes = map(np.concatenate, columns)
+        return cls(shingles, weights, offsets_of(sizes))
 
     @property
     def sizes(self) -> np.ndarray:
@@ -62,18 +66,19 @@ class Bags:
 
     def fingerprints(self, seed: int) -> np.ndarray:
         """A 64-bit hash of each whole bag."""
-        return self.totals(mix(mix(self.shingles + seed) + self.counts.view(np.uint64)))
+        counts = np.rint(np.exp(self.weights - 1)).astype(np.uint64)
+        return self.totals(mix(mix(self.shingles + seed) + counts))
 
     def signatures(self, length: int) -> np.ndarray:
         """ProbMinHash (Ertl, 2020): two rows agree in a slot with their probability Jaccard.
 
-        Each shingle arrives as a Poisson process, at the rate of its count and each time at a
+        Each shingle arrives as a Poisson process, at the rate of its weight and each time at a
         random slot; a slot goes to its first arrival. A shingle stops once its clock has passed
         the latest of its text's slots, which in a long text is after a single arrival.
         """
         earliest = np.full((len(self.sizes), length), np.inf)
         winners = np.zeros(earliest.shape, np.uint64)
-        owners, shingles, rates = self.owners, self.shingles, self.counts
+        owners, shingles, rates = self.owners, self.shingles, self.weights
         clocks, drawn = np.zeros(len(shingles)), 0
         while len(shingles):
             turns = np.arange(drawn, drawn := max(drawn + 1, drawn * 3 // 2), dtype=np.uint64)
@@ -101,12 +106,12 @@ class Bags:
         left, right = (slice(*self.offsets[text : text + 2]) for text in (one, other))
         places = np.searchsorted(self.shingles[right][:-1], self.shingles[left])
         is_common = self.shingles[right][places] == self.shingles[left]
-        x, y = self.counts[left][is_common], self.counts[right][places[is_common]]
+        x, y = self.weights[left][is_common], self.weights[right][places[is_common]]
         order = np.argsort(x / y)
         x, y = x[order], y[order]
         # Seen from one shingle, those with a greater ratio weigh as in x, the others as in y.
-        from_x = self.counts[left].sum() - x.cumsum()
-        from_y = self.counts[right].sum() - y.sum() + y.cumsum()
+        from_x = self.weights[left].sum() - x.cumsum()
+        from_y = self.weights[right].sum() - y.sum() + y.cumsum()
         return float((1 / (from_x / x + from_y / y)).sum())
 
 
@@ -119,7 +124,7 @@ class Ceilings:
     """
 
     def __init__(self, bags: Bags):
-        self._sizes, self._weights = bags.sizes, bags.totals(bags.counts)
+        self._sizes, self._weights = bags.sizes, bags.totals(bags.weights)
         words = int(self._sizes.mean()) * _PARITY_BITS_PER_SHINGLE // 64 + 1
         self._bitmaps = np.zeros((len(self._sizes), words), np.uint64)
         places = bags.owners * words + (bags.shingles >> 6).view(np.int64) % words

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from cardwarden.llm.arrays import GOLDEN, mix, offsets_of, starts_run
 
-# The arrays for this much text stay in the processor's cache.
-SLICE_BYTES = 1 << 17
+# The arrays for this much text stay in the processor's cache. Each text counts a little more than
+# its bytes, so that a slice of empty ones is short too.
+SLICE_BYTES, _BYTES_PER_TEXT = 1 << 17, 128
 # Chinese and Japanese are written without spaces; each of these code points counts as a word.
 UNSPACED = range(0x3040, 0xA000)
 
@@ -78,7 +79,7 @@ def word_runs(hashes: np.ndarray, length: int) -> np.ndarray:
 def slices(column: pa.Array | pa.ChunkedArray) -> Iterator[Texts]:
     """A column's whole texts, a few at a time. Null is empty; broken UTF-8 becomes U+FFFD."""
     raw = column.cast(pa.large_binary()).fill_null(b"")
-    before = offsets_of(pc.binary_length(raw).to_numpy() + 1)[:-1]
+    before = offsets_of(pc.binary_length(raw).to_numpy() + _BYTES_PER_TEXT)[:-1]
     firsts = np.flatnonzero(starts_run(before // SLICE_BYTES)).tolist()
     for first, last in zip(firsts, [*firsts[1:], len(raw)]):
         yield Texts([text.decode(errors="replace") for text in raw[first:last].to_pylist()])

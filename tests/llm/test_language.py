@@ -19,9 +19,9 @@ def labelled(spark, rows):
     return literal_rows(spark, rows, "lang string, text string")
 
 
-def judge(spark, model, *texts):
-    judged = identify_language(documents(spark, enumerate(texts)), model).orderBy("doc_id")
-    return rows_of(judged.select("lang_pred", "rejected"))
+def identified(spark, model, *texts):
+    found = identify_language(documents(spark, enumerate(texts)), model).orderBy("doc_id")
+    return rows_of(found.select("lang_pred", "rejected"))
 
 
 @pytest.fixture(scope="module")
@@ -54,12 +54,12 @@ def test_scores_of_single_words_say_how_often_they_are_right(spark, data_dir):
 
 def test_the_whole_text_decides(spark, model):
     text = prose(0, 5000, "br") + " " + prose(0, 30_000, "zh")
-    assert judge(spark, model, text, text.upper()) == [("zh", False)] * 2
+    assert identified(spark, model, text, text.upper()) == [("zh", False)] * 2
 
 
 def test_an_unknown_script_is_rejected(spark, model):
     greek = "αυτό το κείμενο είναι γραμμένο σε γλώσσα που το μοντέλο δεν έχει δει ποτέ"
-    [(language, rejected)] = judge(spark, model, greek)
+    [(language, rejected)] = identified(spark, model, greek)
     assert rejected and language in SYLLABLES
 
 
@@ -79,10 +79,10 @@ def test_odd_rows(spark, model):
 
 def test_no_labels_and_a_single_label(spark):
     untaught = train_language_model(labelled(spark, []))
-    assert judge(spark, untaught, "word", None) == [("und", False), ("und", True)]
-    assert judge(spark, untaught) == []
+    assert identified(spark, untaught, "word", None) == [("und", False), ("und", True)]
+    assert identified(spark, untaught) == []
     single = train_language_model(labelled(spark, EXAMPLES[:1]))
-    assert judge(spark, single, prose(0, 30)) == [("ka", False)]
+    assert identified(spark, single, prose(0, 30)) == [("ka", False)]
 
 
 def test_a_bounded_sample_keeps_rare_languages_and_ignores_the_order_of_rows(spark):
@@ -92,4 +92,4 @@ def test_a_bounded_sample_keeps_rare_languages_and_ignores_the_order_of_rows(spa
         for frame in (labelled(spark, rows), labelled(spark, rows[::-1]).repartition(5))
     )
     assert np.array_equal(one.embeddings, other.embeddings)
-    assert judge(spark, one, prose(0, 20, "zh")) == [("zh", False)]
+    assert identified(spark, one, prose(0, 20, "zh")) == [("zh", False)]

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import combinations
+from math import log
 
 import numpy as np
 import pytest
@@ -20,7 +21,8 @@ FEW_WORDS = st.lists(st.sampled_from("abcdefgh"), max_size=40).map(" ".join)
 
 def bag(text, width=5):
     words = (text or "").lower().split()
-    return Counter(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)))
+    runs = Counter(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)))
+    return Counter({run: 1 + log(count) for run, count in runs.items()})
 
 
 def probability_jaccard(x, y):
@@ -73,7 +75,7 @@ def test_no_link_is_lost_however_groups_are_cut(spark, block_shingles):
     # These share most of their text with each other, but only every two are near duplicates.
     framed = [edited(f"{prose(2, 140)} {prose(10 + n // 2, 40)}", n, 1) for n in range(30)]
     apart = [f"{prose(2, 140)} {prose(50 + n, 50)}" for n in range(15)]
-    weighted = [f"{prose(3, 20)} " * 60 + prose(70 + n, 30) for n in range(2)]
+    weighted = [f"{prose(3, 20)} " * 60 + prose(70 + n, 8) for n in range(2)]
     texts = list(enumerate([*cloud, *chain, *framed, *apart, *weighted][::-1]))
     expected = by_all_pairs(texts)
     assert 30 < len({class_id for _, class_id, _ in expected}) < 80
@@ -87,6 +89,11 @@ def test_the_threshold_itself_is_near_enough(spark):
     assert_rows(classes.drop("is_duplicate"), [(1, 1), (2, 1), (3, 3), (4, 4)])
 
 
+def test_a_phrase_that_is_repeated_in_two_texts_does_not_make_them_copies():
+    stuffed = [prose(seed, 60) + " buy now" * 1000 for seed in range(2)]
+    assert Bags.of(Texts(stuffed), 5).similarity(0, 1) < 0.2
+
+
 def test_odd_rows(spark):
     docs = with_clashes(documents(spark, odd_texts()), "class_id", "leader", "bucket")
     expected = by_all_pairs(row for row in odd_texts() if row[0] is not None)
