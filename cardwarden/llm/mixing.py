@@ -63,7 +63,7 @@ def plan_mix(
     """
     size = F.greatest(size.cast("long"), F.lit(0))
     # Nulls are equal inside a struct, so the null source needs no special joins.
-    source = F.struct(F.col("source").alias("name"))
+    source = F.struct(F.col("source").cast("string").alias("name"))
     draw = unit_hash(F.lit(seed), F.coalesce(F.col("doc_id").cast("long"), size))
     keyed = boxed(docs, source=source, draw=draw, size=size)
     sizes = materialize(keyed.drop("row"))

@@ -125,7 +125,8 @@ def drop_near_duplicates(
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
+    typed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return typed.where(F.isnotnull("doc_id"))
 
 
 def _duplicates(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:

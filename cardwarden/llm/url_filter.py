@@ -33,7 +33,7 @@ def judge_urls(
     A rule's null path is empty. Rules without a host or a known verdict are ignored, and one that
     is given with both verdicts blocks. ``pages`` are read three times and must not change. They
     keep their rows and columns, but for any with the four names. No rows give no rows.
-    ``max_bytes`` bounds what each task is sent per cascade; the default fits some 20 million rules.
+    ``max_bytes`` bounds each of the two cascades that tasks are sent; a rule takes a few bytes.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
