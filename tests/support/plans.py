@@ -1,8 +1,9 @@
 """What Spark planned, and how many rows it read and shuffled for that."""
 
+import json
 from collections import Counter
 from collections.abc import Callable
-from uuid import uuid4
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,17 +13,33 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def rows_moved(spark: SparkSession, work: Callable[[], object]) -> Counter:
-    """The rows that the jobs of ``work`` have ``read`` from files and have ``shuffled``."""
-    context, group = spark.sparkContext, uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
+def rows_moved(spark: SparkSession, work: Callable[[], object], logs: Path) -> Counter:
+    """The rows that ``work`` has ``read`` and ``shuffled``, by an event log in a new folder."""
+    logs.mkdir()
+    jvm, context = spark._jvm, spark._jsc.sc()
+    settings = context.getConf()
+    for feature in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{feature}", "false")
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(logs.as_uri()),
+        settings,
+        context.hadoopConfiguration(),
+    )
+    context.listenerBus().waitUntilEmpty()
+    logger.start()
+    context.addSparkListener(logger)
     try:
         work()
+        context.listenerBus().waitUntilEmpty()
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store, moved = context.statusTracker(), context._jsc.sc().statusStore(), Counter()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
-        moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        context.removeSparkListener(logger)
+        logger.stop()
+
+    moved = Counter()
+    for event in map(json.loads, (logs / "events").read_text().splitlines()):
+        if task := event.get("Task Metrics"):
+            moved["read"] += task["Input Metrics"]["Records Read"]
+            moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
     return moved

@@ -113,7 +113,7 @@ def test_a_late_row_rewrites_only_the_day_whose_session_it_changes(spark, wareho
     assert_rows(after.read(totals.CARD_SESSIONS).groupBy("operations").count(), [(1, 17), (2, 1)])
 
 
-def test_new_ids_are_found_without_shuffling_the_stored_ones(spark_at_scale, data_dir):
+def test_new_ids_are_found_without_shuffling_the_stored_ones(spark_at_scale, data_dir, tmp_path):
     spark = spark_at_scale
     warehouse = trial_warehouse(open_exports(spark, str(data_dir / "sf0.01")))
     stored = warehouse.current().facts().dropna(subset="trans_id")
@@ -121,7 +121,8 @@ def test_new_ids_are_found_without_shuffling_the_stored_ones(spark_at_scale, dat
     lines = frame(spark, TRANSACTION_FILES.raw, [("f", 2, key, *[None] * 6) for key in ids])
     job = loads.new_transactions(lines)
     job.prepare(warehouse)
-    assert rows_moved(spark, lambda: job.publish(warehouse, lines, 0))["shuffled"] < 50
+    moved = rows_moved(spark, lambda: job.publish(warehouse, lines, 0), tmp_path / "logs")
+    assert moved["read"] > 10_000 and moved["shuffled"] < 50
     assert_rows(warehouse.current().read(loads.NEW_TRANSACTIONS).select("trans_id"), zip("!~"))
 
 
