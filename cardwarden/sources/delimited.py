@@ -57,6 +57,11 @@ class UnreadableHeader(UnreadableFile):
     """A file's header fits its kind neither by name nor by position."""
 
 
+def header_names(line: str) -> tuple[str, ...]:
+    """The names in a file's first line."""
+    return tuple(name.strip('\ufeff"') for name in line.split(SEPARATOR))
+
+
 def bind_header(kind: FileKind, header: Sequence[str], also: Sequence[str] = ()) -> tuple[str, ...]:
     """The field that each column of a file holds, of the kind's fields and those in ``also``.
 
@@ -65,7 +70,7 @@ def bind_header(kind: FileKind, header: Sequence[str], also: Sequence[str] = ())
     """
     if header[0].startswith(_ZIP_SIGNATURE):
         raise UnreadableHeader(f"a {kind.name} file is a workbook; deliver its sheet as text")
-    cleaned = (name.strip('\ufeff" ').lower() for name in header)
+    cleaned = (name.strip('" ').lower() for name in header)
     names = [HEADER_ALIASES.get(name, name) for name in cleaned]
     fields = [*also, *kind.fields]
     if all(names.count(field) == 1 for field in fields):
@@ -87,14 +92,14 @@ def scan_files(reader: DataFrameReader | DataStreamReader, paths: str | list[str
     return lines.select(name, block, "value").toDF("file_name", "_block", "_text")
 
 
-def split_lines(scanned: DataFrame, kind: FileKind, columns: Sequence[str]) -> DataFrame:
-    """Number the lines of files with these columns, and cut all but header and blanks into fields.
+def split_lines(scanned: DataFrame, kind: FileKind, header: Sequence[str]) -> DataFrame:
+    """Number the lines of files with this header, and cut all but it and blank ones into fields.
 
     A line of a text file must have exactly the header's fields; else they are null and it is kept
     as ``unsplit_line``. A sheet's row may end early and have line breaks inside quotes. Leaving out
     one of its rows would delete what it lists, so any other flaw has the whole file refused.
     """
-    lines = _numbered(scanned)
+    columns, lines = bind_header(kind, header), _numbered(scanned)
     rows = _joined_across_breaks(lines) if kind.is_sheet else lines
     text, last = F.col("_text"), len(columns) - 1
     separators = f"{0 if kind.is_sheet else last},{last}"
@@ -113,11 +118,12 @@ def scan_parts(
     reader: DataFrameReader | DataStreamReader,
     kind: FileKind,
     paths: str | list[str],
-    columns: Sequence[str],
+    header: Sequence[str],
 ) -> DataFrame:
-    """Lines of parts that have these columns. A line with other fields fails the job."""
-    options = {**_PART_FORMAT, "multiLine": True, "mode": "FAILFAST"}
-    lines = reader.schema(_as_text(columns)).options(**options).csv(paths)
+    """Lines of parts with this header. Another header, or a line of other fields, fails the job."""
+    columns = bind_header(kind, header, ORIGIN)
+    options = {**_PART_FORMAT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    lines = reader.schema(_as_text(header)).options(**options).csv(paths).toDF(*columns)
     lines = lines.withColumn("line_no", F.col("line_no").cast("bigint")).select(kind.raw.columns)
     return _where_like_null(lines, kind, lambda text: F.substr(text, F.lit(2)))
 
@@ -130,7 +136,7 @@ def write_parts(lines: DataFrame, kind: FileKind, path: str, folder_column: str)
 
 
 def _as_text(columns: Sequence[str]) -> str:
-    return ", ".join(f"{name} string" for name in columns)
+    return ", ".join(f"`{name.replace('`', '``')}` string" for name in columns)
 
 
 def _numbered(scanned: DataFrame) -> DataFrame:

@@ -47,15 +47,12 @@ class Delivery:
     def day(self) -> date | None:
         return day_in_name(self.name)
 
-    def columns(self) -> tuple[str, ...]:
-        """The field that each of its columns holds, by its header; none if it has no line."""
+    def header(self) -> tuple[str, ...]:
+        """The names of its columns; none if it has no line."""
         name, is_folder = self.entry
         files = [f"{name}/{part}" for part, _ in self.folder.entries(name)] if is_folder else [name]
-        header = self.folder.first_line(files[0]) if files else None
-        if header is None:
-            return ()
-        origin = delimited.ORIGIN if is_folder else ()
-        return delimited.bind_header(self.kind, header.split(delimited.SEPARATOR), origin)
+        line = self.folder.first_line(files[0]) if files else None
+        return () if line is None else delimited.header_names(line)
 
     def move_to(self, target: Folder, suffix: str = "") -> None:
         self.folder.move(self.entry.name, target / (self.entry.name + suffix))
@@ -111,8 +108,9 @@ class Inbox:
             for delivery in of_kind(kind, self.waiting())
             if delivery.entry.is_folder or delivery.name.endswith(_WATCHED_SUFFIXES)
         ]
-        for columns, paths in _by_columns(found).items():
-            if list(columns) not in (kind.fields, kind.raw.columns):
+        for (are_parts, header), paths in _by_header(found).items():
+            origin = delimited.ORIGIN if are_parts else ()
+            if delimited.bind_header(kind, header, origin) != (*origin, *kind.fields):
                 raise delimited.UnreadableHeader(f"{paths} need the columns {kind.fields} in order")
         return found
 
@@ -153,13 +151,13 @@ def read_lines(spark: SparkSession, kind: FileKind, deliveries: Iterable[Deliver
     """The lines of those deliveries that are of this kind, with every field as text."""
     as_delivered = F.regexp_replace("file_name", rf"\{BACKUP_SUFFIX}$", "")
 
-    def read(columns: Sequence[str], paths: list[str]) -> DataFrame:
-        if set(delimited.ORIGIN) <= set(columns):
-            return delimited.scan_parts(spark.read, kind, paths, columns)
-        lines = delimited.split_lines(delimited.scan_files(spark.read, paths), kind, columns)
+    def read(are_parts: bool, header: Sequence[str], paths: list[str]) -> DataFrame:
+        if are_parts:
+            return delimited.scan_parts(spark.read, kind, paths, header)
+        lines = delimited.split_lines(delimited.scan_files(spark.read, paths), kind, header)
         return lines.withColumn("file_name", as_delivered)
 
-    frames = [read(*scan) for scan in _by_columns(of_kind(kind, deliveries)).items()]
+    frames = [read(*form, paths) for form, paths in _by_header(of_kind(kind, deliveries)).items()]
     return stack(frames or [literal_rows(spark, [], kind.raw.schema)])
 
 
@@ -168,12 +166,12 @@ def of_kind(kind: FileKind, deliveries: Iterable[Delivery]) -> list[Delivery]:
     return [delivery for delivery in deliveries if delivery.kind == kind]
 
 
-def _by_columns(deliveries: Iterable[Delivery]) -> dict[tuple[str, ...], list[str]]:
-    """Deliveries with the same header are read in one scan. One without any line is skipped."""
+def _by_header(deliveries: Iterable[Delivery]) -> dict[tuple[bool, tuple[str, ...]], list[str]]:
+    """Parts, or files, with the same header are read in one scan. Empty ones are skipped."""
     paths = defaultdict(list)
     for delivery in deliveries:
-        if columns := delivery.columns():
-            paths[columns].append(delivery.path)
+        if header := delivery.header():
+            paths[delivery.entry.is_folder, header].append(delivery.path)
     return paths
 
 

@@ -253,6 +253,9 @@ def test_the_command_line_runs_a_day_and_signals_a_refusal(spark, tmp_path, caps
     output = str(tmp_path / "result")
     assert cli.main(["query", "fraud_passport", "--tables", warehouse, "--output", output]) == 0
     assert_rows(spark.read.parquet(output).select("trans_id"), [("listed",)])
+    counting = "SELECT count(*) AS alerts FROM rep_fraud"
+    assert cli.main(["sql", counting, "--warehouse", warehouse, "--output", f"{output}2"]) == 0
+    assert_rows(spark.read.parquet(f"{output}2"), [(2,)])
 
 
 def test_the_command_line_resyncs_and_lists_what_old_releases_hold(spark, job, tmp_path, capsys):

@@ -137,6 +137,11 @@ def test_the_columns_of_parts_are_bound_by_name_too(spark, tmp_path):
     (tmp_path / "passport_blacklist_x" / "part-0.csv").write_text(text)
     assert_rows(blacklist_lines(spark, tmp_path), [("sent.txt", 7, "then", "P1")])
 
+    swapped = text.replace("note;date", "date;note")
+    (tmp_path / "passport_blacklist_x" / "part-1.csv").write_text(swapped)
+    with pytest.raises(Exception, match="header does not conform"):
+        blacklist_lines(spark, tmp_path).collect()
+
 
 def test_landed_lines_read_back_exactly(spark):
     texts = ["".join(letters) for size in range(5) for letters in product(AWKWARD, repeat=size)]
