@@ -172,13 +172,12 @@ def reload_past_day(
     """Load all waiting days, reload those that were corrected since, and show what that changed."""
     exports = open_exports(spark, folder)
     job = trial_run(exports, run_time)
-    first_day, before = loaded_through(job.warehouse.current()), job.catch_up()
+    adopted, before = loaded_through(job.warehouse.current()), job.catch_up()
     landings = (partial(job.inbox.land, kind, exports.read(kind.corrected)) for kind in FILE_KINDS)
     side_by_side(spark, *landings)
-    for day in by_day(job.inbox.waiting()):
-        if first_day < day <= loaded_through(before):
-            reload_day(job.inbox, job.warehouse, day)
-    return table_changes(before, job.warehouse.current(), FILE_FED_TABLES)
+    days = [day for day in by_day(job.inbox.waiting()) if adopted < day <= loaded_through(before)]
+    after = reload_day(job.inbox, job.warehouse, days[0]) if days else before
+    return table_changes(before, after, FILE_FED_TABLES)
 
 
 def query_warehouse_by_name(

@@ -19,22 +19,23 @@ def reload_day(
 ) -> Release:
     """Redo a loaded day with the corrected files now in the inbox, and every day after it.
 
-    Corrected files stand in for all of the day's files of their kind; everything else is read
-    from the archive. Facts, terminal versions, marks and reports end up as if the corrected
-    files had come in the first place. Readers see the old state until the new one is complete.
-    The replaced files are kept under ``archive/replaced``. ``all_days`` and ``legacy`` choose the
-    report as for the daily run.
+    Corrected files stand in for all of their day's files of that kind, also those that wait for a
+    later loaded day; everything else is read from the archive. Facts, terminal versions, marks and
+    reports end up as if the corrected files had come in the first place. Readers see the old state
+    until the new one is complete. The replaced files are kept under ``archive/replaced``.
+    ``all_days`` and ``legacy`` choose the report as for the daily run.
     """
-    current = warehouse.current()
-    corrected = daily.by_day(inbox.waiting()).get(day)
-    if not corrected:
+    current, waiting = warehouse.current(), daily.by_day(inbox.waiting())
+    last_day = daily.loaded_through(current)
+    if day not in waiting:
         raise LoadRefused(f"the inbox has no corrected file for {day}")
-    if day > daily.loaded_through(current):
+    if day > last_day:
         raise LoadRefused(f"{day} has not been loaded yet")
 
-    kinds = {file.kind for file in corrected}
+    corrected = [file for each in waiting if day <= each <= last_day for file in waiting[each]]
+    resent = {(file.day, file.kind) for file in corrected}
     archived = inbox.archived()
-    replaced = [file for file in archived if file.day == day and file.kind in kinds]
+    replaced = [file for file in archived if (file.day, file.kind) in resent]
     days = daily.by_day([*corrected, *(file for file in archived if file not in replaced)])
 
     base = _last_release_before(warehouse, day)
@@ -42,7 +43,7 @@ def reload_day(
     for table in FILE_FED_TABLES:
         draft.restore(table, base)
     for file_day, files in days.items():
-        if daily.loaded_through(base) < file_day <= daily.loaded_through(current):
+        if daily.loaded_through(base) < file_day <= last_day:
             daily.write_tables(draft, *daily.file_loads(draft, files))
             daily.report_on_load(draft, all_days, legacy)
     release = draft.publish(job=daily.DAILY_JOB, reloaded_day=str(day))
