@@ -59,6 +59,11 @@ class Block:
         anchors = self._hashes(starts + shifts[starts], self.window - self._reach + 1)
         return Fragments(owners, starts, stops - starts, anchors)
 
+    def fingerprints(self, fragments: Fragments) -> np.ndarray:
+        """A hash of each fragment's bytes, which its first and last windows cover."""
+        first, last = fragments.starts, fragments.starts + fragments.windows - 1
+        return self._hashes(first, self.window) * GOLDEN + self._hashes(last, self.window)
+
     def split(
         self, fragments: Fragments, chosen: np.ndarray
     ) -> tuple[Fragments, np.ndarray, np.ndarray]:

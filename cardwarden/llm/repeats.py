@@ -31,10 +31,11 @@ _ENVELOPE = ["block", "range", "topic", "items"]
 # Fragments are too short for the fast codec of Spark's shuffle to gain much.
 _CODEC = "zstd"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
-_ANCHOR = np.dtype([("hash", "<u4"), ("count", "<u2")])
+# An anchor of a block, and in how many different fragments it stands there; 0 if it occurs once.
+_ANCHOR = np.dtype([("hash", "<u4"), ("variants", "<u2")])
 _STATE = np.dtype(np.uint8)
 _UNIQUE, _SHARED, _CROWDED = range(3)
-_MAX_COUNT = 2**16 - 1
+_MAX_VARIANTS = 2**16 - 1
 _ROW_BYTES = 32
 _TASKS_PER_PARTITION = 4
 _FRAGMENTS_PER_ARRAY = 4096
@@ -54,8 +55,8 @@ def remove_repeats(
     and no rows give no rows.
 
     The last two arguments never change the result. A task holds about ``block_bytes`` of text at
-    a time, or one longer text. An anchor that occurs ``crowd`` times is too frequent for one task,
-    and its windows are dealt out one by one.
+    a time, or one longer text. An anchor that would bring one task ``crowd`` fragments beyond one
+    from each block has its windows dealt out singly.
     """
     if min_bytes < MIN_WINDOW:
         raise ValueError(f"min_bytes must be at least {MIN_WINDOW}")
@@ -84,18 +85,24 @@ def remove_repeats(
 
 
 def _list_anchors(docs: pa.Table, window: int, ranges: int) -> pa.Table:
-    hashes, counts = np.unique(Block(docs, window).fragments().hashes, return_counts=True)
+    block = Block(docs, window)
+    fragments = block.fragments()
+    hashes, same, counts = np.unique(fragments.hashes, return_inverse=True, return_counts=True)
+    recurs = counts[same] > 1
+    _, firsts = np.unique(block.fingerprints(fragments.take(recurs)), return_index=True)
+    variants = np.bincount(same[recurs][firsts], minlength=len(hashes))
     anchors = np.empty(len(hashes), _ANCHOR)
-    anchors["hash"], anchors["count"] = hashes, np.minimum(counts, _MAX_COUNT)
+    anchors["hash"], anchors["variants"] = hashes, np.minimum(variants, _MAX_VARIANTS)
     return _ask(docs, "anchors", (hashes >> 32) * ranges >> 32, anchors)
 
 
 def _rate_anchors(letters: pa.Table, crowd: int) -> pa.Table:
     anchors = _read(letters, "anchors", _ANCHOR)
-    _, same = np.unique(anchors["hash"], return_inverse=True)
-    totals = np.bincount(same, anchors["count"])
-    states = np.select([totals == 1, totals < crowd], [_UNIQUE, _SHARED], _CROWDED)
-    return _filled(letters, states.astype(_STATE)[same])
+    _, same, blocks = np.unique(anchors["hash"], return_inverse=True, return_counts=True)
+    is_unique = (blocks[same] == 1) & (anchors["variants"] == 0)
+    surplus = np.bincount(same, anchors["variants"].clip(1) - 1)[same]
+    states = np.select([is_unique, surplus < crowd], [_UNIQUE, _SHARED], _CROWDED)
+    return _filled(letters, states.astype(_STATE))
 
 
 def _list_fragments(docs: pa.Table, answers: pa.Table, window: int, ranges: int) -> pa.Table:

@@ -6,11 +6,12 @@ from os.path import commonprefix
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cardwarden.llm import queries
+from cardwarden.llm import queries, repeats
 from cardwarden.llm.repeats import remove_repeats
 from cardwarden.llm.suffix_array import SuffixArray
 from tests.llm.corpus import documents, edited, odd_texts, prose, stored_rows, with_clashes
@@ -69,6 +70,18 @@ def test_blocks_and_crowded_anchors_never_change_the_result(spark, window, crowd
     assert_as_by_hand(result, texts, window)
 
 
+def test_a_line_that_stands_in_ever_new_surroundings_is_spread_over_the_ranges():
+    texts = [f"{prose(n, 4)}{prose(0, 5)}{prose(-n, 5, 'br')}".encode() for n in range(1, 3000)]
+    block = pa.table({"doc_id": range(len(texts)), "text": texts, "block": [0] * len(texts)})
+
+    def busiest_share(crowd):
+        states = repeats._rate_anchors(repeats._list_anchors(block, 50, 64), crowd)
+        loads = repeats._list_fragments(block, states, 50, 64)["items"].to_numpy()
+        return loads.max() / loads.sum()
+
+    assert busiest_share(10_000) > 0.2 and busiest_share(100) < 0.04
+
+
 def test_odd_rows(spark):
     docs = with_clashes(documents(spark, odd_texts()), "range", "spans", "kept")
     assert_as_by_hand(remove_repeats(docs), odd_texts(), 50)
