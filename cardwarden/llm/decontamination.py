@@ -3,6 +3,10 @@
 An item that is allowed ``k`` edits is cut into ``k + 1`` pieces. The edits can't touch them all, so
 every match contains one piece exactly. Only the surroundings of such hits are verified, with Myers'
 (1999) bit-parallel edit distance. No match is missed, and the corpus is never shuffled.
+
+A *common* piece, such as the instruction that opens every question, would have each text that holds
+it verified against all those items. But the edits also leave one of an item's ``k + 1`` rarest
+words, so a hit of such a piece counts only for the items that have one of these nearby.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,6 +24,9 @@ from cardwarden.sources.scratch import materialize
 
 _LEAKS = "array<struct<item_id: long, edits: long, start: long, stop: long>>"
 _SIEVE_BITS = 22
+# A piece is common if the items have it more often than this.
+_COMMON = 8
+_HITS_AT_ONCE = 1 << 18
 
 
 def find_leaks(
@@ -115,19 +122,22 @@ class _PieceIndex:
         self._sizes = np.concatenate([np.diff(part.offsets) for part in parts])
         self._offsets = offsets_of(self._sizes)
         self._budgets = np.floor(np.round(self._sizes * error_rate, 9)).astype(np.int64)
+        self._reaches = self._sizes + self._budgets
 
         counts = np.where(self._sizes >= min_words, self._budgets + 1, 0)
-        owners, numbers = members_of(counts)
-        starts = numbers * self._sizes[owners] // counts[owners]
-        lengths = (numbers + 1) * self._sizes[owners] // counts[owners] - starts
-        self._lengths = np.unique(lengths).tolist()
-        hashes, places = np.zeros(len(owners), np.uint64), self._offsets[owners] + starts
-        for length in self._lengths:
-            hashes[lengths == length] = word_runs(self._words, length)[places[lengths == length]]
-        order = np.argsort(hashes)
-        self._hashes, self._owners, self._starts = hashes[order], owners[order], starts[order]
+        pieces, owners, self._lengths = self._pieces(counts)
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self._sieve[hashes >> (64 - _SIEVE_BITS)] = True
+        self._sieve[pieces >> (64 - _SIEVE_BITS)] = True
+
+        is_common = _frequencies(pieces) > _COMMON
+        has_common = np.bincount(owners[is_common], minlength=len(counts)) > 0
+        self._common = np.unique(pieces[is_common])
+        self._common_reach = self._reaches[has_common].max(initial=0)
+        rare_words, holders = self._rarest_words(counts * has_common)
+        keys, owners = np.r_[pieces[~is_common], rare_words], np.r_[owners[~is_common], holders]
+        order = np.lexsort((owners, keys))
+        once = order[starts_run(keys[order], owners[order])]
+        self._keys, self._owners = keys[once], owners[once]
 
     def search(self, texts: Texts) -> pa.Array:
         words, codes = _words(texts)
@@ -143,24 +153,73 @@ class _PieceIndex:
         leak = pa.struct([(name, pa.int64()) for name in ("item_id", "edits", "start", "stop")])
         return pa.array(leaks, pa.list_(leak))
 
-    def _surroundings(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """Text, item and range of words for every stretch in which a hit allows a match."""
-        hits = [np.empty((2, 0), np.int64)]
+    def _pieces(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
+        """Each item cut evenly into so many pieces: their hashes, items and different lengths."""
+        owners, numbers = members_of(counts)
+        starts = numbers * self._sizes[owners] // counts[owners]
+        lengths = (numbers + 1) * self._sizes[owners] // counts[owners] - starts
+        hashes, places = np.zeros(len(owners), np.uint64), self._offsets[owners] + starts
+        different = np.unique(lengths).tolist()
+        for length in different:
+            hashes[lengths == length] = word_runs(self._words, length)[places[lengths == length]]
+        return hashes, owners, different
+
+    def _rarest_words(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """So many words of each item, those that all items together use least, and their items."""
+        owners, ranks = members_of(self._sizes)
+        chosen = np.lexsort((_frequencies(self._words), owners))[ranks < counts[owners]]
+        return self._words[chosen], owners[chosen]
+
+    def _probes(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes and places of the runs that pass the sieve, and of words near a common piece."""
+        keys, places = np.empty(0, np.uint64), np.empty(0, np.int64)
         for length in self._lengths:
             runs = word_runs(words.hashes, length)
-            places = np.flatnonzero(self._sieve[(runs >> (64 - _SIEVE_BITS)).view(np.int64)])
-            low = self._hashes.searchsorted(runs[places])
-            found, numbers = members_of(self._hashes.searchsorted(runs[places], "right") - low)
-            hits.append([places[found], low[found] + numbers])
-        places, pieces = np.concatenate(hits, axis=1)
-        texts, items = np.searchsorted(words.offsets, places, "right") - 1, self._owners[pieces]
-        aligned = np.array([texts, items, places - self._starts[pieces]])
-        texts, items, origins = aligned[:, np.lexsort(aligned[::-1])]
-        slack = self._budgets[items]
-        firsts = np.maximum(origins - slack, words.offsets[texts])
-        lasts = np.minimum(origins + self._sizes[items] + slack, words.offsets[texts + 1])
-        opens = starts_run(texts, items) | (firsts >= np.roll(lasts, 1))
-        return zip(texts[opens], items[opens], firsts[opens], lasts[np.roll(opens, -1)])
+            passed = np.flatnonzero(self._sieve[(runs >> (64 - _SIEVE_BITS)).view(np.int64)])
+            keys, places = np.r_[keys, runs[passed]], np.r_[places, passed]
+        common = np.sort(places[_equal_pairs(keys, self._common)[0]])
+        if not len(common):
+            return keys, places
+        every, reach = np.arange(len(words.hashes)), self._common_reach
+        near = every[common.searchsorted(every - reach) < common.searchsorted(every + reach)]
+        return np.r_[keys, words.hashes[near]], np.r_[places, near]
+
+    def _hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Items and places of the hits, sorted by both, for as many items at a time as fit."""
+        keys, places = self._probes(words)
+        places = places[np.argsort(keys)]
+        keys, counts = np.unique(keys, return_counts=True)
+        found, entries = _equal_pairs(keys, self._keys)
+        lists = np.array([self._owners[entries], offsets_of(counts)[found], counts[found]])
+        lists = lists[:, np.argsort(lists[0])]
+        borders = np.flatnonzero(starts_run(lists[0]))
+        cuts = borders[starts_run(offsets_of(lists[2])[borders] // _HITS_AT_ONCE)]
+        for items, firsts, lengths in np.split(lists, cuts[1:], axis=1):
+            owners, numbers = members_of(lengths)
+            hits = np.array([items[owners], places[firsts[owners] + numbers]])
+            yield tuple(hits[:, np.lexsort(hits[::-1])])
+
+    def _surroundings(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """Text, item and range of words for every stretch in which a hit allows a match."""
+        for items, places in self._hits(words):
+            texts = np.searchsorted(words.offsets, places, "right") - 1
+            firsts = np.maximum(places - self._reaches[items], words.offsets[texts])
+            lasts = np.minimum(places + self._reaches[items], words.offsets[texts + 1])
+            opens = starts_run(texts, items) | (firsts >= np.roll(lasts, 1))
+            yield from zip(texts[opens], items[opens], firsts[opens], lasts[np.roll(opens, -1)])
+
+
+def _frequencies(values: np.ndarray) -> np.ndarray:
+    """How often each of the values occurs among them."""
+    _, same, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[same]
+
+
+def _equal_pairs(values: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every place in ``values`` with each place in ``ascending`` that holds the same."""
+    low = ascending.searchsorted(values)
+    found, numbers = members_of(ascending.searchsorted(values, "right") - low)
+    return found, low[found] + numbers
 
 
 def _words(texts: Texts) -> tuple[Words, np.ndarray]:

@@ -3,12 +3,14 @@
 import re
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cardwarden.llm import queries
+from cardwarden.llm import decontamination, queries
 from cardwarden.llm.decontamination import closest_match, drop_contaminated, find_leaks
+from cardwarden.llm.texts import Texts
 from cardwarden.operators.frames import literal_rows
 from tests.llm.corpus import documents, edited, odd_texts, prose, stored_rows, with_clashes
 from tests.support.comparison import assert_rows
@@ -19,6 +21,11 @@ def items(spark, rows):
     return literal_rows(spark, rows, "item_id long, text string")
 
 
+def index_of(tests):
+    table = pa.table({"item_id": range(len(tests)), "text": tests})
+    return decontamination._PieceIndex(table, error_rate=0.2, min_words=5)
+
+
 def by_matrix(pattern, text):
     row = [0] * (len(text) + 1)
     for place, wanted in enumerate(pattern, 1):
@@ -61,6 +68,28 @@ def test_every_match_within_the_budget_is_found_and_no_other(spark, block_bytes)
     assert_rows(leaks.groupBy("doc_id", "item_id").min("edits"), expected)
 
 
+@pytest.mark.parametrize("shared_words", [5, 10, 15, 20])
+def test_items_with_one_opening_are_found_even_if_only_that_is_intact(monkeypatch, shared_words):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 7)
+    tests = [f"{prose(0, shared_words)} {prose(n + 1, 24 - shared_words)}" for n in range(20)]
+    texts = [edited(test, seed, seed % 7) for seed, test in enumerate(tests * 2)]
+    for test in tests:
+        spoilt = range(shared_words + 2, 24, 5)
+        texts.append(" ".join("x" if at in spoilt else w for at, w in enumerate(test.split())))
+    texts = [f"{prose(99, n % 3 * 30)} {text} {prose(98, n % 2)}" for n, text in enumerate(texts)]
+    for text, leaks in zip(texts, index_of(tests).search(Texts(texts)).to_pylist()):
+        distances = enumerate(by_matrix(test.split(), text.split())[0] for test in tests)
+        expected = [(item_id, edits) for item_id, edits in distances if edits <= 4]
+        assert sorted((leak["item_id"], leak["edits"]) for leak in leaks) == expected
+
+
+def test_a_text_with_the_opening_of_all_items_is_not_verified_against_them_all():
+    opening = prose(0, 10)
+    index = index_of([f"{opening} {prose(seed + 1, 30)}" for seed in range(2000)])
+    texts = Texts([f"{opening} " * 200, f"{prose(9000, 80)} {opening} {prose(9001, 80)}"])
+    assert len(list(index._surroundings(decontamination._words(texts)[0]))) < 100
+
+
 def test_spans_ignore_case_and_punctuation_and_never_cross_documents(spark):
     # The questions are made up for the test.
     tests = [(7, "What is the capital of Zembla?"), (8, "这是一个编造的问题")]
@@ -92,7 +121,7 @@ def test_odd_rows_and_items(spark):
 
 def test_the_sample_documents_that_quote_an_item_are_flagged(spark, data_dir):
     def plain(row):
-        return f" {' '.join(re.findall(r'[^\W_]+', (row['text'] or '').lower()))} "
+        return " ".join(["", *re.findall(r"[^\W_]+", (row["text"] or "").lower()), ""])
 
     folder = data_dir / "sf0.01"
     tests = [plain(item) for item in stored_rows(folder, "benchmark")]
