@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from cardwarden.llm.columns import constant_array
 from cardwarden.sources.scratch import materialize, short_lived_scratch
 
+# Room for a listed key in any cascade: among 2**64 others it takes 12 bytes of the first filter.
+BYTES_PER_KEY = 16
+
 
 @dataclass(frozen=True)
 class BloomFilter:

@@ -5,14 +5,15 @@ could fit it, and a Bloom cascade over the keys of the whole corpus says exactly
 rules. Judging is then one projection, so a host with a third of the pages is no harder than any.
 """
 
+from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.llm.bloom_cascade import BloomCascade
+from cardwarden.llm.bloom_cascade import BYTES_PER_KEY, BloomCascade
 from cardwarden.llm.columns import constant_array
-from cardwarden.sources.scratch import materialize, short_lived_scratch
+from cardwarden.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -33,24 +34,41 @@ def judge_urls(
     A rule's null path is empty. Rules without a host or a known verdict are ignored, and one that
     is given with both verdicts blocks. ``pages`` are read three times and must not change. They
     keep their rows and columns, but for any with the four names. No rows give no rows.
-    ``max_bytes`` bounds each of the two cascades that tasks are sent; a rule takes a few bytes.
+
+    ``max_bytes`` bounds each of the two cascades that a task is sent, which by default hold four
+    million rules. A longer list is taken in several passes over the pages, with the same result.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    parsed = pages.withColumns({"host": _lower_ascii(host), "path": path})
-
-    with short_lived_scratch(pages.sparkSession):
-        listed = materialize(_keyed(rules))
-        keys = _possible_keys(listed)
-        is_rule = BloomCascade.of(listed, parsed.select(F.explode(keys).alias("key")), max_bytes)
-        blocks = BloomCascade.of(listed.where("blocks"), listed, max_bytes)
-
-    def ranked(key: Column) -> Column:
-        return F.struct(F.length(key), F.length(F.substring_index(key, "/", 1)), key.alias("key"))
-
-    rule = F.array_max(F.transform(F.filter(keys, is_rule.contains), ranked))["key"]
-    verdict = F.when(F.isnull("rule"), default).when(blocks.contains(F.col("rule")), BLOCK)
-    return parsed.withColumn("rule", rule).withColumn("verdict", verdict.otherwise(ALLOW))
+    unruled = {"rule": F.lit(None).cast("string"), "verdict": F.lit(default)}
+    judged = pages.withColumns({"host": _lower_ascii(host), "path": path, **unruled})
+
+    listed = materialize(_keyed(rules))
+    passes = ceil(listed.count() * BYTES_PER_KEY / max_bytes)
+    for number in range(passes):
+        part = listed.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == number)
+        judged = _overruled(materialize(judged) if number else judged, part, max_bytes)
+    return judged
+
+
+def _overruled(judged: DataFrame, listed: DataFrame, max_bytes: int) -> DataFrame:
+    """The pages, with a new ``rule`` and ``verdict`` where a ``listed`` rule beats their own."""
+    keys = _possible_keys(listed)
+    is_rule = BloomCascade.of(listed, judged.select(F.explode(keys).alias("key")), max_bytes)
+    blocks = BloomCascade.of(listed.where("blocks"), listed, max_bytes)
+
+    def ranked(rule: Column, verdict: Column) -> Column:
+        host = F.substring_index(rule, "/", 1)
+        lengths = F.length(rule).alias("length"), F.length(host).alias("host_length")
+        return F.struct(*lengths, rule.alias("rule"), verdict.alias("verdict"))
+
+    fitting = F.transform(
+        F.filter(keys, is_rule.contains),
+        lambda key: ranked(key, F.when(blocks.contains(key), BLOCK).otherwise(ALLOW)),
+    )
+    best = F.greatest(F.array_max(fitting), ranked(F.col("rule"), F.col("verdict")))
+    won = {name: F.col("rule")[name] for name in ("rule", "verdict")}
+    return judged.withColumn("rule", best).withColumns(won)
 
 
 def _lower_ascii(text: Column) -> Column:

@@ -34,7 +34,8 @@ def test_the_cascade_is_exact_where_its_first_filter_is_not(spark):
         BloomCascade.of(universe.where(is_listed), universe, max_bytes=100)
 
 
-def test_many_overlapping_rules(spark):
+@pytest.mark.parametrize("max_bytes", [1 << 20, 1000], ids=["one pass", "several passes"])
+def test_many_overlapping_rules(spark, max_bytes):
     random = Random(0)
 
     def place(depth):
@@ -49,7 +50,7 @@ def test_many_overlapping_rules(spark):
         verdict = verdicts.get(best, "block")
         expected.append((f"http://{host}{path}", best and "".join(best), verdict))
     listed = rules(spark, [(*rule, verdict) for rule, verdict in verdicts.items()])
-    judged = judge_urls(pages(spark, [row[0] for row in expected]), listed, default="block")
+    judged = judge_urls(pages(spark, [row[0] for row in expected]), listed, "block", max_bytes)
     assert_rows(judged.select("url", "rule", "verdict"), expected)
 
 
