@@ -12,7 +12,8 @@ A block asks about equal things once, and an answer is a few bits in the order o
 Hashes only route; bytes decide, so the result is exact.
 """
 
-from itertools import pairwise
+from collections.abc import Callable
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -30,6 +31,8 @@ _LETTER = "block int, range int, topic string, items long, payload binary"
 _ENVELOPE = ["block", "range", "topic", "items"]
 # Fragments are too short for the fast codec of Spark's shuffle to gain much.
 _CODEC = "zstd"
+# Shorter letters go as they are. In a huge corpus nearly all are, as they hold an item or two.
+_PACKED_BYTES = 256
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
 # An anchor of a block, and in how many different fragments it stands there; 0 if it occurs once.
 _ANCHOR = np.dtype([("hash", "<u4"), ("variants", "<u2")])
@@ -202,17 +205,26 @@ def _ask(docs: pa.Table, topic: str, ranges: np.ndarray, questions: np.ndarray)
 
 def _filled(letters: pa.Table, items: np.ndarray) -> pa.Table:
     """The letters, each holding the next so many ``items``: questions, or their answers."""
-    borders, packer = offsets_of(letters["items"].to_numpy()), pa.Codec(_CODEC)
-    payloads = [packer.compress(items[a:b].tobytes(), asbytes=True) for a, b in pairwise(borders)]
-    return letters.select(_ENVELOPE).append_column("payload", pa.array(payloads, pa.binary()))
+    sizes, pack = letters["items"].to_numpy() * items.itemsize, pa.Codec(_CODEC).compress
+    plain = _binaries(offsets_of(sizes), items.view(np.uint8))
+    payloads = _recoded(plain, sizes, lambda payload, _: pack(payload, asbytes=True))
+    return letters.select(_ENVELOPE).append_column("payload", payloads)
 
 
 def _read(letters: pa.Table, topic: str, item: np.dtype) -> np.ndarray:
     """The items of the letters on a topic, in order of range."""
-    chosen, packer = letters.sort_by("range").filter(pc.field("topic") == topic), pa.Codec(_CODEC)
-    sizes = chosen["items"].to_numpy() * item.itemsize
-    unpacked = map(packer.decompress, chosen["payload"].to_pylist(), sizes)
-    return np.frombuffer(b"".join(unpacked), item)
+    chosen = letters.sort_by("range").filter(pc.field("topic") == topic)
+    payloads = chosen["payload"].cast(pa.binary()).combine_chunks()
+    unpack = partial(pa.Codec(_CODEC).decompress, asbytes=True)
+    plain = _recoded(payloads, chosen["items"].to_numpy() * item.itemsize, unpack)
+    return np.frombuffer(pc.binary_join(as_lists([len(plain)], plain), b"")[0].as_py(), item)
+
+
+def _recoded(payloads: pa.Array, sizes: np.ndarray, code: Callable[..., bytes]) -> pa.Array:
+    """``code(payload, size)`` in place of each payload whose plain size is worth packing."""
+    is_long = sizes >= _PACKED_BYTES
+    coded = map(code, payloads.filter(is_long).to_pylist(), sizes[is_long])
+    return pc.replace_with_mask(payloads, is_long, pa.array(coded, pa.binary()))
 
 
 def _binaries(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
