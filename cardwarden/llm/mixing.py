@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.llm.columns import boxed, constant_array, unboxed, unit_hash
+from cardwarden.operators.running import order_groups
 from cardwarden.operators.skew import spread_join
 from cardwarden.sources.scratch import materialize
 
-Weights = Callable[[Column], Column]
+# Adds a ``weight`` to a table with one row per source, which has that source's ``name``.
+Weights = Callable[[DataFrame], DataFrame]
 
 _BANDS = 4096
 
@@ -29,10 +31,11 @@ def word_count() -> Column:
 def named_weights(weights: Mapping[str, float], others: float = 0) -> Weights:
     """Weights by name. Sources that are not named, the null one too, weigh ``others``."""
 
-    def weigh(source: Column) -> Column:
+    def weigh(sources: DataFrame) -> DataFrame:
         names = constant_array(list(weights), "string")
         by_name = F.map_from_arrays(names, constant_array(list(weights.values()), "double"))
-        return F.coalesce(F.try_element_at(by_name, source), F.lit(others))
+        weight = F.coalesce(F.try_element_at(by_name, "name"), F.lit(others))
+        return sources.withColumn("weight", weight)
 
     return weigh
 
@@ -40,9 +43,11 @@ def named_weights(weights: Mapping[str, float], others: float = 0) -> Weights:
 def repeating_weights(cycle: Sequence[float]) -> Weights:
     """The weights of ``cycle`` in turn, for the sources by code point and the null one last."""
 
-    def weigh(source: Column) -> Column:
-        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.get(constant_array(list(cycle), "double"), place % len(cycle))
+    def weigh(sources: DataFrame) -> DataFrame:
+        # Each web site may be a source, so they are numbered in pieces and not by one task.
+        in_order = order_groups(sources.withColumn("all", F.lit(0)), ["all"], ["name"])
+        weight = F.get(constant_array(list(cycle), "double"), F.col("below") % len(cycle))
+        return in_order.with_place(F.lit(1)).rows.select(*sources.columns, weight.alias("weight"))
 
     return weigh
 
@@ -68,9 +73,10 @@ def plan_mix(
     keyed = boxed(docs, source=source, draw=draw, size=size)
     sizes = materialize(keyed.drop("row"))
 
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    weight = F.greatest(weights(F.col("source.name")).cast("double"), F.lit(0))
-    targets = fill_to_caps(materialize(sources.withColumn("weight", weight)), share, max_epochs)
+    sources = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
+    weighed = weights(sources.withColumn("name", F.col("source.name")))
+    weight = F.greatest(F.col("weight").cast("double"), F.lit(0)).alias("weight")
+    targets = fill_to_caps(materialize(weighed.select(*sources.columns, weight)), share, max_epochs)
     planned = spread_join(keyed, _last_draws(sizes, targets), ["source"], measured_on=sizes)
     copies = F.col("epochs") + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
     return unboxed(planned, source_size=F.col("source_size"), target=F.col("target"), copies=copies)

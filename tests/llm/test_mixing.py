@@ -18,6 +18,7 @@ from cardwarden.operators.frames import literal_rows
 from cardwarden.statements import statement
 from tests.llm.corpus import assert_native, documents, odd_texts, with_clashes
 from tests.support.comparison import assert_rows, differences, rows_of
+from tests.support.plans import plan_of
 
 
 def assert_near_targets(rows):
@@ -79,6 +80,13 @@ def test_sources_are_weighed_by_code_point_with_null_last(spark):
     assert_rows(planned.select("source", "target"), zip(names, [15.0, 6.0, 3.0] * 2))
 
 
+def test_very_many_sources_are_not_weighed_by_one_task(spark_at_scale):
+    name = F.when(F.col("id") < 19_999, F.format_string("site %05d", "id")).alias("name")
+    weighed = repeating_weights((5, 2, 1))(spark_at_scale.range(20_000).select("id", name))
+    assert "SinglePartition" not in plan_of(weighed)
+    assert_rows(weighed.drop("name"), [(n, (5.0, 2.0, 1.0)[n % 3]) for n in range(20_000)])
+
+
 def test_only_ascii_white_space_separates_words(spark):
     texts = {None: 0, "": 0, " \t\n\v\f\r": 0, "a\u00a0b\u2003c": 1, " a\vb  \0\r\nc": 4}
     counted = documents(spark, enumerate(texts)).select("text", word_count())
