@@ -5,7 +5,7 @@ Two exact filters propose candidates, which ``levenshtein`` then decides.
 * Segments (Li, Deng, Wang and Feng, 2011): of a text cut in three, two edits leave one segment
   intact and nearly in place. Cheap, but a common segment would propose very many pairs.
 * Deletions (Bocek, Hunt and Stiller, 2007): close texts become equal when at most two characters
-  are deleted from each. Hundreds of keys per text, but hardly a wrong pair among them.
+  are deleted from each. That takes a row per character, but gives hardly a wrong pair.
 
 Segments serve the texts for which they are selective, and deletions all the others.
 """
@@ -36,8 +36,8 @@ def close_pairs(rows: DataFrame, block: str, text: str) -> DataFrame:
     probes = _keyed(texts, _segments_of_partners())
 
     rare = (spread_join(side, crowded_keys, ["key"], "left_anti") for side in (probes, segments))
-    crowd = _once_each(spread_join(probes, crowded_keys, ["key"], "left_semi").select(*_TEXT))
-    deletions = _deletions(crowd).repartition("key").distinct()
+    crowd = spread_join(probes, crowded_keys, ["key"], "left_semi").select(*_TEXT)
+    deletions = _deletions(_once_each(materialize(crowd))).repartition("key").distinct()
     candidates = stack([_matches(*rare), _matches(deletions, deletions)])
     return candidates.distinct().withColumnRenamed("block", block)
 
@@ -91,14 +91,37 @@ def _keyed(texts: DataFrame, keys: list[Column]) -> DataFrame:
 
 
 def _deletions(texts: DataFrame) -> DataFrame:
-    """Each text with a ``key`` for every way of deleting up to two of its characters."""
-    length, place = F.length("rest"), F.col("place")
-    rows = texts.withColumns({"rest": F.col("text"), "place": F.lit(0)})
-    for _ in range(MAX_EDITS):
-        rows = rows.withColumn("place", F.explode(F.sequence(place, length))).withColumn(
-            "rest", F.concat(F.left("rest", place), F.substring("rest", place + 2, length))
-        )
-    return rows.select(*_TEXT, F.xxhash64("block", "rest").alias("key"))
+    """Each text with a ``key`` for every deletion of up to two characters that could matter.
+
+    Two edits can always be made where the texts first differ and where they last do, or else side
+    by side at the first. So the keys grow with a text's forks, and not with its length.
+    """
+    first, last, length = F.col("first"), F.col("last"), F.length("text")
+
+    # The places before and after the text stand for no deletion.
+    def without(text: Column, place: Column) -> Column:
+        return F.concat(F.left(text, place), F.substring(text, place + 2, length))
+
+    rows = _forks(texts).withColumn("first", F.explode(F.array_append("firsts", -1)))
+    rows = rows.withColumn("last", F.explode(F.array_union("lasts", F.array(first + 1, length))))
+    rest = without(without(F.col("text"), last), first)
+    return rows.where(first < last).select(*_TEXT, F.xxhash64("block", rest).alias("key"))
+
+
+def _forks(texts: DataFrame) -> DataFrame:
+    """Per text, the places where it first and last differs from any other text of its block."""
+    passed, length, from_end = F.col("passed"), F.length("text"), F.col("way") == 1
+    both_ways = F.posexplode(F.array("text", F.reverse("text"))).alias("way", "read")
+    places = F.explode(F.sequence(F.lit(0), length))
+    following = F.when(passed < length, F.ascii(F.substring("read", passed + 1, 1))).otherwise(-1)
+    steps = texts.select(*_TEXT, both_ways).withColumn("passed", places)
+    steps = steps.withColumn("key", F.xxhash64("block", "way", F.left("read", passed)))
+    stems = steps.groupBy("key").agg((F.min(following) < F.max(following)).alias("forks"))
+    at_forks = spread_join(steps, materialize(stems.where("forks")), ["key"], "left_semi")
+    return at_forks.groupBy(*_TEXT).agg(
+        F.collect_list(F.when(~from_end, passed)).alias("firsts"),
+        F.collect_list(F.when(from_end, length - 1 - passed)).alias("lasts"),
+    )
 
 
 def _matches(probes: DataFrame, index: DataFrame) -> DataFrame:

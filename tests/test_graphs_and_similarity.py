@@ -2,9 +2,9 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
-from cardwarden.operators import graphs
+from cardwarden.operators import graphs, similarity
 from cardwarden.operators.frames import literal_rows
 from cardwarden.operators.graphs import connected_components, nearest_origins
 from cardwarden.operators.similarity import close_pairs
@@ -87,3 +87,23 @@ def test_close_pairs_misses_none_whether_segments_are_rare_or_crowded(spark):
     ]
     texts = literal_rows(spark, rows + rows[:20], "group string, name string")
     assert_rows(close_pairs(texts, "group", "name"), expected)
+
+
+def test_deletions_at_forks_alone_find_every_close_pair(spark_at_scale, monkeypatch):
+    monkeypatch.setattr(similarity, "_CROWDED", 0)
+    words = ["".join(letters) for size in range(7) for letters in product("\0я", repeat=size)]
+    # Each pair is a block of its own, so that no third text adds a fork.
+    pairs = list(enumerate(combinations(sorted(words), 2)))
+    rows = [(block, text) for block, pair in pairs for text in pair]
+    distances = [(block, *pair, edit_distance(*pair)) for block, pair in pairs]
+    texts = literal_rows(spark_at_scale, rows, "group int, name string")
+    assert_rows(close_pairs(texts, "group", "name"), [row for row in distances if row[-1] <= 2])
+
+
+def test_deletion_keys_do_not_grow_with_the_length_of_a_name(spark):
+    def keys(padding: str) -> int:
+        rows = [(0, f"{padding}{number:03d}{padding}", 0) for number in range(200)]
+        texts = literal_rows(spark, rows, "block int, text string, odd_letters long")
+        return similarity._deletions(texts).count()
+
+    assert keys("name") == keys("name" * 100) < 200 * 20
