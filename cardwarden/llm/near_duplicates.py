@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.llm.arrays import as_lists, as_structs
+from cardwarden.llm.copies import distinct_rows
 from cardwarden.llm.shingles import TOLERANCE, Bags, Ceilings
 from cardwarden.llm.texts import Texts, per_text, slices
 from cardwarden.operators.frames import stack
@@ -131,9 +132,10 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _duplicates(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """A stored table of the documents that are not the first of their class."""
-    spark, texts = docs.sparkSession, _texts(docs)
+    spark = docs.sparkSession
     path = scratch_path(spark, "duplicates")
     with short_lived_scratch(spark):
+        texts = distinct_rows(_texts(docs))
         sketched = texts.select("doc_id", per_text(similarity.sketch, _SKETCH).alias("sketch"))
         originals, copies = _collapse_copies(materialize(sketched.select("doc_id", "sketch.*")))
         members = _groups(originals)

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from cardwarden.llm import queries
-from cardwarden.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from cardwarden.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from cardwarden.llm.shingles import Bags, Ceilings
 from cardwarden.llm.texts import Texts
 from tests.llm.corpus import documents, edited, odd_texts, prose, stored_rows, with_clashes
@@ -94,6 +94,18 @@ def test_a_phrase_that_is_repeated_in_two_texts_does_not_make_them_copies():
     assert Bags.of(Texts(stuffed), 5).similarity(0, 1) < 0.2
 
 
+def test_a_flood_of_one_repeated_row_is_verified_once(spark):
+    class InSmallTasks(Similarity):
+        def verify(self, members):
+            if len(members) > 10:
+                raise MemoryError(f"one task got {len(members)} rows")
+            return super().verify(members)
+
+    texts = [(1, edited(prose(0, 150), 0, 1)), (3, prose(1, 150)), *[(2, prose(0, 150))] * 3000]
+    classes = near_duplicate_classes(documents(spark, texts), InSmallTasks())
+    assert_rows(classes, [(1, 1, False), (2, 1, True), (3, 3, False)])
+
+
 def test_odd_rows(spark):
     docs = with_clashes(documents(spark, odd_texts()), "class_id", "leader", "bucket")
     expected = by_all_pairs(row for row in odd_texts() if row[0] is not None)
