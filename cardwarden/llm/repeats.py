@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cardwarden.llm.arrays import as_lists, as_structs, offsets_of, starts_run
+from cardwarden.llm.copies import numbered_rows
 from cardwarden.llm.fragments import MASK, MIN_WINDOW, Block, Distinct, Fragments, record_type
 from cardwarden.llm.suffix_array import SuffixArray
 from cardwarden.operators.sizing import shuffle_partitions
@@ -74,8 +75,8 @@ def remove_repeats(
         return rows.repartitionById(tasks, number).groupBy(number)
 
     # All three passes read the same shuffle of the texts.
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    blocks = by("block", texts.withColumn("block", block))
+    block = F.pmod(F.xxhash64("doc_id", "text", "copy"), F.lit(count)).cast("int")
+    blocks = by("block", numbered_rows(texts).select("doc_id", "text", block.alias("block")))
     anchors = blocks.applyInArrow(lambda rows: _list_anchors(rows, min_bytes, count), _LETTER)
     states = by("range", anchors).applyInArrow(lambda rows: _rate_anchors(rows, crowd), _LETTER)
     fragments = blocks.cogroup(by("block", states)).applyInArrow(

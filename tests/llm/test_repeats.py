@@ -82,6 +82,20 @@ def test_a_line_that_stands_in_ever_new_surroundings_is_spread_over_the_ranges()
     assert busiest_share(10_000) > 0.2 and busiest_share(100) < 0.04
 
 
+def test_floods_of_one_repeated_row_are_spread_over_the_blocks(spark, monkeypatch):
+    cut = repeats._cut
+
+    def cut_small_block(docs, answers, window):
+        if len(docs) > 1500:
+            raise MemoryError(f"one block got {len(docs)} rows")
+        return cut(docs, answers, window)
+
+    monkeypatch.setattr(repeats, "_cut", cut_small_block)
+    texts = [(1, prose(0, 10)), (2, prose(1, 12)), (3, prose(0, 20))]
+    texts += [(2, prose(0, 15))] * 5000 + [(None, prose(1, 15))] * 2000
+    assert_as_by_hand(remove_repeats(documents(spark, texts), block_bytes=100_000), texts, 50)
+
+
 def test_odd_rows(spark):
     docs = with_clashes(documents(spark, odd_texts()), "range", "spans", "kept")
     assert_as_by_hand(remove_repeats(docs), odd_texts(), 50)
