@@ -13,6 +13,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(result: DataFrame) -> list[dict[str, str]]:
+    """For each planned shuffle, the types of the columns that it moves, by name."""
+    found, waiting = [], [result._jdf.queryExecution().executedPlan().initialPlan()]
+    while waiting:
+        step = waiting.pop()
+        waiting += [step.children().apply(index) for index in range(step.children().size())]
+        if step.nodeName() == "Exchange":
+            fields = json.loads(step.schema().json())["fields"]
+            found.append({field["name"]: field["type"] for field in fields})
+    return found
+
+
 def rows_moved(spark: SparkSession, work: Callable[[], object], logs: Path) -> Counter:
     """The rows that ``work`` has ``read`` and ``shuffled``, by an event log in a new folder."""
     logs.mkdir()

@@ -2,17 +2,22 @@
 
 from datetime import datetime
 from hashlib import sha256
+from itertools import count
 
 import pytest
 
 from cardwarden import cli
 from cardwarden.fraud.queries import fraud_report_backfill
 from cardwarden.plans.archiving import ARCHIVES, archive_old_rows
+from cardwarden.plans.masking import export_masked
+from cardwarden.plans.queries import export_masked_warehouse
 from cardwarden.schemas import CARDS, CLIENTS, FACT_BLACKLIST, FACT_TRANSACTIONS
 from cardwarden.sources.tables import open_exports
 from cardwarden.sources.warehouse import Warehouse
 from tests.support.comparison import assert_rows, rows_of
+from tests.support.plans import shuffled_columns
 from tests.support.small_bank import ALWAYS, HISTORY_TABLES, LONG_AGO, at, frame, operation
+from tests.support.tables import write_tables
 
 
 @pytest.fixture
@@ -59,3 +64,29 @@ def test_the_masked_copy_hides_people_and_still_raises_their_alerts(spark, wareh
     assert ann[:6] == (*map(token, ["ann", "A", "B"]), None, datetime(2024, 1, 1), token("P1"))
     alerts = fraud_report_backfill(spark, target).select("passport", "phone", "event_type")
     assert_rows(alerts, [(token("P1"), token("555"), "1")] * 4)
+
+
+def test_masked_facts_are_shuffled_with_one_packed_token(spark_at_scale, tmp_path):
+    def token(value):
+        return sha256(f"made up|{value}".encode()).hexdigest()
+
+    # This card's packed token ends in the byte of a space, which is no padding.
+    card = next(card for card in map(str, count()) if token(card).endswith("20"))
+    rows = {
+        CARDS.history: [(f"{card} ", "acc1", *ALWAYS)],
+        FACT_TRANSACTIONS: [operation("t", "10:00", card=card)],
+    }
+    folder = write_tables(tmp_path, HISTORY_TABLES | rows)
+    linked = export_masked_warehouse(spark_at_scale, folder, "made up")
+    of_facts = [columns for columns in shuffled_columns(linked) if "trans_id" in columns]
+    assert [columns["card_num"] for columns in of_facts] == ["binary", "binary"]
+    assert all(columns.keys().isdisjoint(["account_num", "phone"]) for columns in of_facts)
+    found = linked.select("card_num", "phone", "terminal_city")
+    assert_rows(found, [(token(card), token("555"), "North")])
+
+
+def test_a_stored_token_takes_far_fewer_bytes_than_it_has_digits(spark, tmp_path):
+    rows = {FACT_TRANSACTIONS: [operation("t", "10:00", card=str(card)) for card in range(5000)]}
+    export_masked(open_exports(spark, write_tables(tmp_path, rows)), f"{tmp_path}/copy", "made up")
+    files = tmp_path.glob("copy/fact_transactions.parquet/part-*")
+    assert 32 < sum(file.stat().st_size for file in files) / 5000 < 45
