@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardwarden.fraud.rules import HOP_LIMIT, city_changes, city_hops, locator
 from cardwarden.functions.times import MINUTE, seconds
 from cardwarden.operators.bursts import with_window_days
+from cardwarden.operators.sizing import in_bounded_tasks
 from cardwarden.operators.skew import Profile
 from cardwarden.sources.tables import Histories
 
@@ -64,12 +65,17 @@ def cities_in_window(facts: DataFrame, histories: Histories, window: int = HOP_L
 
     Spark has no distinct count over a sliding frame. Instead each sighting switches its city on,
     and switches it off when it expires or the city is seen again; a running sum of the switches
-    is the count. A task gets one person's day: at most one row per second and city.
+    is the count. A group is one person's day, and the number of tasks follows the facts.
+
+    Repeats cancel out, so they are only thinned: to one per input partition, which spreads a flood
+    of them over many tasks.
     """
     at, person_day = F.col("event_dt"), ["passport", "window_day"]
-    sightings = locator(facts, histories)(Profile(facts, shared=True))
-    seen = sightings.select("passport", "event_dt", "city").dropna().distinct()
-    days = with_window_days(seen, "event_dt", window).repartition(*person_day)
+    profile = Profile(facts, shared=True)
+    sightings = locator(facts, histories)(profile).select("passport", "event_dt", "city").dropna()
+    placed, count = sightings.withColumn("_input", F.spark_partition_id()), profile.rows_to_split
+    seen = in_bounded_tasks(placed, count, *placed.columns).distinct().drop("_input")
+    days = in_bounded_tasks(with_window_days(seen, "event_dt", window), count, *person_day)
     seen_again = F.lead(at).over(Window.partitionBy(*person_day, "city").orderBy(at))
     stays = days.withColumn("until", F.least(seen_again, at + seconds(window)))
     on_and_off = F.posexplode(F.array(at, "until")).alias("off", "event_dt")

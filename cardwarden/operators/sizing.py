@@ -6,7 +6,7 @@ broadcasts what is within the session's threshold and shuffles what is not.
 
 from contextlib import closing
 from functools import lru_cache
-from math import inf
+from math import ceil, inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from cardwarden.sources.scratch import materialize
 
 # The longest list that all common databases accept after IN.
 KEYS_IN_A_FILTER = 1000
+# A task sorts or groups this many rows within a few hundred megabytes.
+ROWS_PER_SORT = 500_000
 
 # Turns the broadcast threshold into rows: Spark's default gives about a million.
 _BYTES_PER_ROW = 10
@@ -99,6 +101,22 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sorting_tasks(count: int) -> int:
+    """How many tasks it takes to sort ``count`` rows in memory."""
+    return ceil(count / ROWS_PER_SORT)
+
+
+def in_bounded_tasks(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Deal about ``count`` rows by ``keys``, so that more rows make more tasks and not larger ones.
+
+    Adaptive execution never adds tasks to the session's number, and merges them by compressed
+    bytes, which for narrow rows are a small part of what sorting them takes.
+    """
+    if (tasks := sorting_tasks(count)) <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, shuffle_partitions(rows)), *keys)
+
+
 def _tables(rows: DataFrame) -> list:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return [leaves.apply(index) for index in range(leaves.size())]

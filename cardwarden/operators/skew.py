@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from cardwarden.operators.frames import stack
 from cardwarden.operators.sizing import (
     fits_broadcast,
+    in_bounded_tasks,
     input_rows,
     reusable,
     rows_for_one_task,
     shuffle_partitions,
+    sorting_tasks,
 )
 from cardwarden.sources.scratch import materialize
 
@@ -58,6 +60,11 @@ class Profile:
         limit = rows_for_one_task(self.rows)
         return self.input_rows <= limit or self.count <= limit
 
+    @property
+    def rows_to_split(self) -> int:
+        """How many rows tasks have to share; none, and without counting, if they fit one."""
+        return 0 if self.fits_one_task else self.count
+
     @cached_property
     def sample(self) -> "Profile":
         """A uniform sample with about ``SAMPLES_PER_PIECE`` rows for every piece of the table."""
@@ -89,8 +96,10 @@ class Spread:
     """How the hot keys of a large table are split for joins. Measure once, join many times."""
 
     def __init__(self, table: Measured, keys: Sequence[str]):
+        profile = Profile.of(table)
         self.keys = list(keys)
-        self.pieces = Profile.of(table).hot_keys(keys)
+        self.pieces = profile.hot_keys(keys)
+        self.count = profile.rows_to_split
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, how: str = "inner", where: Column | None = None
@@ -101,7 +110,7 @@ class Spread:
         identical rows too, and a task that is run again sends every row where it went before.
         """
         if not self.pieces:
-            return _join(rows, lookup, self.keys, how, where)
+            return _join(self._bounded(rows, self.keys), lookup, self.keys, how, where)
         key_hash = F.xxhash64(*self.keys)
         counts = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
         pieces = F.when(key_hash.isin(*self.pieces), counts[key_hash]).otherwise(1)
@@ -109,7 +118,14 @@ class Spread:
         salt = F.hash(F.spark_partition_id(), *others[:1])
         dealt = rows.withColumn("_piece", F.pmod(salt, pieces))
         copied = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return _join(dealt, copied, [*self.keys, "_piece"], how, where).drop("_piece")
+        keys = [*self.keys, "_piece"]
+        return _join(self._bounded(dealt, keys), copied, keys, how, where).drop("_piece")
+
+    def _bounded(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Give the join's shuffle more tasks if the session's are too few for so many rows."""
+        if sorting_tasks(self.count) <= shuffle_partitions(rows):
+            return rows
+        return in_bounded_tasks(rows, self.count, *keys)
 
 
 def spread_join(

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cardwarden.operators import sizing
 from cardwarden.operators.frames import drop_known, greatest_per_key, narrow_to
 from cardwarden.operators.neighbours import with_neighbours
 from cardwarden.operators.pieces import find_cuts
@@ -173,3 +174,10 @@ def test_exact_median(skewed):
     values = skewed.dropna(subset="value")
     medians = exact_median(values.groupBy("key", "value").count(), ["key"], "value", "median")
     assert_rows(medians, rows_of(values.groupBy("key").agg(F.median("value"), F.count("*"))))
+
+
+def test_a_join_gets_more_tasks_than_the_session_if_its_rows_need_them(skewed, lookup, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_SORT", ROWS // 20)
+    joined = spread_join(skewed, lookup, ["key"], "left").select("id", "since")
+    assert_rows(joined, rows_of(skewed.join(lookup, "key", "left").select("id", "since")))
+    assert joined.rdd.getNumPartitions() == 20

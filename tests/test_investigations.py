@@ -6,6 +6,7 @@ from math import sqrt
 
 from cardwarden.fraud import card_patterns, casework, compromise, documents, rules, travel
 from cardwarden.ingest import controls
+from cardwarden.operators import sizing
 from cardwarden.schemas import BLACKLIST_FILES, OPEN_END, TRANSACTION_FILES
 from tests.support.comparison import assert_rows
 from tests.support.small_bank import (
@@ -137,3 +138,11 @@ def test_delays_are_counted_in_calendar_days_over_the_accepted_lines(spark):
     rows = [("transactions_26022024.txt", 2, *text.split(";")) for text in texts]
     found = controls.delays(frame(spark, TRANSACTION_FILES.raw, rows))
     assert_rows(found, [(DAY, 0, 2, 20, 0.5), (DAY, 1, 1, 10, 0.75), (DAY, 20, 1, 10, 1.0)])
+
+
+def test_more_facts_are_counted_for_cities_by_more_tasks(spark_at_scale, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_SORT", 3)
+    trip = [operation("t", "10:00"), operation("t", "10:30", "south"), operation("t", "11:30")]
+    found = travel.cities_in_window(facts(spark_at_scale, *trip * 20), histories(spark_at_scale))
+    assert_rows(found, [("P1", at("10:30"), 2)])
+    assert found.rdd.getNumPartitions() == 20
