@@ -106,11 +106,14 @@ class Draft(Release):
         """Add rows without rewriting any that the table has."""
         self.replace_partitions(table, rows, [])
 
-    def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable) -> None:
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, values: Iterable, gather: bool = True
+    ) -> None:
         """Drop the table's outermost partitions with these values, and add ``rows``.
 
         An adopted export has no folders to drop, so it is rewritten, this once. It belongs to no
-        delivery, though, and stays as it is when deliveries are replaced.
+        delivery, though, and stays as it is when deliveries are replaced. Without ``gather``, rows
+        aren't shuffled by day first, and each task writes a file for every day that it has.
         """
         location = self.locations.get(table.name, Location())
         export, dropped = location.export, {str(value) for value in values}
@@ -119,7 +122,7 @@ class Draft(Release):
             stays = value.isNull() | ~value.isin(*dropped)
             export, rows = None, stack([self.read_from(Location((), export), table, stays), rows])
         kept = tuple(path for path in location.folders if _outer_partition(path) not in dropped)
-        self.locations[table.name] = Location(kept + self._write(table, rows), export)
+        self.locations[table.name] = Location(kept + self._write(table, rows, gather), export)
 
     def take_out(self, table: Table, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Drop the outermost partitions, or the export, in which ``find`` finds rows.
@@ -174,13 +177,13 @@ class Draft(Release):
         self.known_marks[location] = marks
         return location
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, ...]:
+    def _write(self, table: Table, rows: DataFrame, gather: bool = True) -> tuple[str, ...]:
         """Write rows into a new folder; return it, or its innermost partitions."""
         folders = [f"{table.name}/write=r{self.number}-{uuid4().hex}"]
         levels = table.partition_values()
         rows = rows.selectExpr(*table.columns).to(StructType.fromDDL(table.schema))
         rows = rows.withColumns(levels)
-        if "day" in levels:
+        if gather and "day" in levels:
             # Otherwise every task would leave a small file in every day that it has late rows of.
             rows = rows.hint("rebalance", *levels)
         rows.write.partitionBy(*levels).parquet(self.root / folders[0])

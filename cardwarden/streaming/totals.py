@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwarden.functions.measures import combined_totals, operation_totals
+from cardwarden.functions.measures import as_total, combined_totals, operation_totals, refused
 from cardwarden.functions.times import MINUTE, calendar_day, hour_start, moment, seconds
 from cardwarden.operators.bursts import to_spans, with_burst_start
 from cardwarden.operators.frames import distinct_days, drop_known, narrow_to, stack
+from cardwarden.operators.sizing import in_bounded_tasks
+from cardwarden.operators.skew import Profile
 from cardwarden.schemas import OPERATIONS, TOTAL_TYPE, Table, by_day
 from cardwarden.sources.scratch import materialize
 from cardwarden.sources.tables import Tables
@@ -18,6 +20,8 @@ from cardwarden.streaming.sink import StreamJob
 SESSION_GAP = 30 * MINUTE
 # A day's hourly totals are folded into one folder once they lie in this many.
 ADDITIONS_PER_FOLD = 16
+# Sessions of more days than this are gathered by day first, or each task would write tiny files.
+DAYS_PER_TASK = 64
 
 _TOTALS = f"operations bigint, rejects bigint, amount {TOTAL_TYPE}"
 
@@ -64,23 +68,19 @@ def hourly_totals(tables: Tables) -> DataFrame:
 def card_sessions(facts: DataFrame, gap: int = SESSION_GAP) -> StreamJob:
     """Each card's bursts of use; a late operation can extend a session or join two.
 
-    Sessions are stored by the day they end. Only those of the batch's cards are sorted, and a day
-    is rewritten only if one of its sessions has changed.
+    Sessions are stored by the day they end. A day is rewritten only if one of its sessions changes,
+    which cards and times alone decide. Those days then meet the batch in one shuffle by card, and
+    are written from there.
     """
 
     def store(draft: Draft, batch: DataFrame) -> None:
-        added = materialize(to_spans(batch, "card_num", "trans_date", gap, *operation_totals()))
-        spans = with_burst_start(stack([_sessions_near(draft, added, gap), added]), "card_num", gap)
-        burst = Window.partitionBy("card_num", "burst_start")
-        has_news = F.bool_or(F.isnull("session_end")).over(burst)
-        reworked = materialize(spans.withColumn("has_news", has_news).where("has_news"))
-
-        days = distinct_days(reworked, F.to_date("session_end"))
-        replaced = reworked.select("card_num", "session_end").dropna()
-        staying = draft.read_days(CARD_SESSIONS, days).join(replaced, replaced.columns, "left_anti")
-        bursts = reworked.groupBy("card_num", F.col("burst_start").alias("session_start"))
+        added = materialize(_operations_as_spans(batch, gap))
+        days = _days_changed_by(added, draft, gap)
+        spans = _in_bursts(draft.read_days(CARD_SESSIONS, days), added, gap)
+        bursts = spans.groupBy("card_num", F.col("burst_start").alias("session_start"))
         sessions = bursts.agg(F.max("span_end").alias("session_end"), *combined_totals())
-        draft.replace_partitions(CARD_SESSIONS, stack([staying, sessions]), days)
+        written = {*days, *distinct_days(added, F.to_date("span_end"))}
+        draft.replace_partitions(CARD_SESSIONS, sessions, days, gather=len(written) > DAYS_PER_TASK)
 
     usable = facts.dropna(subset=["card_num", "trans_date"])
     return StreamJob("card_sessions", usable, store, (CARD_SESSIONS,))
@@ -90,12 +90,44 @@ def _added_up(additions: DataFrame) -> DataFrame:
     return additions.groupBy("terminal", "hour_start").agg(*combined_totals())
 
 
+def _operations_as_spans(batch: DataFrame, gap: int) -> DataFrame:
+    """One span per operation. Only the hot cards repay a shuffle that leaves one span per slot."""
+    is_hot = F.xxhash64("card_num").isin(*Profile(batch).hot_keys(["card_num"]))
+    singles = batch.where(~is_hot).select(
+        "card_num",
+        F.col("trans_date").alias("span_start"),
+        F.col("trans_date").alias("span_end"),
+        F.lit(1).alias("operations"),
+        F.when(refused(), 1).otherwise(0).alias("rejects"),
+        as_total(F.col("amt")).alias("amount"),
+    )
+    slots = to_spans(batch.where(is_hot), "card_num", "trans_date", gap, *operation_totals())
+    return stack([singles, slots.drop("slot")])
+
+
+def _in_bursts(sessions: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
+    """Stored sessions and new spans, all as spans with their ``burst_start``."""
+    ends = {"span_start": F.col("session_start"), "span_end": F.col("session_end")}
+    both = stack([sessions.withColumns(ends), spans])
+    by_card = in_bounded_tasks(both, Profile(both).rows_to_split, "card_num")
+    return with_burst_start(by_card, "card_num", gap)
+
+
+def _days_changed_by(spans: DataFrame, release: Release, gap: int) -> list[date]:
+    """The days with a stored session that falls into one burst with one of the new ``spans``."""
+    if not release.stored_days(CARD_SESSIONS):
+        return []
+    bursts = _in_bursts(_sessions_near(release, spans, gap), spans, gap)
+    burst = Window.partitionBy("card_num", "burst_start")
+    marked = bursts.withColumn("has_news", F.bool_or(F.isnull("session_end")).over(burst))
+    return distinct_days(marked.where("has_news"), F.to_date("session_end"))
+
+
 def _sessions_near(release: Release, spans: DataFrame, gap: int) -> DataFrame:
-    """As spans, the stored sessions that may lie within ``gap`` of their card's new ``spans``."""
+    """The stored sessions that may lie within ``gap`` of their card's new ``spans``."""
     earliest = F.greatest(F.to_date(F.min("span_start") - seconds(gap)), calendar_day(date.min))
     first_day, last = spans.agg(earliest, F.max("span_end")).first()
     days = [day for day in release.stored_days(CARD_SESSIONS) if day >= first_day]
     starts_in_time = F.col("session_start") <= moment(last) + seconds(gap)
     sessions = release.read_days(CARD_SESSIONS, days).where(starts_in_time)
-    ends = {"span_start": F.col("session_start"), "span_end": F.col("session_end")}
-    return narrow_to(sessions, spans, ["card_num"]).withColumns(ends)
+    return narrow_to(sessions, spans, ["card_num"])

@@ -216,3 +216,15 @@ def test_a_watched_file_with_its_columns_in_another_order_is_refused(spark, ware
     (tmp_path / "transactions_26022024.txt").write_text(header)
     with pytest.raises(UnreadableHeader):
         loads.load_arrived_files(Inbox(spark, tmp_path), warehouse)
+
+
+def test_new_sessions_are_shuffled_once_and_a_hot_card_by_its_slots(spark_at_scale, tmp_path):
+    spark = spark_at_scale
+    warehouse, job = Warehouse(spark, tmp_path / "warehouse"), totals.card_sessions(facts(spark))
+    batch = [operation("t", "10:00", card=str(card)) for card in range(1000)]
+    batch += [operation("t", "10:00", card="hot", result="REJECT")] * 1000
+    moved = rows_moved(spark, lambda: publish(job, warehouse, 0, *batch), tmp_path / "logs")
+    assert moved["shuffled"] < 2000
+    after = publish(job, warehouse, 1, operation("t", "10:30", card="hot", result=None))
+    sessions = after.read(totals.CARD_SESSIONS).select("operations", "rejects", "amount")
+    assert_rows(sessions, [(1001, 1000, Decimal(10010)), *[(1, 0, Decimal(10))] * 1000])
