@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.fraud import rules
 from cardwarden.fraud.legacy import legacy_report
+from cardwarden.fraud.owners import stored_owners
 from cardwarden.functions.times import on_days, seconds
 from cardwarden.ingest.blacklist import blacklist_of
 from cardwarden.ingest.transactions import accepted_lines
@@ -34,7 +35,11 @@ def alerts_on(
 ) -> DataFrame:
     """The alerts of some days, from those days' facts alone."""
     facts, histories = rules.evidence_for(tables, days)
-    return rules.alerts(facts, histories, blacklist, report).where(on_days("event_dt", days))
+    if owners := stored_owners(tables, blacklist, days):
+        alerts = rules.alerts_by(facts, owners, histories.terminals, report)
+    else:
+        alerts = rules.alerts(facts, histories, blacklist, report)
+    return alerts.where(on_days("event_dt", days))
 
 
 def day_report(

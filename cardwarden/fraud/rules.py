@@ -55,7 +55,12 @@ def alerts(
     rules 1 and 2 simply travel along while rule 3 puts the sightings in order.
     """
     owners = card_lookup(facts, people_periods(histories, blacklist), *PERSON, *DOCUMENTS)
-    cities, is_sighting = city_periods(histories.terminals), F.col("event_type") == CITY_RULE
+    return alerts_by(facts, owners, histories.terminals, report)
+
+
+def alerts_by(facts: DataFrame, owners: Timeline, terminals: DataFrame, report: Table) -> DataFrame:
+    """The :func:`alerts` for owner periods that are already at hand."""
+    cities, is_sighting = city_periods(terminals), F.col("event_type") == CITY_RULE
 
     def candidates(table: Profile) -> DataFrame:
         tests = _document_tests() | {CITY_RULE: F.isnotnull("passport")}
@@ -81,8 +86,11 @@ def evidence_for(tables: Tables, days: Sequence[date]) -> tuple[DataFrame, Histo
 def as_people(clients: DataFrame, blacklist: DataFrame | None = None) -> DataFrame:
     """Client rows under the report's names and, given the list, marked as ``blacklisted``."""
     people = clients.withColumnRenamed("passport_num", "passport").withColumn("fio", full_name())
-    if blacklist is None:
-        return people
+    return people if blacklist is None else with_listing(people, blacklist)
+
+
+def with_listing(people: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Rows with a ``passport``, marked as ``blacklisted`` if the list has it."""
     listed = blacklist.withColumn("blacklisted", F.lit(True))
     return spread_join(people, listed, ["passport"], "left")
 

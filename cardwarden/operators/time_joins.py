@@ -53,6 +53,11 @@ class Timeline:
         return found
 
 
+def is_shallow(periods: DataFrame, key: str) -> bool:
+    """Whether every key has few periods, which then holds for any selection of them too."""
+    return _deep_keys(periods, key).isEmpty()
+
+
 def join_as_of(
     rows: DataFrame,
     periods: DataFrame | Timeline,

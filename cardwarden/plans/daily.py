@@ -11,12 +11,14 @@ from datetime import date, datetime
 from enum import StrEnum
 from functools import partial
 
+from cardwarden.fraud.owners import store_owners
 from cardwarden.fraud.reporting import write_day_report, write_touched_days
 from cardwarden.history.merging import merge_source, merge_terminal_files
 from cardwarden.ingest.blacklist import blacklist_of
 from cardwarden.ingest.loading import load_blacklist_files, load_transaction_files
 from cardwarden.schemas import (
     BLACKLIST_FILES,
+    FACT_TRANSACTIONS,
     FILE_KINDS,
     SOURCE_DIMENSIONS,
     TERMINAL_FILES,
@@ -117,17 +119,20 @@ class DailyRun:
 
         After an outage the deliveries are taken as they are: several files of a kind count
         together, and a missing kind changes nothing. The source has only its present state, so
-        it is merged once, first.
+        it is merged once, first. A day's files are written while the day before is reported on,
+        and published after that report.
         """
         draft = self._archive_loaded(self.report()).draft()
         write_tables(draft, *self._source_merges(draft))
         release = draft.publish(job=DAILY_JOB)
         for day, files in self._waiting(release).items():
             draft = release.draft()
-            write_tables(draft, *file_loads(draft, files))
-            self._publish_load(draft, day, files)
-            release = self.report()
-        return release
+            shared = report_groundwork(draft, self.all_days, self.legacy_report)
+            load = partial(write_tables, draft, *file_loads(draft, files), *shared)
+            reported, _ = side_by_side(draft.spark, self.report, load)
+            draft.rebase(reported)
+            release = self._publish_load(draft, day, files)
+        return self.report()
 
     def _waiting(self, release: Release) -> dict[date, list[Delivery]]:
         days = by_day(self.inbox.waiting())
@@ -183,6 +188,16 @@ def file_loads(draft: Draft, files: Sequence[Delivery]) -> list[Callable[[], Non
     return [partial(load, draft, files) for kind, load in _LOADERS.items() if of_kind(kind, files)]
 
 
+def report_groundwork(draft: Draft, all_days: bool, legacy: bool) -> list[Callable[[], None]]:
+    """Jobs that store what the reports of all coming days share. Repeating them costs nothing."""
+    if legacy:
+        return []
+    return [
+        partial(store_owners, draft, date.min if all_days else draft.report_day),
+        partial(draft.note_export_days, FACT_TRANSACTIONS),
+    ]
+
+
 def write_tables(draft: Draft, *jobs: Callable[[], None]) -> None:
     """Run jobs that write into the draft side by side, then free their working tables."""
     with short_lived_scratch(draft.spark):

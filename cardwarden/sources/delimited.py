@@ -43,7 +43,7 @@ _LINE_START = r'\A(?![^";]++"(?:;|\z))'
 # and its size is limited instead.
 _NULL = "\uffff"
 _PART_FORMAT = {**_FORMAT, "header": True, "nullValue": _NULL, "lineSep": "\n", "escape": "\\"}
-_LINES_PER_PART = 1_000_000
+_LINES_PER_PART = 250_000
 
 # How a zip archive, and so an .xlsx workbook, begins.
 _ZIP_SIGNATURE = "PK\x03\x04"

@@ -92,10 +92,14 @@ class Tables:
 
     def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
         """Some days of a table that is partitioned by day. Other days are not even listed."""
+        is_wanted = on_days(table.partitions[-1].source, days)
+        return self.read_from(self.location_of_days(table, days), table, is_wanted)
+
+    def location_of_days(self, table: Table, days: Collection[date]) -> Location:
+        """Where a table that is partitioned by day may have rows of these days."""
         location, endings = self.location(table), tuple(f"/day={day}" for day in days)
         folders = tuple(folder for folder in location.folders if folder.endswith(endings))
-        is_wanted = on_days(table.partitions[-1].source, days)
-        return self.read_from(Location(folders, location.export), table, is_wanted)
+        return Location(folders, location.export)
 
     def read_from(self, location: Location, table: Table, where: Column | None = None) -> DataFrame:
         """Those of a table's rows that lie in ``location``."""

@@ -11,7 +11,7 @@ earlier release stays readable. ::
 
 import json
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import suppress
 from dataclasses import asdict
 from datetime import date, datetime
@@ -65,6 +65,14 @@ class Release(Tables):
         days = Counter(map(_outer_partition, self.location(table).folders))
         return sorted(date.fromisoformat(day) for day in days if days[day] >= min_folders)
 
+    def location_of_days(self, table: Table, days: Collection[date]) -> Location:
+        """An adopted export is left out too, if it is known to have none of the days."""
+        location = super().location_of_days(table, days)
+        exported = self.notes.get(_export_note(location))
+        if exported is not None and set(exported).isdisjoint(map(str, days)):
+            return Location(location.folders)
+        return location
+
     def read_apart_from(self, other: "Release", table: Table) -> DataFrame:
         """The table's rows in files that ``other`` doesn't share, which hold every difference."""
         own, theirs = self.location(table), other.location(table)
@@ -150,6 +158,21 @@ class Draft(Release):
         mark = self.mark(table)
         self._set_mark(table, max(mark, reached or mark))
 
+    def note_export_days(self, table: Table) -> None:
+        """Find out, once, which days an adopted export has, as it has no folders to tell."""
+        location = Location((), self.location(table).export)
+        if location.export and _export_note(location) not in self.notes:
+            day = F.to_date(table.partitions[-1].source).alias("day")
+            days = self.read_from(location, table).select(day).distinct().selectExpr("string(day)")
+            self.notes[_export_note(location)] = sorted(text for (text,) in days.collect() if text)
+
+    def rebase(self, latest: Release) -> None:
+        """Go on from a release that was published meanwhile; conflicts are as for publishing."""
+        self._new_marks = _combined(self.base.marks, self.marks, latest.marks)
+        self.locations = _combined(self.base.locations, self.locations, latest.locations)
+        self.notes = _combined(self.base.notes, self.notes, latest.notes)
+        self.base = latest
+
     def publish(self, **origin: str) -> Release:
         """Make all written tables, the marks and the notes visible, in one step.
 
@@ -274,6 +297,10 @@ def _release_file(number: int) -> str:
     return f"{_RELEASES}/{number:08d}.json"
 
 
+def _export_note(location: Location) -> str:
+    return f"days in {location.export}"
+
+
 def _store(release: Release) -> Release:
     """Raises ``FileExistsError`` if the release's number is taken."""
     tables = {name: asdict(location) for name, location in release.locations.items()}

@@ -10,6 +10,8 @@ import pytest
 
 from cardwarden import cli
 from cardwarden.catalog import all_queries
+from cardwarden.fraud import reporting, rules
+from cardwarden.fraud.owners import store_owners
 from cardwarden.plans.bootstrap import bootstrap
 from cardwarden.plans.daily import DailyRun, LoadRefused, Step, loaded_through
 from cardwarden.plans.reload import FILE_FED_TABLES, reload_day
@@ -19,14 +21,16 @@ from cardwarden.sources.delimited import UnreadableFile
 from cardwarden.sources.inbox import Inbox
 from cardwarden.sources.scratch import shared_folder
 from cardwarden.sources.tables import open_exports
-from cardwarden.sources.warehouse import Warehouse
+from cardwarden.sources.warehouse import Warehouse, trial_warehouse
 from cardwarden.streaming import totals
 from tests.support.comparison import assert_rows, rows_of
 from tests.support.small_bank import (
     DAY,
+    HISTORY_TABLES,
     LONG_AGO,
     SOURCE_TABLES,
     at,
+    blacklist,
     deliver,
     facts,
     line,
@@ -277,3 +281,54 @@ def test_the_command_line_lists_every_query_with_its_purpose(capsys):
     assert cli.main(["queries"]) == 0
     listed = [line.split() for line in capsys.readouterr().out.splitlines() if line[0] == " "]
     assert [name for name, *purpose in listed if purpose] == list(all_queries())
+
+
+@pytest.fixture
+def combinings(monkeypatch):
+    """Gains an entry whenever the card, account and client histories are combined."""
+    calls, combine = [], rules.owner_periods
+
+    def counted(histories):
+        calls.append(histories)
+        return combine(histories)
+
+    monkeypatch.setattr(rules, "owner_periods", counted)
+    return calls
+
+
+def deliver_two_days(inbox: Path) -> None:
+    """The second day brings a late operation and a listing that the first report must not see."""
+    later = day_files(NEXT_DAY)
+    later["transactions"] = [line("late", "13:00", card="card3"), line("ann", "02-27 09:00")]
+    later["passport_blacklist"] += ["2024-01-01 00:00:00;P1"]
+    deliver(inbox, DAY, **day_files(DAY))
+    deliver(inbox, NEXT_DAY, **later)
+
+
+def test_catching_up_combines_the_histories_once_for_all_days(job, tmp_path, combinings):
+    deliver_two_days(tmp_path / "inbox")
+    assert_rows(reported(job.catch_up()), [*alerts_of(DAY), (at("02-27 09:00"), "P1", "1")])
+    assert len(combinings) == 1
+
+
+def test_stored_owners_serve_neither_earlier_days_nor_changed_histories(spark, tmp_path):
+    rows = {
+        CARDS.history: [("card1 ", "acc1", LONG_AGO, at("23:59:59"), "N")],
+        FACT_TRANSACTIONS: [operation("t", "10:00")],
+    }
+    exports = open_exports(spark, write_tables(tmp_path, HISTORY_TABLES | rows))
+    draft, listed = trial_warehouse(exports).draft(), blacklist(spark, ("P1", None))
+    for first_day in (NEXT_DAY, DAY):
+        store_owners(draft, first_day)
+        assert reporting.alerts_on(draft, listed, [DAY]).count() == 1
+    draft.overwrite(CARDS.history, draft.read(CARDS.history).limit(0))
+    assert reporting.alerts_on(draft, listed, [DAY]).count() == 0
+
+
+def test_adopted_facts_are_read_only_for_days_that_they_have(spark, tmp_path):
+    rows = {FACT_TRANSACTIONS: [operation("dated", "10:00"), operation("undated", None)]}
+    draft = trial_warehouse(open_exports(spark, write_tables(tmp_path, rows))).draft()
+    draft.note_export_days(FACT_TRANSACTIONS)
+    release = draft.publish().warehouse.current()
+    assert release.facts([NEXT_DAY]).inputFiles() == []
+    assert_rows(release.facts([DAY, NEXT_DAY]).select("trans_id"), [("dated",)])
