@@ -1,14 +1,17 @@
 """Replacing the files of a day that is already loaded."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from cardwarden.plans import daily
 from cardwarden.plans.daily import LoadRefused
 from cardwarden.schemas import FACT_BLACKLIST, FACT_TRANSACTIONS, QUARANTINE, REP_FRAUD, TERMINALS
+from cardwarden.session import side_by_side
 from cardwarden.sources.files import Folder
-from cardwarden.sources.inbox import Inbox
-from cardwarden.sources.warehouse import Release, Warehouse
+from cardwarden.sources.inbox import Delivery, Inbox
+from cardwarden.sources.warehouse import Draft, Release, Warehouse
 
 # The tables that depend on delivered files. The other histories follow the source system.
 FILE_FED_TABLES = (FACT_TRANSACTIONS, QUARANTINE, FACT_BLACKLIST, TERMINALS.history, REP_FRAUD)
@@ -42,10 +45,8 @@ def reload_day(
     draft = current.draft()
     for table in FILE_FED_TABLES:
         draft.restore(table, base)
-    for file_day, files in days.items():
-        if daily.loaded_through(base) < file_day <= last_day:
-            daily.write_tables(draft, *daily.file_loads(draft, files))
-            daily.report_on_load(draft, all_days, legacy)
+    redone = [days[each] for each in days if daily.loaded_through(base) < each <= last_day]
+    _redo(draft, redone, all_days, legacy)
     release = draft.publish(job=daily.DAILY_JOB, reloaded_day=str(day))
 
     set_aside = Folder(inbox.spark, inbox.archive_folder / f"replaced/{release.number}")
@@ -55,6 +56,23 @@ def reload_day(
     return release
 
 
+def _redo(draft: Draft, days: Sequence[Sequence[Delivery]], all_days: bool, legacy: bool) -> None:
+    """Load and report each day's files in turn.
+
+    A day is reported on while the next is loaded, in a fork that doesn't see that load.
+    """
+    for place, files in enumerate(days):
+        shared = daily.report_groundwork(draft, all_days, legacy)
+        load = partial(daily.write_tables, draft, *daily.file_loads(draft, files), *shared)
+        if place == 0:
+            load()
+            continue
+        day_before = draft.fork()
+        side_by_side(draft.spark, partial(daily.report_on_load, day_before, all_days, legacy), load)
+        draft.restore(REP_FRAUD, day_before)
+    daily.report_on_load(draft, all_days, legacy)
+
+
 def _last_release_before(warehouse: Warehouse, day: date) -> Release:
     """The newest release from which replaying the archive loses nothing.
 

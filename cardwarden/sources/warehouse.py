@@ -166,6 +166,13 @@ class Draft(Release):
             days = self.read_from(location, table).select(day).distinct().selectExpr("string(day)")
             self.notes[_export_note(location)] = sorted(text for (text,) in days.collect() if text)
 
+    def fork(self) -> "Draft":
+        """A second draft with what this one holds now. Neither sees the other's later writes."""
+        other = Draft(self.base)
+        other.locations, other.notes = dict(self.locations), dict(self.notes)
+        other._new_marks = dict(self._new_marks)
+        return other
+
     def rebase(self, latest: Release) -> None:
         """Go on from a release that was published meanwhile; conflicts are as for publishing."""
         self._new_marks = _combined(self.base.marks, self.marks, latest.marks)

@@ -332,3 +332,13 @@ def test_adopted_facts_are_read_only_for_days_that_they_have(spark, tmp_path):
     release = draft.publish().warehouse.current()
     assert release.facts([NEXT_DAY]).inputFiles() == []
     assert_rows(release.facts([DAY, NEXT_DAY]).select("trans_id"), [("dated",)])
+
+
+def test_a_reload_reuses_the_owners_and_keeps_later_days_out_of_a_report(job, tmp_path, combinings):
+    deliver_two_days(tmp_path / "inbox")
+    job.catch_up()
+    combinings.clear()
+    deliver(tmp_path / "inbox", DAY, transactions=[line("listed", "11:30", card="card3")])
+    release = reload_day(job.inbox, job.warehouse, DAY)
+    assert_rows(reported(release), [(at("11:30"), "P2", "1"), (at("02-27 09:00"), "P1", "1")])
+    assert combinings == []
